@@ -1,0 +1,84 @@
+"""The few file operations that commits need, on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import is_instance_of
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._at("").getFileSystem(self._configuration)
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # Keeps hidden checksum files from following published files around.
+            self._fs = self._fs.getRawFileSystem()
+
+    def uri(self) -> str:
+        """The folder's absolute, percent-encoded URI."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names(pattern)`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that must not exist yet."""
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def move_new(self, source: str, target: str) -> None:
+        """Rename `source` to a name that must still be free."""
+        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+            raise FileExistsError(f"another writer has taken {self.path}/{target}")
+
+    def move_over(self, source: str, target: str) -> None:
+        """Rename the file `source`, taking the place of any earlier `target` in one step."""
+        if self._fs.rename(self._at(source), self._at(target)):
+            return
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._configuration)
+        context.rename(self._at(source), self._at(target), options)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """Name a new hidden subfolder for work in progress, and remove it afterwards."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._at(pattern)) or []
+
+    def _at(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
