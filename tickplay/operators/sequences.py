@@ -88,7 +88,7 @@ def with_trailing_stats(
         return aggregate(F.col("_head")).over(up_to), aggregate(F.col("_tail")).over(beyond)
 
     counts = halves(F.count)
-    sums = halves(lambda half: F.sum(F.coalesce(half.cast("double"), F.lit(0.0))))
+    sums = [F.nvl(part, F.lit(0.0)) for part in halves(lambda half: F.sum(half.cast("double")))]
     figures = {
         "count": counts[0] + counts[1],
         "sum": sums[0] + sums[1],

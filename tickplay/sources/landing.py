@@ -100,7 +100,7 @@ def audit_contents(files: DataFrame) -> DataFrame:
 
     size = F.octet_length("file_bytes").cast("bigint")
     judged = files.select("file_path", size.alias("size_bytes"), verdict("file_bytes").alias("v"))
-    return judged.select("file_path", "size_bytes", "v.*")
+    return _audit_rows(judged)
 
 
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
@@ -123,8 +123,12 @@ def _audit_folder(spark: SparkSession, tree: "_Tree", check_pages: bool) -> Data
     )
     judged = _in_pieces(files).withColumn("v", verdict("file_path", "piece", "pieces"))
     worst = F.max_by("v", F.col("v.status") == UNREADABLE)
-    per_file = judged.groupBy("file_path", "size_bytes").agg(worst.alias("v"))
-    return per_file.select("file_path", "size_bytes", "v.*")
+    return _audit_rows(judged.groupBy("file_path", "size_bytes").agg(worst.alias("v")))
+
+
+def _audit_rows(judged: DataFrame) -> DataFrame:
+    counts = ("v.row_count", "v.missing_columns", "v.extra_columns")
+    return judged.select("file_path", "v.status", "size_bytes", *counts, "v.reason")
 
 
 def _in_pieces(files: DataFrame) -> DataFrame:
