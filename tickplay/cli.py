@@ -10,7 +10,7 @@ import logging
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +66,7 @@ _OPTIONS = {
     "skipped": {"metavar": "PATH", "help": "folder to list skipped files in, as JSON lines"},
     "days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "UTC days to redo"},
     "documents": {"action": "store_true", "help": "the feed is JSON files, not a Parquet table"},
-    "horizon": {"default": "10 minutes", "help": "how long a key is remembered"},
+    "horizon": {"type": float, "default": 10, "help": "minutes for which a key is remembered"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "%(choices)s"},
     "output": {"metavar": "PATH", "help": "new folder for the rows as Parquet; else some are shown"},
     "master": {"help": "Spark master, if it is not set by spark-submit"},
@@ -188,11 +188,10 @@ def feed_to_store(spark: SparkSession, args: Namespace) -> None:
     tick_streams.feed_to_store(spark, args.frames, _log(args), *places, args.allow, args.batch_size)
 
 
-@_job(*_LOG, "table", "quarantine", *_STREAM)
+@_job(*_LOG, "table", *_STREAM)
 def live_quotes(spark: SparkSession, args: Namespace) -> None:
     """Keep one current quote per market."""
-    places = args.table, args.quarantine, args.progress
-    tick_streams.track_quotes(spark, _log(args), *places, _pace(args))
+    tick_streams.track_quotes(spark, _log(args), args.table, args.progress, _pace(args))
 
 
 @_job(*_LOG, "table", "quarantine", *_STREAM)
@@ -213,8 +212,8 @@ def route_ticks(spark: SparkSession, args: Namespace) -> None:
 @_job(*_LOG, "table", "horizon", *_STREAM)
 def drop_repeats(spark: SparkSession, args: Namespace) -> None:
     """Pass ticks on without recent repeats, in bounded memory."""
-    places = args.table, args.progress
-    tick_streams.drop_recent_repeats(spark, _log(args), *places, args.horizon, _pace(args))
+    places, horizon = (args.table, args.progress), timedelta(minutes=args.horizon)
+    tick_streams.drop_recent_repeats(spark, _log(args), *places, horizon, _pace(args))
 
 
 @_job("frames", "table", *_STREAM)

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An escaped backslash, or a backslash that does not begin the escape of a surrogate.
+_OTHER_BACKSLASHES = r"\\\\|\\(?!uD[89A-F])"
 
 
 def parse_strict(text: Column | str, data_type: str) -> Column:
@@ -34,7 +36,6 @@ def unescape_surrogates(text: Column) -> Column:
     Spark escapes characters beyond U+FFFF, such as emoji, when it renders a nested value. Here
     the text becomes a JSON string in which only those escapes are live, and is decoded once.
     """
-    inert = F.replace(text, F.lit("\\\\"), F.lit(r"\\"))
-    inert = F.regexp_replace(inert, r"\\(?!u005c|uD[89A-F])", r"\\u005c")
-    inert = F.replace(inert, F.lit('"'), F.lit(r"\""))
-    return parse_strict(F.concat(F.lit('"'), inert, F.lit('"')), "string")
+    inert = F.regexp_replace(text, _OTHER_BACKSLASHES, "$0$0")
+    quoted = F.concat(F.lit('"'), F.replace(inert, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return parse_strict(quoted, "string")

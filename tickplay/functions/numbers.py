@@ -28,12 +28,13 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def shortest_text(value: Column) -> Column:
-    """The shortest decimal text that reads back as the finite double `value`.
+    """Decimal text that reads back as the finite double `value`, and is as short as can be.
 
-    Before Java 19 a cast prints surplus digits for a few values, such as 2e23. Such texts are
-    always long, so only long ones are tried with 15, 16 and 17 digits.
+    Before Java 19 a cast prints surplus digits for some whole numbers beyond 2^53, such as 2e23,
+    so those are tried with 15, 16 and 17 digits. Tiny powers of two may keep one surplus digit,
+    far beyond the 18 places that an amount has.
     """
     printed = value.cast("string")
     attempts = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
     exact = [F.when(text.try_cast("double") == value, text) for text in attempts]
-    return F.when(F.length(printed) <= 16, printed).otherwise(F.coalesce(*exact, printed))
+    return F.when(F.abs(value) < 2**53, printed).otherwise(F.coalesce(*exact, printed))

@@ -45,7 +45,7 @@ def suspicion_scores(plays: DataFrame, alarm_score: float = 12.0) -> DataFrame:
     rates = counts.agg(*((F.sum(sign) + 1) / (F.sum("plays") + 2) for sign in SIGNS)).first()
     evidence = {sign: _surprise(sign, rate or 0.5) for sign, rate in zip(SIGNS, rates)}
     strongest = F.greatest(
-        *(F.struct(value.alias("score"), F.lit(sign).alias("sign")) for sign, value in evidence.items())
+        *(F.struct(evidence[sign].alias("score"), F.lit(sign).alias("sign")) for sign in SIGNS)
     )
     return counts.withColumn("score", sum(evidence.values())).withColumns(
         {
@@ -63,25 +63,23 @@ def _with_signs(plays: DataFrame) -> DataFrame:
     offered = F.col("leverage").between(1, MAX_LEVERAGE)
     reach = F.when(offered, F.col("leverage")).otherwise(MAX_LEVERAGE) * _MAX_PRICE_MOVE
     balance = F.col("balance")
+    moves = F.when(F.col("coins").isNotNull(), F.xxhash64("coins", *pages, *SELL_COLUMNS))
     unique = unique_plays(
         named_plays(plays),
         "username",
         "received_at",
-        F.when(F.col("coins").isNotNull(), F.xxhash64("coins", *pages, *SELL_COLUMNS)).alias("moves"),
+        moves.alias("moves"),
         F.greatest(~offered, *off_clock).alias("invalid"),
         ((balance < 0) | (F.abs(balance / STARTING_BALANCE - 1) > reach)).alias("implausible"),
     )
-    paced = with_previous_play(unique, "received_at", "moves").withColumns(
-        {
-            "pause": F.unix_millis("received_at") - F.unix_millis("previous.received_at"),
-            "replayed": F.col("moves") == F.col("previous.moves"),
-        }
+    now, before, earlier = (
+        F.unix_millis(f"{play}received_at") for play in ("", "previous.", "previous_2.")
     )
-    paced = materialize(paced.drop("previous", "moves"), "paced-plays")
-    return with_previous_play(paced, "pause").withColumns(
+    return with_previous_play(unique, "received_at", "moves", depth=2).withColumns(
         {
-            "overlapping": F.col("pause") < ROUND_SECONDS * SECOND_MS,
-            "clockwork": F.abs(F.col("pause") - F.col("previous.pause")) <= _CLOCKWORK_MS,
+            "overlapping": now - before < ROUND_SECONDS * SECOND_MS,
+            "clockwork": F.abs((now - before) - (before - earlier)) <= _CLOCKWORK_MS,
+            "replayed": F.col("moves") == F.col("previous.moves"),
         }
     )
 

@@ -27,32 +27,43 @@ def as_of_join(
 ) -> DataFrame:
     """Give each probe the `value` of its key's latest event at or before its `time`.
 
-    Both frames have the columns `key` and `time` (epoch milliseconds); in events they are unique
-    and not null. The value is null without such an event, or if it is over `max_age_ms` old.
+    Both frames have the columns `key` and `time` (epoch milliseconds), which are never null, and
+    unique among the events. The value is null without such an event, or if it is over
+    `max_age_ms` old.
 
     Probes and events are merged in time order within slices of `slice_ms`, so a hot key spreads
     over as many tasks as it has slices and no probe is paired with more than one event. What
     was in force when a slice opened comes from a summary with one row per key and slice.
     """
-    marked = events.select(key, time, F.col(time).alias("_since"), value)
-    timeline = probes.unionByName(marked, allowMissingColumns=True)
-    timeline = timeline.withColumn("_slice", floor_div(F.col(time), slice_ms))
-    is_probe = F.col("_since").isNull()
-    latest_event = F.last(F.when(~is_probe, F.struct("_since", value)), ignorenulls=True)
+    cell = ["_slice", key]
+    others = [name for name in probes.columns if name not in (key, time)]
+    # The merge and the summary need the very same rows and columns of this one shuffle, so Spark
+    # runs it once for both and neither input is computed twice.
+    timeline = (
+        probes.select(key, time, F.struct(*others).alias("_probe"))
+        .unionByName(events.select(key, time, value), allowMissingColumns=True)
+        .withColumn("_slice", floor_div(F.col(time), slice_ms))
+        .where(F.col("_slice").isNotNull() & F.col(key).isNotNull())
+        .repartition(*cell)
+    )
+    is_probe = F.col("_probe").isNotNull()
+    timeline = timeline.withColumn("_since", F.when(~is_probe, F.col(time)))
+    event = F.when(F.col("_since").isNotNull(), F.struct("_since", value))
+    latest_event = F.last(event, ignorenulls=True)
 
-    closes = timeline.groupBy(key, "_slice").agg(
+    closes = timeline.groupBy(*cell).agg(
         F.max_by(value, "_since").alias(value), F.max("_since").alias("_since")
     )
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = closes.select(key, "_slice", latest_event.over(earlier).alias("_opening"))
+    openings = closes.select(*cell, latest_event.over(earlier).alias("_opening"))
 
-    so_far = Window.partitionBy(key, "_slice").orderBy(time, is_probe)
+    so_far = Window.partitionBy(*cell).orderBy(time, is_probe)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = timeline.withColumn("_inside", latest_event.over(so_far)).where(is_probe)
+    merged = timeline.withColumn("_inside", latest_event.over(so_far)).where(is_probe)
 
-    event = F.coalesce("_inside", "_opening")
-    found = event[value]
+    in_force = F.coalesce("_inside", "_opening")
+    found = in_force[value]
     if max_age_ms is not None:
-        found = F.when(F.try_subtract(time, event["_since"]) <= max_age_ms, found)
-    joined = matched.join(openings, [key, "_slice"], "left")
-    return joined.select(*probes.columns, found.alias(value))
+        found = F.when(F.try_subtract(time, in_force["_since"]) <= max_age_ms, found)
+    answered = merged.join(openings, cell).select(key, time, "_probe.*", found.alias(value))
+    return answered.select(*probes.columns, value)

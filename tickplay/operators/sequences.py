@@ -1,11 +1,11 @@
 """Window functions over a key's ordered rows, for keys too large for one task.
 
 Each operator cuts a key's rows into consecutive slices, works inside the slices in parallel, and
-lets only one or two rows per slice meet in a per-key window. A slice is named by an expression
+lets only a few rows per slice meet in a per-key window. A slice is named by an expression
 that never falls along the order, such as the minute of a timestamp.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,24 +19,35 @@ _MIN_SPAN = 5
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    slice_by: Column,
+    columns: Sequence[str],
+    depth: int = 1,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's row before, null for its first row."""
-    before = F.lag(F.struct(*columns))
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    """Add `previous`: a struct of `columns` from the key's row before, null for its first row.
+
+    A greater `depth` adds `previous_2` and so on. Rows inside a slice find their predecessors
+    there; only the rows at its edges are gathered by key to find theirs. With `keep`, a condition
+    on the result, other rows are left out, most of them before that second shuffle.
+    """
+    keep = F.lit(True) if keep is None else keep
+    names = ["previous", *(f"previous_{back}" for back in range(2, depth + 1))]
+    lags = {name: F.lag(F.struct(*columns), back) for back, name in enumerate(names, 1)}
+
+    inside = Window.partitionBy("_slice", *keys).orderBy(*order)
+    found = {name: lag.over(inside) for name, lag in lags.items()}
     marked = rows.withColumn("_slice", slice_by).withColumns(
-        {"previous": before.over(inside), "_next_slice": F.lead("_slice").over(inside)}
+        {**found, "_ahead": F.lead("_slice", depth).over(inside)}
     )
-    opens, closes = F.col("previous").isNull(), F.col("_next_slice").isNull()
-    across = Window.partitionBy(*keys).orderBy(*order)
-    stitched = (
-        marked.where(opens | closes)
-        .withColumn("_across", before.over(across))
-        .where(opens)
-        .withColumn("previous", F.col("_across"))
-    )
-    result = [*rows.columns, "previous"]
-    return marked.where(~opens).select(result).union(stitched.select(result))
+    at_edge = F.col(names[-1]).isNull() | F.col("_ahead").isNull()
+
+    # The edges of all of a key's slices share a null partition; other rows stay with their slice.
+    across = Window.partitionBy(*keys, F.when(~at_edge, F.col("_slice"))).orderBy(*order)
+    stitched = [F.coalesce(name, lag.over(across)).alias(name) for name, lag in lags.items()]
+    return marked.where(at_edge | keep).select(*rows.columns, *stitched).where(keep)
 
 
 def with_running_total(
@@ -52,7 +63,7 @@ def with_running_total(
         (F.sum("_sum").over(of_key.orderBy("_slice")) - F.col("_sum")).alias("_offset"),
         F.sum("_sum").over(of_key).alias("total"),
     )
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    inside = Window.partitionBy("_slice", *keys).orderBy(*order)
     inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_inside", F.sum(amount).over(inside))
     return join_null_safe(local, offsets, [*keys, "_slice"]).select(
@@ -71,31 +82,30 @@ def with_trailing_stats(
     the difference of two larger sums.
     """
     is_event = F.col(value).isNotNull()
-    shifts = F.when(is_event, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    placed = rows.withColumn("_shift", F.explode(shifts)).withColumns(
-        {
-            "_slice": floor_div(F.col(time), length) + F.col("_shift"),
-            "_offset": F.pmod(time, F.lit(length)),
-            "_head": F.when(F.col("_shift") == 0, F.col(value)),
-            "_tail": F.when(F.col("_shift") == 1, F.col(value)),
-        }
+    shifts = F.when(is_event, F.lit([0, 1])).otherwise(F.lit([0]))
+    placed = (
+        rows.withColumn("_number", F.col(value).cast("double"))
+        .withColumn("_shift", F.explode(shifts))
+        .withColumn("_slice", floor_div(F.col(time), length) + F.col("_shift"))
+        .withColumn("_offset", F.pmod(time, F.lit(length)))
+        .repartition("_slice", key)
     )
-    in_slice = Window.partitionBy(key, "_slice")
+    is_own = F.col("_shift") == 0
+    in_slice = Window.partitionBy("_slice", key)
     up_to = in_slice.orderBy("_offset")
     beyond = in_slice.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def halves(aggregate) -> tuple[Column, Column]:
-        return aggregate(F.col("_head")).over(up_to), aggregate(F.col("_tail")).over(beyond)
+    def halves(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        head, tail = F.when(is_own, F.col(name)), F.when(~is_own, F.col(name))
+        return aggregate(head).over(up_to), aggregate(tail).over(beyond)
 
-    counts = halves(F.count)
-    sums = [F.nvl(part, F.lit(0.0)) for part in halves(lambda half: F.sum(half.cast("double")))]
     figures = {
-        "count": counts[0] + counts[1],
-        "sum": sums[0] + sums[1],
-        "min": F.least(*halves(F.min)),
-        "max": F.greatest(*halves(F.max)),
+        "count": sum(halves(F.count, "_number")),
+        "sum": sum(F.coalesce(half, F.lit(0.0)) for half in halves(F.sum, "_number")),
+        "min": F.least(*halves(F.min, value)),
+        "max": F.greatest(*halves(F.max, value)),
     }
-    return placed.withColumns(figures).where(F.col("_shift") == 0).select(*rows.columns, *figures)
+    return placed.withColumns(figures).where(is_own).select(*rows.columns, *figures)
 
 
 def with_exponential_averages(
@@ -146,4 +156,4 @@ def with_exponential_averages(
         (F.col("_opening")[name] * F.pow(decay, "_row") + F.col(name)).alias(name)
         for name, decay in decays.items()
     ]
-    return local.join(openings, [key, "_slice"]).select(*rows.columns, *averages)
+    return join_null_safe(local, openings, [key, "_slice"]).select(*rows.columns, *averages)

@@ -37,15 +37,19 @@ def hourly_trade_flow(frames: DataFrame) -> DataFrame:
 def price_jumps(trades: DataFrame) -> DataFrame:
     """The live trades whose price jumps from that of their market's trade before."""
     minute = period_of("received_at", MINUTE_MS)
-    linked = with_previous(trades, ["code"], FRAME_ORDER, minute, ["trade_price"]).select(
+    before = F.col("previous.trade_price")
+    ratio = F.col("trade_price") / before
+    jumps = with_previous(
+        trades, ["code"], FRAME_ORDER, minute, ["trade_price"], keep=~ratio.between(*CALM_RATIOS)
+    )
+    return jumps.select(
         "frame_id",
         "code",
         "received_at",
-        F.col("previous.trade_price").alias("previous_price"),
+        before.alias("previous_price"),
         "trade_price",
-        (F.col("trade_price") / F.col("previous.trade_price")).alias("price_ratio"),
+        ratio.alias("price_ratio"),
     )
-    return linked.where(~F.col("price_ratio").between(*CALM_RATIOS))
 
 
 def _is_positive(name: str) -> Column:

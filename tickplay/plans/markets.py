@@ -1,5 +1,7 @@
 """The market list: flattening fetched documents, their history, and drift from the table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,10 +184,11 @@ def _flag(member: Column) -> Column:
     return F.when(member.isNull(), False).when(is_boolean, member.try_cast("boolean"))
 
 
-def _changes(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+def _changes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each market's first listing, and those that differ in `columns` from the one before."""
-    linked = with_previous(rows, ["market"], FEED_ORDER, period_of("fetched_at", HOUR_MS), columns)
-    return linked.where(~F.col("previous").eqNullSafe(F.struct(*columns))).drop("previous")
+    hour = period_of("fetched_at", HOUR_MS)
+    differs = ~F.col("previous").eqNullSafe(F.struct(*columns))
+    return with_previous(rows, ["market"], FEED_ORDER, hour, columns, keep=differs).drop("previous")
 
 
 def _newest_usable_fetch(feed: DataFrame) -> int | None:

@@ -101,15 +101,21 @@ def balance_audit(
     return recomputed.withColumns({"difference": difference, "verdict": verdict})
 
 
-def _with_returns(positions: DataFrame, ticks: DataFrame, max_age_ms: int | None = None) -> DataFrame:
-    """Price distinct positions in `coin` that were held from the round's start to `sell_time`."""
+def _with_returns(
+    positions: DataFrame, ticks: DataFrame, max_age_ms: int | None = None
+) -> DataFrame:
+    """Price distinct positions in `coin` that were held from the round's start to `sell_time`.
+
+    A position without a coin is kept, and has no return.
+    """
+    code = F.coalesce("coin", F.lit(""))
     start = F.unix_millis("received_at") - _ROUND_MS
     rows = with_prices(
         positions,
         ticks,
         max_age_ms,
-        entry_price=(F.col("coin"), start),
-        exit_price=(F.col("coin"), start + F.col("sell_time") * SECOND_MS),
+        entry_price=(code, start),
+        exit_price=(code, start + F.col("sell_time") * SECOND_MS),
     )
-    change = price_ratio("exit_price", "entry_price") - 1
+    change = F.when(F.col("coin").isNotNull(), price_ratio("exit_price", "entry_price") - 1)
     return rows.withColumn("leveraged_return", F.col("leverage") * change)

@@ -15,9 +15,11 @@ from tickplay.plans.plays import (
     SELL_COLUMNS,
     TOP_PERCENTILE,
     coin_set,
+    is_usual_sell,
     parse_sells,
     sell_texts,
     unique_plays,
+    usual_coins,
     with_top_flag,
 )
 
@@ -30,30 +32,33 @@ _LONGEST_PAGE_TIME = 2**31 - 1
 def quality_report(plays: DataFrame, markets: DataFrame) -> DataFrame:
     """Per day: deliveries, plays, and the plays with each kind of faulty value."""
     typed_sells = {
-        f"typed_{name}": parse_strict(name, "struct<coin: variant, time: int>")
+        f"typed_{name}": F.when(
+            ~is_usual_sell(name), parse_strict(name, "struct<coin: variant, time: int>")
+        )
         for name in SELL_COLUMNS
     }
-    parsed = evaluate_once(plays, listed=parse_strict("coins", "array<variant>"), **typed_sells)
+    listed = F.filter(parse_strict("coins", "array<variant>"), lambda one: ~F.is_variant_null(one))
+    # A coin that is no string becomes null here, which no market equals.
+    named = F.coalesce(usual_coins(), F.transform(listed, string_value))
+    parsed = evaluate_once(plays, named=named, **typed_sells)
 
     def bad_sell(name: str) -> Column:
         typed = F.col(f"typed_{name}")
         incomplete = string_value(typed["coin"]).isNull() | typed["time"].isNull()
-        return F.col(name).isNotNull() & incomplete
+        return ~is_usual_sell(name) & incomplete
 
     bad_pages = [~F.col(f"remainingtime_{page}").between(0, _LONGEST_PAGE_TIME) for page in PAGES]
     faults = {
         "no_name": F.coalesce("username", F.lit("")) == "",
-        "bad_coins": F.col("coins").isNotNull() & F.col("listed").isNull(),
+        "bad_coins": F.col("coins").isNotNull() & F.col("named").isNull(),
         "bad_sell": F.greatest(*map(bad_sell, SELL_COLUMNS)),
         "bad_page_time": F.greatest(*bad_pages),
         "no_balance": finite("balance").isNull(),
     }
-    # A coin that is no string becomes null here, which no market equals.
-    named = F.filter("listed", lambda coin: ~F.is_variant_null(coin))
     checked = parsed.groupBy(
         "play_id",
         utc_day("received_at").alias("play_day"),
-        F.transform(named, string_value).alias("named"),
+        "named",
         *(fault.alias(name) for name, fault in faults.items()),
     ).agg(F.count("*").alias("copies"))
 
@@ -135,10 +140,13 @@ def coin_top_lift(plays: DataFrame, markets: DataFrame) -> DataFrame:
     """Per coin: how much more often the top tenth holds it than all rows do."""
     flagged = with_top_flag(plays)
     top_share = flagged.agg(F.avg(F.col("is_top").cast("int"))).scalar()
+    lists = flagged.groupBy("coins").agg(
+        F.count("*").alias("plays"), F.count_if("is_top").alias("top_plays")
+    )
     holders = (
-        flagged.select("is_top", F.explode(coin_set()).alias("coin"))
+        lists.withColumn("coin", F.explode(coin_set()))
         .groupBy("coin")
-        .agg(F.count("*").alias("plays"), F.count_if("is_top").alias("top_plays"))
+        .agg(F.sum("plays").alias("plays"), F.sum("top_plays").alias("top_plays"))
     )
     lift = F.try_divide(F.col("top_plays") / F.col("plays"), top_share)
     names = markets.select(F.col("market").alias("coin"), "english_name")

@@ -24,10 +24,10 @@ def best_first(play_id: str) -> list[Column]:
     return [-F.col("balance"), F.col("received_at"), F.col(play_id)]
 
 
-def with_previous_play(plays: DataFrame, *columns: str) -> DataFrame:
+def with_previous_play(plays: DataFrame, *columns: str, depth: int = 1) -> DataFrame:
     """Add `previous`: the given columns of the same player's play before, if there is one."""
     minute = period_of("received_at", MINUTE_MS)
-    return with_previous(plays, ["username"], ["received_at", "play_id"], minute, columns)
+    return with_previous(plays, ["username"], ["received_at", "play_id"], minute, columns, depth)
 
 
 def profiles(plays: DataFrame) -> DataFrame:

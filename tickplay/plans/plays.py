@@ -20,10 +20,21 @@ MAX_LEVERAGE = 100
 # The top plays are those at or above this percentile of the final balance.
 TOP_PERCENTILE = 90
 
+# How the front end spells nearly all coins and sells. Such text is cut apart as a string, which is
+# several times cheaper than starting a JSON parser; any other text goes to the parser.
+_USUAL_COINS = r'\A\["[\w-]++"(?:,"[\w-]++")*+\]\z'
+_USUAL_SELL = r'\A\{"coin":"[\w-]++","time":[1-9]?\d\}\z'
+
 
 def coin_list() -> Column:
     """The elements of the JSON array in `coins`, non-strings as JSON text; else null."""
-    return parse_strict("coins", "array<string>")
+    return F.coalesce(usual_coins(), parse_strict("coins", "array<string>"))
+
+
+def usual_coins() -> Column:
+    """The coins if they are a list of plain names in the usual spelling; else null."""
+    names = F.expr("""split(replace(btrim(coins, '[]'), '"'), ',')""")
+    return F.when(F.col("coins").rlike(_USUAL_COINS), names)
 
 
 def coin_set() -> Column:
@@ -31,9 +42,20 @@ def coin_set() -> Column:
     return F.array_except(coin_list(), F.array(F.lit(None).cast("string")))
 
 
-def sell(text: Column | str) -> Column:
-    """The `coin` and `time` of a sell. A time that is not written as a 32-bit integer is null."""
-    return parse_strict(text, "struct<coin: string, time: int>")
+def sell(name: str) -> Column:
+    """The `coin` and `time` of the sell in the named column.
+
+    A time that is not written as a 32-bit integer is null.
+    """
+    coin = F.expr(f"""substring_index(substring({name}, 10), '"', 1) AS coin""")
+    time = F.expr(f"int(btrim(substring_index({name}, ':', -1), '}}')) AS time")
+    parsed = parse_strict(name, "struct<coin: string, time: int>")
+    return F.when(is_usual_sell(name), F.struct(coin, time)).otherwise(parsed)
+
+
+def is_usual_sell(name: str) -> Column:
+    """Whether the named column holds a complete sell in the usual spelling."""
+    return F.col(name).rlike(_USUAL_SELL)
 
 
 def page_time(page: int) -> Column:

@@ -50,7 +50,8 @@ def with_prices(
 ) -> DataFrame:
     """Add to distinct `rows` one column per name in `wanted`: a market's price at an instant.
 
-    Each wish is a code and epoch milliseconds. All are answered in one pass over `ticks`.
+    Each wish is a code and epoch milliseconds, neither of them null. All are answered in one pass
+    over `ticks`.
     """
     wishes = [
         F.struct(F.lit(place).alias("wish"), code.alias("_code"), at.alias("_at"))
@@ -195,7 +196,7 @@ def daily_risk(ticks: DataFrame) -> DataFrame:
         trade_period(HOUR_MS).alias("hour"),
         F.col("trade_price").cast("double").alias("price"),
     )
-    in_hour = Window.partitionBy("code", "hour").orderBy("trade_timestamp")
+    in_hour = Window.partitionBy("hour", "code").orderBy("trade_timestamp")
     steps = prices.withColumns(
         {
             "square": F.log(price / F.lag(price).over(in_hour)) ** 2,

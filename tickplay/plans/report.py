@@ -44,8 +44,9 @@ def _settings(plays: DataFrame) -> DataFrame:
 
 
 def _selections(plays: DataFrame) -> DataFrame:
-    """One fact per selected coin; a coin listed twice counts twice and null is a coin."""
-    return plays.select("is_top", F.explode(coin_list()).alias("coin"), F.lit(1).alias("weight"))
+    """One weighted fact per element of each distinct list of coins; null is a coin too."""
+    lists = plays.groupBy("is_top", "coins").agg(F.count("*").alias("weight"))
+    return lists.select("is_top", F.explode(coin_list()).alias("coin"), "weight")
 
 
 def _sells(plays: DataFrame) -> DataFrame:
@@ -142,9 +143,13 @@ def tally(plays: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> Data
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up the tallies of equal snapshot and group."""
+    """Add up the tallies of equal snapshot and group.
+
+    A snapshot ends up as one file, so one shuffle by snapshot serves the sums, the ratios and the
+    write alike.
+    """
     sums = [F.expr(f"sum({name}) AS {name}") for name in _ADDENDS]
-    return tallies.groupBy("snapshot", "group_key").agg(*sums)
+    return tallies.repartition("snapshot").groupBy("snapshot", "group_key").agg(*sums)
 
 
 def snapshot_lines(tallies: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:

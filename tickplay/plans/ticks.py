@@ -51,6 +51,8 @@ _UNSAFE_NUMBER = (
     f'("(?:{"|".join(field.name for field in TICK if field.dataType != TEXT)})"\\s*+:\\s*+)'
     r'(?:"[^",\\]*+,[^"\\]*+"|("?)[-+]?[\d.]++[eE][-+]?0*+\d{5,}\2)'
 )
+# A far cheaper search that finds all of those: a long exponent, or a comma that ends no member.
+_MAYBE_UNSAFE = r'[eE,](?:[-+]?\d{5}|(?<=,)(?:[^\s"]|"\s*+[,}]))'
 
 
 def encode_frames(frames: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     toward zero and amounts rounded half up. `reason` is `not_an_object` or the first faulty
     member. Only rejected messages keep their payload.
     """
-    safe = F.regexp_replace("payload", _UNSAFE_NUMBER, "$1null")
+    blanked = F.regexp_replace("payload", _UNSAFE_NUMBER, "$1null")
+    safe = F.when(F.col("payload").rlike(_MAYBE_UNSAFE), blanked).otherwise(F.col("payload"))
     parsed = evaluate_once(messages, sent=parse_strict(safe, _PAYLOAD_TYPE))
     sent = F.col("sent")
     values = {field.name: sent[field.name].try_cast(field.dataType) for field in TICK}

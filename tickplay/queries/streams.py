@@ -114,8 +114,8 @@ def tick_market_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_quotes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current quote per market, and return the final quotes."""
-    table, quarantine, progress = _folders(spark, "quotes", "quarantine", "progress")
-    ticks.track_quotes(spark, _log(data_dir), table, quarantine, progress)
+    table, progress = _folders(spark, "quotes", "progress")
+    ticks.track_quotes(spark, _log(data_dir), table, progress)
     return ticks.open_quotes(spark, table).read().select(TICK.names)
 
 

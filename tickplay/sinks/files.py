@@ -29,14 +29,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        return [self._name_of(match, pattern) for match in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names(pattern)`, without fetching the others."""
+    def last_match(self, pattern: str) -> str | None:
+        """The last of `glob(pattern)`, without fetching the others."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return self._name_of(matches[len(matches) - 1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -54,8 +54,11 @@ class Folder:
             stream.close()
 
     def move_new(self, source: str, target: str) -> None:
-        """Rename `source` to a name that must still be free."""
-        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+        """Rename `source` to a name that must still be free, creating the folders above it."""
+        place = self._at(target)
+        if not self._fs.exists(place.getParent()):
+            self._fs.mkdirs(place.getParent())
+        if self._fs.exists(place) or not self._fs.rename(self._at(source), place):
             raise FileExistsError(f"another writer has taken {self.path}/{target}")
 
     def move_over(self, source: str, target: str) -> None:
@@ -70,7 +73,7 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """Name a new hidden subfolder for work in progress, and remove it afterwards."""
+        """Give a new hidden name for work in progress, and remove what is left of it afterwards."""
         name = f"_staging-{uuid.uuid4().hex}"
         try:
             yield name
@@ -80,5 +83,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._at(pattern)) or []
 
+    @staticmethod
+    def _name_of(match, pattern: str) -> str:
+        parts = match.getPath().toString().split("/")
+        return "/".join(parts[-1 - pattern.count("/") :])
+
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")

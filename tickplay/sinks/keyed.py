@@ -16,7 +16,8 @@ class KeyedTable(VersionedTable):
 
     `combine` reduces any rows to one per key, in a way that does not depend on order or grouping:
     it picks a winner, or adds up counts. An upsert writes only the batch, and readers combine the
-    days that have several writes. A day is rewritten once it has over `max_writes` of them.
+    days that have several writes. Whenever a day has `fan_in` writes of one generation, they
+    become one of the next, so a row is rewritten only a few times however many batches follow it.
     """
 
     def __init__(
@@ -27,11 +28,11 @@ class KeyedTable(VersionedTable):
         combine: Callable[[DataFrame], DataFrame],
         day_column: str | None = None,
         day: Column | None = None,
-        max_writes: int = 32,
+        fan_in: int = 16,
     ):
         super().__init__(spark, path, schema, day_column, day)
         self.combine = combine
-        self.max_writes = max_writes
+        self.fan_in = fan_in
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The table's days that `rows` fall on."""
@@ -58,27 +59,47 @@ class KeyedTable(VersionedTable):
         current = self.version()
         if batch is not None and batch == current.batch:
             return
-        written = self._write(self.combine(rows.select(self.schema.names)))
+        written = self._write(self.combine(rows.select(self.schema.names)), _generation(0))
         self._commit(current, _stacked(current.layout, written), batch)
-        self.compact(self.max_writes)
+        generation = 0
+        while due := self._crowded(_generation(generation)):
+            generation += 1
+            self._rewrite(due, _generation(generation))
 
     def merge(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Combine `rows` into the table by rewriting it, so that reading needs no shuffle.
 
         Given the `days` that the rows fall on, only those are rewritten.
         """
-        current = self.version()
-        touched = _restricted(current.layout, days)
-        merged = self.combine(self._scan(touched).unionByName(rows.select(self.schema.names)))
-        kept = {day: writes for day, writes in current.layout.items() if day not in touched}
-        self._commit(current, _stacked(kept, self._write(merged)))
-
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the days that consist of more than `max_writes` writes."""
-        current = self.version()
-        due = {day: writes for day, writes in current.layout.items() if len(writes) > max_writes}
-        if due:
-            self._commit(current, {**current.layout, **self._write(self.combine(self._scan(due)))})
+        self._rewrite(_restricted(self.version().layout, days), extra=rows)
+
+    def compact(self) -> None:
+        """Rewrite the days that consist of several writes, so that reading needs no shuffle."""
+        layered = {day: writes for day, writes in self.version().layout.items() if len(writes) > 1}
+        if layered:
+            self._rewrite(layered)
+
+    def _crowded(self, kind: str) -> Layout:
+        alike = {
+            day: [write for write in writes if write.startswith(f"{kind}-")]
+            for day, writes in self.version().layout.items()
+        }
+        return {day: writes for day, writes in alike.items() if len(writes) >= self.fan_in}
+
+    def _rewrite(self, old: Layout, kind: str = "full", extra: DataFrame | None = None) -> None:
+        """Replace the `old` writes with one that combines their rows and any `extra` ones."""
+        current, rows = self.version(), self._scan(old)
+        if extra is not None:
+            rows = rows.unionByName(extra.select(self.schema.names))
+        kept = {
+            day: [write for write in writes if write not in old.get(day, ())]
+            for day, writes in current.layout.items()
+        }
+        self._commit(current, _stacked(kept, self._write(self.combine(rows), kind)))
+
+
+def _generation(number: int) -> str:
+    return f"upsert{number}"
 
 
 def _restricted(layout: Layout, days: Collection[str] | None) -> Layout:

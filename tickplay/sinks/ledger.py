@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class Ledger:
         self.keys = list(keys)
         self.time = time
         self.split_by = list(split_by)
+        self._splits = "".join(f"{name}=*/" for name in split_by)
 
     def read(self) -> DataFrame:
         """All records."""
@@ -43,6 +45,22 @@ class Ledger:
             return empty_frame(self.spark, self.schema)
         return self._scan([self.folder.path])
 
+    def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+        """The records from the stretch of time that `rows` cover, widened by `margin` each way."""
+        if not self.folder.exists():
+            return empty_frame(self.spark, self.schema)
+        reach = margin // timedelta(microseconds=1)
+        earliest, latest = F.unix_micros(self.time) - reach, F.unix_micros(self.time) + reach
+        reached = F.struct(*(utc_day(F.timestamp_micros(end)) for end in (earliest, latest)))
+        spans, first, last = rows.agg(F.collect_set(reached), F.min(earliest), F.max(latest)).first()
+        days = {start + timedelta(n) for start, end in spans for n in range((end - start).days + 1)}
+        folders = [name for day in days for name in self.folder.glob(f"{self._splits}day={day}")]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        stored = self._scan([f"{self.folder.path}/{name}" for name in folders])
+        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        return stored.where(F.col(self.time).between(*bounds))
+
     def add(self, rows: DataFrame) -> None:
         """Append one copy of each record that the ledger lacks."""
         self._append(self._unseen(rows.select(self.schema.names)))
@@ -60,23 +78,21 @@ class Ledger:
     def _unseen(self, rows: DataFrame) -> DataFrame:
         if not self.folder.exists():
             return rows.distinct()
-        micros = F.unix_micros(self.time)
-        days, first, last = rows.agg(
-            F.collect_set(utc_day(self.time).cast("string")), F.min(micros), F.max(micros)
-        ).first()
-        patterns = ["*/" * len(self.split_by) + f"day={day}" for day in days]
-        paths = [f"{self.folder.path}/{p}" for p in patterns if self.folder.last_name(p)]
-        if not paths:
-            return rows.distinct()
-        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        stored = self._scan(paths).where(F.col(self.time).between(*bounds)).select(self.keys)
-        # Probing with the batch first spares the larger, stored side a shuffle if the batch is small.
-        repeated = stored.join(rows, self.keys, "left_semi")
+        # Probing with the batch first spares the stored side a shuffle while the batch is small.
+        offered = rows.select(self.keys).distinct()
+        repeated = self.around(rows).select(self.keys).join(offered, self.keys, "left_semi")
         return rows.distinct().join(repeated, self.keys, "left_anti")
 
     def _append(self, rows: DataFrame) -> None:
+        """Write aside and move the files in.
+
+        Spark's append mode would also commit the finished tasks of an earlier, killed write.
+        """
         dated = rows.withColumn("day", utc_day(self.time))
-        dated.write.partitionBy(*self.split_by, "day").parquet(self.folder.path, mode="append")
+        with self.folder.staging() as staging:
+            dated.write.partitionBy(*self.split_by, "day").parquet(f"{self.folder.path}/{staging}")
+            for file in self.folder.glob(f"{staging}/{self._splits}day=*/part-*"):
+                self.folder.move_new(file, file.removeprefix(f"{staging}/"))
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)

@@ -21,12 +21,11 @@ def publish_lines(lines: DataFrame, folder: str, names: Sequence[str]) -> None:
         by_snapshot = by_snapshot.partitionBy("snapshot").option("maxRecordsPerFile", 0)
         by_snapshot.text(f"{results.path}/{staging}", compression="none")
         for name in names:
-            staged = f"{staging}/snapshot={name}"
-            part = results.last_name(f"{staged}/part-*")
-            if part is None:
-                part = "empty"
-                results.write_text(f"{staged}/{part}", "")
-            results.move_over(f"{staged}/{part}", f"{name}.json")
+            staged = results.last_match(f"{staging}/snapshot={name}/part-*")
+            if staged is None:
+                staged = f"{staging}/empty"
+                results.write_text(staged, "")
+            results.move_over(staged, f"{name}.json")
 
 
 def publish_snapshot(rows: DataFrame, folder: str, name: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickplay.operators.shaping import empty_frame
+from tickplay.operators.shaping import empty_frame, spread
 from tickplay.sinks.files import Folder
 
 # Stands for the only part of a table that is not laid out by day.
@@ -58,10 +58,13 @@ class VersionedTable:
         self.day_column = day_column
         self.day = F.col(day_column) if day_column and day is None else day
         self.file_format = file_format
+        self._known = _current_version(self.folder)
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
-        return _current_version(self.folder)
+        if self.folder.exists(_version_file(self._known.number + 1)):
+            self._known = _current_version(self.folder)
+        return self._known
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this version after later writes."""
@@ -69,55 +72,56 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(self.version(), self._write(rows), batch)
+        self._commit(self.version(), self._write(self._by_day(rows)), batch)
 
     def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Replace the days that `rows` cover, and empty those of `days` that they do not."""
         current = self.version()
         kept = {day: writes for day, writes in current.layout.items() if day not in days}
-        self._commit(current, {**kept, **self._write(rows)})
+        self._commit(current, {**kept, **self._write(self._by_day(rows))})
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table as a copy of `rows`, with null in the columns that they lack.
 
-        A table that already exists stays as it is.
+        Each task copies its own part, so a large input is not shuffled. A table that already
+        exists stays as it is.
         """
         if self.version().number == 0:
+            parts = spread(rows, self.day) if self.day_column else rows
             blank = empty_frame(self.spark, self.schema)
-            self.replace(blank.unionByName(rows, allowMissingColumns=True))
+            self._commit(Version(), self._write(blank.unionByName(parts, allowMissingColumns=True)))
 
-    def _write(self, rows: DataFrame) -> Layout:
-        write = uuid.uuid4().hex
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for few, even files: busy days are split and quiet ones share a task."""
+        if self.day_column is None:
+            return rows
+        return rows.withColumn(self.day_column, self.day).hint("rebalance", self.day_column)
+
+    def _write(self, rows: DataFrame, kind: str = "full") -> Layout:
+        write = f"{kind}-{uuid.uuid4().hex}"
         target = f"data/write={write}"
         rows = rows.select(self.schema.names)
         if self.day_column is None:
             rows.write.save(f"{self.folder.path}/{target}", self.file_format, **_OPTIONS)
             return {_WHOLE: [write]}
-        # Rebalancing gives few, even files: it splits busy days and combines quiet ones.
-        dated = rows.withColumn(self.day_column, self.day).hint("rebalance", self.day_column)
-        writer = dated.write.partitionBy(self.day_column)
+        writer = rows.withColumn(self.day_column, self.day).write.partitionBy(self.day_column)
         writer.save(f"{self.folder.path}/{target}", self.file_format, **_OPTIONS)
-        folders = self.folder.names(f"{target}/{self.day_column}=*")
-        return {name.partition("=")[2]: [write] for name in folders}
+        folders = self.folder.glob(f"{target}/{self.day_column}=*")
+        return {name.rpartition("=")[2]: [write] for name in folders}
 
     def _commit(self, current: Version, layout: Layout, batch: str | None = None) -> None:
         shape = self.schema.jsonValue(), self.day_column, self.file_format
         version = Version(current.number + 1, layout, batch or current.batch, *shape)
-        versions = Folder(self.spark, f"{self.folder.path}/versions")
-        with versions.staging() as staging:
-            versions.write_text(f"{staging}/next", json.dumps(asdict(version)))
-            versions.move_new(f"{staging}/next", f"{version.number:012d}.json")
+        with self.folder.staging() as staging:
+            self.folder.write_text(staging, json.dumps(asdict(version)))
+            self.folder.move_new(staging, _version_file(version.number))
+        self._known = version
 
     def _scan(self, layout: Layout) -> DataFrame:
-        data = f"{self.folder.path}/data"
-        paths = [
-            f"{data}/write={write}" + (f"/{self.day_column}={day}" if day != _WHOLE else "")
-            for day, writes in layout.items()
-            for write in writes
-        ]
+        paths = [f"{self.folder.path}/{name}" for name in _data_folders(layout, self.day_column)]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder.path}/data")
         return reader.load(paths, self.file_format, **_OPTIONS).select(self.schema.names)
 
 
@@ -133,6 +137,31 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return table.read()
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of a table that its current version does not use.
+
+    They hold earlier versions and abandoned writes, and may be expired once they are older than
+    the longest job that reads or writes the table.
+    """
+    folder = Folder(spark, path)
+    version = _current_version(folder)
+    used = set(_data_folders(version.layout, version.day_column))
+    found = folder.glob("data/write=*" + (f"/{version.day_column}=*" if version.day_column else ""))
+    return [f"{folder.path}/{name}" for name in found if name not in used]
+
+
+def _data_folders(layout: Layout, day_column: str | None) -> list[str]:
+    return [
+        f"data/write={write}" + (f"/{day_column}={day}" if day_column else "")
+        for day, writes in layout.items()
+        for write in writes
+    ]
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
 def _current_version(folder: Folder) -> Version:
-    name = folder.last_name("versions/*.json")
-    return Version(**json.loads(folder.read_text(f"versions/{name}"))) if name else Version()
+    name = folder.last_match("versions/*.json")
+    return Version(**json.loads(folder.read_text(name))) if name else Version()

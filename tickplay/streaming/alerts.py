@@ -39,11 +39,10 @@ def raise_jump_alerts(
     last_trades = VersionedTable(spark, f"{table}/last_trades", _TRADE)
     place = F.struct(*FRAME_ORDER)
 
-    def store(frames: DataFrame, batch: str) -> None:
+    def store(trades: DataFrame, batch: str) -> None:
         version = last_trades.version()
         if version.batch == batch:
             return
-        trades = live_trades(frames).select(_TRADE.names)
         if version.number > 0:
             known = last_trades.read()
             placed = trades.join(known.select("code", place.alias("reached")), "code", "left")
@@ -53,4 +52,5 @@ def raise_jump_alerts(
         alerts.add(price_jumps(trades))
         last_trades.replace(last_per_key(trades, ["code"], FRAME_ORDER), batch)
 
-    run_stream(stream_parquet(spark, source, FRAME, pace.batch_size), store, progress, pace)
+    frames = stream_parquet(spark, source, FRAME, pace.batch_size)
+    run_stream(live_trades(frames).select(_TRADE.names), store, progress, pace)

@@ -68,7 +68,7 @@ def track_leaderboard(
                 players.upsert(fresh, batch)
             if Folder(spark, results_folder).exists(f"{LEADERBOARD}.json"):
                 leaders = read_leaderboard(spark, results_folder)
-                names = entries.select("username").union(leaders.select("username"))
+                names = entries.select("username").union(leaders.select("username")).distinct()
                 contenders = players.read(narrow=lambda rows: rows.join(names, "username", "semi"))
             else:
                 contenders = players.read()
@@ -87,7 +87,7 @@ def read_trending_coins(spark: SparkSession, table: str) -> DataFrame:
 def track_trending_coins(
     spark: SparkSession, source: str, table: str, progress: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Keep the five most selected coins of each hour-long window, one starting every quarter hour."""
+    """Keep the five most selected coins of the hour that starts at each quarter hour."""
     seen = _open_seen(spark, f"{table}/seen", "play_id")
     day = utc_day("window_start")
     counts = KeyedTable(spark, f"{table}/counts", _WINDOW_COUNT, _window_totals, "day", day)
@@ -99,11 +99,11 @@ def track_trending_coins(
 
     def store(plays: DataFrame, batch: str) -> None:
         quarter = F.window("received_at", "15 minutes")["start"].alias("received_at")
-        with cached(plays.select("play_id", "received_at", "coins")) as delivered:
-            with seen.admitting(delivered) as fresh:
-                picks = fresh.withColumn("coin", F.explode(coin_set())).groupBy(quarter, "coin")
-                counts.upsert(in_windows(picks.agg(F.count("*").alias("plays"))), batch)
-            windows = in_windows(delivered.select(quarter).distinct()).select("window_start")
+        with seen.admitting(plays) as fresh:
+            picks = fresh.withColumn("coin", F.explode(coin_set())).groupBy(quarter, "coin")
+            counts.upsert(in_windows(picks.agg(F.count("*").alias("plays"))), batch)
+        reached = in_windows(plays.select(quarter).distinct())
+        with cached(reached.select("window_start").distinct()) as windows:
             touched = counts.read(
                 counts.days_of(windows), lambda rows: rows.join(windows, "window_start", "semi")
             )
@@ -112,7 +112,8 @@ def track_trending_coins(
             revision = F.lit(counts.version().number).cast("bigint")
             trends.upsert(ranked.withColumn("revision", revision))
 
-    run_stream(stream_parquet(spark, source, LANDED_PLAY, pace.batch_size), store, progress, pace)
+    plays = stream_parquet(spark, source, LANDED_PLAY, pace.batch_size)
+    run_stream(plays.select("play_id", "received_at", "coins"), store, progress, pace)
 
 
 def read_coin_demand(spark: SparkSession, table: str) -> DataFrame:

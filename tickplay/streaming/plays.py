@@ -89,4 +89,4 @@ def keep_report_current(
         publish_tallies(tallies.read(), results_folder, ALL_PLAY_REPORT)
 
     plays = stream_parquet(spark, input_folder, PLAY, pace.batch_size)
-    run_stream(plays, store, f"{progress}/stream", pace)
+    run_stream(plays.drop("username"), store, f"{progress}/stream", pace)

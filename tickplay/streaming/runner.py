@@ -31,7 +31,11 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, str], None], progress: str, pace: Pace
+    stream: DataFrame,
+    store: Callable[[DataFrame, str], None],
+    progress: str,
+    pace: Pace,
+    output_mode: str = "append",
 ) -> None:
     """Call `store(rows, batch)` for each batch of `stream`, resuming from `progress`.
 
@@ -52,10 +56,12 @@ def run_stream(
                 time.sleep(pace.pause_seconds * 2 ** (attempt - 1))
         return store(spread(rows), batch)
 
-    writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", progress)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
+    writer = writer.foreachBatch(store_batch)
     if pace.interval is not None:
         query = writer.trigger(processingTime=pace.interval).start()
         try:
+            # Waiting in Python lets an interrupt arrive between calls into the JVM.
             while not query.awaitTermination(1e-3):
                 time.sleep(1)
         except KeyboardInterrupt:

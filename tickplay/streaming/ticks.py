@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tickplay.functions.times import MINUTE_MS, period_start, utc_day
+from tickplay.functions.times import MINUTE_MS, day_of_millis, period_start, utc_day
 from tickplay.jobs.ticks import open_dead_letters, open_store
 from tickplay.operators.picking import last_per_key
 from tickplay.operators.shaping import cached
@@ -118,16 +118,15 @@ def open_quotes(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_quotes(
-    spark: SparkSession,
-    log: MessageLog,
-    table: str,
-    quarantine: str,
-    progress: str,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, log: MessageLog, table: str, progress: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Keep one current quote per market, which late or resent ticks never set back."""
+    """Keep one current quote per market, which late or resent ticks never set back.
+
+    The stream's state is one row per market, so it needs no watermark and no tick is too late.
+    """
     quotes = open_quotes(spark, table)
-    _consume(spark, log, lambda ticks, _: quotes.merge(ticks), quarantine, progress, pace)
+    newest = newest_per_market(parse_ticks(log.stream(spark, pace.batch_size)))
+    run_stream(newest, lambda changed, _: quotes.merge(changed), progress, pace, "update")
 
 
 def open_routes(spark: SparkSession, path: str) -> Ledger:
@@ -176,14 +175,14 @@ def track_candles(
     An overwritten price cannot be taken back out of a high or a low. So the prices are kept in a
     table of their own, and each batch recomputes just the minutes that it touches.
     """
-    day = open_store(spark, table).day
+    day = day_of_millis(F.col("trade_timestamp"))
     prices = KeyedTable(spark, f"{table}/prices", _LOGGED_PRICE, last_wins, "trade_day", day)
     candles = _open_candles(spark, table)
     minute = trade_period(MINUTE_MS).alias("minute")
 
     def store_ticks(ticks: DataFrame, _: str) -> None:
         def touched(stored: DataFrame) -> DataFrame:
-            minutes = ticks.select("code", minute)
+            minutes = ticks.select("code", minute).distinct()
             return stored.select("*", minute).join(minutes, minutes.columns, "left_semi")
 
         prices.upsert(ticks)
@@ -208,19 +207,26 @@ def drop_recent_repeats(
     log: MessageLog,
     table: str,
     progress: str,
-    horizon: str = "10 minutes",
+    horizon: timedelta = timedelta(minutes=10),
     pace: Pace = CATCH_UP,
 ) -> None:
-    """Pass valid ticks on, but not repeats of a key seen within `horizon` of log time.
+    """Pass valid ticks on, but not repeats of a key that passed within `horizon` of log time.
 
-    Keys are forgotten after the horizon, so memory is bounded and a very late repeat passes again.
-    The log must be read in its order, give or take the horizon: Spark drops older messages, and
-    counts them as `numRowsDroppedByWatermark`.
+    A batch is checked only against the passed ticks within the horizon of its own messages. Keys
+    beyond that are forgotten, so a very late repeat passes again. A watermark would forget them
+    too, but it would also drop the new keys of any partition that lags by more than the horizon.
     """
-    ticks = parse_ticks(log.stream(spark, pace.batch_size)).select(_LOGGED_PRICE.names)
-    fresh = ticks.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(list(TICK_KEY))
     passed = open_passed_ticks(spark, table)
-    run_stream(fresh, lambda rows, _: passed.add(rows), progress, pace)
+
+    def store(messages: DataFrame, _: str) -> None:
+        with cached(first_wins(parse_ticks(messages).select(_LOGGED_PRICE.names))) as ticks:
+            recent = passed.around(ticks, horizon)
+            same_key = [ticks[name] == recent[name] for name in TICK_KEY]
+            apart = F.unix_micros(ticks["logged_at"]) - F.unix_micros(recent["logged_at"])
+            is_near = F.abs(apart) <= horizon // timedelta(microseconds=1)
+            passed.add(ticks.join(recent, [*same_key, is_near], "left_anti"))
+
+    run_stream(log.stream(spark, pace.batch_size), store, progress, pace)
 
 
 def _consume(
