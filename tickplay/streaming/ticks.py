@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tickplay.plans.ticks import (
     TICK_KEY,
     decode_messages,
     encode_frames,
+    first_wins,
     keep_markets,
     last_wins,
     newest_per_market,
