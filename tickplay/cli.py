@@ -20,6 +20,7 @@ from tickplay.plans.report import SNAPSHOTS
 from tickplay.plans.ticks import GAME_MARKETS
 from tickplay.queries.catalog import QUERIES
 from tickplay.session import build_session
+from tickplay.sinks import versioned
 from tickplay.sources import schemas
 from tickplay.sources.market_documents import read_market_documents
 from tickplay.sources.message_log import FolderLog, KafkaLog, MessageLog
@@ -68,7 +69,7 @@ _OPTIONS = {
     "documents": {"action": "store_true", "help": "the feed is JSON files, not a Parquet table"},
     "horizon": {"type": float, "default": 10, "help": "minutes for which a key is remembered"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "%(choices)s"},
-    "output": {"metavar": "PATH", "help": "new folder for the rows as Parquet; else some are shown"},
+    "output": {"metavar": "PATH", "help": "new folder for the rows as Parquet; else show some"},
     "master": {"help": "Spark master, if it is not set by spark-submit"},
     "conf": {**_SETTINGS, "help": "Spark configuration"},
 }
@@ -270,11 +271,26 @@ def market_history(spark: SparkSession, args: Namespace) -> None:
 @_job("name", "data", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the library's queries on a folder of tables."""
-    rows = QUERIES[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+@_job("table", "output")
+def read_table(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the current version of a stored table."""
+    _deliver(versioned.read_stored(spark, args.table), args)
+
+
+@_job("store", "wins", "output")
+def read_store(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the price store, with its latest upserts applied."""
+    _deliver(ticks.open_store(spark, args.store, args.wins).read().select(schemas.TICK.names), args)
+
+
+@_job("table")
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only earlier versions of a table use, so that they can be expired."""
+    for folder in versioned.unused_folders(spark, args.table):
+        print(folder)
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
@@ -302,6 +318,13 @@ def main() -> None:
         args.job(spark, args)
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _pace(args: Namespace) -> Pace:
     return Pace(args.interval, args.batch_size)
 

@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty",
+}
 # An escaped backslash, or a backslash that does not begin the escape of a surrogate.
 _OTHER_BACKSLASHES = r"\\\\|\\(?!uD[89A-F])"
 
@@ -11,13 +15,30 @@ _OTHER_BACKSLASHES = r"\\\\|\\(?!uD[89A-F])"
 def parse_strict(text: Column | str, data_type: str) -> Column:
     """Parse `text` as one well-formed JSON value of `data_type`; anything else gives null.
 
-    A member of the wrong type is null on its own. Plain `from_json` stops reading after the
-    first value and turns broken text into a struct of nulls, just like `{}`. Nesting the text
-    makes the parser read past its end, and makes every failure a null.
+    A member of the wrong type is null on its own. Plain `from_json` ignores what follows the first
+    value, and reads on after a syntax error as it does after a wrong type. So the text is framed
+    with an end marker, and the few texts with a fault are scanned again for their syntax alone.
     """
-    nested = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    parsed = F.from_json(nested, f"array<struct<value: {data_type}>>", _STANDARD_JSON)
-    return F.get(parsed, 0)["value"]
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_text":true}'))
+
+    def parse(*members: str) -> Column:
+        return F.from_json(framed, ", ".join([*members, "end_of_text boolean"]), _STANDARD_JSON)
+
+    def only_value(frame: Column) -> Column:
+        is_whole = frame["end_of_text"] & (frame["faulty"].isNull() | parse()["end_of_text"])
+        return F.when(is_whole & (F.array_size(frame["values"]) == 1), frame["values"][0])
+
+    return F.transform(F.array(parse(f"values array<{data_type}>", "faulty string")), only_value)[0]
+
+
+def member_type(document: Column | str, name: str, text: Column) -> Column:
+    """The variant type of an object's member: STRING, VOID for JSON null, and null if missing.
+
+    `text` is the member read as a string. Only a JSON string can give text that begins with a
+    capital letter, which spares nearly all documents a second parse.
+    """
+    member = parse_strict(document, f"struct<{name}: variant>")[name]
+    return F.when((text >= "A") & (text < "["), "STRING").otherwise(F.schema_of_variant(member))
 
 
 def string_value(member: Column) -> Column:

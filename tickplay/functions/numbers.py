@@ -27,14 +27,9 @@ def floor_div(value: Column, divisor: int) -> Column:
     return toward_zero - (value % divisor < 0).cast("int")
 
 
-def shortest_text(value: Column) -> Column:
-    """Decimal text that reads back as the finite double `value`, and is as short as can be.
-
-    Before Java 19 a cast prints surplus digits for some whole numbers beyond 2^53, such as 2e23,
-    so those are tried with 15, 16 and 17 digits. Tiny powers of two may keep one surplus digit,
-    far beyond the 18 places that an amount has.
-    """
-    printed = value.cast("string")
-    attempts = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
-    exact = [F.when(text.try_cast("double") == value, text) for text in attempts]
-    return F.when(F.abs(value) < 2**53, printed).otherwise(F.coalesce(*exact, printed))
+def shortest_whole_text(value: Column) -> Column:
+    """A whole double up to 1e20 as text, rounded as coarsely as still reads back the same."""
+    low = value % 2**32
+    exact = ((value - low) / 2**32).cast("decimal(20, 0)") * 2**32 + low.cast("bigint")
+    roundings = F.array(*(F.bround(exact, scale).cast("string") for scale in range(-5, 1)))
+    return F.concat(F.filter(roundings, lambda text: text.cast("double") == value)[0], F.lit(".0"))

@@ -12,11 +12,11 @@ from tickplay.plans.report import (
     FULL_REPORT,
     Snapshot,
     as_measures,
+    figures,
     published_schema,
-    snapshot_lines,
     tally,
 )
-from tickplay.sinks.snapshots import publish_lines, read_snapshots
+from tickplay.sinks.snapshots import publish_snapshots, read_snapshots
 from tickplay.sources.landing import Landing, load_landing_folder
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def publish_report(
 def publish_tallies(tallies: DataFrame, results_folder: str, snapshots: Sequence[Snapshot]) -> None:
     """Replace the files of `snapshots` with what `tallies` amount to."""
     names = [snapshot.name for snapshot in snapshots]
-    publish_lines(snapshot_lines(tallies, snapshots), results_folder, names)
+    publish_snapshots(figures(tallies, snapshots), results_folder, names)
 
 
 def read_published(

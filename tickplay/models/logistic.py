@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +32,7 @@ def fit_probability(
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=penalty, tol=1e-3
-    )
+    regression = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
     model = regression.fit(examples.withColumn("features", array_to_vector("x")))
     terms = (number * float(weight) for number, weight in zip(numbers, model.coefficients))
     logit = F.greatest(F.least(sum(terms, model.intercept), F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tickplay.functions.numbers import is_finite
 from tickplay.models.logistic import TRAINING_END, fit_probability
 from tickplay.plans.plays import HINTS, MAX_LEVERAGE, is_top, top_threshold, unique_plays, used_hint
+from tickplay.session import materialize
+
+_COLUMNS = ("leverage", "airecommend_1", "airecommend_2", "balance")
 
 
 def top_finish_scores(plays: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -18,15 +21,16 @@ def top_finish_scores(plays: DataFrame, training_end: datetime = TRAINING_END) -
     """
     finished = plays.where(is_finite("balance"))
     is_earlier = F.col("received_at") < F.lit(training_end)
-    threshold = top_threshold(finished.where(is_earlier))
+    training = materialize(unique_plays(finished.where(is_earlier), *_COLUMNS), "training-plays")
+    threshold = top_threshold(training)
 
     capped = F.least(F.greatest("leverage", F.lit(0)), F.lit(MAX_LEVERAGE))
     scale = F.log1p(capped)
     hints = [used_hint(hint).cast("double") for hint in HINTS]
     features = [scale, scale * scale, capped == 0, *hints, *(hint * scale for hint in hints)]
+    probability = fit_probability(training, features, is_top(threshold))
 
-    columns = ("leverage", "airecommend_1", "airecommend_2", is_top(threshold).alias("is_top"))
-    training = unique_plays(finished.where(is_earlier), *columns)
-    probability = fit_probability(training, features, F.col("is_top"))
-    later = unique_plays(finished.where(~is_earlier & F.lit(threshold is not None)), *columns)
-    return later.select("play_id", "is_top", probability.alias("probability"))
+    later = unique_plays(finished.where(~is_earlier & F.lit(threshold is not None)), *_COLUMNS)
+    return later.select(
+        "play_id", is_top(threshold).alias("is_top"), probability.alias("probability")
+    )

@@ -5,7 +5,7 @@ lets only a few rows per slice meet in a per-key window. A slice is named by an
 that never falls along the order, such as the minute of a timestamp.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,31 +81,34 @@ def with_trailing_stats(
     aggregates, so the cost is two sorts however many rows a window holds, and the sum is never
     the difference of two larger sums.
     """
-    is_event = F.col(value).isNotNull()
-    shifts = F.when(is_event, F.lit([0, 1])).otherwise(F.lit([0]))
+    is_event, is_own = F.col(value).isNotNull(), F.col("_shift") == 0
     placed = (
         rows.withColumn("_number", F.col(value).cast("double"))
-        .withColumn("_shift", F.explode(shifts))
+        .withColumn("_shift", F.explode(F.when(is_event, F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumn("_slice", floor_div(F.col(time), length) + F.col("_shift"))
         .withColumn("_offset", F.pmod(time, F.lit(length)))
-        .repartition("_slice", key)
     )
-    is_own = F.col("_shift") == 0
-    in_slice = Window.partitionBy("_slice", key)
-    up_to = in_slice.orderBy("_offset")
-    beyond = in_slice.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def halves(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
-        head, tail = F.when(is_own, F.col(name)), F.when(~is_own, F.col(name))
-        return aggregate(head).over(up_to), aggregate(tail).over(beyond)
-
-    figures = {
-        "count": sum(halves(F.count, "_number")),
-        "sum": sum(F.coalesce(half, F.lit(0.0)) for half in halves(F.sum, "_number")),
-        "min": F.least(*halves(F.min, value)),
-        "max": F.greatest(*halves(F.max, value)),
-    }
-    return placed.withColumns(figures).where(is_own).select(*rows.columns, *figures)
+
+    def running(part: str, counts: Column, *order: Column | str) -> dict[str, Column]:
+        so_far = Window.partitionBy("_slice", key).orderBy(*order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        number, exact = F.when(counts, F.col("_number")), F.when(counts, F.col(value))
+        return {
+            f"_{part}_count": F.count(number).over(so_far),
+            f"_{part}_sum": F.sum(F.coalesce(number, F.lit(0.0))).over(so_far),
+            f"_{part}_min": F.min(exact).over(so_far),
+            f"_{part}_max": F.max(exact).over(so_far),
+        }
+
+    tails = placed.withColumns(running("tail", ~is_own, F.desc("_offset"), "_shift"))
+    both = tails.where(is_own).withColumns(running("head", F.lit(True), "_offset", ~is_event))
+    return both.select(
+        *rows.columns,
+        (F.col("_head_count") + F.col("_tail_count")).alias("count"),
+        (F.col("_head_sum") + F.col("_tail_sum")).alias("sum"),
+        F.least("_head_min", "_tail_min").alias("min"),
+        F.greatest("_head_max", "_tail_max").alias("max"),
+    )
 
 
 def with_exponential_averages(

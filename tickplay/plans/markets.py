@@ -195,8 +195,8 @@ def _newest_usable_fetch(feed: DataFrame) -> int | None:
     """Parse only the latest few fetches, and the whole feed only if none of those is usable."""
     place = F.struct("fetched_at", "fetch_id")
     recent = feed.select("fetched_at", "fetch_id").orderBy(place.desc()).limit(_RECENT_FETCHES)
-    is_recent = F.col("fetch_id").isin([row.fetch_id for row in recent.select("fetch_id").collect()])
-    for fetches in (feed.where(is_recent), feed):
+    recent_ids = [row.fetch_id for row in recent.select("fetch_id").collect()]
+    for fetches in (feed.where(F.col("fetch_id").isin(recent_ids)), feed):
         usable = check_fetches(fetches).where(F.col("reason").isNull())
         newest = usable.agg(F.max(place)["fetch_id"]).first()[0]
         if newest is not None:

@@ -1,46 +1,66 @@
 """The click-stream report: twenty snapshots, for all plays and for the top tenth by balance.
 
-Every snapshot is a count or a mean per group, so all of them reduce to one table of *tallies*:
-per snapshot and group a row count and up to three sums with their counts. Snapshots that need the
-same columns share one scan, and tallies of separate inputs can simply be added up.
+Every snapshot shows shares or means per group, and both are made of sums. So plays are first
+reduced to *tallies*: one row of sums and counts per snapshot and group. Snapshots that need the
+same columns share one scan, and the tallies of separate inputs can simply be added up.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickplay.functions.numbers import percent
 from tickplay.plans.plays import (
     HINTS,
     PAGES,
     SLOTS,
     coin_list,
-    narrow_page_times,
+    page_time,
     parse_sells,
     sell_texts,
     with_top_flag,
 )
+from tickplay.sources.schemas import DOUBLE, FLAG, LONG, TEXT, schema_of
 
-TOP_PREFIX = "top_10_percent_"
-_KEY_TYPES = {"coin": "string", "leverage": "bigint"} | {
-    f"aiRecommend_{hint}": "boolean" for hint in HINTS
-}
-_PLACES = (1, 2, 3)
-_ADDENDS = {"count": "bigint"} | {
-    f"{part}_{place}": kind
-    for place in _PLACES
-    for part, kind in (("sum", "double"), ("count", "bigint"))
-}
-TALLY_SCHEMA = ", ".join(
-    f"{name} {kind}" for name, kind in ({"snapshot": "string", "group_key": "string"} | _ADDENDS).items()
-)
+_KEY_TYPES = {"coin": TEXT, "leverage": LONG, "aiRecommend_1": FLAG, "aiRecommend_2": FLAG}
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One published file.
+
+    It groups `facts` by `key`, or has a single row without one. It shows `avg_NAME` for each
+    `averaged` column of the facts, or else each group's `count` and its `ratio` in percent.
+    """
+
+    name: str
+    facts: Callable[[DataFrame], DataFrame]
+    key: str | None = None
+    averaged: tuple[str, ...] = ()
+    has_null_group: bool = True
+    top_only: bool = False
+    rounded: bool = False
+
+    @property
+    def measures(self) -> list[str]:
+        """The published columns other than the key."""
+        return [f"avg_{name}" for name in self.averaged] or ["count", "ratio"]
 
 
 def _settings(plays: DataFrame) -> DataFrame:
     """One fact per play."""
-    return narrow_page_times(plays).withColumn("weight", F.lit(1))
+    return plays.select(
+        "is_top",
+        "leverage",
+        *(F.col(f"airecommend_{hint}").alias(f"aiRecommend_{hint}") for hint in HINTS),
+        *(page_time(page).alias(f"time_{page}") for page in PAGES),
+        "balance",
+        F.lit(1).alias("weight"),
+    )
 
 
 def _selections(plays: DataFrame) -> DataFrame:
@@ -58,66 +78,38 @@ def _sells(plays: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One published file.
-
-    It groups `facts` by `key`, or has a single row without one. It shows `means`, given as
-    published name -> averaged column, or else each group's `count` and its `ratio` in percent.
-    """
-
-    name: str
-    facts: Callable[[DataFrame], DataFrame]
-    key: str | None = None
-    means: Mapping[str, str] = field(default_factory=dict)
-    has_null_group: bool = True
-    top_only: bool = False
-    ratio_decimals: int | None = None
-
-    @property
-    def measures(self) -> list[str]:
-        """The published columns other than the key."""
-        return list(self.means) or ["count", "ratio"]
-
-    @property
-    def columns(self) -> dict[str, str]:
-        """The published columns with their types."""
-        key = {self.key: _KEY_TYPES[self.key]} if self.key else {}
-        return key | {name: "bigint" if name == "count" else "double" for name in self.measures}
-
-    def among_top(self, name: str | None = None, **changes) -> "Snapshot":
-        """The same figures for the top tenth of plays."""
-        return replace(self, name=TOP_PREFIX + (name or self.name), top_only=True, **changes)
-
-
-def _define_snapshots() -> list[Snapshot]:
-    balance = {"avg_balance": "balance"}
-    page_times = {f"avg_time_{page}": f"remainingtime_{page}" for page in PAGES}
-    slot_times = {f"avg_sell_time_{slot}": f"sell_time_{slot}" for slot in SLOTS}
-    sell_time = {"avg_sell_time": "sell_time"}
-
-    coins = Snapshot("coin_ratio", _selections, "coin")
-    slots = Snapshot("sell_time_avg", _sells, means=slot_times)
-    compared = [Snapshot("coin_avg_sell_time", _sells, "coin", sell_time, has_null_group=False)]
-    choices = {"leverage": "leverage"} | {f"ai_recommend_{n}": f"aiRecommend_{n}" for n in HINTS}
-    for name, key in choices.items():
-        compared.append(Snapshot(f"{name}_ratio", _settings, key))
-        compared.append(Snapshot(f"{name}_avg_balance", _settings, key, balance))
-    return [
-        Snapshot("page_time_avg", _settings, means=page_times),
-        Snapshot("avg_balance", _settings, means=balance),
-        coins,
-        slots,
-        *compared,
-        coins.among_top(ratio_decimals=2),
-        slots.among_top("avg_sell_time_by_category"),
-        *(snapshot.among_top() for snapshot in compared),
-    ]
-
-
-SNAPSHOTS = {snapshot.name: snapshot for snapshot in _define_snapshots()}
-FULL_REPORT = tuple(SNAPSHOTS.values())
-ALL_PLAY_REPORT = tuple(snapshot for snapshot in FULL_REPORT if not snapshot.top_only)
+_BALANCE = ("balance",)
+_PAGE_TIMES = ("time_1", "time_2", "time_3")
+_SELL_TIME = ("sell_time",)
+_SLOT_TIMES = ("sell_time_1", "sell_time_2", "sell_time_3")
+_top = partial(Snapshot, top_only=True)
+
+ALL_PLAY_REPORT = (
+    Snapshot("coin_ratio", _selections, "coin"),
+    Snapshot("page_time_avg", _settings, averaged=_PAGE_TIMES),
+    Snapshot("sell_time_avg", _sells, averaged=_SLOT_TIMES),
+    Snapshot("coin_avg_sell_time", _sells, "coin", _SELL_TIME, has_null_group=False),
+    Snapshot("leverage_ratio", _settings, "leverage"),
+    Snapshot("ai_recommend_1_ratio", _settings, "aiRecommend_1"),
+    Snapshot("ai_recommend_2_ratio", _settings, "aiRecommend_2"),
+    Snapshot("avg_balance", _settings, averaged=_BALANCE),
+    Snapshot("leverage_avg_balance", _settings, "leverage", _BALANCE),
+    Snapshot("ai_recommend_1_avg_balance", _settings, "aiRecommend_1", _BALANCE),
+    Snapshot("ai_recommend_2_avg_balance", _settings, "aiRecommend_2", _BALANCE),
+)
+TOP_TENTH_REPORT = (
+    _top("top_10_percent_coin_ratio", _selections, "coin", rounded=True),
+    _top("top_10_percent_avg_sell_time_by_category", _sells, averaged=_SLOT_TIMES),
+    _top("top_10_percent_coin_avg_sell_time", _sells, "coin", _SELL_TIME, has_null_group=False),
+    _top("top_10_percent_leverage_ratio", _settings, "leverage"),
+    _top("top_10_percent_ai_recommend_1_ratio", _settings, "aiRecommend_1"),
+    _top("top_10_percent_ai_recommend_2_ratio", _settings, "aiRecommend_2"),
+    _top("top_10_percent_leverage_avg_balance", _settings, "leverage", _BALANCE),
+    _top("top_10_percent_ai_recommend_1_avg_balance", _settings, "aiRecommend_1", _BALANCE),
+    _top("top_10_percent_ai_recommend_2_avg_balance", _settings, "aiRecommend_2", _BALANCE),
+)
+FULL_REPORT = ALL_PLAY_REPORT + TOP_TENTH_REPORT
+SNAPSHOTS = {snapshot.name: snapshot for snapshot in FULL_REPORT}
 
 
 def tally(plays: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> DataFrame:
@@ -131,15 +123,13 @@ def tally(plays: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> Data
 
     parts = [
         _tally_facts(facts(plays), [snapshot for snapshot in snapshots if snapshot.facts is facts])
-        for facts in dict.fromkeys(snapshot.facts for snapshot in snapshots)
+        for facts in _once_each(snapshot.facts for snapshot in snapshots)
     ]
-    ungrouped = [snapshot.name for snapshot in snapshots if snapshot.key is None]
+    ungrouped = [snapshot for snapshot in snapshots if snapshot.key is None]
     if ungrouped:
         # These snapshots have their one row even if no play contributes to it.
-        blanks = [f"CAST(0 AS {kind}) AS {name}" for name, kind in _ADDENDS.items()]
-        names = plays.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(ungrouped)))
-        parts.append(names.selectExpr("col AS snapshot", "NULL AS group_key", *blanks))
-    return add_tallies(reduce(DataFrame.unionByName, parts))
+        parts.append(plays.sparkSession.range(1, numPartitions=1).select(_each_of(ungrouped)))
+    return add_tallies(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
@@ -148,75 +138,86 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     A snapshot ends up as one file, so one shuffle by snapshot serves the sums, the ratios and the
     write alike.
     """
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _ADDENDS]
-    return tallies.repartition("snapshot").groupBy("snapshot", "group_key").agg(*sums)
+    groups = [name for name in tallies.columns if name == "snapshot" or name in _KEY_TYPES]
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name not in groups]
+    return tallies.repartition("snapshot").groupBy(groups).agg(*sums)
 
 
-def snapshot_lines(tallies: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Turn each tally into its snapshot's JSON `line`, in which null fields are left out."""
-    cases = " ".join(
-        f"WHEN '{snapshot.name}' THEN to_json({_published_row(snapshot)}, "
-        "map('ignoreNullFields', 'true'))"
-        for snapshot in snapshots
-    )
-    with_total = tallies.selectExpr("*", "sum(count) OVER (PARTITION BY snapshot) AS total")
-    return with_total.selectExpr("snapshot", f"CASE snapshot {cases} END AS line")
+def figures(tallies: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> DataFrame:
+    """The rows to publish, each named by `snapshot` and null in other snapshots' columns."""
+    ratio = percent(F.col("count"), F.sum("count").over(Window.partitionBy("snapshot")))
+    is_rounded = _is_one_of(snapshot for snapshot in snapshots if snapshot.rounded)
+    values = {
+        "count": F.col("count"),
+        "ratio": F.when(is_rounded, F.round(ratio, 2)).otherwise(ratio),
+    }
+    for name in _averaged(snapshots):
+        values[f"avg_{name}"] = F.try_divide(f"sum_{name}", f"count_{name}")
 
+    def shown(measure: str) -> Column:
+        has_it = _is_one_of(snapshot for snapshot in snapshots if measure in snapshot.measures)
+        return F.when(has_it, values[measure]).alias(measure)
 
-def published_schema(snapshots: Sequence[Snapshot]) -> str:
+    return tallies.select("snapshot", *_keys(snapshots), *map(shown, _measures(snapshots)))
+
+
+def published_schema(snapshots: Sequence[Snapshot]) -> StructType:
     """A schema that reads the files of all `snapshots`."""
-    columns = {name: kind for snapshot in snapshots for name, kind in snapshot.columns.items()}
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    keys = {name: _KEY_TYPES[name] for name in _keys(snapshots)}
+    measures = {name: LONG if name == "count" else DOUBLE for name in _measures(snapshots)}
+    return schema_of(**keys, **measures)
 
 
-def as_measures(published: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+def as_measures(published: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> DataFrame:
     """Stack published rows, each named by `snapshot`, into one row per group and measure."""
-    keys = dict.fromkeys(f"CAST({each.key or 'NULL'} AS string)" for each in snapshots)
+    keys = [F.col(name).cast("string") for name in _keys(snapshots)]
+    group_key = F.coalesce(*keys, F.lit(None).cast("string")).alias("group_key")
+    stacked = published.unpivot(["snapshot", group_key], _measures(snapshots), "measure", "value")
+    shown = [f"{snapshot.name}/{name}" for snapshot in snapshots for name in snapshot.measures]
+    return stacked.where(F.concat_ws("/", "snapshot", "measure").isin(shown))
 
-    def values(snapshot: Snapshot) -> str:
-        return ", ".join(f"'{name}', CAST({name} AS double)" for name in snapshot.measures)
 
-    cases = " ".join(f"WHEN '{each.name}' THEN map({values(each)})" for each in snapshots)
-    return published.selectExpr(
-        "snapshot",
-        f"coalesce({', '.join(keys)}) AS group_key",
-        f"explode(CASE snapshot {cases} END) AS (measure, value)",
-    )
+def _tally_facts(facts: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """Aggregate once by all keys together, then deal each cell out to the snapshots it is in."""
+    weight = F.col("weight")
+    sums = [F.sum(weight).alias("count")]
+    for name in _averaged(snapshots):
+        value = F.col(name).cast("double")
+        sums.append(F.sum(value * weight).alias(f"sum_{name}"))
+        sums.append(F.sum(F.when(value.isNotNull(), weight)).alias(f"count_{name}"))
+    cells = facts.groupBy("is_top", *_keys(snapshots)).agg(*sums)
 
+    belongs = F.col("is_top") | _is_one_of(each for each in snapshots if not each.top_only)
+    for snapshot in snapshots:
+        if not snapshot.has_null_group:
+            belongs &= (F.col("snapshot") != snapshot.name) | F.col(snapshot.key).isNotNull()
+    own_key_only = {
+        key: F.when(_is_one_of(each for each in snapshots if each.key == key), F.col(key))
+        for key in _keys(snapshots)
+    }
+    dealt = cells.select(_each_of(snapshots), "*").where(belongs)
+    return dealt.withColumns(own_key_only).drop("is_top")
 
-def _tally_facts(facts: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Aggregate once by all keys together, then deal each cell out to the snapshots."""
-    keys = dict.fromkeys(snapshot.key for snapshot in snapshots if snapshot.key)
-    averaged = dict.fromkeys(name for snapshot in snapshots for name in snapshot.means.values())
-    sums = ["sum(weight) AS count"]
-    for name in averaged:
-        sums.append(f"sum(CAST({name} AS double) * weight) AS sum_{name}")
-        sums.append(f"sum(if({name} IS NULL, 0, weight)) AS count_{name}")
-    cells = facts.groupBy("is_top", *keys).agg(*map(F.expr, sums))
-    entries = ", ".join(map(_tally_entry, snapshots))
-    return cells.selectExpr(f"inline(array({entries}))").where("snapshot IS NOT NULL")
-
-
-def _tally_entry(snapshot: Snapshot) -> str:
-    """SQL for what a cell adds to a snapshot: a tally row, or null if it does not belong."""
-    addends = ["count"] + [
-        f"{part}_{name}" for name in snapshot.means.values() for part in ("sum", "count")
-    ]
-    addends += ["0"] * (len(_ADDENDS) - len(addends))
-    row = f"struct('{snapshot.name}', {snapshot.key or 'NULL'}, {', '.join(addends)})"
-    belongs = "is_top" if snapshot.top_only else "true"
-    if not snapshot.has_null_group:
-        belongs += f" AND {snapshot.key} IS NOT NULL"
-    return f"if({belongs}, CAST({row} AS struct<{TALLY_SCHEMA}>), NULL)"
-
-
-def _published_row(snapshot: Snapshot) -> str:
-    """SQL for the struct that a tally is published as."""
-    ratio = "count / total * 100"
-    if snapshot.ratio_decimals is not None:
-        ratio = f"round({ratio}, {snapshot.ratio_decimals})"
-    values = {snapshot.key: "group_key", "count": "count", "ratio": ratio}
-    for place, name in zip(_PLACES, snapshot.means):
-        values[name] = f"try_divide(sum_{place}, count_{place})"
-    members = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in snapshot.columns.items()]
-    return f"struct({', '.join(members)})"
+
+def _each_of(snapshots: Sequence[Snapshot]) -> Column:
+    return F.explode(F.lit([snapshot.name for snapshot in snapshots])).alias("snapshot")
+
+
+def _is_one_of(snapshots: Iterable[Snapshot]) -> Column:
+    return F.col("snapshot").isin([snapshot.name for snapshot in snapshots])
+
+
+def _keys(snapshots: Sequence[Snapshot]) -> list[str]:
+    return _once_each(snapshot.key for snapshot in snapshots if snapshot.key)
+
+
+def _averaged(snapshots: Sequence[Snapshot]) -> list[str]:
+    return _once_each(name for snapshot in snapshots for name in snapshot.averaged)
+
+
+def _measures(snapshots: Sequence[Snapshot]) -> list[str]:
+    return _once_each(name for snapshot in snapshots for name in snapshot.measures)
+
+
+def _once_each(items: Iterable) -> list:
+    return list(dict.fromkeys(items))

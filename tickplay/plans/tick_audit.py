@@ -11,6 +11,7 @@ from tickplay.plans.ticks import (
     MESSAGE_KEY,
     TICK_KEY,
     TICK_VALUES,
+    last_wins,
     parse_ticks,
 )
 from tickplay.session import materialize
@@ -77,36 +78,35 @@ def reconcile(messages: DataFrame, store: DataFrame) -> DataFrame:
 
     A stored key is `current` if it holds the last message, `stale` if it holds an earlier one and
     `foreign` otherwise. An absent key is `lost` if the store has moved past it, else `pending`.
-    Only the stretch of the store that the log covers is read in full.
+    Only the stretch of the store that the log covers is read in full, and the log is reduced to
+    one row per join key first, so a key with countless messages does not skew the joins.
     """
     ticks = materialize(parse_ticks(messages), "logged-ticks")
     first, last = ticks.agg(F.min("trade_timestamp"), F.max("trade_timestamp")).first()
-    stored = store.where(F.col("trade_timestamp").between(first, last)).select(
-        *TICK_KEY, F.struct(*TICK_VALUES).alias("stored")
-    )
-    versions = ticks.groupBy(*TICK_KEY, F.struct(*TICK_VALUES).alias("logged")).agg(
-        F.max(F.struct(*LOG_ORDER)).alias("place")
-    )
-    same = F.col("logged").eqNullSafe(F.col("stored"))
-    latest = F.max_by(F.struct("logged.trade_price", same.alias("is_stored")), "place")
-    per_key = (
-        versions.join(stored, list(TICK_KEY), "left")
-        .groupBy(*TICK_KEY)
-        .agg(
-            latest.alias("latest"),
-            F.bool_or(same).alias("any_is_stored"),
-            F.max("stored.trade_price").alias("store_price"),
-        )
+
+    def values_as(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*TICK_KEY, F.struct(*TICK_VALUES).alias(name))
+
+    stored = values_as("stored", store.where(F.col("trade_timestamp").between(first, last)))
+    versions = values_as("stored", ticks).distinct().withColumn("was_logged", F.lit(True))
+    compared = (
+        values_as("latest", last_wins(ticks))
+        .join(stored, [*TICK_KEY], "left")
+        .join(versions, [*TICK_KEY, "stored"], "left")
     )
     is_overdue = F.col("trade_timestamp") <= store.agg(F.max("trade_timestamp")).scalar()
     status = (
-        F.when(F.col("store_price").isNull(), F.when(is_overdue, "lost").otherwise("pending"))
-        .when(F.col("latest.is_stored"), "current")
-        .when(F.col("any_is_stored"), "stale")
+        F.when(F.col("stored").isNull(), F.when(is_overdue, "lost").otherwise("pending"))
+        .when(F.col("stored") == F.col("latest"), "current")
+        .when(F.col("was_logged"), "stale")
         .otherwise("foreign")
     )
-    log_price = F.col("latest.trade_price").alias("log_price")
-    return per_key.select(*TICK_KEY, status.alias("status"), log_price, "store_price")
+    return compared.select(
+        *TICK_KEY,
+        status.alias("status"),
+        F.col("latest.trade_price").alias("log_price"),
+        F.col("stored.trade_price").alias("store_price"),
+    )
 
 
 def fold_account(store: DataFrame, replaced: DataFrame, written: DataFrame) -> DataFrame:
@@ -135,7 +135,10 @@ def fold_account(store: DataFrame, replaced: DataFrame, written: DataFrame) -> D
 
 
 def latency_percentiles(messages: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per partition and day: the delay from exchange to log, off by at most n / `accuracy` places."""
+    """Per partition and day: percentiles of the delay from the exchange to the log.
+
+    Among n delays a percentile is off by at most n / `accuracy` positions.
+    """
     delays = parse_ticks(messages).select(
         *MESSAGE_KEY,
         utc_day("logged_at").alias("log_day"),

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from tickplay.functions.json_text import is_string_or_null, parse_strict, string_value
-from tickplay.functions.numbers import is_finite, shortest_text
+from tickplay.functions.json_text import member_type, parse_strict
+from tickplay.functions.numbers import finite, shortest_whole_text
 from tickplay.operators.picking import first_per_key, last_per_key
 from tickplay.operators.shaping import evaluate_once
 from tickplay.sources.schemas import (
@@ -41,18 +40,16 @@ LOG_ORDER = ("logged_at", *MESSAGE_KEY)
 LOGGED_TICK = schema_of(MESSAGE_PLACE, TICK)
 REJECT = schema_of(MESSAGE_PLACE, reason=TEXT, payload=TEXT)
 
-# Numbers are read straight into decimals, never through a double. Texts are read as variants,
-# which tell a string from a number and an explicit null from a missing member.
-_READ_AS = {TEXT: "variant", LONG: "decimal(38, 19)", AMOUNT: AMOUNT.simpleString()}
+_DOUBLES = tuple(field.name for field in TICKER if field.dataType == DOUBLE)
+# Numbers are read straight into decimals, never through a double.
+_READ_AS = {TEXT: "string", LONG: "decimal(38, 19)", AMOUNT: AMOUNT.simpleString()}
 _PAYLOAD_TYPE = f"struct<{', '.join(f'{f.name}: {_READ_AS[f.dataType]}' for f in TICK)}>"
 # Two kinds of value are blanked before parsing: strings such as "1,5", from which Spark would
 # drop the comma, and exponents so large that expanding the number would stall the task.
-_UNSAFE_NUMBER = (
-    f'("(?:{"|".join(field.name for field in TICK if field.dataType != TEXT)})"\\s*+:\\s*+)'
-    r'(?:"[^",\\]*+,[^"\\]*+"|("?)[-+]?[\d.]++[eE][-+]?0*+\d{5,}\2)'
-)
-# A far cheaper search that finds all of those: a long exponent, or a comma that ends no member.
-_MAYBE_UNSAFE = r'[eE,](?:[-+]?\d{5}|(?<=,)(?:[^\s"]|"\s*+[,}]))'
+_UNSAFE_NUMBER = r'(?:"[^",\\]*+,[^"\\]*+"|("?)[-+]?[\d.]++[eE][-+]?0*+\d{5,}\1)'
+# How the names of numeric members end. A search that starts with fixed text skips most of the
+# payload, so three of them are much faster than one with alternatives.
+_NUMERIC_ENDINGS = ("_price", "_rate", "timestamp")
 
 
 def encode_frames(frames: DataFrame) -> DataFrame:
@@ -61,12 +58,13 @@ def encode_frames(frames: DataFrame) -> DataFrame:
     Doubles are written as the shortest text that reads back the same, so that 0.1 is stored as
     0.1. Nulls, NaN and infinities are JSON null.
     """
-    members = [F.concat(F.lit(f'"{field.name}":'), _json_value(field)) for field in TICKER]
+    members = [finite(name).alias(name) if name in _DOUBLES else name for name in TICKER.names]
+    payload = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
     return frames.select(
         "frame_id",
         "received_at",
         F.lit(None).cast("string").alias("message_key"),
-        F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).alias("payload"),
+        _without_surplus_digits(payload).alias("payload"),
     )
 
 
@@ -78,19 +76,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     toward zero and amounts rounded half up. `reason` is `not_an_object` or the first faulty
     member. Only rejected messages keep their payload.
     """
-    blanked = F.regexp_replace("payload", _UNSAFE_NUMBER, "$1null")
-    safe = F.when(F.col("payload").rlike(_MAYBE_UNSAFE), blanked).otherwise(F.col("payload"))
+    safe = F.col("payload")
+    for ending in _NUMERIC_ENDINGS:
+        safe = F.regexp_replace(safe, rf'{ending}"\s*+:\s*+{_UNSAFE_NUMBER}', f'{ending}":null')
     parsed = evaluate_once(messages, sent=parse_strict(safe, _PAYLOAD_TYPE))
     sent = F.col("sent")
-    values = {field.name: sent[field.name].try_cast(field.dataType) for field in TICK}
-    values["code"] = string_value(sent["code"])
-    typed = evaluate_once(parsed, **values)
+    typed = evaluate_once(parsed, **{f.name: sent[f.name].try_cast(f.dataType) for f in TICK})
+
+    def has_type(name: str, *types: str) -> Column:
+        return member_type("payload", name, F.col(name)).isin(*types).eqNullSafe(True)
 
     faults = {name: F.col(name).isNull() for name in TICK.names}
-    faults["code"] |= F.col("code") == ""
-    faults["change"] = ~is_string_or_null(sent["change"])
-    reasons = [F.when(fault, name) for name, fault in faults.items()]
-    judged = evaluate_once(typed, reason=F.coalesce(F.when(sent.isNull(), "not_an_object"), *reasons))
+    faults["code"] = ~has_type("code", "STRING") | (F.col("code") == "")
+    faults["change"] = ~has_type("change", "STRING", "VOID")
+    reasons = [F.when(sent.isNull(), "not_an_object")]
+    reasons += [F.when(fault, name) for name, fault in faults.items()]
+    judged = evaluate_once(typed, reason=F.coalesce(*reasons))
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return judged.select(*LOGGED_TICK.names, "reason", payload.alias("payload"))
 
@@ -132,10 +133,14 @@ def newest_per_market(ticks: DataFrame) -> DataFrame:
     return last_per_key(ticks, ["code"], ["trade_timestamp", *LOG_ORDER])
 
 
-def _json_value(field: StructField) -> Column:
-    value = F.col(field.name)
-    if field.dataType == TEXT:
-        return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-    if field.dataType == DOUBLE:
-        return F.when(is_finite(value), shortest_text(value)).otherwise("null")
-    return F.coalesce(value.cast("string"), F.lit("null"))
+def _without_surplus_digits(payload: Column) -> Column:
+    """Respell the storable doubles beyond 2^53, which Java before 19 may print too long."""
+
+    def respell(text: Column, member: Column) -> Column:
+        label, value = member["key"], member["value"]
+        printed = F.concat(label, value.cast("string"))
+        respelled = F.replace(text, printed, F.concat(label, shortest_whole_text(value)))
+        return F.when(F.abs(value).between(2**53, 1e20), respelled).otherwise(text)
+
+    labels = F.lit([f'"{name}":' for name in _DOUBLES]).alias("key")
+    return F.aggregate(F.arrays_zip(labels, F.array(*_DOUBLES).alias("value")), payload, respell)

@@ -7,7 +7,7 @@ from tickplay.operators.shaping import spread
 from tickplay.plans import play_pricing, play_stats
 from tickplay.plans.plays import narrow_page_times, sell_events
 from tickplay.session import scratch_folder
-from tickplay.sources.landing import audit_contents
+from tickplay.sources.landing import audit_contents, repeated_contents
 from tickplay.sources.schemas import PLAY
 from tickplay.sources.tables import read_parquet, read_table, read_tables, table_path
 
@@ -22,6 +22,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_contents(spread(read_table(spark, data_dir, "landing_files"))).drop("reason")
 
 
+def landing_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that repeat an earlier one byte for byte, so that plays count twice."""
+    return repeated_contents(read_table(spark, data_dir, "landing_files"))
+
+
 def play_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plays by day, once each and with their JSON parsed."""
     plays = read_table(spark, data_dir, "game_plays")

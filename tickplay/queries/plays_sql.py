@@ -9,6 +9,13 @@ SELECT * EXCLUDE (play_id, received_at) REPLACE (
 FROM game_plays
 """
 
+LANDING_REPEATED_FILES = """
+SELECT file_path, modified_at, octet_length(file_bytes) AS size_bytes,
+    first_value(file_path) OVER (PARTITION BY file_bytes ORDER BY modified_at, file_path)
+        AS first_path
+FROM landing_files WHERE size_bytes > 0 QUALIFY file_path <> first_path
+"""
+
 PLAY_NORMALIZE = f"""
 WITH {EVERY_PLAY}
 SELECT play_id, play_day, username, coin_list AS coins,
@@ -159,7 +166,8 @@ held AS (SELECT play_id, epoch_us(received_at) AS end_us, unnest(coin_set) AS co
 SELECT play_id, coin, count(trade_price) AS ticks,
     min(trade_price) AS lowest_price, max(trade_price) AS highest_price
 FROM held LEFT JOIN priced
-    ON coin = code AND trade_timestamp * 1000 >= end_us - 60000000 AND trade_timestamp * 1000 < end_us
+    ON coin = code AND trade_timestamp * 1000 >= end_us - 60000000
+    AND trade_timestamp * 1000 < end_us
 GROUP BY play_id, coin
 """
 

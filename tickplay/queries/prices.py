@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickplay.jobs.ticks import publish_quote_board, store_candles
-from tickplay.plans import comovement, frames, prices
+from tickplay.plans import comovement, frames, price_quality, prices
 from tickplay.session import scratch_folder
 from tickplay.sources.tables import read_table, read_tables
 
@@ -68,3 +68,13 @@ def market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, buyers' volume and volume-weighted price per market and hour."""
     return frames.hourly_trade_flow(read_table(spark, data_dir, "ticker_feed"))
+
+
+def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of stored ticks without a price, with contradictions, or of unlisted markets."""
+    return price_quality.quality_report(*read_tables(spark, data_dir, "tick_store", "market_codes"))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices that leap away from both of their neighbours."""
+    return price_quality.spikes(read_table(spark, data_dir, "tick_store"))

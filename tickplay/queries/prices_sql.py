@@ -83,7 +83,8 @@ moves AS (
         today.price / yesterday.price - 1 AS day_return,
         CASE WHEN day_return > 0 THEN 'RISE' ELSE 'FALL' END AS direction
     FROM closes today
-    JOIN closes yesterday ON today.code = yesterday.code AND today.trade_day = yesterday.trade_day + 1
+    JOIN closes yesterday
+        ON today.code = yesterday.code AND today.trade_day = yesterday.trade_day + 1
     WHERE day_return <> 0
 )
 SELECT trade_day, direction, CAST(row_number() OVER (PARTITION BY trade_day, direction
@@ -115,7 +116,8 @@ SELECT quoted.code, quoted.trade_timestamp,
         THEN direct.price END AS direct_price,
     direct_price / converted_price AS price_ratio
 FROM quoted
-ASOF LEFT JOIN priced rate ON rate_code = rate.code AND quoted.trade_timestamp >= rate.trade_timestamp
+ASOF LEFT JOIN priced rate
+    ON rate_code = rate.code AND quoted.trade_timestamp >= rate.trade_timestamp
 ASOF LEFT JOIN priced direct
     ON direct_code = direct.code AND quoted.trade_timestamp >= direct.trade_timestamp
 """
@@ -123,7 +125,8 @@ ASOF LEFT JOIN priced direct
 _CORRELATED_PAIRS = f"""
 {PRICED_TICKS},
 closes AS (
-    SELECT code, date_trunc('hour', traded_at) AS hour_start, arg_max(price, trade_timestamp) AS price
+    SELECT code, date_trunc('hour', traded_at) AS hour_start,
+        arg_max(price, trade_timestamp) AS price
     FROM priced GROUP BY code, hour_start
 ),
 moves AS (
@@ -165,3 +168,29 @@ WHERE stream_type = 'REALTIME' AND code IS NOT NULL AND trade_timestamp IS NOT N
     AND isfinite(trade_price) AND trade_price > 0 AND isfinite(trade_volume) AND trade_volume > 0
 GROUP BY code, hour_start
 """
+
+TICK_QUALITY_REPORT = """
+SELECT CAST(epoch_ms(trade_timestamp) AS DATE) AS trade_day,
+    count(*) AS ticks, count(DISTINCT code) AS codes,
+    count(*) FILTER (trade_price <= 0) AS no_price,
+    count(*) FILTER (trade_price > 0 AND (trade_price < low_price OR trade_price > high_price))
+        AS outside_range,
+    count(*) FILTER (coalesce(change, '') NOT IN ('RISE', 'EVEN', 'FALL')) AS no_direction,
+    count(*) FILTER ("timestamp" < trade_timestamp) AS sent_before_trade,
+    count(*) FILTER (code NOT IN (SELECT market FROM market_codes)) AS unlisted
+FROM tick_store GROUP BY trade_day
+"""
+
+PRICE_SPIKES = f"""
+WITH {PRICED_TICKS},
+neighboured AS (
+    SELECT code, trade_timestamp, trade_price,
+        lag(trade_price) OVER market AS price_before, lead(trade_price) OVER market AS price_after,
+        price / greatest(lag(price) OVER market, lead(price) OVER market) AS above,
+        price / least(lag(price) OVER market, lead(price) OVER market) AS below
+    FROM priced WINDOW market AS (PARTITION BY code ORDER BY trade_timestamp)
+)
+SELECT * EXCLUDE (above, below), CASE WHEN above > 1.03 THEN above ELSE below END AS price_ratio
+FROM neighboured
+WHERE price_before IS NOT NULL AND price_after IS NOT NULL AND (above > 1.03 OR below < 1 / 1.03)
+"""

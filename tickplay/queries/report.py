@@ -102,6 +102,46 @@ def top_10_percent_ai_recommend_avg_balance(spark: SparkSession, data_dir: str)
     return _hint_snapshots(spark, data_dir, "top_10_percent_ai_recommend_{}_avg_balance")
 
 
+def ai_recommend_1_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of plays with and without the first hint, as published."""
+    return _snapshot(spark, data_dir, "ai_recommend_1_ratio")
+
+
+def ai_recommend_2_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of plays with and without the second hint, as published."""
+    return _snapshot(spark, data_dir, "ai_recommend_2_ratio")
+
+
+def ai_recommend_1_avg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean final balance of plays with and without the first hint, as published."""
+    return _snapshot(spark, data_dir, "ai_recommend_1_avg_balance")
+
+
+def ai_recommend_2_avg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean final balance of plays with and without the second hint, as published."""
+    return _snapshot(spark, data_dir, "ai_recommend_2_avg_balance")
+
+
+def top_10_percent_ai_recommend_1_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the top tenth with and without the first hint, as published."""
+    return _snapshot(spark, data_dir, "top_10_percent_ai_recommend_1_ratio")
+
+
+def top_10_percent_ai_recommend_2_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the top tenth with and without the second hint, as published."""
+    return _snapshot(spark, data_dir, "top_10_percent_ai_recommend_2_ratio")
+
+
+def top_10_percent_ai_recommend_1_avg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean final balance of the top tenth with and without the first hint, as published."""
+    return _snapshot(spark, data_dir, "top_10_percent_ai_recommend_1_avg_balance")
+
+
+def top_10_percent_ai_recommend_2_avg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean final balance of the top tenth with and without the second hint, as published."""
+    return _snapshot(spark, data_dir, "top_10_percent_ai_recommend_2_avg_balance")
+
+
 def _publish(spark: SparkSession, data_dir: str, names: list[str]) -> list[DataFrame]:
     snapshots = [SNAPSHOTS[name] for name in names]
     results = scratch_folder(spark, "report")

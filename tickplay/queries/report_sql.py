@@ -23,11 +23,11 @@ def _coin_means(rows: str) -> str:
 
 
 def _ratio_by(rows: str, key: str) -> str:
-    return f"SELECT {key}, count(*) AS count, {_RATIO} AS ratio FROM {rows} GROUP BY {key}"
+    return f"SELECT {key} AS {key}, count(*) AS count, {_RATIO} AS ratio FROM {rows} GROUP BY 1"
 
 
 def _balance_by(rows: str, key: str) -> str:
-    return f"SELECT {key}, avg(balance) AS avg_balance FROM {rows} GROUP BY {key}"
+    return f"SELECT {key} AS {key}, avg(balance) AS avg_balance FROM {rows} GROUP BY 1"
 
 
 _PAGE_MEANS = """SELECT avg(TRY_CAST(remainingtime_1 AS INTEGER)) AS avg_time_1,
@@ -50,8 +50,8 @@ _SNAPSHOTS = {
     for prefix, rows in (("", _ALL), ("top_10_percent_", _TOP))
     for choice, key in (
         ("leverage", "leverage"),
-        ("ai_recommend_1", "airecommend_1"),
-        ("ai_recommend_2", "airecommend_2"),
+        ("ai_recommend_1", "aiRecommend_1"),
+        ("ai_recommend_2", "aiRecommend_2"),
     )
     for figure, query in (("ratio", _ratio_by), ("avg_balance", _balance_by))
 }
@@ -101,6 +101,14 @@ TOP_10_PERCENT_LEVERAGE_RATIO = _snapshot("top_10_percent_leverage_ratio")
 TOP_10_PERCENT_AI_RECOMMEND_RATIO = _both_hints("top_10_percent_ai_recommend_{}_ratio")
 TOP_10_PERCENT_LEVERAGE_AVG_BALANCE = _snapshot("top_10_percent_leverage_avg_balance")
 TOP_10_PERCENT_AI_RECOMMEND_AVG_BALANCE = _both_hints("top_10_percent_ai_recommend_{}_avg_balance")
+AI_RECOMMEND_1_RATIO = _snapshot("ai_recommend_1_ratio")
+AI_RECOMMEND_2_RATIO = _snapshot("ai_recommend_2_ratio")
+AI_RECOMMEND_1_AVG_BALANCE = _snapshot("ai_recommend_1_avg_balance")
+AI_RECOMMEND_2_AVG_BALANCE = _snapshot("ai_recommend_2_avg_balance")
+TOP_10_PERCENT_AI_RECOMMEND_1_RATIO = _snapshot("top_10_percent_ai_recommend_1_ratio")
+TOP_10_PERCENT_AI_RECOMMEND_2_RATIO = _snapshot("top_10_percent_ai_recommend_2_ratio")
+TOP_10_PERCENT_AI_RECOMMEND_1_AVG_BALANCE = _snapshot("top_10_percent_ai_recommend_1_avg_balance")
+TOP_10_PERCENT_AI_RECOMMEND_2_AVG_BALANCE = _snapshot("top_10_percent_ai_recommend_2_avg_balance")
 TOP_10_PERCENT_PLAYS = f"""
 WITH {EVERY_DELIVERY}, {FLAG_TOP}
 SELECT play_id, username, balance, threshold FROM flagged WHERE is_top

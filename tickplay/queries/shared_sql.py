@@ -49,7 +49,8 @@ flagged AS (
 
 def _typed_member(name: str, json_types: str, kind: str) -> str:
     value = f"TRY_CAST(json_extract_string(doc, '$.{name}') AS {kind})"
-    return f"CASE WHEN json_type(doc, '$.{name}') IN ({json_types}) THEN {value} END AS {name.lower()}"
+    has_type = f"json_type(doc, '$.{name}') IN ({json_types})"
+    return f"CASE WHEN {has_type} THEN {value} END AS {name.lower()}"
 
 
 def _integer(name: str) -> str:

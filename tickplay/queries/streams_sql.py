@@ -17,7 +17,8 @@ _POSTED = f"{ACCEPTED_POSTS}, landed AS (SELECT * FROM accepted), {PARSE_LANDED}
 _LIVE_FRAMES = """
 live AS (
     SELECT * FROM ticker_feed
-    WHERE stream_type = 'REALTIME' AND code IS NOT NULL AND isfinite(trade_price) AND trade_price > 0
+    WHERE stream_type = 'REALTIME' AND code IS NOT NULL
+        AND isfinite(trade_price) AND trade_price > 0
 )"""
 _AMOUNTS = "COLUMNS('^(high_price|low_price|trade_price|change_price|change_rate)$')"
 
@@ -35,7 +36,8 @@ WITH {ACCEPTED_POSTS},
 best AS (
     SELECT *, count(*) OVER (PARTITION BY username) AS plays
     FROM accepted WHERE username IS NOT NULL AND isfinite(balance)
-    QUALIFY row_number() OVER (PARTITION BY username ORDER BY balance DESC, received_at, post_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY username ORDER BY balance DESC, received_at, post_id) = 1
 )
 SELECT CAST(row_number() OVER (ORDER BY balance DESC, received_at, post_id) AS INTEGER) AS position,
     username, post_id, balance, plays

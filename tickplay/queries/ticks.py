@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tickplay.jobs.ticks import fold_log, open_store, store_rejects
 from tickplay.operators.shaping import spread
 from tickplay.plans import tick_audit
-from tickplay.plans.ticks import first_wins, keep_markets, last_wins, parse_ticks
+from tickplay.plans.ticks import encode_frames, first_wins, keep_markets, last_wins, parse_ticks
 from tickplay.session import scratch_folder
 from tickplay.sources.schemas import TICK
 from tickplay.sources.tables import read_table
 
 
+def tick_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame as the JSON message that the producer sends for it, for backfills."""
+    return encode_frames(read_table(spark, data_dir, "ticker_feed"))
+
+
 def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message once, as a typed tick with exact prices."""
     return parse_ticks(_messages(spark, data_dir)).distinct()

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding carries the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same plans batch after batch, and they overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -52,7 +52,8 @@ class Ledger:
         reach = margin // timedelta(microseconds=1)
         earliest, latest = F.unix_micros(self.time) - reach, F.unix_micros(self.time) + reach
         reached = F.struct(*(utc_day(F.timestamp_micros(end)) for end in (earliest, latest)))
-        spans, first, last = rows.agg(F.collect_set(reached), F.min(earliest), F.max(latest)).first()
+        extent = rows.agg(F.collect_set(reached), F.min(earliest), F.max(latest))
+        spans, first, last = extent.first()
         days = {start + timedelta(n) for start, end in spans for n in range((end - start).days + 1)}
         folders = [name for day in days for name in self.folder.glob(f"{self._splits}day={day}")]
         if not folders:
@@ -61,9 +62,12 @@ class Ledger:
         bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
         return stored.where(F.col(self.time).between(*bounds))
 
-    def add(self, rows: DataFrame) -> None:
-        """Append one copy of each record that the ledger lacks."""
-        self._append(self._unseen(rows.select(self.schema.names)))
+    def add(self, rows: DataFrame, has_copies: bool = True) -> None:
+        """Append one copy of each record that the ledger lacks.
+
+        Rows that are known to hold no copies of each other are written without a shuffle.
+        """
+        self._append(self._unseen(rows.select(self.schema.names), has_copies))
 
     @contextmanager
     def admitting(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -75,13 +79,14 @@ class Ledger:
             yield unseen
             self._append(unseen.select(self.schema.names))
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
+    def _unseen(self, rows: DataFrame, has_copies: bool = True) -> DataFrame:
+        records = rows.distinct() if has_copies else rows
         if not self.folder.exists():
-            return rows.distinct()
+            return records
         # Probing with the batch first spares the stored side a shuffle while the batch is small.
         offered = rows.select(self.keys).distinct()
         repeated = self.around(rows).select(self.keys).join(offered, self.keys, "left_semi")
-        return rows.distinct().join(repeated, self.keys, "left_anti")
+        return records.join(repeated, self.keys, "left_anti")
 
     def _append(self, rows: DataFrame) -> None:
         """Write aside and move the files in.

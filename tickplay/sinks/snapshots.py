@@ -1,4 +1,7 @@
-"""JSON snapshots: the single files, one object per line, that the front end fetches by name."""
+"""JSON snapshots: the single files, one object per line, that the front end fetches by name.
+
+One task writes each file, so snapshots are for aggregated results such as a row per market.
+"""
 
 from collections.abc import Sequence
 
@@ -9,17 +12,18 @@ from pyspark.sql.types import StructType
 from tickplay.sinks.files import Folder
 
 
-def publish_lines(lines: DataFrame, folder: str, names: Sequence[str]) -> None:
-    """Replace the files NAME.json from rows of (`snapshot`, `line`), in one Spark job.
+def publish_snapshots(rows: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """Replace each file NAME.json with the rows whose `snapshot` is NAME, leaving nulls out.
 
     Nothing is replaced until all files are written, and each is then swapped by a rename, so a
-    reader sees a whole old file or a whole new one. A name without lines gets an empty file.
+    reader sees a whole old file or a whole new one. A name without rows gets an empty file.
     """
-    results = Folder(lines.sparkSession, folder)
+    members = F.struct(*(name for name in rows.columns if name != "snapshot"))
+    lines = rows.select("snapshot", F.to_json(members, {"ignoreNullFields": "true"}).alias("line"))
+    writer = lines.repartition("snapshot").write.partitionBy("snapshot")
+    results = Folder(rows.sparkSession, folder)
     with results.staging() as staging:
-        by_snapshot = lines.select("snapshot", "line").repartition("snapshot").write
-        by_snapshot = by_snapshot.partitionBy("snapshot").option("maxRecordsPerFile", 0)
-        by_snapshot.text(f"{results.path}/{staging}", compression="none")
+        writer.option("maxRecordsPerFile", 0).text(f"{results.path}/{staging}", compression="none")
         for name in names:
             staged = results.last_match(f"{staging}/snapshot={name}/part-*")
             if staged is None:
@@ -29,13 +33,12 @@ def publish_lines(lines: DataFrame, folder: str, names: Sequence[str]) -> None:
 
 
 def publish_snapshot(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace NAME.json with `rows`, leaving null fields out."""
-    line = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
-    publish_lines(rows.select(F.lit(name).alias("snapshot"), line.alias("line")), folder, [name])
+    """Replace NAME.json with `rows`, leaving nulls out."""
+    publish_snapshots(rows.withColumn("snapshot", F.lit(name)), folder, [name])
 
 
 def read_snapshots(
-    spark: SparkSession, folder: str, names: Sequence[str], schema: StructType | str
+    spark: SparkSession, folder: str, names: Sequence[str], schema: StructType
 ) -> DataFrame:
     """Read published snapshots under one schema."""
     paths = [f"{folder}/{name}.json" for name in names]

@@ -18,6 +18,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickplay.operators.picking import first_per_key
 from tickplay.operators.shaping import empty_frame
 from tickplay.session import materialize
 from tickplay.sinks.files import Folder
@@ -103,6 +104,23 @@ def audit_contents(files: DataFrame) -> DataFrame:
     return _audit_rows(judged)
 
 
+def repeated_contents(files: DataFrame) -> DataFrame:
+    """The files whose bytes had landed before under another path, with that `first_path`.
+
+    The loader counts such plays once per path. Only digests are shuffled, never contents.
+    """
+    digests = files.where(F.octet_length("file_bytes") > 0).select(
+        "file_path",
+        "modified_at",
+        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
+        F.sha2("file_bytes", 256).alias("digest"),
+    )
+    digests = materialize(digests, "file-digests")
+    firsts = first_per_key(digests, ["digest"], ["modified_at", "file_path"])
+    named = digests.join(firsts.select("digest", F.col("file_path").alias("first_path")), "digest")
+    return named.where(F.col("file_path") != F.col("first_path")).drop("digest")
+
+
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -46,7 +46,7 @@ class FolderLog:
         placed = messages.withColumn("partition_id", partition).withColumnsRenamed(
             {"frame_id": "msg_offset", "received_at": "logged_at"}
         )
-        self.ledger(messages.sparkSession).add(placed)
+        self.ledger(messages.sparkSession).add(placed, has_copies=False)
 
     def ledger(self, spark: SparkSession) -> Ledger:
         """The stored messages."""

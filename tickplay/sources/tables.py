@@ -42,7 +42,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_files: int | None = None
 ) -> DataFrame:
     """Read each Parquet file under `path` once, oldest first, up to `batch_files` per batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark silently ignores a file that is moved in over a week after it was written.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     return lower_case(reader.parquet(path, recursiveFileLookup=True))

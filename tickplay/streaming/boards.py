@@ -22,7 +22,16 @@ from tickplay.sinks.files import Folder
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.snapshots import publish_snapshot, read_snapshots
-from tickplay.sources.schemas import DOUBLE, FRAME, INSTANT, LANDED_PLAY, LONG, POST, TEXT, schema_of
+from tickplay.sources.schemas import (
+    DOUBLE,
+    FRAME,
+    INSTANT,
+    LANDED_PLAY,
+    LONG,
+    POST,
+    TEXT,
+    schema_of,
+)
 from tickplay.sources.tables import stream_parquet
 from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
 

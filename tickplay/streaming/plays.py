@@ -1,12 +1,11 @@
 """The click-stream path: posts are landed as plays, and plays keep the report current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tickplay.jobs.report import publish_report, publish_tallies
 from tickplay.operators.shaping import cached
 from tickplay.plans.posts import QUARANTINED_POST, accepted_plays, decode_posts, refused_posts
-from tickplay.plans.report import ALL_PLAY_REPORT, TALLY_SCHEMA, add_tallies, tally
+from tickplay.plans.report import ALL_PLAY_REPORT, add_tallies, tally
 from tickplay.sinks.files import Folder
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
@@ -80,12 +79,12 @@ def keep_report_current(
     The running tallies are kept with the progress. The top-tenth snapshots cannot be kept this
     way, because every new play can move their threshold.
     """
-    tallies = VersionedTable(spark, f"{progress}/tallies", StructType.fromDDL(TALLY_SCHEMA))
 
     def store(plays: DataFrame, batch: str) -> None:
+        fresh = tally(plays, ALL_PLAY_REPORT)
+        tallies = VersionedTable(spark, f"{progress}/tallies", fresh.schema)
         if tallies.version().batch != batch:
-            together = tallies.read().unionByName(tally(plays, ALL_PLAY_REPORT))
-            tallies.replace(add_tallies(together), batch)
+            tallies.replace(add_tallies(tallies.read().unionByName(fresh)), batch)
         publish_tallies(tallies.read(), results_folder, ALL_PLAY_REPORT)
 
     plays = stream_parquet(spark, input_folder, PLAY, pace.batch_size)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ def feed_to_store(
     batch_size: int | None = None,
 ) -> None:
     """Publish the frames that have arrived, then consume them. Each side resumes on its own."""
-    pace = Pace(batch_size=batch_size)
+    pace = replace(CATCH_UP, batch_size=batch_size)
     publish_frames(spark, source, log, f"{progress}/producer", pace)
     upsert_ticks(spark, log, store, quarantine, f"{progress}/consumer", allow_list, pace)
 
