@@ -38,6 +38,17 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def table_rows(data_dir: Path, sql: str) -> list[dict]:
+    """The rows of a statement as dictionaries, for brute-force versions of a query."""
+    return run_sql(data_dir, sql).to_pylist()
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    """The content of every file in a folder tree, hidden ones included."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,3 +46,19 @@ def empty_dir(tmp_path_factory) -> Path:
 def data_dir(request) -> Path:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Callable[[Callable[[str], object]], dict[str, Future]]:
+    """Run `work(name)` for the `name` of each selected test of a module.
+
+    Jobs on small tables leave most cores idle, so several run at a time.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in cases)
+
+    def run(work: Callable[[str], object]) -> dict[str, Future]:
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(work, name) for name in names}
+
+    return run

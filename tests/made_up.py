@@ -18,7 +18,8 @@ START = datetime(2025, 3, 12, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
 NAN, INF = math.nan, math.inf
 
-CODES = ["KRW-BTC", "KRW-ETH", "KRW-XRP", "KRW-A-B", "BTC-ETH", "ETH-A-B", "krw-btc", "KRW-BTC ", "X"]
+CODES = ["KRW-BTC", "KRW-ETH", "KRW-XRP", "KRW-A-B", "BTC-ETH", "ETH-A-B"]
+CODES += ["krw-btc", "KRW-BTC ", "X"]
 NAMES = ["", " ", "ann", "Ann", "ann ", "é", "é", "😀", "￮", 'a"b\n', None]
 ODD_COINS = [None, "", "[]", "null", '"KRW-BTC"', '["KRW-BTC', "[1,2]", '[null,"X",null]', "{}"]
 ODD_COINS += ['["😀","￮",""]', '[["X"],{"a":true},false]', '[\n "KRW-ETH",\n "KRW-ETH"\n]']
@@ -89,7 +90,42 @@ def payload(row: dict, **written: str | None) -> str:
 def message(offset: int, text: str | None, partition: int = 0, **logged: float) -> dict:
     """A row of the message log, logged `offset` seconds after `START` unless told otherwise."""
     logged_at = at(**(logged or {"seconds": offset}))
-    return {"partition_id": partition, "msg_offset": offset, "logged_at": logged_at, "payload": text}
+    return dict(partition_id=partition, msg_offset=offset, logged_at=logged_at, payload=text)
+
+
+def parquet_bytes(**columns: list | pa.Array) -> bytes:
+    """The content of a Parquet file with these columns."""
+    stream = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), stream)
+    return stream.getvalue().to_pybytes()
+
+
+def landed_files() -> dict[str, bytes]:
+    """Files of a landing folder: those under ok/ are usable, and the others are named by fault."""
+    usual = parquet_bytes(userName=["ann", "ann"], remainingTime_1=[7, 2**31], balance=[1.5, None])
+    return {
+        "ok/usual.parquet": usual,
+        "ok/deep/er/copy of it+%41.bin": usual,
+        "ok/hour=07/drifted.parquet": parquet_bytes(
+            extra=[{"a": 1}], LEVERAGE=pa.array([25], pa.int32()), username=["bob"]
+        ),
+        "ok/no-rows.parquet": parquet_bytes(coins=pa.array([], pa.string())),
+        "wrong_type/text.parquet": parquet_bytes(userName=["eve"], leverage=["25"]),
+        "wrong_type/float.parquet": parquet_bytes(balance=pa.array([1.5], pa.float32())),
+        "unreadable/cut-off.parquet": usual[:-9],
+        "unreadable/damaged-page.parquet": usual[:4] + b"\xff" * 200 + usual[204:],
+        "unreadable/empty.parquet": b"",
+        "unreadable/empty.done": b"",
+        "unreadable/plays.json": b'{"userName": "eve"}',
+    }
+
+
+def write_folder(folder: Path, files: dict[str, bytes]) -> str:
+    """Write contents to their relative paths, and return the folder's name."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -102,6 +138,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "ticker_feed": [_frame(rng, number) for number in range(500)],
         "tick_messages": _with_copies(rng, _messages(rng, store)),
         "tick_store": store,
+        "landing_files": [
+            {"file_path": path, "modified_at": _instant(rng), "file_bytes": content}
+            for path, content in landed_files().items()
+        ],
         "market_feed": [_fetch(rng, number) for number in range(60)],
         "market_codes": [_market(rng, code) for code in [*CODES[:4], "KRW-GONE", "1"]],
     }
@@ -130,13 +170,18 @@ def _code(rng: random.Random) -> str:
     return rng.choice(CODES[:1] * 4 + CODES)
 
 
+def _spelled(rng: random.Random, value: list | dict) -> str:
+    """JSON text, with or without blanks."""
+    return json.dumps(value, separators=rng.choice([(",", ":"), (", ", ": ")]))
+
+
 def _play(rng: random.Random) -> dict:
     coins = [_code(rng) for _ in range(rng.choice([1, 2, 3, 3, 5]))]
     usual_balances = [1e6] * 6 + [rng.randrange(900, 1100) * 1000.0, rng.uniform(0, 2e6)] * 12
     row = {
         "received_at": _instant(rng),
         "username": rng.choice(["guest", rng.choice(NAMES), f"p{rng.randrange(150)}"]),
-        "coins": rng.choice([json.dumps(coins)] * 3 + [rng.choice(ODD_COINS)]),
+        "coins": rng.choice([_spelled(rng, coins)] * 3 + [rng.choice(ODD_COINS)]),
         "leverage": rng.choice([1, 1, 1, 25, 25, 100, 100, 0, -3, None]),
         "airecommend_1": rng.choice([True, False, None]),
         "airecommend_2": rng.choice([True, False, False, None]),
@@ -144,7 +189,8 @@ def _play(rng: random.Random) -> dict:
     odd_balances = {0: [NAN], -3: [INF, -INF]}.get(row["leverage"], [None, -5.5, 0.0])
     row["balance"] = rng.choice(usual_balances + odd_balances * 2)
     for slot in (1, 2, 3):
-        sell = json.dumps({"coin": rng.choice([*coins, "X"]), "time": rng.choice([0, 1, 30, 59, 60])})
+        sold = {"coin": rng.choice([*coins, "X"]), "time": rng.choice([0, 1, 30, 59, 60])}
+        sell = _spelled(rng, sold)
         row[f"userselltime_{slot}"] = rng.choice([sell, sell, rng.choice(ODD_SELLS)])
         row[f"remainingtime_{slot}"] = rng.choice([*range(16), -1, 2**31 - 1, 2**31, None, None])
     return row
@@ -227,7 +273,8 @@ def _fetch(rng: random.Random, number: int) -> dict:
         return {"market": code, "korean_name": "코인", "english_name": name, "market_event": event}
 
     elements = [element(rng.choice(CODES[:6])) for _ in range(7)]
-    faulty = [None, 5, {"market": "X"}, element("X") | {"market": 1}, element("X") | {"korean_name": 1}]
+    faulty = [None, 5, {"market": "X"}]
+    faulty += [element("X") | {name: 1} for name in ("market", "korean_name")]
     good = json.dumps(elements)
     bad = [None, "[]", '{"error":1}', good[:-1], json.dumps([*elements, rng.choice(faulty)])]
     body = rng.choice([good] * 12 + bad + bad[-1:] * 3)

@@ -14,9 +14,14 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    return side_by_side(lambda name: QUERIES[name](spark, str(data_dir)).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
+def test_query_returns_what_its_sql_states(results, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
-    result = QUERIES[name](spark, str(data_dir))
-    assert result.columns == expected.column_names
+    result = results[name].result()
+    assert result.column_names == expected.column_names
     assert_rows(result, expected)
