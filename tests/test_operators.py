@@ -92,18 +92,22 @@ def test_ranks_do_not_depend_on_the_cuts(spark, cuts):
 
 @pytest.mark.parametrize("slice_ms, max_age", [(1, None), (7, 3), (7, 20), (1000, None)])
 def test_the_as_of_join_finds_the_latest_event(spark, slice_ms, max_age):
-    events, probes = series(60, 80), [*series(200, 100, seed=1) * 2, ("unknown", 0, 0)]
+    events, probes = series(60, 80), [*series(200, 100, seed=1), ("unknown", 0, 0)]
 
     def latest(key, time):
         ages = {time - then: value for of, then, value in events if of == key and then <= time}
         return ages[min(ages)] if ages and min(ages) <= (max_age or math.inf) else None
 
-    joined = as_of_join(
-        table(spark, probes, "key", "time", "id"),
-        table(spark, events, "key", "time", "value"),
-        *("key", "time", "value", max_age, slice_ms),
+    def join(rows, **options):
+        known = table(spark, events, "key", "time", "value")
+        asking = table(spark, rows, "key", "time", "wait")
+        return as_of_join(asking, known, "key", "time", "value", max_age, slice_ms, **options)
+
+    assert_rows(join(probes * 2), [(*probe, latest(*probe[:2])) for probe in probes * 2])
+    assert_rows(
+        join(probes, delays={"now": F.lit(0), "then": F.col("wait")}, max_delay_ms=49),
+        [(key, now, wait, latest(key, now), latest(key, now + wait)) for key, now, wait in probes],
     )
-    assert_rows(joined, [(*probe, latest(*probe[:2])) for probe in probes])
 
 
 @pytest.mark.parametrize("width", [1, 5, 1000])

@@ -1,8 +1,8 @@
 """Joins that Spark has no single call for."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import floor_div
@@ -23,47 +23,66 @@ def as_of_join(
     time: str,
     value: str,
     max_age_ms: int | None = None,
-    slice_ms: int = MINUTE_MS,
+    slice_ms: int = 5 * MINUTE_MS,
+    delays: Mapping[str, Column] | None = None,
+    max_delay_ms: int = 0,
 ) -> DataFrame:
     """Give each probe the `value` of its key's latest event at or before its `time`.
 
     Both frames have the columns `key` and `time` (epoch milliseconds), which are never null, and
     unique among the events. The value is null without such an event, or if it is over
-    `max_age_ms` old.
+    `max_age_ms` old. With `delays`, distinct probes get one column per name instead: the value
+    that many milliseconds, from 0 to `max_delay_ms`, after their time.
 
-    Probes and events are merged in time order within slices of `slice_ms`, so a hot key spreads
-    over as many tasks as it has slices and no probe is paired with more than one event. What
-    was in force when a slice opened comes from a summary with one row per key and slice.
+    Probes and events are shuffled once, and merged in time order within slices of `slice_ms`. So a
+    hot key spreads over as many tasks as it has slices, and no probe is paired with more than one
+    event. What was in force when a slice opened comes from a summary with one row per slice.
     """
-    cell = ["_slice", key]
-    others = [name for name in probes.columns if name not in (key, time)]
-    # The merge and the summary need the very same rows and columns of this one shuffle, so Spark
-    # runs it once for both and neither input is computed twice.
+    delays = delays or {value: F.lit(0)}
+    cell, own_slice = ["_slice", key], floor_div(F.col(time), slice_ms)
+    others = F.struct(*(name for name in probes.columns if name not in (key, time)))
+    asked = probes.select(key, time, own_slice.alias("_slice"), others.alias("_probe"))
+    # An event also goes to the earlier slices whose delayed probes can reach it.
+    first_slice = own_slice + floor_div(F.pmod(time, F.lit(slice_ms)) - max_delay_ms, slice_ms)
+    slices = F.explode(F.sequence(first_slice, own_slice)).alias("_slice")
+    # The merge and the summary need the very same rows and columns of this shuffle, so Spark runs
+    # it once for both. The filter is one that Spark would otherwise infer for only one of them.
     timeline = (
-        probes.select(key, time, F.struct(*others).alias("_probe"))
-        .unionByName(events.select(key, time, value), allowMissingColumns=True)
-        .withColumn("_slice", floor_div(F.col(time), slice_ms))
+        asked.unionByName(events.select(key, time, value, slices), allowMissingColumns=True)
         .where(F.col("_slice").isNotNull() & F.col(key).isNotNull())
         .repartition(*cell)
     )
-    is_probe = F.col("_probe").isNotNull()
-    timeline = timeline.withColumn("_since", F.when(~is_probe, F.col(time)))
-    event = F.when(F.col("_since").isNotNull(), F.struct("_since", value))
-    latest_event = F.last(event, ignorenulls=True)
+    is_event = F.col("_probe").isNull()
 
+    def latest_event(since: Column) -> Column:
+        return F.last(F.when(since.isNotNull(), F.struct(since.alias("since"), value)), True)
+
+    own_time = F.when(is_event & (F.col("_slice") == own_slice), F.col(time))
     closes = timeline.groupBy(*cell).agg(
-        F.max_by(value, "_since").alias(value), F.max("_since").alias("_since")
+        F.max_by(value, own_time).alias(value), F.max(own_time).alias(time)
     )
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = closes.select(*cell, latest_event.over(earlier).alias("_opening"))
+    openings = closes.select(*cell, latest_event(F.col(time)).over(earlier).alias("_opening"))
 
-    so_far = Window.partitionBy(*cell).orderBy(time, is_probe)
+    moment = F.col(time) + F.coalesce("_delay", F.lit(0))
+    so_far = Window.partitionBy(*cell).orderBy(moment, "_place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = timeline.withColumn("_inside", latest_event.over(so_far)).where(is_probe)
-
+    each_delay = F.posexplode_outer(F.when(~is_event, F.array(*delays.values())))
+    answers = (
+        timeline.select("*", "_probe.*")
+        .select(*timeline.columns, each_delay.alias("_place", "_delay"))
+        .withColumn("_inside", latest_event(F.when(is_event, F.col(time))).over(so_far))
+        .where(F.col("_place").isNotNull())
+        .join(openings, cell)
+    )
     in_force = F.coalesce("_inside", "_opening")
     found = in_force[value]
     if max_age_ms is not None:
-        found = F.when(F.try_subtract(time, in_force["_since"]) <= max_age_ms, found)
-    answered = merged.join(openings, cell).select(key, time, "_probe.*", found.alias(value))
-    return answered.select(*probes.columns, value)
+        found = F.when(F.try_subtract(moment, in_force["since"]) <= max_age_ms, found)
+
+    if len(delays) == 1:
+        answered = answers.withColumn(*delays, found)
+    else:
+        picks = (F.max(F.when(F.col("_place") == n, found)).alias(d) for n, d in enumerate(delays))
+        answered = answers.groupBy(*cell, time, "_probe").agg(*picks)
+    return answered.select(key, time, "_probe.*", *delays).select(*probes.columns, *delays)

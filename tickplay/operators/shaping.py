@@ -21,11 +21,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Use all cores for per-row work on an input too small or too well compressed to split.
 
-    Rows are dealt out evenly, or `by` some columns. An input with a scan task for every core, as
-    any large one has, is returned as it is.
+    Rows are dealt out evenly, or `by` some columns. An input whose scan keeps most cores busy, as
+    any large one does, is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *by)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *by)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import floor_div, is_finite
 from tickplay.functions.times import MINUTE_MS, SECOND_MS
+from tickplay.operators.joins import as_of_join
 from tickplay.operators.sequences import with_trailing_stats
 from tickplay.plans.plays import (
     ROUND_SECONDS,
@@ -15,17 +16,18 @@ from tickplay.plans.plays import (
     stack_sells,
     unique_plays,
 )
-from tickplay.plans.prices import price_ratio, priced, with_prices
+from tickplay.plans.prices import price_ratio, priced
 
 _ROUND_MS = ROUND_SECONDS * SECOND_MS
 
 
 def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each sell within its round, with the prices in force at the start and at the sell."""
-    sells = stack_sells(plays, "play_id", "received_at", "leverage").where(
+    unique = unique_plays(plays, "received_at", "leverage", *SELL_COLUMNS)
+    sells = stack_sells(unique, "play_id", "received_at", "leverage").where(
         F.col("coin").isNotNull() & F.col("sell_time").between(0, ROUND_SECONDS)
     )
-    return _with_returns(sells.distinct(), ticks).select(
+    return _with_returns(sells, ticks).select(
         "play_id", "slot", "coin", "entry_price", "exit_price", "leveraged_return"
     )
 
@@ -64,28 +66,32 @@ def balance_audit(
     - `confirmed` if a price error of `price_tolerance`, times the leverage, covers the difference;
     - `overstated` or `understated` otherwise.
     """
-    finished = plays.where(is_finite("balance")).withColumns(
-        {name: sell(name) for name in SELL_COLUMNS}
-    )
+    columns = ("received_at", "leverage", "balance")
+    finished = unique_plays(plays.where(is_finite("balance")), *columns, "coins", *SELL_COLUMNS)
     exits = [
         F.when((slot["coin"] == F.col("coin")) & (slot["time"] >= 0), slot["time"])
         for slot in map(F.col, SELL_COLUMNS)
     ]
-    holdings = unique_plays(
-        finished.withColumn("coin", F.explode_outer(coin_set())),
-        "received_at",
-        "leverage",
-        "balance",
-        "coin",
-        F.least(*exits, F.lit(ROUND_SECONDS)).alias("sell_time"),
+    # A play without coins passes through as one position that is not held.
+    positions = (
+        finished.withColumns({name: sell(name) for name in SELL_COLUMNS})
+        .withColumn("coin", F.explode_outer(coin_set()))
+        .select(
+            "play_id",
+            *columns,
+            F.col("coin").isNotNull().alias("is_held"),
+            F.coalesce("coin", F.lit("")).alias("coin"),
+            F.least(*exits, F.lit(ROUND_SECONDS)).alias("sell_time"),
+        )
     )
-    growth = F.when(F.col("leveraged_return") < -1, 0.0).otherwise(1 + F.col("leveraged_return"))
+    gain = F.when(F.col("is_held"), F.col("leveraged_return"))
+    growth = F.when(gain < -1, 0.0).otherwise(1 + gain)
     is_complete = (F.count(growth) == F.count("*")) & (F.col("leverage") > 0)
     recomputed = (
-        _with_returns(holdings, ticks, max_price_age_ms)
+        _with_returns(positions, ticks, max_price_age_ms)
         .groupBy("play_id", "leverage", F.col("balance").alias("reported_balance"))
         .agg(
-            F.count("coin").alias("coins"),
+            F.count_if("is_held").alias("coins"),
             F.when(is_complete, STARTING_BALANCE * F.avg(growth)).alias("expected_balance"),
         )
     )
@@ -104,18 +110,17 @@ def balance_audit(
 def _with_returns(
     positions: DataFrame, ticks: DataFrame, max_age_ms: int | None = None
 ) -> DataFrame:
-    """Price distinct positions in `coin` that were held from the round's start to `sell_time`.
-
-    A position without a coin is kept, and has no return.
-    """
-    code = F.coalesce("coin", F.lit(""))
+    """Price distinct positions in `coin` that were held from the round's start to `sell_time`."""
     start = F.unix_millis("received_at") - _ROUND_MS
-    rows = with_prices(
-        positions,
-        ticks,
-        max_age_ms,
-        entry_price=(code, start),
-        exit_price=(code, start + F.col("sell_time") * SECOND_MS),
+    rows = as_of_join(
+        positions.withColumn("at", start).drop("received_at"),
+        priced(ticks).toDF("coin", "at", "price"),
+        key="coin",
+        time="at",
+        value="price",
+        max_age_ms=max_age_ms,
+        delays={"entry_price": F.lit(0), "exit_price": F.col("sell_time") * SECOND_MS},
+        max_delay_ms=_ROUND_MS,
     )
-    change = F.when(F.col("coin").isNotNull(), price_ratio("exit_price", "entry_price") - 1)
+    change = price_ratio("exit_price", "entry_price") - 1
     return rows.withColumn("leveraged_return", F.col("leverage") * change)

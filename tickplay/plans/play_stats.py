@@ -8,7 +8,6 @@ from tickplay.functions.numbers import finite, is_finite, percent
 from tickplay.functions.times import utc_day
 from tickplay.operators.quantiles import quantile_rank, value_cuts, with_ranks, with_value_range
 from tickplay.operators.sequences import with_running_total
-from tickplay.operators.shaping import evaluate_once
 from tickplay.plans.plays import (
     HINTS,
     PAGES,
@@ -31,21 +30,14 @@ _LONGEST_PAGE_TIME = 2**31 - 1
 
 def quality_report(plays: DataFrame, markets: DataFrame) -> DataFrame:
     """Per day: deliveries, plays, and the plays with each kind of faulty value."""
-    typed_sells = {
-        f"typed_{name}": F.when(
-            ~is_usual_sell(name), parse_strict(name, "struct<coin: variant, time: int>")
-        )
-        for name in SELL_COLUMNS
-    }
     listed = F.filter(parse_strict("coins", "array<variant>"), lambda one: ~F.is_variant_null(one))
     # A coin that is no string becomes null here, which no market equals.
-    named = F.coalesce(usual_coins(), F.transform(listed, string_value))
-    parsed = evaluate_once(plays, named=named, **typed_sells)
+    parsed = plays.withColumn("named", F.coalesce(usual_coins(), F.transform(listed, string_value)))
 
     def bad_sell(name: str) -> Column:
-        typed = F.col(f"typed_{name}")
+        typed = parse_strict(name, "struct<coin: variant, time: int>")
         incomplete = string_value(typed["coin"]).isNull() | typed["time"].isNull()
-        return ~is_usual_sell(name) & incomplete
+        return F.when(~is_usual_sell(name), incomplete)
 
     bad_pages = [~F.col(f"remainingtime_{page}").between(0, _LONGEST_PAGE_TIME) for page in PAGES]
     faults = {

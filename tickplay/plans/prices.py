@@ -42,32 +42,6 @@ def closes(ticks: DataFrame, period: Column) -> DataFrame:
     return priced(ticks).groupBy("code", period).agg(close.alias("close_price"))
 
 
-def with_prices(
-    rows: DataFrame,
-    ticks: DataFrame,
-    max_age_ms: int | None = None,
-    **wanted: tuple[Column, Column],
-) -> DataFrame:
-    """Add to distinct `rows` one column per name in `wanted`: a market's price at an instant.
-
-    Each wish is a code and epoch milliseconds, neither of them null. All are answered in one pass
-    over `ticks`.
-    """
-    wishes = [
-        F.struct(F.lit(place).alias("wish"), code.alias("_code"), at.alias("_at"))
-        for place, (code, at) in enumerate(wanted.values())
-    ]
-    probes = rows.select("*", F.inline(F.array(*wishes)))
-    prices = priced(ticks).toDF("_code", "_at", "_price")
-    answers = as_of_join(probes, prices, "_code", "_at", "_price", max_age_ms)
-    return answers.groupBy(*rows.columns).agg(
-        *(
-            F.max(F.when(F.col("wish") == place, F.col("_price"))).alias(name)
-            for place, name in enumerate(wanted)
-        )
-    )
-
-
 def quote_board(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market's newest tick with its names and warning; `listed` if the table knows it."""
     # With the text column among the keys, the pass over all ticks hashes instead of sorting.
@@ -270,15 +244,18 @@ def gaps(ticks: DataFrame, longer_than_ms: int = 30 * MINUTE_MS) -> DataFrame:
 
 def cross_quote_premium(ticks: DataFrame, max_age_ms: int = HOUR_MS) -> DataFrame:
     """Convert ticks quoted in another coin to KRW, and compare with the coin's own KRW market."""
-    home = f"{HOME_CURRENCY}-"
-    code, at = F.col("code"), F.col("trade_timestamp")
-    parts = F.split(code, "-", 2)
-    rows = with_prices(
-        priced(ticks).where(code.contains("-") & ~code.startswith(home)),
-        ticks.where(code.startswith(home)),
-        max_age_ms,
-        rate=(F.concat(F.lit(home), F.get(parts, 0)), at),
-        direct=(F.concat(F.lit(home), F.get(parts, 1)), at),
+    code, home = F.col("code"), f"{HOME_CURRENCY}-"
+    # One probe for the coin that the tick is quoted in, and one for the coin that was traded.
+    probes = priced(ticks).where(code.contains("-") & ~code.startswith(home))
+    probes = probes.select("*", F.posexplode(F.split(code, "-", 2)).alias("side", "coin"))
+    home_prices = priced(ticks).where(code.startswith(home)).select(
+        F.substr(code, F.lit(len(home) + 1)).alias("coin"),
+        "trade_timestamp",
+        F.col("trade_price").alias("price"),
+    )
+    sides = as_of_join(probes, home_prices, "coin", "trade_timestamp", "price", max_age_ms, HOUR_MS)
+    rows = sides.groupBy("code", "trade_timestamp", "trade_price").agg(
+        F.min_by("price", "side").alias("rate"), F.max_by("price", "side").alias("direct")
     )
     converted = F.col("trade_price").cast("double") * F.col("rate").cast("double")
     return rows.select(

@@ -161,6 +161,14 @@ def figures(tallies: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) ->
     return tallies.select("snapshot", *_keys(snapshots), *map(shown, _measures(snapshots)))
 
 
+def tally_schema(snapshots: Sequence[Snapshot]) -> StructType:
+    """A schema that stores the tallies behind `snapshots`."""
+    keys = {name: _KEY_TYPES[name] for name in _keys(snapshots)}
+    sums = {f"sum_{name}": DOUBLE for name in _averaged(snapshots)}
+    counts = {f"count_{name}": LONG for name in _averaged(snapshots)}
+    return schema_of(snapshot=TEXT, **keys, count=LONG, **sums, **counts)
+
+
 def published_schema(snapshots: Sequence[Snapshot]) -> StructType:
     """A schema that reads the files of all `snapshots`."""
     keys = {name: _KEY_TYPES[name] for name in _keys(snapshots)}

@@ -87,7 +87,7 @@ def play_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_sell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sell with its entry price, exit price and leveraged return."""
-    return play_pricing.sell_prices(*_plays_and_ticks(spark, data_dir))
+    return play_pricing.sell_prices(*read_tables(spark, data_dir, "game_plays", "tick_store"))
 
 
 def play_round_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,4 @@ def play_round_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported balance beside the one that stored prices give, with a verdict."""
-    return play_pricing.balance_audit(*_plays_and_ticks(spark, data_dir))
-
-
-def _plays_and_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    plays, ticks = read_tables(spark, data_dir, "game_plays", "tick_store")
-    return spread(plays), ticks
+    return play_pricing.balance_audit(*read_tables(spark, data_dir, "game_plays", "tick_store"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType
 from tickplay.functions.numbers import is_finite
 from tickplay.functions.times import utc_day
 from tickplay.operators.picking import last_per_key, top_per_group
-from tickplay.operators.shaping import cached
+from tickplay.operators.shaping import cached, spread
 from tickplay.plans.frames import FRAME_ORDER, live_trades
 from tickplay.plans.players import BOARD_SIZE, best_first
 from tickplay.plans.plays import coin_set, named_plays
@@ -63,26 +63,29 @@ def track_leaderboard(
 ) -> None:
     """Publish the best players by their best balance after each batch of raw posts.
 
-    A player's best never gets worse, so only the players on the board and those in the batch can
-    be on the next board.
+    A player's best never gets worse, so the next board can hold only players from this one and
+    from the batch's own best. Only their totals are looked up.
     """
     seen = _open_seen(spark, f"{progress}/seen", "post_id")
     players = KeyedTable(spark, f"{progress}/players", _PLAYER, _player_totals)
 
+    def board_of(totals: DataFrame) -> DataFrame:
+        return top_per_group(totals, [], best_first("post_id"), size).select(_BOARD_ROW.names)
+
+    def contenders(entries: DataFrame) -> DataFrame:
+        if not Folder(spark, results_folder).exists(f"{LEADERBOARD}.json"):
+            return players.read()
+        # Two boards of at most `size` rows each.
+        boards = read_leaderboard(spark, results_folder).union(board_of(_player_totals(entries)))
+        return players.read(narrow=lambda rows: rows.join(F.broadcast(boards), "username", "semi"))
+
     def store(posts: DataFrame, batch: str) -> None:
-        finished = named_plays(accepted_plays(decode_posts(posts))).where(is_finite("balance"))
+        finished = named_plays(_plays_of(posts)).where(is_finite("balance"))
         entries = finished.withColumn("plays", F.lit(1).cast("bigint")).select(_PLAYER.names)
         with cached(entries):
             with seen.admitting(entries) as fresh:
                 players.upsert(fresh, batch)
-            if Folder(spark, results_folder).exists(f"{LEADERBOARD}.json"):
-                leaders = read_leaderboard(spark, results_folder)
-                names = entries.select("username").union(leaders.select("username")).distinct()
-                contenders = players.read(narrow=lambda rows: rows.join(names, "username", "semi"))
-            else:
-                contenders = players.read()
-            board = top_per_group(contenders, [], best_first("post_id"), size)
-            publish_snapshot(board.select(_BOARD_ROW.names), results_folder, LEADERBOARD)
+            publish_snapshot(board_of(contenders(entries)), results_folder, LEADERBOARD)
 
     posts = stream_parquet(spark, source, POST, pace.batch_size)
     run_stream(posts, store, f"{progress}/stream", pace)
@@ -157,7 +160,7 @@ def track_coin_demand(
             F.struct(*FRAME_ORDER, "trade_price").alias("last_trade"),
         )
         posts = events.where(F.col("post_id").isNotNull())
-        plays = accepted_plays(decode_posts(posts)).select("post_id", "received_at", "coins")
+        plays = _plays_of(posts).select("post_id", "received_at", "coins")
         with seen.admitting(plays) as fresh:
             picks = fresh.withColumn("coin", F.explode(coin_set())).select(
                 window_start, "coin", F.lit(1).alias("plays"), F.lit(0).alias("trades")
@@ -171,6 +174,10 @@ def track_coin_demand(
     run_stream(events, store, progress, pace)
 
 
+def _plays_of(posts: DataFrame) -> DataFrame:
+    return accepted_plays(decode_posts(spread(posts)))
+
+
 def _open_seen(spark: SparkSession, path: str, key: str) -> Ledger:
     return Ledger(spark, path, schema_of(**{key: LONG}, received_at=INSTANT), [key], "received_at")
 

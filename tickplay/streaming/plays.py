@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickplay.jobs.report import publish_report, publish_tallies
-from tickplay.operators.shaping import cached
+from tickplay.operators.shaping import cached, spread
 from tickplay.plans.posts import QUARANTINED_POST, accepted_plays, decode_posts, refused_posts
-from tickplay.plans.report import ALL_PLAY_REPORT, add_tallies, tally
+from tickplay.plans.report import ALL_PLAY_REPORT, add_tallies, tally, tally_schema
 from tickplay.sinks.files import Folder
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
@@ -38,7 +38,7 @@ def land_posts(
     refused = open_refused_posts(spark, quarantine)
 
     def store(posts: DataFrame, _: str) -> None:
-        with cached(decode_posts(posts)) as decoded:
+        with cached(decode_posts(spread(posts))) as decoded:
             refused.add(refused_posts(decoded))
             landed.add(accepted_plays(decoded).toDF(*POSTED_PLAY.names))
 
@@ -79,12 +79,12 @@ def keep_report_current(
     The running tallies are kept with the progress. The top-tenth snapshots cannot be kept this
     way, because every new play can move their threshold.
     """
+    tallies = VersionedTable(spark, f"{progress}/tallies", tally_schema(ALL_PLAY_REPORT))
 
     def store(plays: DataFrame, batch: str) -> None:
-        fresh = tally(plays, ALL_PLAY_REPORT)
-        tallies = VersionedTable(spark, f"{progress}/tallies", fresh.schema)
         if tallies.version().batch != batch:
-            tallies.replace(add_tallies(tallies.read().unionByName(fresh)), batch)
+            together = tallies.read().unionByName(tally(plays, ALL_PLAY_REPORT))
+            tallies.replace(add_tallies(together), batch)
         publish_tallies(tallies.read(), results_folder, ALL_PLAY_REPORT)
 
     plays = stream_parquet(spark, input_folder, PLAY, pace.batch_size)

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickplay.operators.shaping import spread
-
 log = logging.getLogger(__name__)
 
 
@@ -50,11 +48,11 @@ def run_stream(
         batch = f"{stream_id}:{number}"
         for attempt in range(1, pace.attempts):
             try:
-                return store(spread(rows), batch)
+                return store(rows, batch)
             except Exception:
                 log.warning("attempt %d to store batch %s failed", attempt, batch, exc_info=True)
                 time.sleep(pace.pause_seconds * 2 ** (attempt - 1))
-        return store(spread(rows), batch)
+        return store(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     writer = writer.foreachBatch(store_batch)

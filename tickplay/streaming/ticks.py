@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType
 from tickplay.functions.times import MINUTE_MS, day_of_millis, period_start, utc_day
 from tickplay.jobs.ticks import open_dead_letters, open_store
 from tickplay.operators.picking import last_per_key
-from tickplay.operators.shaping import cached
+from tickplay.operators.shaping import cached, spread
 from tickplay.plans.markets import route_ticks
 from tickplay.plans.prices import minute_candles, trade_period
 from tickplay.plans.ticks import (
@@ -56,7 +56,7 @@ def publish_frames(
 ) -> None:
     """The producer: send every ticker frame under `source` to the log as one JSON message."""
     frames = stream_parquet(spark, source, FRAME, pace.batch_size)
-    run_stream(frames, lambda rows, _: log.send(encode_frames(rows)), progress, pace)
+    run_stream(frames, lambda rows, _: log.send(encode_frames(spread(rows))), progress, pace)
 
 
 def insert_ticks(
@@ -184,9 +184,16 @@ def track_candles(
     minute = trade_period(MINUTE_MS).alias("minute")
 
     def store_ticks(ticks: DataFrame, _: str) -> None:
+        minutes = ticks.select("code", minute).distinct()
+        first, last = ticks.agg(F.min("trade_timestamp"), F.max("trade_timestamp")).first()
+        if first is None:
+            return
+        # Plain bounds let the scan skip the files of other minutes.
+        near = max(first - MINUTE_MS, -(2**63)), min(last + MINUTE_MS, 2**63 - 1)
+
         def touched(stored: DataFrame) -> DataFrame:
-            minutes = ticks.select("code", minute).distinct()
-            return stored.select("*", minute).join(minutes, minutes.columns, "left_semi")
+            nearby = stored.where(F.col("trade_timestamp").between(*near))
+            return nearby.select("*", minute).join(minutes, minutes.columns, "left_semi")
 
         prices.upsert(ticks)
         changed = minute_candles(prices.read(prices.days_of(ticks), touched)).withColumns(
@@ -222,7 +229,8 @@ def drop_recent_repeats(
     passed = open_passed_ticks(spark, table)
 
     def store(messages: DataFrame, _: str) -> None:
-        with cached(first_wins(parse_ticks(messages).select(_LOGGED_PRICE.names))) as ticks:
+        prices = parse_ticks(spread(messages)).select(_LOGGED_PRICE.names)
+        with cached(first_wins(prices)) as ticks:
             recent = passed.around(ticks, horizon)
             same_key = [ticks[name] == recent[name] for name in TICK_KEY]
             apart = F.unix_micros(ticks["logged_at"]) - F.unix_micros(recent["logged_at"])
@@ -244,7 +252,7 @@ def _consume(
     dead_letters = open_dead_letters(spark, quarantine)
 
     def store(messages: DataFrame, batch: str) -> None:
-        with cached(decode_messages(messages)) as decoded:
+        with cached(decode_messages(spread(messages))) as decoded:
             dead_letters.add(rejects(decoded))
             store_ticks(valid_ticks(decoded), batch)
 
