@@ -24,8 +24,8 @@ SCRIPTS = {
     "first_wins": (
         """insert-ticks --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/q \
             --progress {o}/p --seed {d}/tick_store.parquet --batch-size 1
-        fold-log --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/q --wins first
-        read-store --store {o}/store --wins first --output {o}/rows""",
+        fold-log --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/q --insert-only
+        read-store --store {o}/store --output {o}/rows""",
         streams_sql.TICK_FIRST_WINS_STREAM,
     ),
     "markets": (

@@ -66,18 +66,19 @@ def test_a_rerun_adds_no_reject_twice(spark, awkward_dir, tmp_path):
     assert_rows(ticks.store_rejects(messages, str(tmp_path)), rejects)
 
 
-@pytest.mark.parametrize("wins", ticks.WRITE_RULES)
-def test_folding_a_log_again_changes_nothing(spark, awkward_dir, tmp_path, wins):
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_folding_a_log_again_changes_nothing(spark, awkward_dir, tmp_path, overwrite):
     messages, earlier = read_tables(spark, awkward_dir, "tick_messages", "tick_store")
-    store = ticks.open_store(spark, str(tmp_path), wins)
+    store = ticks.open_store(spark, str(tmp_path))
     store.seed(earlier)
 
     def fold():
-        return ticks.fold_log(messages, store).groupBy().sum("inserted", "updated").first()
+        account = ticks.fold_log(messages, store, overwrite)
+        return account.groupBy().sum("inserted", "updated").first()
 
     inserted, updated = fold()
     assert inserted > 0
-    assert (updated > 0) == (wins == "last")
+    assert (updated > 0) == overwrite
     assert fold() == (0, 0)
 
 

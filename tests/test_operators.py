@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import INF, NAN, at
-from tickplay.functions.numbers import floor_div
+from tickplay.functions.numbers import ceil_div, floor_div
 from tickplay.functions.times import day_of_millis, falls_on, utc_day
 from tickplay.operators.components import connected_components
 from tickplay.operators.correlation import series_correlations
@@ -43,10 +43,13 @@ def per_key(rows):
     return [list(group) for _, group in itertools.groupby(rows, lambda row: row[0])]
 
 
-def test_division_rounds_down_over_the_whole_range(spark):
+def test_division_rounds_down_or_up_over_the_whole_range(spark):
     values = [-(2**63), -1001, -1000, -1, 0, 999, 2**53 + 1, 2**63 - 1]
     rows = table(spark, [(value,) for value in values], "value")
-    assert_rows(rows.select(floor_div(F.col("value"), 1000)), [(v // 1000,) for v in values])
+    assert_rows(
+        rows.select(floor_div(rows.value, 1000), ceil_div(rows.value, 1000)),
+        [(value // 1000, -(-value // 1000)) for value in values],
+    )
 
 
 def test_days_are_cut_at_utc_midnight(spark):

@@ -108,6 +108,17 @@ def test_the_upsert_consumer_counts_partitions_and_quarantines(spark, log, deliv
     )
 
 
+def test_both_consumers_can_take_turns_on_one_store(spark, log, deliver, places):
+    deliver(priced(5, 1, "A"), priced(6, 2, "A"), priced(7, 3, "B"))
+    ticks.insert_ticks(spark, log, *places)
+    deliver(priced(2, 4, "B"), priced(1, 5, "B"))
+    ticks.upsert_ticks(spark, log, *places, allow_list=["B"])
+    deliver(priced(0, 6, "B"), priced(8, 7, "B"))
+    ticks.insert_ticks(spark, log, *places)
+    stored = open_store(spark, places[0]).read()
+    assert_rows(stored.select("code", "trade_price"), [("A", 1), ("B", 4)])
+
+
 def test_a_key_is_remembered_across_restarts_up_to_the_horizon(spark, log, deliver, places):
     table, _, progress = places
     deliver(priced(0, 1, minutes=0))

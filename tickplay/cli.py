@@ -61,7 +61,7 @@ _OPTIONS = {
     "interval": {"help": 'keep running, with a batch every "10 seconds"; else catch up and stop'},
     "batch-size": {"type": int, "help": "most files, or Kafka messages, per batch"},
     "allow": {"nargs": "+", "default": GAME_MARKETS, "metavar": "CODE", "help": "markets to keep"},
-    "wins": {"choices": ticks.WRITE_RULES, "default": "last", "help": "which write of a key stays"},
+    "insert-only": {"action": "store_true", "help": "never replace a stored tick"},
     "seed": {"metavar": "PATH", "help": "Parquet rows to copy in before the first run"},
     "snapshots": {"nargs": "+", "choices": SNAPSHOTS, "default": SNAPSHOTS, "metavar": "NAME"},
     "skipped": {"metavar": "PATH", "help": "folder to list skipped files in, as JSON lines"},
@@ -169,7 +169,7 @@ def publish_ticks(spark: SparkSession, args: Namespace) -> None:
 @_job(*_LOG, "store", "quarantine", "seed", *_STREAM)
 def insert_ticks(spark: SparkSession, args: Namespace) -> None:
     """Consume all markets into the store; the first write of a key stays."""
-    _seed_store(spark, args, "first")
+    _seed_store(spark, args)
     places = args.store, args.quarantine, args.progress
     tick_streams.insert_ticks(spark, _log(args), *places, _pace(args))
 
@@ -177,7 +177,7 @@ def insert_ticks(spark: SparkSession, args: Namespace) -> None:
 @_job(*_LOG, "store", "quarantine", "allow", "seed", *_STREAM)
 def upsert_ticks(spark: SparkSession, args: Namespace) -> None:
     """Consume the allowed markets into the store; the last write of a key wins."""
-    _seed_store(spark, args, "last")
+    _seed_store(spark, args)
     places = args.store, args.quarantine, args.progress
     tick_streams.upsert_ticks(spark, _log(args), *places, args.allow, _pace(args))
 
@@ -223,34 +223,34 @@ def jump_alerts(spark: SparkSession, args: Namespace) -> None:
     alerts.raise_jump_alerts(spark, args.frames, args.table, args.progress, _pace(args))
 
 
-@_job("log", "store", "quarantine", "wins", "seed")
+@_job("log", "store", "quarantine", "insert-only", "seed")
 def fold_log(spark: SparkSession, args: Namespace) -> None:
     """Fold a whole log folder into the store in one batch, and show the changes per day."""
-    _seed_store(spark, args, args.wins)
+    _seed_store(spark, args)
     messages = spread(read_parquet(spark, args.log, schemas.MESSAGE))
     ticks.store_rejects(messages, args.quarantine)
-    account = ticks.fold_log(messages, ticks.open_store(spark, args.store, args.wins))
+    account = ticks.fold_log(messages, ticks.open_store(spark, args.store), not args.insert_only)
     account.where("inserted + updated > 0").orderBy("trade_day").show(1000)
 
 
-@_job("store", "wins")
+@_job("store")
 def compact_store(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's recently upserted days, so that reading them needs no shuffle."""
-    ticks.open_store(spark, args.store, args.wins).compact()
+    ticks.open_store(spark, args.store).compact()
 
 
-@_job("store", "wins", "markets", "results")
+@_job("store", "markets", "results")
 def quote_board(spark: SparkSession, args: Namespace) -> None:
     """Replace the JSON snapshot of each market's newest stored tick."""
-    stored = ticks.open_store(spark, args.store, args.wins).read()
+    stored = ticks.open_store(spark, args.store).read()
     listed = markets.open_market_table(spark, args.markets).read()
     ticks.publish_quote_board(stored, listed, args.results)
 
 
-@_job("store", "wins", "table")
+@_job("store", "table")
 def candles(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of minute, hour and day candles."""
-    ticks.store_candles(ticks.open_store(spark, args.store, args.wins).read(), args.table)
+    ticks.store_candles(ticks.open_store(spark, args.store).read(), args.table)
 
 
 @_job("feed", "documents", "markets", "quarantine", "seed")
@@ -280,10 +280,10 @@ def read_table(spark: SparkSession, args: Namespace) -> None:
     _deliver(versioned.read_stored(spark, args.table), args)
 
 
-@_job("store", "wins", "output")
+@_job("store", "output")
 def read_store(spark: SparkSession, args: Namespace) -> None:
     """Show or export the price store, with its latest upserts applied."""
-    _deliver(ticks.open_store(spark, args.store, args.wins).read().select(schemas.TICK.names), args)
+    _deliver(ticks.open_store(spark, args.store).read().select(schemas.TICK.names), args)
 
 
 @_job("table")
@@ -346,6 +346,6 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return spread(read_parquet(spark, args.feed, schemas.FETCH))
 
 
-def _seed_store(spark: SparkSession, args: Namespace, wins: str) -> None:
+def _seed_store(spark: SparkSession, args: Namespace) -> None:
     if args.seed:
-        ticks.open_store(spark, args.store, wins).seed(read_parquet(spark, args.seed, schemas.TICK))
+        ticks.open_store(spark, args.store).seed(read_parquet(spark, args.seed, schemas.TICK))

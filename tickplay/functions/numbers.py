@@ -27,6 +27,12 @@ def floor_div(value: Column, divisor: int) -> Column:
     return toward_zero - (value % divisor < 0).cast("int")
 
 
+def ceil_div(value: Column, divisor: int) -> Column:
+    """Integer division that rounds up, exact over the whole 64-bit range."""
+    toward_zero = F.call_function("div", value, F.lit(divisor))
+    return toward_zero + (value % divisor > 0).cast("int")
+
+
 def shortest_whole_text(value: Column) -> Column:
     """A whole double up to 1e20 as text, rounded as coarsely as still reads back the same."""
     low = value % 2**32

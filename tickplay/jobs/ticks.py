@@ -7,14 +7,14 @@ from tickplay.functions.times import day_of_millis
 from tickplay.plans.prices import candles, quote_board
 from tickplay.plans.tick_audit import fold_account
 from tickplay.plans.ticks import (
-    LOGGED_TICK,
     MESSAGE_KEY,
     REJECT,
+    WRITTEN_TICK,
+    as_writes,
     decode_messages,
-    first_wins,
-    last_wins,
     parse_ticks,
     rejects,
+    surviving_writes,
 )
 from tickplay.session import materialize
 from tickplay.sinks.keyed import KeyedTable
@@ -22,19 +22,18 @@ from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.snapshots import publish_snapshot, read_snapshots
 from tickplay.sinks.versioned import VersionedTable
 
-WRITE_RULES = {"first": first_wins, "last": last_wins}
 QUOTE_BOARD = "latest_quotes"
 
 
-def open_store(spark: SparkSession, path: str, wins: str = "last") -> KeyedTable:
+def open_store(spark: SparkSession, path: str) -> KeyedTable:
     """The price store: one tick per code and trade time, laid out by day of trade.
 
-    `wins` says whether the "first" or the "last" write of a key stays. Each tick keeps its place
-    in the log, so that rule holds whatever order messages arrive in and however often. Ticks that
-    the store was seeded with count as written before the log began.
+    Each tick keeps its place in the log and whether it was inserted or upserted. So the first
+    insert or the last upsert of a key stays, whatever order messages arrive in and however often.
+    Ticks that the store was seeded with count as inserted before the log began.
     """
     day = day_of_millis(F.col("trade_timestamp"))
-    return KeyedTable(spark, path, LOGGED_TICK, WRITE_RULES[wins], "trade_day", day)
+    return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, "trade_day", day)
 
 
 def open_dead_letters(spark: SparkSession, path: str) -> Ledger:
@@ -49,13 +48,14 @@ def store_rejects(messages: DataFrame, path: str) -> DataFrame:
     return dead_letters.read()
 
 
-def fold_log(messages: DataFrame, store: KeyedTable) -> DataFrame:
+def fold_log(messages: DataFrame, store: KeyedTable, overwrite: bool = True) -> DataFrame:
     """Fold a whole log into a new version of the store, and account for the changes per day.
 
-    Only days that the log touches are rewritten. Readers see the old version until the new one is
-    complete, and folding the same log again changes nothing.
+    Ticks are upserted, or only inserted without `overwrite`. Only days that the log touches are
+    rewritten. Readers see the old version until the new one is complete, and folding the same log
+    again changes nothing.
     """
-    ticks = materialize(store.combine(parse_ticks(messages)), "logged-ticks")
+    ticks = materialize(as_writes(parse_ticks(messages), overwrite), "logged-ticks")
     days = store.days_of(ticks)
     before = store.read(days)
     store.merge(ticks, days)

@@ -89,12 +89,18 @@ def _conjugate_gradients(
     diagonal: np.ndarray,
     tolerance: float,
 ) -> np.ndarray:
-    """Solve multiply(x) = target for a positive definite system with the given diagonal."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
+    """Solve multiply(x) = target for a positive definite system with the given diagonal.
+
+    A target that has overflowed gives NaN at once.
+    """
+    if not np.isfinite(target).all():
+        return np.full(len(target), np.nan)
+    scale = np.abs(target).max(initial=0) or 1
+    solution, residual = np.zeros(len(target)), target / scale
+    direction, close_enough = residual / diagonal, tolerance * np.linalg.norm(residual)
     for _ in range(_MAX_PASSES):
-        if np.linalg.norm(residual) <= tolerance * np.linalg.norm(target):
-            return solution
+        if np.linalg.norm(residual) <= close_enough:
+            return solution * scale
         image = multiply(direction)
         progress = residual @ (residual / diagonal)
         length = progress / (direction @ image)

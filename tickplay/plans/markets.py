@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.functions.json_text import is_string_or_null, parse_strict, string_value
-from tickplay.functions.numbers import floor_div
+from tickplay.functions.numbers import ceil_div, floor_div
 from tickplay.functions.times import HOUR_MS, period_of
 from tickplay.operators.joins import as_of_join
 from tickplay.operators.picking import last_per_key
@@ -153,7 +153,7 @@ def ticks_by_warning_state(ticks: DataFrame, feed: DataFrame) -> DataFrame:
     state = F.when(warning, "warned").when(~warning, "clear").otherwise("unknown")
     states = flatten(feed).select("market", *FEED_ORDER, state.alias("state"))
     # A state is known from the first whole millisecond at or after its fetch.
-    known_from = -floor_div(-F.unix_micros("fetched_at"), 1000)
+    known_from = ceil_div(F.unix_micros("fetched_at"), 1000)
     switches = _changes(states, ["state"]).withColumn("at", known_from)
     switches = last_per_key(switches, ["market", "at"], FEED_ORDER)
     switches = materialize(switches.select(F.col("market").alias("code"), "at", "state"), "states")

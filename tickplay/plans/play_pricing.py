@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickplay.functions.numbers import floor_div, is_finite
+from tickplay.functions.numbers import ceil_div, is_finite
 from tickplay.functions.times import MINUTE_MS, SECOND_MS
 from tickplay.operators.joins import as_of_join
 from tickplay.operators.sequences import with_trailing_stats
@@ -35,7 +35,7 @@ def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
 def round_price_range(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each play and coin: the lowest and highest price traded during the play's round."""
     # A round excludes the instant of receipt, so it ends with the last millisecond before that.
-    last_ms = floor_div(F.unix_micros("received_at") - 1, 1000)
+    last_ms = ceil_div(F.unix_micros("received_at"), 1000) - 1
     holdings = unique_plays(plays, last_ms.alias("trade_timestamp"), "coins").select(
         "play_id", "trade_timestamp", F.explode(coin_set()).alias("code")
     )

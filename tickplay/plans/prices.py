@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickplay.functions.numbers import floor_div
+from tickplay.functions.numbers import ceil_div, floor_div
 from tickplay.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_of_millis, period_start
 from tickplay.operators.joins import as_of_join
 from tickplay.operators.picking import last_per_key, top_per_group
@@ -107,7 +107,7 @@ def chart_series(ticks: DataFrame, carry_minutes: int = 15) -> DataFrame:
     Each minute's last tick fills the minutes up to the next one's. Days are filled independently,
     so a tick shortly before midnight is handed to the next day as well.
     """
-    first_minute = floor_div(F.col("trade_timestamp") - 1, MINUTE_MS) + 1
+    first_minute = ceil_div(F.col("trade_timestamp"), MINUTE_MS)
     quotes = priced(ticks).groupBy("code", first_minute.alias("first")).agg(
         F.max("trade_timestamp").alias("at"),
         F.max_by("trade_price", "trade_timestamp").alias("price"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tickplay.functions.json_text import member_type, parse_strict
 from tickplay.functions.numbers import finite, shortest_whole_text
 from tickplay.operators.picking import first_per_key, last_per_key
-from tickplay.operators.shaping import evaluate_once
 from tickplay.sources.schemas import (
     AMOUNT,
     DOUBLE,
+    FLAG,
     LONG,
     MESSAGE_PLACE,
     TEXT,
@@ -38,6 +38,7 @@ TICK_VALUES = tuple(name for name in TICK.names if name not in TICK_KEY)
 MESSAGE_KEY = ("partition_id", "msg_offset")
 LOG_ORDER = ("logged_at", *MESSAGE_KEY)
 LOGGED_TICK = schema_of(MESSAGE_PLACE, TICK)
+WRITTEN_TICK = schema_of(LOGGED_TICK, overwrites=FLAG)
 REJECT = schema_of(MESSAGE_PLACE, reason=TEXT, payload=TEXT)
 
 _DOUBLES = tuple(field.name for field in TICKER if field.dataType == DOUBLE)
@@ -79,19 +80,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     safe = F.col("payload")
     for ending in _NUMERIC_ENDINGS:
         safe = F.regexp_replace(safe, rf'{ending}"\s*+:\s*+{_UNSAFE_NUMBER}', f'{ending}":null')
-    parsed = evaluate_once(messages, sent=parse_strict(safe, _PAYLOAD_TYPE))
-    sent = F.col("sent")
-    typed = evaluate_once(parsed, **{f.name: sent[f.name].try_cast(f.dataType) for f in TICK})
-
-    def has_type(name: str, *types: str) -> Column:
-        return member_type("payload", name, F.col(name)).isin(*types).eqNullSafe(True)
-
-    faults = {name: F.col(name).isNull() for name in TICK.names}
-    faults["code"] = ~has_type("code", "STRING") | (F.col("code") == "")
-    faults["change"] = ~has_type("change", "STRING", "VOID")
-    reasons = [F.when(sent.isNull(), "not_an_object")]
-    reasons += [F.when(fault, name) for name, fault in faults.items()]
-    judged = evaluate_once(typed, reason=F.coalesce(*reasons))
+    sent = F.array(parse_strict(safe, _PAYLOAD_TYPE))
+    # As a generator, the parse is run once per row and not copied into later filters.
+    judged = messages.select("*", F.inline(F.transform(sent, _judged_tick)))
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return judged.select(*LOGGED_TICK.names, "reason", payload.alias("payload"))
 
@@ -119,20 +110,51 @@ def keep_markets(ticks: DataFrame, markets: Sequence[str] | DataFrame = GAME_MAR
 
 
 def first_wins(ticks: DataFrame) -> DataFrame:
-    """Each key's earliest tick in the log. A tick without a place in the log precedes all."""
+    """Each key's earliest tick in the log."""
     return first_per_key(ticks, TICK_KEY, LOG_ORDER)
 
 
 def last_wins(ticks: DataFrame) -> DataFrame:
-    """Each key's latest tick in the log. A tick without a place in the log precedes all."""
+    """Each key's latest tick in the log."""
     return last_per_key(ticks, TICK_KEY, LOG_ORDER)
 
 
+def as_writes(ticks: DataFrame, overwrite: bool) -> DataFrame:
+    """Mark ticks as upserts, which replace a stored tick, or as inserts, which never do."""
+    return ticks.withColumn("overwrites", F.lit(overwrite))
+
+
+def surviving_writes(writes: DataFrame) -> DataFrame:
+    """What each key holds after all `writes`: its last upsert, or else its first tick.
+
+    A tick without a place in the log was stored before the log began.
+    """
+    is_upsert = F.col("overwrites").eqNullSafe(True)
+    place = [F.unix_micros("logged_at"), *map(F.col, MESSAGE_KEY)]
+    upserts_backwards = [F.when(is_upsert, F.bitwise_not(part)).otherwise(part) for part in place]
+    return first_per_key(writes, TICK_KEY, [~is_upsert, *upserts_backwards])
+
+
 def newest_per_market(ticks: DataFrame) -> DataFrame:
     """Each market's newest trade, in the version that was logged last."""
     return last_per_key(ticks, ["code"], ["trade_timestamp", *LOG_ORDER])
 
 
+def _judged_tick(sent: Column) -> Column:
+    """The typed members of a parsed payload, and the `reason` if it is invalid."""
+
+    def has_type(name: str, *types: str) -> Column:
+        return member_type("payload", name, sent[name]).isin(*types).eqNullSafe(True)
+
+    values = {field.name: sent[field.name].try_cast(field.dataType) for field in TICK}
+    faults = {name: value.isNull() for name, value in values.items()}
+    faults["code"] = ~has_type("code", "STRING") | (sent["code"] == "")
+    faults["change"] = ~has_type("change", "STRING", "VOID")
+    reasons = [F.when(fault, name) for name, fault in faults.items()]
+    values["reason"] = F.coalesce(F.when(sent.isNull(), "not_an_object"), *reasons)
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
 def _without_surplus_digits(payload: Column) -> Column:
     """Respell the storable doubles beyond 2^53, which Java before 19 may print too long."""
 

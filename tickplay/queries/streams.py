@@ -74,7 +74,7 @@ def tick_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_first_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all markets into a copy of the store, where the first write of a key stays."""
     path, quarantine, progress = _folders(spark, "store", "quarantine", "progress")
-    store = open_store(spark, path, wins="first")
+    store = open_store(spark, path)
     store.seed(read_table(spark, data_dir, "tick_store"))
     ticks.insert_ticks(spark, _log(data_dir), path, quarantine, progress)
     return store.read().select(TICK.names)
@@ -83,7 +83,7 @@ def tick_first_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_last_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the game's markets into a copy of the store, where the last write of a key wins."""
     path, quarantine, progress = _folders(spark, "store", "quarantine", "progress")
-    store = open_store(spark, path, wins="last")
+    store = open_store(spark, path)
     store.seed(read_table(spark, data_dir, "tick_store"))
     ticks.upsert_ticks(spark, _log(data_dir), path, quarantine, progress)
     return store.read().select(TICK.names)

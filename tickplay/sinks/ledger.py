@@ -77,7 +77,9 @@ class Ledger:
         """
         with cached(self._unseen(rows)) as unseen:
             yield unseen
-            self._append(unseen.select(self.schema.names))
+            # A cached frame keeps all its shuffle partitions, and each would write its own files.
+            dated = unseen.select(*self.schema.names, utc_day(self.time).alias("day"))
+            self._append(dated.hint("rebalance", "day"))
 
     def _unseen(self, rows: DataFrame, has_copies: bool = True) -> DataFrame:
         records = rows.distinct() if has_copies else rows

@@ -73,23 +73,24 @@ def load_landing_folder(
     scan = reader.parquet(root.path, recursiveFileLookup=True) if root.exists() else None
 
     audit = materialize(_audit_folder(spark, tree, check_pages), "landing-audit")
-    usable = F.col("status") == OK
-    special = ~usable | F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    by_kind = audit.select(F.when(special, F.col("file_path")).alias("path"), "reason").distinct()
-    kinds = by_kind.orderBy("reason").limit(max_excluded + 2).collect()
-    skipped = [kind for kind in kinds if kind.reason is not None]
-    for kind in skipped[:_LOGGED_FILES]:
-        log.warning("skipping %s in %s: %s", kind.path, folder, kind.reason)
-
-    usable_kinds = [kind for kind in kinds if kind.reason is None]
-    if scan is None or not usable_kinds:
-        plays = empty_frame(spark, _LOADED)
-    elif len(skipped) > max_excluded or any(kind.path for kind in usable_kinds):
-        plays = _in_pieces(audit.where(usable)).mapInArrow(tree.decode, _LOADED)
+    usable = audit.where(F.col("status") == OK)
+    rejected = audit.where(F.col("status") != OK).take(max_excluded + 1)
+    for file in rejected[:_LOGGED_FILES]:
+        log.warning("skipping %s in %s: %s", file.file_path, folder, file.reason)
+
+    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    usable_files, hidden_files = usable.agg(F.count("*"), F.count_if(is_hidden)).first()
+    if scan is None or not usable_files:
+        return Landing(empty_frame(spark, _LOADED), audit, has_usable_files=False)
+    if hidden_files or len(rejected) > max_excluded:
+        plays = _in_pieces(usable).mapInArrow(tree.decode, _LOADED)
     else:
-        plays = lower_case(scan.select(tree.scanned_path().alias("file_path"), "*"))
-        plays = plays.where(~F.col("file_path").isin([kind.path for kind in skipped]))
-    return Landing(plays, audit, bool(usable_kinds))
+        # Spark drops whole files by this filter, but tests each row too. Sizes make that cheap.
+        other_size = ~F.col("_metadata.file_size").isin([file.size_bytes for file in rejected])
+        other_path = ~tree.scanned_path().isin([file.file_path for file in rejected])
+        kept = scan.where(other_size | other_path)
+        plays = lower_case(kept.select(tree.scanned_path().alias("file_path"), "*"))
+    return Landing(plays, audit, has_usable_files=True)
 
 
 def audit_contents(files: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ class Pace:
     attempts: int = 3
     pause_seconds: float = 2.0
 
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError("a batch needs at least one attempt")
+
 
 CATCH_UP = Pace()
 
@@ -46,13 +50,17 @@ def run_stream(
     def store_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = f"{stream_id}:{number}"
-        for attempt in range(1, pace.attempts):
+        for attempt in range(1, pace.attempts + 1):
             try:
-                return store(rows, batch)
+                store(rows, batch)
             except Exception:
+                if attempt == pace.attempts:
+                    raise
                 log.warning("attempt %d to store batch %s failed", attempt, batch, exc_info=True)
                 time.sleep(pace.pause_seconds * 2 ** (attempt - 1))
-        return store(rows, batch)
+            else:
+                log.info("stored batch %s", batch)
+                return
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     writer = writer.foreachBatch(store_batch)

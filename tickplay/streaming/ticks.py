@@ -20,6 +20,7 @@ from tickplay.plans.ticks import (
     LOGGED_TICK,
     MESSAGE_KEY,
     TICK_KEY,
+    as_writes,
     decode_messages,
     encode_frames,
     first_wins,
@@ -68,8 +69,12 @@ def insert_ticks(
     pace: Pace = CATCH_UP,
 ) -> None:
     """The insert consumer: store ticks of all markets; the first write of a key stays forever."""
-    table = open_store(spark, store, wins="first")
-    _consume(spark, log, lambda ticks, _: table.upsert(ticks), quarantine, progress, pace)
+    table = open_store(spark, store)
+
+    def store_ticks(ticks: DataFrame, _: str) -> None:
+        table.upsert(as_writes(ticks, overwrite=False))
+
+    _consume(spark, log, store_ticks, quarantine, progress, pace)
 
 
 def upsert_ticks(
@@ -85,12 +90,12 @@ def upsert_ticks(
 
     Logs and returns how many records this run stored from each partition.
     """
-    table = open_store(spark, store, wins="last")
+    table = open_store(spark, store)
     processed: dict[int, int] = {}
 
     def store_ticks(ticks: DataFrame, batch: str) -> None:
         allowed = keep_markets(ticks, allow_list)
-        table.upsert(allowed)
+        table.upsert(as_writes(allowed, overwrite=True))
         for partition, records in sorted(allowed.groupBy("partition_id").count().collect()):
             processed[partition] = processed.get(partition, 0) + records
             logger.info("batch %s: %d records from partition %d", batch, records, partition)
