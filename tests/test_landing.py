@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_rows, files_under
 from tests.made_up import landed_files, parquet_bytes, write_folder
 from tickplay.queries.plays import landing_file_audit
-from tickplay.sources import landing
+from tickplay.sources import file_sets
 from tickplay.sources.landing import load_landing_folder
 
 COLUMNS = ("file_path", "username", "remainingtime_1", "leverage", "balance")
@@ -32,7 +32,7 @@ def test_usable_files_are_loaded_and_the_rest_reported(spark, tmp_path, max_excl
     assert files_under(tmp_path) == files
 
 
-@pytest.mark.parametrize("path", ["_late/a", ".b", "c._COPYING_", "07:30/d", "[e]{f}*", "한/😀"])
+@pytest.mark.parametrize("path", ["_a/b", ".c", "d._COPYING_", "7:30/e", "7:30", "[f]{g}*", "한/😀"])
 def test_content_decides_not_the_name(spark, tmp_path, path):
     files = {path: parquet_bytes(leverage=[1]), "plain": parquet_bytes(leverage=[2])}
     loaded = load_landing_folder(spark, write_folder(tmp_path / "my landing", files))
@@ -47,7 +47,7 @@ def test_uncommitted_output_of_writers_has_not_landed(spark, tmp_path):
 
 
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "_BYTES_PER_PIECE", 1000)
+    monkeypatch.setattr(file_sets, "_BYTES_PER_PIECE", 1000)
     pq.write_table(pa.table({"leverage": range(500)}), tmp_path / "_large", row_group_size=30)
     loaded = load_landing_folder(spark, str(tmp_path))
     assert_rows(loaded.plays.select("leverage"), [(number,) for number in range(500)])

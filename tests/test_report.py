@@ -113,8 +113,10 @@ def test_a_rerun_after_a_stop_replaces_all_twenty_files(spark, tmp_path, monkeyp
     ]
 
 
-def test_unusable_files_are_skipped_and_reported(spark, tmp_path):
+@pytest.mark.parametrize("name", ["ok/visible", "ok/.hidden-from-spark"])
+def test_unusable_files_are_skipped_and_reported(spark, tmp_path, name):
     files = landed_files()
+    files[name] = files.pop("ok/usual.parquet")
     folder = write_folder(tmp_path / "landing", files)
     chosen = [SNAPSHOTS["leverage_ratio"], SNAPSHOTS["page_time_avg"]]
     landing = publish_report(spark, folder, str(tmp_path / "results"), chosen)

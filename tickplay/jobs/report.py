@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def publish_report(
     try:
         return attempt(check_pages=False)
     except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        if "FAILED_READ_FILE" not in str(error) and not isinstance(error, PythonException):
             raise
         log.warning("a file in %s has a damaged page; checking all pages", input_folder)
         return attempt(check_pages=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.functions.times import day_of_millis
+from tickplay.functions.times import filing_day
 from tickplay.plans.prices import candles, quote_board
 from tickplay.plans.tick_audit import fold_account
 from tickplay.plans.ticks import (
@@ -32,7 +32,7 @@ def open_store(spark: SparkSession, path: str) -> KeyedTable:
     insert or the last upsert of a key stays, whatever order messages arrive in and however often.
     Ticks that the store was seeded with count as inserted before the log began.
     """
-    day = day_of_millis(F.col("trade_timestamp"))
+    day = filing_day(F.col("trade_timestamp"))
     return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, "trade_day", day)
 
 

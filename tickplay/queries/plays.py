@@ -7,7 +7,9 @@ from tickplay.operators.shaping import spread
 from tickplay.plans import play_pricing, play_stats
 from tickplay.plans.plays import narrow_page_times, sell_events
 from tickplay.session import scratch_folder
-from tickplay.sources.landing import audit_contents, repeated_contents
+from tickplay.sources.file_sets import files_in_table
+from tickplay.sources.landing import repeated_contents
+from tickplay.sources.play_files import audit_files
 from tickplay.sources.schemas import PLAY
 from tickplay.sources.tables import read_parquet, read_table, read_tables, table_path
 
@@ -19,7 +21,8 @@ def clickstream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file is usable, and how its columns differ from the declared ones."""
-    return audit_contents(spread(read_table(spark, data_dir, "landing_files"))).drop("reason")
+    files = files_in_table(spread(read_table(spark, data_dir, "landing_files")))
+    return audit_files(files).drop("reason")
 
 
 def landing_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:

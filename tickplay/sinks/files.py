@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +16,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
         self._gateway = spark.sparkContext._gateway
-        self._configuration = spark._jsc.hadoopConfiguration()
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at("").getFileSystem(self._configuration)
         if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
@@ -29,6 +30,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file rather than a folder."""
+        return self._fs.getFileStatus(self._at("")).isFile()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [self._name_of(match, pattern) for match in self._matches(pattern)]
@@ -63,8 +68,10 @@ class Folder:
 
     def move_over(self, source: str, target: str) -> None:
         """Rename the file `source`, taking the place of any earlier `target` in one step."""
-        if self._fs.rename(self._at(source), self._at(target)):
-            return
+        # A plain rename overwrites on POSIX; HDFS declines it and object stores raise an error.
+        with suppress(Py4JJavaError):
+            if self._fs.rename(self._at(source), self._at(target)):
+                return
         hadoop = self._jvm.org.apache.hadoop.fs
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -1,43 +1,30 @@
 """Loading a landing folder whose files may be broken, foreign or written with another schema.
 
 Spark's `ignoreCorruptFiles` would drop such files silently, keep half of a damaged one, and
-accept a mistyped one in every scan that prunes the mistyped column. So tasks first list and judge
-the files, and Spark's own Parquet scan then reads the folder without the rejected ones.
+accept a mistyped one in every scan that prunes the mistyped column. So tasks first judge the
+files, and Spark's own Parquet scan then reads the folder without the rejected ones.
 """
 
 import logging
-import posixpath
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
-import pandas as pd
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickplay.operators.picking import first_per_key
 from tickplay.operators.shaping import empty_frame
 from tickplay.session import materialize
 from tickplay.sinks.files import Folder
-from tickplay.sources.play_files import OK, UNREADABLE, VERDICT_SCHEMA, Verdict, decode, judge
-from tickplay.sources.schemas import PLAY, TEXT, schema_of
+from tickplay.sources.file_sets import files_under, scanned_path
+from tickplay.sources.play_files import LOADED_PLAY, OK, VERDICT, audit_files, decode_files
+from tickplay.sources.schemas import PLAY
 from tickplay.sources.tables import lower_case
 
 log = logging.getLogger(__name__)
 
-# Markers, checksums and uncommitted output of Spark writers. These are not landed files.
-_BOOKKEEPING = re.compile(
-    r"(^|/)(_temporary|_spark_metadata|_staging-\w+|\.spark-staging-[\w-]+)(/|$)"
-    r"|(^|/)(_SUCCESS|\.[^/]*\.crc)$"
-)
 # Paths that Spark's file scan passes over or cannot open.
-_HIDDEN_FROM_SPARK = r"(^|/)[_.]|\._COPYING_(/|$)"
-_BYTES_PER_PIECE = 32 << 20
+_HIDDEN_FROM_SPARK = r"(^|/)[_.]|\._COPYING_(/|$)|:[^/]*$"
 _LOGGED_FILES = 100
-_LOADED = schema_of(file_path=TEXT, **{field.name.lower(): field.dataType for field in PLAY})
 
 
 @dataclass(frozen=True)
@@ -66,43 +53,33 @@ def load_landing_folder(
     Up to `max_excluded` rejected files are kept from Spark's scan by name. Beyond that, or if a
     usable file has a name that Spark hides, tasks decode the usable files with Arrow instead.
     """
-    root = Folder(spark, folder)
-    tree = _Tree(root.uri())
+    root, no_plays = Folder(spark, folder), empty_frame(spark, LOADED_PLAY)
+    if not root.exists():
+        return Landing(no_plays, empty_frame(spark, VERDICT), has_usable_files=False)
     # The scan fixes its list of files now, so a file that lands later is never read unjudged.
     reader = spark.read.schema(PLAY).option("ignoreCorruptFiles", False)
-    scan = reader.parquet(root.path, recursiveFileLookup=True) if root.exists() else None
+    scan = reader.parquet(root.path, recursiveFileLookup=True)
 
-    audit = materialize(_audit_folder(spark, tree, check_pages), "landing-audit")
-    usable = audit.where(F.col("status") == OK)
+    files = files_under(spark, root)
+    audit = materialize(audit_files(files, check_pages), "landing-audit")
     rejected = audit.where(F.col("status") != OK).take(max_excluded + 1)
     for file in rejected[:_LOGGED_FILES]:
         log.warning("skipping %s in %s: %s", file.file_path, folder, file.reason)
 
+    usable = audit.where(F.col("status") == OK)
     is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
     usable_files, hidden_files = usable.agg(F.count("*"), F.count_if(is_hidden)).first()
-    if scan is None or not usable_files:
-        return Landing(empty_frame(spark, _LOADED), audit, has_usable_files=False)
-    if hidden_files or len(rejected) > max_excluded:
-        plays = _in_pieces(usable).mapInArrow(tree.decode, _LOADED)
+    if not usable_files:
+        plays = no_plays
+    elif hidden_files or len(rejected) > max_excluded:
+        plays = decode_files(files.only(usable))
     else:
         # Spark drops whole files by this filter, but tests each row too. Sizes make that cheap.
         other_size = ~F.col("_metadata.file_size").isin([file.size_bytes for file in rejected])
-        other_path = ~tree.scanned_path().isin([file.file_path for file in rejected])
+        other_path = ~scanned_path(root).isin([file.file_path for file in rejected])
         kept = scan.where(other_size | other_path)
-        plays = lower_case(kept.select(tree.scanned_path().alias("file_path"), "*"))
-    return Landing(plays, audit, has_usable_files=True)
-
-
-def audit_contents(files: DataFrame) -> DataFrame:
-    """Judge files that are given as rows of `file_path` and `file_bytes`."""
-
-    @F.pandas_udf(VERDICT_SCHEMA)
-    def verdict(contents: pd.Series) -> pd.DataFrame:
-        return _verdict_frame([judge(pa.BufferReader(each), slice(None)) for each in contents])
-
-    size = F.octet_length("file_bytes").cast("bigint")
-    judged = files.select("file_path", size.alias("size_bytes"), verdict("file_bytes").alias("v"))
-    return _audit_rows(judged)
+        plays = lower_case(kept.select(scanned_path(root).alias("file_path"), "*"))
+    return Landing(plays, audit, has_usable_files=usable_files > 0)
 
 
 def repeated_contents(files: DataFrame) -> DataFrame:
@@ -120,100 +97,3 @@ def repeated_contents(files: DataFrame) -> DataFrame:
     firsts = first_per_key(digests, ["digest"], ["modified_at", "file_path"])
     named = digests.join(firsts.select("digest", F.col("file_path").alias("first_path")), "digest")
     return named.where(F.col("file_path") != F.col("first_path")).drop("digest")
-
-
-def arrow_location(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-def _audit_folder(spark: SparkSession, tree: "_Tree", check_pages: bool) -> DataFrame:
-    @F.pandas_udf(VERDICT_SCHEMA)
-    def verdict(paths: pd.Series, pieces: pd.Series, strides: pd.Series) -> pd.DataFrame:
-        verdicts = []
-        for path, piece, stride in zip(paths, pieces, strides):
-            with tree.open(path) as content:
-                verdicts.append(judge(content, slice(piece, None if check_pages else 0, stride)))
-        return _verdict_frame(verdicts)
-
-    folders = pa.Table.from_pylist(tree.split(spark.sparkContext.defaultParallelism))
-    files = spark.createDataFrame(folders).mapInArrow(
-        tree.list_files, "file_path string, size_bytes bigint"
-    )
-    judged = _in_pieces(files).withColumn("v", verdict("file_path", "piece", "pieces"))
-    worst = F.max_by("v", F.col("v.status") == UNREADABLE)
-    return _audit_rows(judged.groupBy("file_path", "size_bytes").agg(worst.alias("v")))
-
-
-def _audit_rows(judged: DataFrame) -> DataFrame:
-    counts = ("v.row_count", "v.missing_columns", "v.extra_columns")
-    return judged.select("file_path", "v.status", "size_bytes", *counts, "v.reason")
-
-
-def _in_pieces(files: DataFrame) -> DataFrame:
-    """Deal files out to tasks. Piece i of a large file is every `pieces`-th row group from i."""
-    pieces = F.floor(F.col("size_bytes") / _BYTES_PER_PIECE) + 1
-    piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    dealt = files.select("file_path", "size_bytes", pieces.alias("pieces"), piece.alias("piece"))
-    return dealt.repartition(files.sparkSession.sparkContext.defaultParallelism)
-
-
-def _verdict_frame(verdicts: list[Verdict]) -> pd.DataFrame:
-    return pd.DataFrame(verdicts, columns=Verdict._fields, dtype=object)
-
-
-class _Tree:
-    """A landing folder, or a single file, as tasks reach it through Arrow's file systems."""
-
-    def __init__(self, uri: str):
-        self.fs, self.root = arrow_location(uri)
-        self.kind = self.fs.get_file_info(self.root).type
-        is_file = self.kind == FileType.File
-        self.base = posixpath.dirname(self.root) if is_file else self.root
-        self.depth = urlsplit(uri).path.count("/") - is_file
-
-    def split(self, tasks: int) -> list[dict]:
-        """Descend until there are enough subfolders to share the listing among `tasks`."""
-        shallow, deep = [], [self.root]
-        while self.kind == FileType.Directory and 0 < len(deep) < tasks:
-            shallow += deep
-            entries = (entry for folder in deep for entry in self._entries(folder, False))
-            deep = [entry.path for entry in entries if entry.type == FileType.Directory]
-        parts = [(shallow, False), (deep, True)]
-        return [{"folder": path, "recursive": flag} for paths, flag in parts for path in paths]
-
-    def list_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            files = [
-                {"file_path": self._relative(entry), "size_bytes": entry.size}
-                for entry in self._entries(**part)
-                if entry.is_file
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            path = part["file_path"]
-            with self.open(path) as content:
-                for plays in decode(content, slice(part["piece"], None, part["pieces"])):
-                    yield plays.add_column(0, "file_path", pa.repeat(path, plays.num_rows))
-
-    def open(self, path: str) -> pa.NativeFile:
-        return self.fs.open_input_file(f"{self.base}/{path}")
-
-    def scanned_path(self) -> Column:
-        """The relative path of the file that a row of Spark's scan comes from."""
-        prefix = rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{self.depth}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", prefix, "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-    def _entries(self, folder: str, recursive: bool) -> list[FileInfo]:
-        if self.kind == FileType.File:
-            return [self.fs.get_file_info(folder)]
-        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-        entries = self.fs.get_file_info(selector)
-        return [entry for entry in entries if not _BOOKKEEPING.search(self._relative(entry))]
-
-    def _relative(self, entry: FileInfo) -> str:
-        return entry.path[len(self.base) + 1 :]

@@ -1,67 +1,92 @@
-"""What a task does with one landed file: judge it against the play schema, or decode it."""
+"""Judging files against the declared play schema, and decoding the usable ones."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType
 
-from tickplay.sources.schemas import PLAY
+from tickplay.operators.picking import last_per_key
+from tickplay.sources.file_sets import FileSet
+from tickplay.sources.schemas import LONG, PLAY, TEXT, schema_of
 
 OK, WRONG_TYPE, UNREADABLE = "ok", "wrong_type", "unreadable"
-VERDICT_SCHEMA = (
-    "status string, reason string, row_count bigint, missing_columns int, extra_columns int"
+VERDICT = schema_of(
+    file_path=TEXT,
+    status=TEXT,
+    size_bytes=LONG,
+    row_count=LONG,
+    missing_columns=IntegerType(),
+    extra_columns=IntegerType(),
+    reason=TEXT,
 )
+LOADED_PLAY = schema_of(file_path=TEXT, **{field.name.lower(): field.dataType for field in PLAY})
 
-_DECLARED = {field.name.lower(): to_arrow_type(field.dataType) for field in PLAY}
+_DECLARED = {field.name.lower(): field.type for field in to_arrow_schema(PLAY)}
 
 
-class Verdict(NamedTuple):
-    """Whether a file can be loaded, and how its columns differ from the declared ones."""
+def audit_files(files: FileSet, check_pages: bool = True) -> DataFrame:
+    """One `VERDICT` per file: whether it can be loaded, and how its columns have drifted.
 
-    status: str
-    reason: str | None
-    row_count: int | None = None
-    missing_columns: int | None = None
-    extra_columns: int | None = None
+    A file is judged by its footer and, with `check_pages`, by decoding all of it.
+    """
+    schema = to_arrow_schema(VERDICT)
 
+    def judge(row: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        verdict = _verdict(content, _row_groups(row) if check_pages else slice(0))
+        yield pa.RecordBatch.from_pylist([row | verdict], schema)
 
-def judge(content: pa.NativeFile, row_groups: slice) -> Verdict:
-    """Judge a file by its footer and by decoding the given part of its row groups."""
+    return last_per_key(files.map(judge, VERDICT), ["file_path"], [F.col("status") == UNREADABLE])
+
+
+def decode_files(files: FileSet) -> DataFrame:
+    """The plays of usable files, with `file_path` and exactly the declared columns."""
+
+    def decode(row: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        for batch in _batches(pq.ParquetFile(content), _row_groups(row)):
+            found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
+            absent = pa.nulls(batch.num_rows)
+            plays = {name: found.get(name, absent).cast(kind) for name, kind in _DECLARED.items()}
+            yield pa.record_batch({"file_path": pa.repeat(row["file_path"], len(absent)), **plays})
+
+    return files.map(decode, LOADED_PLAY)
+
+
+def _row_groups(row: dict) -> slice:
+    """A piece's share of its file's row groups."""
+    return slice(row["piece"], None, row["pieces"])
+
+
+def _batches(parquet: pq.ParquetFile, row_groups: slice) -> Iterator[pa.RecordBatch]:
+    for row_group in range(parquet.num_row_groups)[row_groups]:
+        yield from parquet.iter_batches(row_groups=[row_group], use_threads=False)
+
+
+def _verdict(content: pa.NativeFile, row_groups: slice) -> dict:
     try:
         parquet = pq.ParquetFile(content)
         for _ in _batches(parquet, row_groups):
             pass
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeError) as error:
-        return Verdict(UNREADABLE, str(error).strip())
+        # Arrow reports damage and outages alike. In an outage this read fails too, and the task
+        # is tried again instead of leaving a sound file out.
+        content.read_at(1, 0)
+        return {"status": UNREADABLE, "reason": str(error).strip()}
 
     known = [field for field in parquet.schema_arrow if field.name.lower() in _DECLARED]
     names = [field.name.lower() for field in known]
     faults = [f"{field.name} is {field.type}" for field in known if not _fits(field)]
     faults += [f"{name} occurs twice" for name in _DECLARED if names.count(name) > 1]
-    return Verdict(
-        status=WRONG_TYPE if faults else OK,
-        reason="; ".join(faults) or None,
-        row_count=parquet.metadata.num_rows,
-        missing_columns=len(_DECLARED) - len(set(names)),
-        extra_columns=len(parquet.schema_arrow) - len(known),
-    )
-
-
-def decode(content: pa.NativeFile, row_groups: slice) -> Iterator[pa.RecordBatch]:
-    """The given part of a usable file's row groups, with exactly the declared columns."""
-    for batch in _batches(pq.ParquetFile(content), row_groups):
-        found = {name.lower(): column for name, column in zip(batch.schema.names, batch.columns)}
-        absent = pa.nulls(batch.num_rows)
-        yield pa.record_batch(
-            {name: found.get(name, absent).cast(kind) for name, kind in _DECLARED.items()}
-        )
-
-
-def _batches(parquet: pq.ParquetFile, row_groups: slice) -> Iterator[pa.RecordBatch]:
-    for row_group in range(parquet.num_row_groups)[row_groups]:
-        yield from parquet.iter_batches(row_groups=[row_group], use_threads=False)
+    return {
+        "status": WRONG_TYPE if faults else OK,
+        "reason": "; ".join(faults) or None,
+        "row_count": parquet.metadata.num_rows,
+        "missing_columns": len(_DECLARED) - len(set(names)),
+        "extra_columns": len(parquet.schema_arrow) - len(known),
+    }
 
 
 def _fits(field: pa.Field) -> bool:

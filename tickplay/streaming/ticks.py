@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tickplay.functions.times import MINUTE_MS, day_of_millis, period_start, utc_day
+from tickplay.functions.times import MINUTE_MS, filing_day, period_start
 from tickplay.jobs.ticks import open_dead_letters, open_store
 from tickplay.operators.picking import last_per_key
 from tickplay.operators.shaping import cached, spread
@@ -183,7 +183,7 @@ def track_candles(
     An overwritten price cannot be taken back out of a high or a low. So the prices are kept in a
     table of their own, and each batch recomputes just the minutes that it touches.
     """
-    day = day_of_millis(F.col("trade_timestamp"))
+    day = filing_day(F.col("trade_timestamp"))
     prices = KeyedTable(spark, f"{table}/prices", _LOGGED_PRICE, last_wins, "trade_day", day)
     candles = _open_candles(spark, table)
     minute = trade_period(MINUTE_MS).alias("minute")
@@ -234,13 +234,12 @@ def drop_recent_repeats(
     passed = open_passed_ticks(spark, table)
 
     def store(messages: DataFrame, _: str) -> None:
-        prices = parse_ticks(spread(messages)).select(_LOGGED_PRICE.names)
-        with cached(first_wins(prices)) as ticks:
-            recent = passed.around(ticks, horizon)
+        with cached(parse_ticks(spread(messages)).select(_LOGGED_PRICE.names)) as prices:
+            ticks, recent = first_wins(prices), passed.around(prices, horizon)
             same_key = [ticks[name] == recent[name] for name in TICK_KEY]
             apart = F.unix_micros(ticks["logged_at"]) - F.unix_micros(recent["logged_at"])
             is_near = F.abs(apart) <= horizon // timedelta(microseconds=1)
-            passed.add(ticks.join(recent, [*same_key, is_near], "left_anti"))
+            passed.add(ticks.join(recent, [*same_key, is_near], "left_anti"), has_copies=False)
 
     run_stream(log.stream(spark, pace.batch_size), store, progress, pace)
 
@@ -269,4 +268,5 @@ def _open_candles(spark: SparkSession, path: str) -> KeyedTable:
         return last_per_key(rows, ["code", "minute_start"], ["revision"])
 
     schema = schema_of(_CANDLE, revision=LONG)
-    return KeyedTable(spark, f"{path}/candles", schema, newest, "day", utc_day("minute_start"))
+    day = filing_day(F.unix_millis("minute_start"))
+    return KeyedTable(spark, f"{path}/candles", schema, newest, "day", day)
