@@ -46,6 +46,14 @@ def test_uncommitted_output_of_writers_has_not_landed(spark, tmp_path):
     assert_rows(loaded.plays.select("file_path"), [("a",)])
 
 
+def test_many_small_files_are_copied_into_a_few(spark, tmp_path):
+    count = 1001 + spark.sparkContext.defaultParallelism
+    files = {f"{number % 30}/{number}": parquet_bytes(leverage=[number]) for number in range(count)}
+    loaded = load_landing_folder(spark, write_folder(tmp_path, files | {"notes": b"no plays"}))
+    assert_rows(loaded.plays.select("file_path", "leverage"), list(zip(files, range(count))))
+    assert len(loaded.plays.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(file_sets, "_BYTES_PER_PIECE", 1000)
     pq.write_table(pa.table({"leverage": range(500)}), tmp_path / "_large", row_group_size=30)

@@ -192,7 +192,7 @@ def test_coins_beyond_the_model_follow_by_popularity(spark):
     )
 
 
-def test_planted_scripts_and_forgers_stand_out(spark):
+def test_planted_cheats_stand_out_even_beside_a_shared_name(spark):
     rng = random.Random(0)
 
     def honest(name):
@@ -215,10 +215,11 @@ def test_planted_scripts_and_forgers_stand_out(spark):
     }
     rows = [honest(f"p{number}") for number in range(150) for _ in range(rng.randrange(1, 40))]
     rows += [honest(name) | cheat(n) for name, cheat in cheats.items() for n in range(15)]
+    rows += [honest("guest") | {"received_at": at(days=rng.random())} for _ in range(3000)]
     scores = suspicion_scores(plays(spark, *rows, honest(None)))
-    assert scores.count() == 155
+    assert scores.count() == 156
     flagged = scores.where("suspicious").select("username", "main_sign")
-    assert_rows(flagged, [(name, name) for name in cheats])
+    assert_rows(flagged, [("guest", "overlapping"), *((name, name) for name in cheats)])
 
 
 def test_the_balance_audit_tells_true_balances_from_false_ones(spark):

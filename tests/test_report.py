@@ -6,10 +6,10 @@ import pytest
 
 from tests.comparing import assert_rows, files_under
 from tests.made_up import NAN, landed_files, parquet_bytes, plays, write_folder
+from tickplay.folders import Folder
 from tickplay.jobs.report import publish_report
 from tickplay.plans.plays import top_plays
 from tickplay.plans.report import SNAPSHOTS, figures, tally
-from tickplay.sinks.files import Folder
 
 
 def snapshot(rows, name):

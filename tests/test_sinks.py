@@ -112,6 +112,15 @@ def test_a_ledger_admits_records_only_if_their_use_succeeds(spark, tmp_path):
             assert fresh.count() == expected
 
 
+def test_a_ledger_does_not_depend_on_what_executors_have_cached(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", RECORDS, ["id"], "time")
+    ledger.add(rows_with(spark, RECORDS, [(1, at())]))
+    with ledger.admitting(rows_with(spark, RECORDS, [(1, at()), (2, at())])) as fresh:
+        assert fresh.count() == 1
+        spark.catalog.clearCache()
+    assert_rows(ledger.read(), [(1, at()), (2, at())])
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()

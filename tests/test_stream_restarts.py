@@ -11,9 +11,9 @@ import pytest
 
 from tests.comparing import assert_rows, run_sql
 from tests.made_up import awkward_tables, write_file
+from tickplay.folders import Folder
 from tickplay.queries import streams, streams_sql
 from tickplay.queries.shared_sql import DECODED_MESSAGES
-from tickplay.sinks.files import Folder
 from tickplay.streaming.runner import CATCH_UP
 
 STREAMED_TABLES = {

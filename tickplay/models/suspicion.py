@@ -20,6 +20,7 @@ from tickplay.session import materialize
 SIGNS = ("overlapping", "clockwork", "replayed", "invalid", "implausible")
 
 _CLOCKWORK_MS = 250
+_KEEN_PLAYS = 100
 # No market moves by more than this fraction within one round.
 _MAX_PRICE_MOVE = 0.1
 
@@ -42,7 +43,7 @@ def suspicion_scores(plays: DataFrame, alarm_score: float = 12.0) -> DataFrame:
         F.count("*").alias("plays"), *(F.count_if(sign).alias(sign) for sign in SIGNS)
     )
     counts = materialize(counts, "player-signs")
-    rates = counts.agg(*((F.sum(sign) + 1) / (F.sum("plays") + 2) for sign in SIGNS)).first()
+    rates = counts.agg(*map(_common_rate, SIGNS)).first()
     evidence = {sign: _surprise(sign, rate or 0.5) for sign, rate in zip(SIGNS, rates)}
     strongest = F.greatest(
         *(F.struct(evidence[sign].alias("score"), F.lit(sign).alias("sign")) for sign in SIGNS)
@@ -84,6 +85,12 @@ def _with_signs(plays: DataFrame) -> DataFrame:
     )
 
 
+def _common_rate(sign: str) -> Column:
+    """The smoothed rate of a sign, in which a shared name weighs no more than a keen player."""
+    weight = F.least("plays", F.lit(_KEEN_PLAYS))
+    return (F.sum(F.col(sign) / F.col("plays") * weight) + 1) / (F.sum(weight) + 2)
+
+
 def _surprise(sign: str, common_rate: float) -> Column:
     hits, plays = F.col(sign), F.col("plays")
     own_rate = hits / plays

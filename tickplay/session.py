@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream runs the same plans batch after batch, and they overflow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation every new stream would compile all its plans afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

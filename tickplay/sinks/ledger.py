@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickplay.folders import Folder
 from tickplay.functions.times import utc_day
 from tickplay.operators.shaping import cached, empty_frame
-from tickplay.sinks.files import Folder
 
 
 class Ledger:

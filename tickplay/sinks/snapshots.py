@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickplay.sinks.files import Folder
+from tickplay.folders import Folder
 
 
 def publish_snapshots(rows: DataFrame, folder: str, names: Sequence[str]) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickplay.folders import Folder
 from tickplay.operators.shaping import empty_frame, spread
-from tickplay.sinks.files import Folder
 
 # Stands for the only part of a table that is not laid out by day.
 _WHOLE = ""

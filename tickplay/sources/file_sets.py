@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickplay.sinks.files import Folder
+from tickplay.folders import Folder
 
 log = logging.getLogger(__name__)
 

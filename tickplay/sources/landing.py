@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickplay.folders import Folder
 from tickplay.operators.picking import first_per_key
 from tickplay.operators.shaping import empty_frame
 from tickplay.session import materialize
-from tickplay.sinks.files import Folder
 from tickplay.sources.file_sets import files_under, scanned_path
 from tickplay.sources.play_files import LOADED_PLAY, OK, VERDICT, audit_files, decode_files
 from tickplay.sources.schemas import PLAY
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # Paths that Spark's file scan passes over or cannot open.
 _HIDDEN_FROM_SPARK = r"(^|/)[_.]|\._COPYING_(/|$)|:[^/]*$"
 _LOGGED_FILES = 100
+# Below this size, opening a file costs Spark's scan more than its rows do.
+_SMALL_FILE_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ def load_landing_folder(
     types. Missing columns are null and extra ones are dropped. Without `check_pages` only footers
     are judged, which is far cheaper; a damaged page then fails the job that reads it.
 
-    Up to `max_excluded` rejected files are kept from Spark's scan by name. Beyond that, or if a
-    usable file has a name that Spark hides, tasks decode the usable files with Arrow instead.
+    Spark scans the files in place, leaving out up to `max_excluded` rejected ones by name. With
+    more of those, with many small files, or if a usable file has a name that Spark hides, tasks
+    first copy the plays into a few large files.
     """
     root, no_plays = Folder(spark, folder), empty_frame(spark, LOADED_PLAY)
     if not root.exists():
@@ -68,11 +71,13 @@ def load_landing_folder(
 
     usable = audit.where(F.col("status") == OK)
     is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    usable_files, hidden_files = usable.agg(F.count("*"), F.count_if(is_hidden)).first()
+    are_many = F.count("*") > spark.sparkContext.defaultParallelism
+    scans_badly = F.bool_or(is_hidden) | (are_many & (F.avg("size_bytes") < _SMALL_FILE_BYTES))
+    usable_files, needs_copy = usable.agg(F.count("*"), scans_badly).first()
     if not usable_files:
         plays = no_plays
-    elif hidden_files or len(rejected) > max_excluded:
-        plays = decode_files(files.only(usable))
+    elif needs_copy or len(rejected) > max_excluded:
+        plays = materialize(decode_files(files.only(usable)), "landed-plays")
     else:
         # Spark drops whole files by this filter, but tests each row too. Sizes make that cheap.
         other_size = ~F.col("_metadata.file_size").isin([file.size_bytes for file in rejected])

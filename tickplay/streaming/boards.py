@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tickplay.folders import Folder
 from tickplay.functions.numbers import is_finite
 from tickplay.functions.times import utc_day
 from tickplay.operators.picking import last_per_key, top_per_group
@@ -18,7 +19,6 @@ from tickplay.plans.frames import FRAME_ORDER, live_trades
 from tickplay.plans.players import BOARD_SIZE, best_first
 from tickplay.plans.plays import coin_set, named_plays
 from tickplay.plans.posts import accepted_plays, decode_posts
-from tickplay.sinks.files import Folder
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.snapshots import publish_snapshot, read_snapshots

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickplay.folders import Folder
 from tickplay.jobs.report import publish_report, publish_tallies
 from tickplay.operators.shaping import cached, spread
 from tickplay.plans.posts import QUARANTINED_POST, accepted_plays, decode_posts, refused_posts
 from tickplay.plans.report import ALL_PLAY_REPORT, add_tallies, tally, tally_schema
-from tickplay.sinks.files import Folder
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources.landing import Landing
