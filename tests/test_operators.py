@@ -16,6 +16,7 @@ from tests.comparing import assert_rows
 from tests.made_up import INF, NAN, at
 from tickplay.functions.numbers import ceil_div, floor_div
 from tickplay.functions.times import day_of_millis, falls_on, utc_day
+from tickplay.operators.bursts import time_slices, with_salt
 from tickplay.operators.components import connected_components
 from tickplay.operators.correlation import series_correlations
 from tickplay.operators.joins import as_of_join
@@ -27,6 +28,8 @@ from tickplay.operators.sequences import (
     with_trailing_stats,
 )
 
+BURSTS = [-31, 0, 1, 12, 40] * 20
+
 
 def table(spark, rows, *names):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names)).repartition(3)
@@ -104,7 +107,8 @@ def test_the_as_of_join_finds_the_latest_event(spark, slice_ms, max_age):
     def join(rows, **options):
         known = table(spark, events, "key", "time", "value")
         asking = table(spark, rows, "key", "time", "wait")
-        return as_of_join(asking, known, "key", "time", "value", max_age, slice_ms, **options)
+        options |= {"max_age_ms": max_age, "slice_ms": slice_ms, "landmark_times": BURSTS}
+        return as_of_join(asking, known, "key", "time", "value", **options)
 
     assert_rows(join(probes * 2), [(*probe, latest(*probe[:2])) for probe in probes * 2])
     assert_rows(
@@ -135,6 +139,28 @@ def test_predecessors_and_running_totals_cross_slices(spark, width):
     assert_rows(with_running_total(*arguments, slice_by, F.col("value")), summed)
 
 
+def test_a_burst_is_cut_into_small_slices_that_keep_the_order(spark):
+    number = F.col("id")
+    micros = F.when(number % 3 == 0, 5000).when(number % 3 == 1, number).otherwise(number * 10**7)
+    rows = spark.range(60_000).select(
+        F.xxhash64(number).alias("id"), F.timestamp_micros(micros).alias("time")
+    )
+    sliced = rows.withColumn("slice", time_slices(rows, "time", "id")).orderBy("time", "id")
+    slices = sliced.toArrow()["slice"].to_numpy()
+    assert (np.diff(slices) >= 0).all()
+    assert np.unique_counts(slices).counts.max() < 600
+
+
+def test_a_burst_of_probes_is_scattered_and_meets_every_event(spark):
+    rows = spark.range(3000).withColumn("_slice", F.col("id") % 2)
+    is_probe = F.col("id") >= 2
+    cells = with_salt(rows, is_probe, [1] * 100).groupBy("_slice", "_salt")
+    quiet, *split = sorted(cells.agg(F.count_if(is_probe), F.count_if(~is_probe)).collect())
+    assert quiet == (0, 0, 1499, 1)
+    assert sum(probes for _, _, probes, _ in split) == 1499
+    assert all(probes < 500 and events == 1 for _, _, probes, events in split)
+
+
 @pytest.mark.parametrize("length", [1, 10])
 def test_trailing_windows_exclude_their_start_and_include_their_end(spark, length):
     events = series(150, 60)
@@ -145,7 +171,7 @@ def test_trailing_windows_exclude_their_start_and_include_their_end(spark, lengt
         return len(held), float(sum(held)), min(held, default=None), max(held, default=None)
 
     timeline = table(spark, rows, "key", "time", "value")
-    found = with_trailing_stats(timeline, "key", "time", "value", length)
+    found = with_trailing_stats(timeline, "key", "time", "value", length, BURSTS)
     assert_rows(found, [(*row, *stats(*row[:2])) for row in rows])
 
 

@@ -88,3 +88,12 @@ def test_rows_are_never_gathered_by_a_hot_key_alone(plan, analysis, table, key):
     shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", plan(analysis, table))
     assert shuffles
     assert not any(re.fullmatch(rf"{key}#\d+", columns) for columns in shuffles)
+
+
+def test_the_as_of_join_shuffles_its_inputs_once(spark, sample_dir, capsys):
+    priced = play_pricing.sell_prices(*read_tables(spark, sample_dir, PLAYS, STORE))
+    priced.collect()
+    priced.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 1
+    assert final_plan.count("FileScan") == 2

@@ -11,9 +11,7 @@ from tickplay.plans.plays import (
     ROUND_SECONDS,
     SELL_COLUMNS,
     STARTING_BALANCE,
-    named_plays,
     sell,
-    unique_plays,
 )
 from tickplay.session import materialize
 
@@ -65,10 +63,7 @@ def _with_signs(plays: DataFrame) -> DataFrame:
     reach = F.when(offered, F.col("leverage")).otherwise(MAX_LEVERAGE) * _MAX_PRICE_MOVE
     balance = F.col("balance")
     moves = F.when(F.col("coins").isNotNull(), F.xxhash64("coins", *pages, *SELL_COLUMNS))
-    unique = unique_plays(
-        named_plays(plays),
-        "username",
-        "received_at",
+    columns = (
         moves.alias("moves"),
         F.greatest(~offered, *off_clock).alias("invalid"),
         ((balance < 0) | (F.abs(balance / STARTING_BALANCE - 1) > reach)).alias("implausible"),
@@ -76,7 +71,7 @@ def _with_signs(plays: DataFrame) -> DataFrame:
     now, before, earlier = (
         F.unix_millis(f"{play}received_at") for play in ("", "previous.", "previous_2.")
     )
-    return with_previous_play(unique, "received_at", "moves", depth=2).withColumns(
+    return with_previous_play(plays, columns, ["received_at", "moves"], depth=2).withColumns(
         {
             "overlapping": now - before < ROUND_SECONDS * SECOND_MS,
             "clockwork": F.abs((now - before) - (before - earlier)) <= _CLOCKWORK_MS,

@@ -1,12 +1,15 @@
 """Joins that Spark has no single call for."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import floor_div
 from tickplay.functions.times import MINUTE_MS
+from tickplay.operators.bursts import with_salt
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +29,7 @@ def as_of_join(
     slice_ms: int = 5 * MINUTE_MS,
     delays: Mapping[str, Column] | None = None,
     max_delay_ms: int = 0,
+    landmark_times: Sequence[int] = (),
 ) -> DataFrame:
     """Give each probe the `value` of its key's latest event at or before its `time`.
 
@@ -37,22 +41,22 @@ def as_of_join(
     Probes and events are shuffled once, and merged in time order within slices of `slice_ms`. So a
     hot key spreads over as many tasks as it has slices, and no probe is paired with more than one
     event. What was in force when a slice opened comes from a summary with one row per slice.
+    Given the times of the probes' landmarks, slices with a burst of probes are split further.
     """
     delays = delays or {value: F.lit(0)}
-    cell, own_slice = ["_slice", key], floor_div(F.col(time), slice_ms)
+    cell, own_slice = ["_slice", key, "_salt"], floor_div(F.col(time), slice_ms)
     others = F.struct(*(name for name in probes.columns if name not in (key, time)))
     asked = probes.select(key, time, own_slice.alias("_slice"), others.alias("_probe"))
     # An event also goes to the earlier slices whose delayed probes can reach it.
     first_slice = own_slice + floor_div(F.pmod(time, F.lit(slice_ms)) - max_delay_ms, slice_ms)
     slices = F.explode(F.sequence(first_slice, own_slice)).alias("_slice")
+    is_event = F.col("_probe").isNull()
+    together = asked.unionByName(events.select(key, time, value, slices), allowMissingColumns=True)
+    salted = with_salt(together, ~is_event, (at // slice_ms for at in landmark_times))
     # The merge and the summary need the very same rows and columns of this shuffle, so Spark runs
     # it once for both. The filter is one that Spark would otherwise infer for only one of them.
-    timeline = (
-        asked.unionByName(events.select(key, time, value, slices), allowMissingColumns=True)
-        .where(F.col("_slice").isNotNull() & F.col(key).isNotNull())
-        .repartition(*cell)
-    )
-    is_event = F.col("_probe").isNull()
+    is_placed = reduce(and_, (F.col(name).isNotNull() for name in cell))
+    timeline = salted.where(is_placed).repartition(*cell)
 
     def latest_event(since: Column) -> Column:
         return F.last(F.when(since.isNotNull(), F.struct(since.alias("since"), value)), True)
@@ -61,7 +65,7 @@ def as_of_join(
     closes = timeline.groupBy(*cell).agg(
         F.max_by(value, own_time).alias(value), F.max(own_time).alias(time)
     )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
     openings = closes.select(*cell, latest_event(F.col(time)).over(earlier).alias("_opening"))
 
     moment = F.col(time) + F.coalesce("_delay", F.lit(0))

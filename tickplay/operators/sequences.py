@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import floor_div
+from tickplay.operators.bursts import with_salt
 from tickplay.operators.joins import join_null_safe
 from tickplay.operators.picking import Order
 
@@ -72,14 +73,21 @@ def with_running_total(
 
 
 def with_trailing_stats(
-    rows: DataFrame, key: str, time: str, value: str, length: int
+    rows: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    length: int,
+    landmark_times: Sequence[int] = (),
 ) -> DataFrame:
     """Add `count`, `sum`, `min` and `max` of the key's values in (time - length, time].
 
-    A row with a null value gets the figures without contributing to them. With slices as long as
-    the window, every window is the tail of one slice plus the head of the next. Both are running
-    aggregates, so the cost is two sorts however many rows a window holds, and the sum is never
-    the difference of two larger sums.
+    With slices as long as the window, every window is the tail of one slice plus the head of the
+    next. Both are running aggregates, so the cost is two sorts however many rows a window holds,
+    and the sum is never the difference of two larger sums.
+
+    A row with a null value is a probe: it gets the figures without contributing to them. Given the
+    times of the probes' landmarks, slices with a burst of probes are split further.
     """
     is_event, is_own = F.col(value).isNotNull(), F.col("_shift") == 0
     placed = (
@@ -88,9 +96,10 @@ def with_trailing_stats(
         .withColumn("_slice", floor_div(F.col(time), length) + F.col("_shift"))
         .withColumn("_offset", F.pmod(time, F.lit(length)))
     )
+    salted = with_salt(placed, ~is_event, (at // length for at in landmark_times))
 
     def running(part: str, counts: Column, *order: Column | str) -> dict[str, Column]:
-        so_far = Window.partitionBy("_slice", key).orderBy(*order)
+        so_far = Window.partitionBy("_slice", key, "_salt").orderBy(*order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         number, exact = F.when(counts, F.col("_number")), F.when(counts, F.col(value))
         return {
@@ -100,9 +109,9 @@ def with_trailing_stats(
             f"_{part}_max": F.max(exact).over(so_far),
         }
 
-    tails = placed.withColumns(running("tail", ~is_own, F.desc("_offset"), "_shift"))
+    tails = salted.withColumns(running("tail", ~is_own, F.desc("_offset"), "_shift"))
     both = tails.where(is_own).withColumns(running("head", F.lit(True), "_offset", ~is_event))
-    return both.select(
+    return both.where(~is_event | (F.col("_salt") == 0)).select(
         *rows.columns,
         (F.col("_head_count") + F.col("_tail_count")).alias("count"),
         (F.col("_head_sum") + F.col("_tail_sum")).alias("sum"),

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import is_finite
-from tickplay.functions.times import HOUR_MS, MINUTE_MS, period_of, period_start
+from tickplay.functions.times import HOUR_MS, period_start
+from tickplay.operators.bursts import time_slices
 from tickplay.operators.sequences import with_previous
 from tickplay.plans.prices import trade_period
 
@@ -36,11 +37,11 @@ def hourly_trade_flow(frames: DataFrame) -> DataFrame:
 
 def price_jumps(trades: DataFrame) -> DataFrame:
     """The live trades whose price jumps from that of their market's trade before."""
-    minute = period_of("received_at", MINUTE_MS)
+    slices = time_slices(trades, *FRAME_ORDER)
     before = F.col("previous.trade_price")
     ratio = F.col("trade_price") / before
     jumps = with_previous(
-        trades, ["code"], FRAME_ORDER, minute, ["trade_price"], keep=~ratio.between(*CALM_RATIOS)
+        trades, ["code"], FRAME_ORDER, slices, ["trade_price"], keep=~ratio.between(*CALM_RATIOS)
     )
     return jumps.select(
         "frame_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import ceil_div, is_finite
 from tickplay.functions.times import MINUTE_MS, SECOND_MS
+from tickplay.operators.bursts import landmarks
 from tickplay.operators.joins import as_of_join
 from tickplay.operators.sequences import with_trailing_stats
 from tickplay.plans.plays import (
@@ -27,7 +28,7 @@ def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     sells = stack_sells(unique, "play_id", "received_at", "leverage").where(
         F.col("coin").isNotNull() & F.col("sell_time").between(0, ROUND_SECONDS)
     )
-    return _with_returns(sells, ticks).select(
+    return _with_returns(sells, ticks, _landmark_ends(plays)).select(
         "play_id", "slot", "coin", "entry_price", "exit_price", "leveraged_return"
     )
 
@@ -40,7 +41,10 @@ def round_price_range(plays: DataFrame, ticks: DataFrame) -> DataFrame:
         "play_id", "trade_timestamp", F.explode(coin_set()).alias("code")
     )
     timeline = holdings.unionByName(priced(ticks), allowMissingColumns=True)
-    ranges = with_trailing_stats(timeline, "code", "trade_timestamp", "trade_price", _ROUND_MS)
+    marks = [(received - 1) // 1000 for received in _landmark_ends(plays)]
+    ranges = with_trailing_stats(
+        timeline, "code", "trade_timestamp", "trade_price", _ROUND_MS, landmark_times=marks
+    )
     return ranges.where(F.col("play_id").isNotNull()).select(
         "play_id",
         F.col("code").alias("coin"),
@@ -88,7 +92,7 @@ def balance_audit(
     growth = F.when(gain < -1, 0.0).otherwise(1 + gain)
     is_complete = (F.count(growth) == F.count("*")) & (F.col("leverage") > 0)
     recomputed = (
-        _with_returns(positions, ticks, max_price_age_ms)
+        _with_returns(positions, ticks, _landmark_ends(plays), max_price_age_ms)
         .groupBy("play_id", "leverage", F.col("balance").alias("reported_balance"))
         .agg(
             F.count_if("is_held").alias("coins"),
@@ -107,8 +111,13 @@ def balance_audit(
     return recomputed.withColumns({"difference": difference, "verdict": verdict})
 
 
+def _landmark_ends(plays: DataFrame) -> list[int]:
+    """The epoch microseconds at which the rounds of the plays' landmarks end."""
+    return [received for received, _ in landmarks(plays, "received_at", "play_id")]
+
+
 def _with_returns(
-    positions: DataFrame, ticks: DataFrame, max_age_ms: int | None = None
+    positions: DataFrame, ticks: DataFrame, landmark_ends: list[int], max_age_ms: int | None = None
 ) -> DataFrame:
     """Price distinct positions in `coin` that were held from the round's start to `sell_time`."""
     start = F.unix_millis("received_at") - _ROUND_MS
@@ -121,6 +130,7 @@ def _with_returns(
         max_age_ms=max_age_ms,
         delays={"entry_price": F.lit(0), "exit_price": F.col("sell_time") * SECOND_MS},
         max_delay_ms=_ROUND_MS,
+        landmark_times=[end // 1000 - _ROUND_MS for end in landmark_ends],
     )
     change = price_ratio("exit_price", "entry_price") - 1
     return rows.withColumn("leveraged_return", F.col("leverage") * change)

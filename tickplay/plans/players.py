@@ -4,11 +4,14 @@ Names are free text, and shared ones such as "guest" hold a large part of all pl
 always aggregated, or cut into slices of time, before they are gathered by name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import finite, is_finite, percent
 from tickplay.functions.times import MINUTE_MS, period_of, utc_day
+from tickplay.operators.bursts import time_slices
 from tickplay.operators.picking import first_per_key, top_per_group
 from tickplay.operators.sequences import with_previous
 from tickplay.plans.plays import STARTING_BALANCE, coin_set, named_plays, unique_plays, used_hint
@@ -24,10 +27,16 @@ def best_first(play_id: str) -> list[Column]:
     return [-F.col("balance"), F.col("received_at"), F.col(play_id)]
 
 
-def with_previous_play(plays: DataFrame, *columns: str, depth: int = 1) -> DataFrame:
-    """Add `previous`: the given columns of the same player's play before, if there is one."""
-    minute = period_of("received_at", MINUTE_MS)
-    return with_previous(plays, ["username"], ["received_at", "play_id"], minute, columns, depth)
+def with_previous_play(
+    plays: DataFrame, columns: Sequence[Column | str], recalled: Sequence[str], depth: int = 1
+) -> DataFrame:
+    """`columns` of each named play once, and as `previous` the `recalled` ones of the play before.
+
+    That is the same player's play before; `previous` is null for their first.
+    """
+    named, order = named_plays(plays), ("received_at", "play_id")
+    unique = unique_plays(named, "username", "received_at", *columns)
+    return with_previous(unique, ["username"], order, time_slices(named, *order), recalled, depth)
 
 
 def profiles(plays: DataFrame) -> DataFrame:
@@ -123,9 +132,8 @@ def leverage_transitions(plays: DataFrame) -> DataFrame:
     """How often players move from one leverage to another after a gain, a loss or neither."""
     counted = named_plays(plays).where(F.col("leverage").isNotNull() & is_finite("balance"))
     result = F.signum(F.col("balance") - STARTING_BALANCE).cast("int").alias("result")
-    unique = unique_plays(counted, "username", "received_at", "leverage", result)
-    moves = with_previous_play(unique, "leverage", "result").where(F.col("previous").isNotNull())
-    counts = moves.groupBy(
+    moves = with_previous_play(counted, ["leverage", result], recalled=["leverage", "result"])
+    counts = moves.where(F.col("previous").isNotNull()).groupBy(
         F.lit(["loss", "even", "gain"])[F.col("previous.result") + 1].alias("outcome"),
         F.col("previous.leverage").alias("from_leverage"),
         F.col("leverage").alias("to_leverage"),
