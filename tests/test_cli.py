@@ -17,7 +17,7 @@ SCRIPTS = {
         feed-to-store --frames {d}/ticker_feed.parquet --log {o}/log --store {o}/store \
             --quarantine {o}/q --progress {o}/p3
         compact-store --store {o}/store
-        unused-folders --table {o}/store
+        unused-paths --table {o}/store
         read-store --store {o}/store --output {o}/rows""",
         streams_sql.TICK_FEED_TO_STORE,
     ),

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql.types import DateType
 
 from tests.comparing import assert_rows, files_under
 from tests.made_up import at
-from tickplay.session import materialize, scratch_folder
+from tickplay.session import materialize, scratch_folder, temporary_scratch
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
-from tickplay.sinks.versioned import VersionedTable, read_stored, unused_folders
+from tickplay.sinks.versioned import VersionedTable, read_stored, unused_paths
 from tickplay.sources.schemas import INSTANT, LONG, schema_of
 
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
@@ -57,10 +58,21 @@ def test_replacing_a_day_leaves_the_others_and_lists_what_is_unused(spark, tmp_p
     table.replace(counts(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
     table.replace_days(counts(spark, (TUESDAY, 5)))
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 5), (None, 3)])
-    (unused,) = unused_folders(spark, str(tmp_path))
+    earlier_list, unused = unused_paths(spark, str(tmp_path))
+    assert earlier_list.endswith("1.json")
     assert_rows(spark.read.parquet(unused), [(2,)])
 
 
+def test_a_write_is_unused_only_once_it_can_no_longer_be_committed(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), COUNTS)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_commit", lambda *_: None)
+        table.replace(counts(spark, (MONDAY, 1)))
+    assert unused_paths(spark, str(tmp_path)) == []
+    table.replace(counts(spark, (MONDAY, 2)))
+    assert_rows(spark.read.parquet(*unused_paths(spark, str(tmp_path))), [(MONDAY, 1)])
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     def combine_slowly(rows):
         VersionedTable(spark, str(tmp_path), COUNTS).replace(counts(spark, (MONDAY, 1)))
@@ -127,6 +139,15 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_temporary_scratch_removes_only_what_its_block_made(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with temporary_scratch(spark):
+        made = [Path(urlsplit(uri).path) for uri in materialize(earlier, "copy").inputFiles()]
+        assert made and all(file.exists() for file in made)
+    assert not any(file.exists() for file in made)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

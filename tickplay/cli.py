@@ -19,7 +19,7 @@ from tickplay.operators.shaping import spread
 from tickplay.plans.report import SNAPSHOTS
 from tickplay.plans.ticks import GAME_MARKETS
 from tickplay.queries.catalog import QUERIES
-from tickplay.session import build_session
+from tickplay.session import build_session, temporary_scratch
 from tickplay.sinks import versioned
 from tickplay.sources import schemas
 from tickplay.sources.market_documents import read_market_documents
@@ -287,10 +287,10 @@ def read_store(spark: SparkSession, args: Namespace) -> None:
 
 
 @_job("table")
-def unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only earlier versions of a table use, so that they can be expired."""
-    for folder in versioned.unused_folders(spark, args.table):
-        print(folder)
+def unused_paths(spark: SparkSession, args: Namespace) -> None:
+    """List what only earlier versions of a table use, so that it can be expired."""
+    for path in versioned.unused_paths(spark, args.table):
+        print(path)
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
@@ -314,7 +314,7 @@ def main() -> None:
     # Either signal becomes the interrupt on which a running stream stores its last batch.
     for stop in (signal.SIGINT, signal.SIGTERM):
         signal.signal(stop, signal.default_int_handler)
-    with spark:
+    with spark, temporary_scratch(spark):
         args.job(spark, args)
 
 

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickplay.folders import Folder
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +27,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch = ContextVar("scratch", default="tickplay")
+
 
 def build_session(
     name: str = "tickplay", master: str | None = None, config: Mapping[str, str] | None = None
@@ -36,7 +42,21 @@ def build_session(
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the cluster's shared checkpoint folder."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/tickplay/{purpose}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_root(spark).rstrip('/')}/{_scratch.get()}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's scratch folders in a new one, and remove that afterwards.
+
+    Frames that were read from them cannot be used after the block.
+    """
+    with Folder(spark, _checkpoint_root(spark)).staging() as name:
+        before = _scratch.set(name)
+        try:
+            yield
+        finally:
+            _scratch.reset(before)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

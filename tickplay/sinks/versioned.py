@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickplay.folders import Folder
 from tickplay.operators.shaping import empty_frame, spread
 
+_VERSIONS = "versions/*.json"
 # Stands for the only part of a table that is not laid out by day.
 _WHOLE = ""
 # JSON would otherwise cut timestamps to milliseconds.
@@ -62,7 +63,8 @@ class VersionedTable:
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
-        if self.folder.exists(_version_file(self._known.number + 1)):
+        known, following = (_version_file(self._known.number + step) for step in (0, 1))
+        if self.folder.exists(following) or not self.folder.exists(known):
             self._known = _current_version(self.folder)
         return self._known
 
@@ -98,7 +100,8 @@ class VersionedTable:
         return rows.withColumn(self.day_column, self.day).hint("rebalance", self.day_column)
 
     def _write(self, rows: DataFrame, kind: str = "full") -> Layout:
-        write = f"{kind}-{uuid.uuid4().hex}"
+        """Write to a new folder, named after the version that it is meant for."""
+        write = f"{kind}-{self.version().number + 1}-{uuid.uuid4().hex}"
         target = f"data/write={write}"
         rows = rows.select(self.schema.names)
         if self.day_column is None:
@@ -137,17 +140,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return table.read()
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The data folders of a table that its current version does not use.
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """The lists and data folders of a table's earlier versions and abandoned writes.
 
-    They hold earlier versions and abandoned writes, and may be expired once they are older than
-    the longest job that reads or writes the table.
+    They may be expired once the jobs that are reading the table now have ended. A write that may
+    still be committed is never among them.
     """
     folder = Folder(spark, path)
     version = _current_version(folder)
+    lists = [name for name in folder.glob(_VERSIONS) if name < _version_file(version.number)]
     used = set(_data_folders(version.layout, version.day_column))
     found = folder.glob("data/write=*" + (f"/{version.day_column}=*" if version.day_column else ""))
-    return [f"{folder.path}/{name}" for name in found if name not in used]
+    past = [name for name in found if int(name.split("-")[1]) <= version.number]
+    return [f"{folder.path}/{name}" for name in lists + past if name not in used]
 
 
 def _data_folders(layout: Layout, day_column: str | None) -> list[str]:
@@ -163,5 +168,5 @@ def _version_file(number: int) -> str:
 
 
 def _current_version(folder: Folder) -> Version:
-    name = folder.last_match("versions/*.json")
+    name = folder.last_match(_VERSIONS)
     return Version(**json.loads(folder.read_text(name))) if name else Version()
