@@ -50,7 +50,11 @@ class FileSet:
                 with open_file(row) as content:
                     yield from work(row, content)
 
-        return self.rows.mapInArrow(run, schema)
+        if "file_bytes" in self.rows.columns:
+            return self.rows.mapInArrow(run, schema)
+        # Dealt out by name, a file stays with its task even if a retry lists the folder anew.
+        tasks = self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.repartition(tasks, "file_path", "piece").mapInArrow(run, schema)
 
 
 def files_in_table(files: DataFrame) -> FileSet:
@@ -82,7 +86,7 @@ def files_under(spark: SparkSession, folder: Folder) -> FileSet:
     files = subfolders.mapInArrow(tree.list_files, "file_path string, size_bytes bigint")
     sized = files.withColumn("pieces", F.floor(F.col("size_bytes") / _BYTES_PER_PIECE) + 1)
     rows = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    return FileSet(rows.repartition(tasks), tree.open)
+    return FileSet(rows, tree.open)
 
 
 def scanned_path(folder: Folder) -> Column:
