@@ -104,8 +104,9 @@ def test_saved_documents_are_fetches_dated_by_their_files(spark, tmp_path):
     assert_rows(read_market_documents(spark, str(tmp_path)).drop("fetch_id"), [(START, body)])
 
 
-def test_drift_looks_past_any_number_of_unusable_fetches(spark):
-    rows = [{"fetch_id": number, "fetched_at": START} for number in range(50)]
+@pytest.mark.parametrize("fetches", [50, 500])
+def test_drift_looks_past_any_number_of_unusable_fetches(spark, fetches):
+    rows = [{"fetch_id": number, "fetched_at": START} for number in range(fetches)]
     rows[1]["body"] = listing(A="Coin")
     table = frame(spark, "market_codes", [{"market": "B"}])
     drift = table_drift(frame(spark, "market_feed", rows), table)

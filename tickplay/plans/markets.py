@@ -21,7 +21,7 @@ MARKET_VALUES = tuple(name for name in MARKET.names if name != "market")
 CAUTIONS = tuple(name for name in MARKET_VALUES if name not in (*NAMES, "market_warning"))
 FEED_ORDER = ("fetched_at", "fetch_id", "position")
 
-_RECENT_FETCHES = 16
+_RECENT_FETCHES = (8, 256)
 _CAUTION_TYPE = f"struct<{', '.join(f'{name.upper()}: variant' for name in CAUTIONS)}>"
 _BODY_TYPE = (
     "array<struct<market: variant, korean_name: variant, english_name: variant, "
@@ -192,11 +192,11 @@ def _changes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _newest_usable_fetch(feed: DataFrame) -> int | None:
-    """Parse only the latest few fetches, and the whole feed only if none of those is usable."""
+    """Parse only the latest few fetches, and more, or all, only if none of those is usable."""
     place = F.struct("fetched_at", "fetch_id")
-    recent = feed.select("fetched_at", "fetch_id").orderBy(place.desc()).limit(_RECENT_FETCHES)
-    recent_ids = [row.fetch_id for row in recent.select("fetch_id").collect()]
-    for fetches in (feed.where(F.col("fetch_id").isin(recent_ids)), feed):
+    latest = feed.select("fetched_at", "fetch_id").orderBy(place.desc()).limit(max(_RECENT_FETCHES))
+    ids = [row.fetch_id for row in latest.collect()]
+    for fetches in (*(feed.where(F.col("fetch_id").isin(ids[:n])) for n in _RECENT_FETCHES), feed):
         usable = check_fetches(fetches).where(F.col("reason").isNull())
         newest = usable.agg(F.max(place)["fetch_id"]).first()[0]
         if newest is not None:

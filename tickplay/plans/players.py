@@ -41,11 +41,11 @@ def with_previous_play(
 
 def profiles(plays: DataFrame) -> DataFrame:
     """One row per player: activity, balances, usual leverage and favourite coin."""
-    named = named_plays(plays)
     unique = unique_plays(
-        named,
+        named_plays(plays),
         "username",
         "received_at",
+        "coins",
         "leverage",
         finite("balance").alias("balance"),
         (used_hint(1) | used_hint(2)).alias("hinted"),
@@ -73,7 +73,7 @@ def profiles(plays: DataFrame) -> DataFrame:
         F.min(usage)["leverage"].alias("usual_leverage"),
     )
 
-    held = unique_plays(named, "username", "coins").withColumn("coin", F.explode(coin_set()))
+    held = unique.withColumn("coin", F.explode(coin_set()))
     favourite = F.min(F.struct(-F.col("count"), "coin"))["coin"].alias("favourite_coin")
     favourites = held.groupBy("username", "coin").count().groupBy("username").agg(favourite)
     return overall.join(favourites, "username", "left")

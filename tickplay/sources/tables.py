@@ -16,6 +16,9 @@ TABLES = {
     "market_feed": schemas.FETCH,
     "market_codes": schemas.MARKET,
 }
+# A batch size that takes in every file that has arrived.
+ALL_FILES = 2**31 - 1
+_BACKLOG_BATCH_FILES = 10_000
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -41,11 +44,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_files: int | None = None
 ) -> DataFrame:
-    """Read each Parquet file under `path` once, oldest first, up to `batch_files` per batch."""
-    # By default Spark silently ignores a file that is moved in over a week after it was written.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if batch_files is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
+    """Read each Parquet file under `path` once, oldest first, up to `batch_files` per batch.
+
+    The default limit only cuts a long backlog into parts whose progress is recorded.
+    """
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=batch_files or _BACKLOG_BATCH_FILES,
+        # By default Spark silently ignores a file that arrives over a week after it was written.
+        maxFileAge="36500d",
+    )
     return lower_case(reader.parquet(path, recursiveFileLookup=True))
 
 

@@ -8,7 +8,7 @@ from tickplay.plans.frames import FRAME_ORDER, live_trades, price_jumps
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources.schemas import DOUBLE, FRAME, INSTANT, LONG, TEXT, schema_of
-from tickplay.sources.tables import stream_parquet
+from tickplay.sources.tables import ALL_FILES, stream_parquet
 from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FRAME_OF_MARKET = schema_of(frame_id=LONG, code=TEXT, received_at=INSTANT)
@@ -52,5 +52,6 @@ def raise_jump_alerts(
         alerts.add(price_jumps(trades))
         last_trades.replace(last_per_key(trades, ["code"], FRAME_ORDER), batch)
 
-    frames = stream_parquet(spark, source, FRAME, pace.batch_size)
+    # A backlog stays in one batch, so that the order of its files does not matter.
+    frames = stream_parquet(spark, source, FRAME, pace.batch_size or ALL_FILES)
     run_stream(live_trades(frames).select(_TRADE.names), store, progress, pace)
