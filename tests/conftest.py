@@ -55,7 +55,7 @@ def side_by_side(request) -> Callable[[Callable[[str], object]], dict[str, Futur
     Jobs on small tables leave most cores idle, so several run at a time.
     """
     cases = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in cases)
+    names = {item.callspec.params["name"]: item for item in cases if "name" in item.fixturenames}
 
     def run(work: Callable[[str], object]) -> dict[str, Future]:
         with ThreadPoolExecutor(5) as pool:

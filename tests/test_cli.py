@@ -33,6 +33,7 @@ SCRIPTS = {
             --seed {d}/market_codes.parquet
         route-ticks --log {d}/tick_messages.parquet --markets {o}/markets --table {o}/routes \
             --quarantine {o}/dead --progress {o}/p
+        fold-log --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/dead
         quote-board --store {o}/store --markets {o}/markets --results {o}/results
         read-table --table {o}/markets --output {o}/rows""",
         markets_sql.MARKET_UPSERT,
@@ -129,3 +130,10 @@ def test_commands_leave_their_outputs(spark, awkward_dir, outputs, name):
         assert_rows(spark.read.parquet(f"{folder}/rows").select(expected.column_names), expected)
     else:
         assert any(file.stat().st_size for file in folder.glob(outcome))
+
+
+def test_a_wrong_location_is_not_taken_for_an_empty_store(spark, tmp_path):
+    args = cli.parse(["candles", "--store", f"{tmp_path}/typo", "--table", f"{tmp_path}/candles"])
+    with pytest.raises(FileNotFoundError):
+        args.job(spark, args)
+    assert not any(tmp_path.iterdir())

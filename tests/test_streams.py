@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_rows
 from tests.made_up import START, START_MS, at, frame, message, payload, tick, write_file
 from tickplay.jobs.ticks import open_dead_letters, open_store
-from tickplay.sources.message_log import FolderLog
+from tickplay.sources.message_log import FolderLog, KafkaLog
 from tickplay.sources.schemas import PLAY
 from tickplay.streaming import alerts, boards, plays, runner, ticks
 from tickplay.streaming.runner import Pace, run_stream
@@ -119,6 +119,14 @@ def test_both_consumers_can_take_turns_on_one_store(spark, log, deliver, places)
     assert_rows(stored.select("code", "trade_price"), [("A", 1), ("B", 4)])
 
 
+def test_a_kafka_consumer_that_follows_its_producer_starts_at_the_beginning(places, monkeypatch):
+    consumed = []
+    monkeypatch.setattr(ticks, "publish_frames", lambda *_: None)
+    monkeypatch.setattr(ticks, "upsert_ticks", lambda _, log, *rest: consumed.append(log))
+    ticks.feed_to_store(None, "frames", KafkaLog("broker:9092", "ticks"), *places)
+    assert consumed[0].consumer_options()["startingOffsets"] == "earliest"
+
+
 def test_a_key_is_remembered_across_restarts_up_to_the_horizon(spark, log, deliver, places):
     table, _, progress = places
     deliver(priced(0, 1, minutes=0))

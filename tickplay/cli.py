@@ -205,7 +205,7 @@ def live_candles(spark: SparkSession, args: Namespace) -> None:
 @_job(*_LOG, "markets", "table", "quarantine", *_STREAM)
 def route_ticks(spark: SparkSession, args: Namespace) -> None:
     """Sort ticks into folders for clear, warned and unknown markets."""
-    read_markets = markets.open_market_table(spark, args.markets).read
+    read_markets = markets.open_market_table(spark, args.markets).existing().read
     places = args.table, args.quarantine, args.progress
     tick_streams.route_by_market(spark, _log(args), read_markets, *places, _pace(args))
 
@@ -236,21 +236,20 @@ def fold_log(spark: SparkSession, args: Namespace) -> None:
 @_job("store")
 def compact_store(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's recently upserted days, so that reading them needs no shuffle."""
-    ticks.open_store(spark, args.store).compact()
+    ticks.open_store(spark, args.store).existing().compact()
 
 
 @_job("store", "markets", "results")
 def quote_board(spark: SparkSession, args: Namespace) -> None:
     """Replace the JSON snapshot of each market's newest stored tick."""
-    stored = ticks.open_store(spark, args.store).read()
-    listed = markets.open_market_table(spark, args.markets).read()
-    ticks.publish_quote_board(stored, listed, args.results)
+    listed = markets.open_market_table(spark, args.markets).existing().read()
+    ticks.publish_quote_board(_stored_ticks(spark, args), listed, args.results)
 
 
 @_job("store", "table")
 def candles(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of minute, hour and day candles."""
-    ticks.store_candles(ticks.open_store(spark, args.store).read(), args.table)
+    ticks.store_candles(_stored_ticks(spark, args), args.table)
 
 
 @_job("feed", "documents", "markets", "quarantine", "seed")
@@ -283,7 +282,7 @@ def read_table(spark: SparkSession, args: Namespace) -> None:
 @_job("store", "output")
 def read_store(spark: SparkSession, args: Namespace) -> None:
     """Show or export the price store, with its latest upserts applied."""
-    _deliver(ticks.open_store(spark, args.store).read().select(schemas.TICK.names), args)
+    _deliver(_stored_ticks(spark, args), args)
 
 
 @_job("table")
@@ -333,6 +332,10 @@ def _plays(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.plays, schemas.LANDED_PLAY)
 
 
+def _stored_ticks(spark: SparkSession, args: Namespace) -> DataFrame:
+    return ticks.open_store(spark, args.store).existing().read().select(schemas.TICK.names)
+
+
 def _log(args: Namespace) -> MessageLog:
     if not args.log.startswith("kafka://"):
         return FolderLog(args.log)

@@ -44,49 +44,82 @@ def as_of_join(
     Given the times of the probes' landmarks, slices with a burst of probes are split further.
     """
     delays = delays or {value: F.lit(0)}
-    cell, own_slice = ["_slice", key, "_salt"], floor_div(F.col(time), slice_ms)
-    others = F.struct(*(name for name in probes.columns if name not in (key, time)))
-    asked = probes.select(key, time, own_slice.alias("_slice"), others.alias("_probe"))
-    # An event also goes to the earlier slices whose delayed probes can reach it.
-    first_slice = own_slice + floor_div(F.pmod(time, F.lit(slice_ms)) - max_delay_ms, slice_ms)
-    slices = F.explode(F.sequence(first_slice, own_slice)).alias("_slice")
-    is_event = F.col("_probe").isNull()
-    together = asked.unionByName(events.select(key, time, value, slices), allowMissingColumns=True)
-    salted = with_salt(together, ~is_event, (at // slice_ms for at in landmark_times))
-    # The merge and the summary need the very same rows and columns of this shuffle, so Spark runs
-    # it once for both. The filter is one that Spark would otherwise infer for only one of them.
-    is_placed = reduce(and_, (F.col(name).isNotNull() for name in cell))
-    timeline = salted.where(is_placed).repartition(*cell)
-
-    def latest_event(since: Column) -> Column:
-        return F.last(F.when(since.isNotNull(), F.struct(since.alias("since"), value)), True)
-
-    own_time = F.when(is_event & (F.col("_slice") == own_slice), F.col(time))
-    closes = timeline.groupBy(*cell).agg(
-        F.max_by(value, own_time).alias(value), F.max(own_time).alias(time)
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    openings = closes.select(*cell, latest_event(F.col(time)).over(earlier).alias("_opening"))
-
-    moment = F.col(time) + F.coalesce("_delay", F.lit(0))
-    so_far = Window.partitionBy(*cell).orderBy(moment, "_place")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    each_delay = F.posexplode_outer(F.when(~is_event, F.array(*delays.values())))
-    answers = (
-        timeline.select("*", "_probe.*")
-        .select(*timeline.columns, each_delay.alias("_place", "_delay"))
-        .withColumn("_inside", latest_event(F.when(is_event, F.col(time))).over(so_far))
-        .where(F.col("_place").isNotNull())
-        .join(openings, cell)
-    )
+    merge = _SlicedMerge(key, time, value, slice_ms)
+    timeline = merge.timeline(probes, events, max_delay_ms, landmark_times)
+    answers = merge.within_slices(timeline, delays).join(merge.openings(timeline), merge.cell)
+
     in_force = F.coalesce("_inside", "_opening")
     found = in_force[value]
     if max_age_ms is not None:
-        found = F.when(F.try_subtract(moment, in_force["since"]) <= max_age_ms, found)
+        found = F.when(F.try_subtract("_moment", in_force["since"]) <= max_age_ms, found)
 
     if len(delays) == 1:
         answered = answers.withColumn(*delays, found)
     else:
-        picks = (F.max(F.when(F.col("_place") == n, found)).alias(d) for n, d in enumerate(delays))
-        answered = answers.groupBy(*cell, time, "_probe").agg(*picks)
+        picks = [
+            F.max(F.when(F.col("_place") == place, found)).alias(name)
+            for place, name in enumerate(delays)
+        ]
+        answered = answers.groupBy(*merge.cell, time, "_probe").agg(*picks)
     return answered.select(key, time, "_probe.*", *delays).select(*probes.columns, *delays)
+
+
+class _SlicedMerge:
+    """The steps of an as-of join. A `cell` is one task's part of a key's slice of time."""
+
+    def __init__(self, key: str, time: str, value: str, slice_ms: int):
+        self.key, self.time, self.value, self.slice_ms = key, time, value, slice_ms
+        self.cell = ["_slice", key, "_salt"]
+        self._own_slice = floor_div(F.col(time), slice_ms)
+        self._is_event = F.col("_probe").isNull()
+
+    def timeline(
+        self, probes: DataFrame, events: DataFrame, max_delay_ms: int, landmark_times: Sequence[int]
+    ) -> DataFrame:
+        """Probes and events together, shuffled by cell."""
+        shared = self.key, self.time
+        others = F.struct(*(name for name in probes.columns if name not in shared))
+        asked = probes.select(*shared, self._own_slice.alias("_slice"), others.alias("_probe"))
+        # An event also goes to the earlier slices whose delayed probes can reach it.
+        reach = floor_div(F.pmod(self.time, F.lit(self.slice_ms)) - max_delay_ms, self.slice_ms)
+        slices = F.sequence(self._own_slice + reach, self._own_slice)
+        known = events.select(*shared, self.value, F.explode(slices).alias("_slice"))
+        salted = with_salt(
+            asked.unionByName(known, allowMissingColumns=True),
+            ~self._is_event,
+            (at // self.slice_ms for at in landmark_times),
+        )
+        # Both later steps need the very same rows and columns of this shuffle, so Spark runs it
+        # once for both. The filter is one that Spark would otherwise infer for only one of them.
+        is_placed = reduce(and_, (F.col(name).isNotNull() for name in self.cell))
+        return salted.where(is_placed).repartition(*self.cell)
+
+    def within_slices(self, timeline: DataFrame, delays: Mapping[str, Column]) -> DataFrame:
+        """One row per probe and delay, with the cell's latest event up to then as `_inside`."""
+        each_delay = F.posexplode_outer(F.when(~self._is_event, F.array(*delays.values())))
+        # Events have no `_place`, so they come before the probes of the same moment.
+        so_far = Window.partitionBy(*self.cell).orderBy("_moment", "_place")
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        latest = self._latest_event(F.when(self._is_event, F.col(self.time)))
+        return (
+            timeline.select("*", "_probe.*")
+            .select(*timeline.columns, each_delay.alias("_place", "_delay"))
+            .withColumn("_moment", F.col(self.time) + F.coalesce("_delay", F.lit(0)))
+            .withColumn("_inside", latest.over(so_far))
+            .where(F.col("_place").isNotNull())
+        )
+
+    def openings(self, timeline: DataFrame) -> DataFrame:
+        """One row per cell, with its key's latest event of all earlier slices as `_opening`."""
+        own_time = F.when(self._is_event & (F.col("_slice") == self._own_slice), F.col(self.time))
+        closes = timeline.groupBy(*self.cell).agg(
+            F.max_by(self.value, own_time).alias(self.value), F.max(own_time).alias("_closed_at")
+        )
+        earlier = Window.partitionBy(self.key).orderBy("_slice")
+        earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+        latest = self._latest_event(F.col("_closed_at"))
+        return closes.select(*self.cell, latest.over(earlier).alias("_opening"))
+
+    def _latest_event(self, since: Column) -> Column:
+        event = F.when(since.isNotNull(), F.struct(since.alias("since"), self.value))
+        return F.last(event, ignorenulls=True)

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ class VersionedTable:
             self._known = _current_version(self.folder)
         return self._known
 
+    def existing(self) -> Self:
+        """This table, for readers that would mistake a wrong location for an empty table."""
+        if self.version().number == 0:
+            raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
+        return self
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this version after later writes."""
         return self._scan(self.version().layout)

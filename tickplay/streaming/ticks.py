@@ -33,7 +33,7 @@ from tickplay.plans.ticks import (
 )
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
-from tickplay.sources.message_log import MessageLog
+from tickplay.sources.message_log import KafkaLog, MessageLog
 from tickplay.sources.schemas import AMOUNT, FRAME, INSTANT, LONG, MESSAGE_PLACE, TEXT, schema_of
 from tickplay.sources.tables import stream_parquet
 from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
@@ -115,6 +115,9 @@ def feed_to_store(
     batch_size: int | None = None,
 ) -> None:
     """Publish the frames that have arrived, then consume them. Each side resumes on its own."""
+    if isinstance(log, KafkaLog):
+        # A new consumer would otherwise start behind what has just been published.
+        log = replace(log, starting_offsets="earliest")
     pace = replace(CATCH_UP, batch_size=batch_size)
     publish_frames(spark, source, log, f"{progress}/producer", pace)
     upsert_ticks(spark, log, store, quarantine, f"{progress}/consumer", allow_list, pace)
