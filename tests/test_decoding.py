@@ -43,8 +43,15 @@ def test_amounts_keep_their_written_digits(spark):
         "12345678901234567890.123456789012345678": "12345678901234567890.123456789012345678",
         "0.0000000000000000005": "0.000000000000000001",
         "0.00000000000000000049": "0",
+        "1e-10000": "0",
+        "0e999999999999": "0",
+        '"1e-999999999"': "0",
+        r'"\u0031.5"': "1.5",
+        "1" + "0" * 1200 + "e-1200": "1",
+        "0.1" + "9" * 60: "0.2",
     }
     faulty = [None, "null", "true", '""', '"NaN"', '"1,5"', '"15,"', "[1]", "1e20", "1e999999999"]
+    faulty += [r'"1\u002c5"', '"1e999999999"', '"1d"', '" 1"', "99999999999999999999." + "9" * 19]
     cases = {text: Decimal(value) for text, value in valid.items()}
     for name in ("trade_price", "change_rate"):
         assert_member(spark, name, cases | dict.fromkeys(faulty, name))
@@ -52,7 +59,10 @@ def test_amounts_keep_their_written_digits(spark):
 
 def test_times_are_cut_toward_zero(spark):
     cases = {"1.9": 1, "-1.9": -1, "1.7e12": 17 * 10**11, '"17"': 17, str(2**63 - 1): 2**63 - 1}
-    faulty = [str(2**63), '"1,700"', '"soon"']
+    nines = "9" * 40
+    cases |= {f"1.{nines}": 1, f"-0.{nines}": 0, f"1{nines}e-40": 1, f'"-2.{nines}"': -2}
+    cases |= {"1.99999999999999999999": 1, f"{2**63 - 1}.{nines}": 2**63 - 1, "1e-10000": 0}
+    faulty = [str(2**63), '"1,700"', '"soon"', "1e10000", f'"1.{nines}.5"']
     assert_member(spark, "timestamp", cases | dict.fromkeys(faulty, "timestamp"))
 
 
@@ -68,6 +78,8 @@ def test_the_reason_is_the_first_fault(spark):
     good = payload(tick("A", 1, 1))
     broken = [None, "", " ", "null", "7", f"[{good}]", good[:-1], f"{good} x", f"{good}{good}"]
     broken += [good.replace('"', "'"), f"{good}}}]", f'{good},"x":1', f'{good}}},{{"value":{good}']
+    broken += [f'{good}],"x":[0', f'1],"values":[{good}', f'{good}],"end_of_text":true}} x']
+    broken += [payload(tick("7", 1, 1), change_rate=text) for text in ("01", "1.", "1 2", "1,2:3")]
     cases = dict.fromkeys(broken, "not_an_object") | {
         f" {good}\n": "A",
         "{}": "code",
@@ -182,6 +194,7 @@ def loaded(text):
 def test_exactly_the_well_formed_posts_are_accepted(spark):
     play = {"userName": "a", "coins": ["A", None], "leverage": 10, "x": [{}], "aiRecommend_1": True}
     bodies = list(garbled(json.dumps(play | {"userSellTime_1": {"coin": "A", "time": 1.5}})))
+    bodies += ['{"userName":"a"}],"x":[0', '{"x":[{}],"userName":"a"}']
     rows = [{"post_id": number, "body": body} for number, body in enumerate(bodies)]
     decoded = decode_posts(frame(spark, "play_posts", rows)).where("reason IS NULL").collect()
     assert {bodies[row.post_id] for row in decoded} == set(filter(loaded, bodies))

@@ -8,6 +8,13 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "faulty",
 }
+# The end of an array, and the start of another member after it.
+_NEXT_MEMBER = r'\]\s*+,\s*+"'
+# From the end of the last match: whole strings and punctuation, and then a number that is a value.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,}\]])"
+)
 # An escaped backslash, or a backslash that does not begin the escape of a surrogate.
 _OTHER_BACKSLASHES = r"\\\\|\\(?!uD[89A-F])"
 
@@ -18,17 +25,23 @@ def parse_strict(text: Column | str, data_type: str) -> Column:
     A member of the wrong type is null on its own. Plain `from_json` ignores what follows the first
     value, and reads on after a syntax error as it does after a wrong type. So the text is framed
     with an end marker, and the few texts with a fault are scanned again for their syntax alone.
+    A text that may have closed the frame's array itself must also fit a frame that has none.
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_text":true}'))
+    bare = F.concat(F.lit('{"value":'), text, F.lit(',"end_of_text":true}'))
 
-    def parse(*members: str) -> Column:
-        return F.from_json(framed, ", ".join([*members, "end_of_text boolean"]), _STANDARD_JSON)
+    def parse(document: Column, *members: str) -> Column:
+        return F.from_json(document, ", ".join([*members, "end_of_text boolean"]), _STANDARD_JSON)
 
     def only_value(frame: Column) -> Column:
-        is_whole = frame["end_of_text"] & (frame["faulty"].isNull() | parse()["end_of_text"])
-        return F.when(is_whole & (F.array_size(frame["values"]) == 1), frame["values"][0])
+        is_whole = frame["end_of_text"] & (frame["faulty"].isNull() | parse(framed)["end_of_text"])
+        may_escape = F.contains(text, F.lit("]")) & F.rlike(text, F.lit(_NEXT_MEMBER))
+        is_inside = ~may_escape | parse(bare)["end_of_text"]
+        is_single = F.array_size(frame["values"]) == 1
+        return F.when(is_whole & is_single & is_inside, frame["values"][0])
 
-    return F.transform(F.array(parse(f"values array<{data_type}>", "faulty string")), only_value)[0]
+    parsed = parse(framed, f"values array<{data_type}>", "faulty string")
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def member_type(document: Column | str, name: str, text: Column) -> Column:
@@ -60,3 +73,11 @@ def unescape_surrogates(text: Column) -> Column:
     inert = F.regexp_replace(text, _OTHER_BACKSLASHES, "$0$0")
     quoted = F.concat(F.lit('"'), F.replace(inert, F.lit('"'), F.lit('\\"')), F.lit('"'))
     return parse_strict(quoted, "string")
+
+
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON object into strings, so that parsing keeps them as written.
+
+    Malformed text stays malformed.
+    """
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')

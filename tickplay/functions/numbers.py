@@ -4,6 +4,11 @@ import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+_NUMBER = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
+# A number up to its 19th significant digit, its further digits, and its exponent.
+_BEYOND_64_BITS = r"(?s)\A([-+]?[0.]*+(?:\d\.?){0,19})([\d.]*+)(.*)"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -33,6 +38,23 @@ def ceil_div(value: Column, divisor: int) -> Column:
     return toward_zero + (value % divisor > 0).cast("int")
 
 
+def decimal_of(text: Column, kind: DecimalType) -> Column:
+    """The number that a text spells, rounded half up; null if there is none or it does not fit."""
+    # A double tells the magnitude at once, where expanding a vast exponent would stall the task.
+    magnitude = F.abs(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    vanishes = magnitude < 10.0 ** (-kind.scale - 1)
+    may_fit = magnitude < 10.0 ** (kind.precision - kind.scale + 1)
+    return F.when(vanishes, "0").when(may_fit, text).try_cast(kind)
+
+
+def integer_of(text: Column) -> Column:
+    """The number that a text spells, cut toward zero; null if there is none within 64 bits."""
+    head, tail, exponent = (F.regexp_extract(text, _BEYOND_64_BITS, part) for part in (1, 2, 3))
+    # With zeros for the digits that cannot matter, the decimal has nothing to round up.
+    cut = F.concat(head, F.regexp_replace(tail, "[1-9]", "0"), exponent)
+    return decimal_of(cut, DecimalType(38, 19)).try_cast("bigint")
+
+
 def shortest_whole_text(value: Column) -> Column:
     """A whole double up to 1e20 as text, rounded as coarsely as still reads back the same."""
     low = value % 2**32

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickplay.functions.json_text import member_type, parse_strict
-from tickplay.functions.numbers import finite, shortest_whole_text
+from tickplay.functions.json_text import member_type, parse_strict, quote_numbers
+from tickplay.functions.numbers import decimal_of, finite, integer_of, shortest_whole_text
 from tickplay.operators.picking import first_per_key, last_per_key
 from tickplay.sources.schemas import (
     AMOUNT,
@@ -42,15 +42,15 @@ WRITTEN_TICK = schema_of(LOGGED_TICK, overwrites=FLAG)
 REJECT = schema_of(MESSAGE_PLACE, reason=TEXT, payload=TEXT)
 
 _DOUBLES = tuple(field.name for field in TICKER if field.dataType == DOUBLE)
+_NUMBERS = tuple(field.name for field in TICK if field.dataType != TEXT)
 # Numbers are read straight into decimals, never through a double.
 _READ_AS = {TEXT: "string", LONG: "decimal(38, 19)", AMOUNT: AMOUNT.simpleString()}
-_PAYLOAD_TYPE = f"struct<{', '.join(f'{f.name}: {_READ_AS[f.dataType]}' for f in TICK)}>"
-# Two kinds of value are blanked before parsing: strings such as "1,5", from which Spark would
-# drop the comma, and exponents so large that expanding the number would stall the task.
-_UNSAFE_NUMBER = r'(?:"[^",\\]*+,[^"\\]*+"|("?)[-+]?[\d.]++[eE][-+]?0*+\d{5,}\1)'
-# How the names of numeric members end. A search that starts with fixed text skips most of the
-# payload, so three of them are much faster than one with alternatives.
-_NUMERIC_ENDINGS = ("_price", "_rate", "timestamp")
+_AS_NUMBERS = f"struct<{', '.join(f'{f.name}: {_READ_AS[f.dataType]}' for f in TICK)}>"
+_AS_TEXTS = f"struct<{', '.join(f'{name}: string' for name in TICK.names)}>"
+# A payload whose strings all begin with a letter, and whose exponents have at most two digits.
+_PLAIN_PAYLOAD = r'\A(?:[^"eE]++|"[A-Za-z][^"\\]*+"|[eE](?![-+]?\d{3}))*+\z'
+# The JSON parser refuses a number with more characters.
+_LONGEST_PARSED_NUMBER = 1000
 
 
 def encode_frames(frames: DataFrame) -> DataFrame:
@@ -77,10 +77,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     toward zero and amounts rounded half up. `reason` is `not_an_object` or the first faulty
     member. Only rejected messages keep their payload.
     """
-    safe = F.col("payload")
-    for ending in _NUMERIC_ENDINGS:
-        safe = F.regexp_replace(safe, rf'{ending}"\s*+:\s*+{_UNSAFE_NUMBER}', f'{ending}":null')
-    sent = F.array(parse_strict(safe, _PAYLOAD_TYPE))
+    sent = F.array(_members(F.col("payload")))
     # As a generator, the parse is run once per row and not copied into later filters.
     judged = messages.select("*", F.inline(F.transform(sent, _judged_tick)))
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
@@ -140,6 +137,29 @@ def newest_per_market(ticks: DataFrame) -> DataFrame:
     return last_per_key(ticks, ["code"], ["trade_timestamp", *LOG_ORDER])
 
 
+def _members(payload: Column) -> Column:
+    """The nine members of a payload, with null for a faulty number; null if it is no object.
+
+    Spark's own conversion is right for nearly all payloads. But it drops commas from strings,
+    stalls on vast exponents, and rounds a long run of nines up. A payload that could hold any of
+    these is read as texts instead, and each is checked and converted by itself.
+    """
+
+    def converted(texts: Column) -> Column:
+        values = {name: decimal_of(texts[name], AMOUNT) for name in _NUMBERS}
+        values |= {f.name: integer_of(texts[f.name]) for f in TICK if f.dataType == LONG}
+        members = [values.get(name, texts[name]).alias(name) for name in TICK.names]
+        return F.when(texts.isNotNull(), F.struct(*members).cast(_AS_NUMBERS))
+
+    is_plain = (
+        (F.octet_length(payload) <= _LONGEST_PARSED_NUMBER)
+        & ~payload.contains("9" * 10)
+        & payload.rlike(_PLAIN_PAYLOAD)
+    )
+    careful = F.transform(F.array(parse_strict(quote_numbers(payload), _AS_TEXTS)), converted)[0]
+    return F.when(is_plain, parse_strict(payload, _AS_NUMBERS)).otherwise(careful)
+
+
 def _judged_tick(sent: Column) -> Column:
     """The typed members of a parsed payload, and the `reason` if it is invalid."""
 
