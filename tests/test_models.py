@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, run_sql, table_rows
 from tests.made_up import START_MS, at, frame, plays, tick
+from tickplay.models import segments
 from tickplay.models.logistic import TRAINING_END
 from tickplay.models.price_direction import direction_scores
 from tickplay.models.recommendations import recommend_coins
@@ -181,15 +182,21 @@ def test_suggestions_are_untried_and_hit_more_often_than_popularity(spark, fille
         assert hits > popular_hits
 
 
-def test_coins_beyond_the_model_follow_by_popularity(spark):
-    picks = {"ann": "ABCDE", "bob": "ABCD", "eve": "ABC", "joe": "AB", "kim": "A"}
-    rows = plays(spark, *({"username": n, "coins": json.dumps([*c])} for n, c in picks.items()))
-    markets = frame(spark, "market_codes", [{"market": coin} for coin in "ABCDE"])
-    expected = {"bob": "E", "eve": "DE", "joe": "CDE", "kim": "BCD"}
-    assert_rows(
-        recommend_coins(rows, markets, model_coins=2),
-        [(name, *entry) for name, coins in expected.items() for entry in enumerate(coins, 1)],
-    )
+def test_a_rare_coin_is_suggested_on_merit_and_fewer_if_fewer_remain(spark):
+    common = [f"C{number}" for number in range(1100)]
+    picks = dict.fromkeys(["ann", "bob", "eve", "joe"], common)
+    picks |= {"fan": ["RARE", "RARER"], "kim": ["RARE"]}
+    rows = plays(spark, *({"username": n, "coins": json.dumps(c)} for n, c in picks.items()))
+    markets = frame(spark, "market_codes", [{"market": coin} for coin in common + picks["fan"]])
+    suggested = recommend_coins(rows, markets).collect()
+    assert ("kim", 1, "RARER") in suggested
+    assert {row.coin for row in suggested if row.username == "ann"} == {"RARE", "RARER"}
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 0)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        segments.player_segments(plays(spark, {"username": "ann"}))
 
 
 def test_planted_cheats_stand_out_even_beside_a_shared_name(spark):
@@ -232,7 +239,10 @@ def test_the_balance_audit_tells_true_balances_from_false_ones(spark):
         (sold | {"balance": 1_400_000.0}, 1.5e6, "understated"),
         (sold | {"balance": -1.0}, 1.5e6, "impossible"),
         ({"coins": '["A"]', "leverage": 5, "balance": 0.0}, 0.0, "confirmed"),
-        (sold | {"coins": '["A","STALE"]', "balance": 1.0}, None, "unverifiable"),
+        (sold | {"coins": '["A","STALE"]', "balance": 1.0}, 1.25e6, "understated"),
+        (sold | {"coins": '["STALE"]', "balance": 1_090_000.0}, 1e6, "inconclusive"),
+        (sold | {"leverage": 100, "balance": 11_900_000.0}, 11e6, "inconclusive"),
+        (sold | {"coins": '["A","UNTRADED"]', "balance": 1.0}, None, "unverifiable"),
     ]
     rows = plays(spark, *(play for play, *_ in cases))
     audit = balance_audit(rows, frame(spark, "tick_store", prices))
@@ -240,3 +250,5 @@ def test_the_balance_audit_tells_true_balances_from_false_ones(spark):
         audit.select("play_id", "expected_balance", "verdict"),
         [(number, *outcome) for number, (_, *outcome) in enumerate(cases)],
     )
+    stale = audit.where("play_id = 6").select("price_age_ms", "tolerance")
+    assert_rows(stale, [(3_600_000, 100_000.0)])

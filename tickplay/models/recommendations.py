@@ -17,7 +17,9 @@ from tickplay.operators.vectors import sum_over_batches, unnest
 from tickplay.plans.plays import coin_set, named_plays, unique_plays
 from tickplay.session import materialize
 
+MAX_CANDIDATES = 8192
 _PENALTY_PER_PLAYER = 0.01
+_PLAYERS_AT_ONCE = 1000
 
 
 def recommend_coins(
@@ -25,12 +27,11 @@ def recommend_coins(
     markets: DataFrame,
     training_end: datetime = TRAINING_END,
     size: int = 3,
-    model_coins: int = 1000,
 ) -> DataFrame:
     """Up to `size` untried coins per player, learned from the plays before `training_end`.
 
-    Candidates are the listed markets that anyone selected then. The model's square matrix covers
-    the `model_coins` most popular of them; any others follow in order of popularity.
+    Candidates are the listed markets that anyone selected then, and the model covers them all.
+    Its size depends on the exchange's list alone; one beyond `MAX_CANDIDATES` is refused.
     """
     earlier = named_plays(plays).where(F.col("received_at") < F.lit(training_end))
     picks = (
@@ -47,7 +48,8 @@ def recommend_coins(
     candidates = candidates.select("coin", (F.row_number().over(by_popularity) - 1).alias("item"))
     candidates = materialize(candidates, "coin-candidates")
     items = candidates.count()
-    modelled = min(items, model_coins)
+    if items > MAX_CANDIDATES:
+        raise ValueError(f"a model of {items} coins would not fit into a task's memory")
     players = (
         picks.join(candidates, "coin")
         .groupBy("username")
@@ -55,20 +57,23 @@ def recommend_coins(
     )
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        tastes = _tastes(batch, modelled)
-        return tastes.T @ tastes
+        tastes = (_tastes(some, items) for some in _slices(batch))
+        return sum(block.T @ block for block in tastes)
 
-    gram = sum_over_batches(players.select("tried"), products, (modelled, modelled))
-    inverse = np.linalg.inv(gram + _PENALTY_PER_PLAYER * gram.trace() * np.eye(modelled))
+    gram = sum_over_batches(players.select("tried"), products, (items, items))
+    inverse = np.linalg.inv(gram + _PENALTY_PER_PLAYER * gram.trace() * np.eye(items))
     weights = -inverse / inverse.diagonal()
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best = _best_untried(batch, weights, size)
-            player, place = np.nonzero(best < items)
+        for some in (some for batch in batches for some in _slices(batch)):
+            tastes = _tastes(some, items)
+            # Rounding makes ties, which go to the more popular coin, independent of summing order.
+            scores = np.where(tastes > 0, -np.inf, (tastes @ weights).round(12))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :size]
+            player, place = np.nonzero(np.take_along_axis(tastes, best, axis=1) == 0)
             yield pa.record_batch(
                 {
-                    "username": batch["username"].take(player),
+                    "username": some["username"].take(player),
                     "position": pa.array(place + 1, pa.int32()),
                     "item": pa.array(best[player, place], pa.int32()),
                 }
@@ -78,26 +83,13 @@ def recommend_coins(
     return suggestions.join(candidates, "item").select("username", "position", "coin")
 
 
-def _tastes(batch: pa.RecordBatch, modelled: int) -> np.ndarray:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + _PLAYERS_AT_ONCE] for at in range(0, len(batch), _PLAYERS_AT_ONCE))
+
+
+def _tastes(batch: pa.RecordBatch, items: int) -> np.ndarray:
     """One row per player, of unit length so that a shared name weighs no more than anyone else."""
     player, item, count = unnest(batch["tried"], "item", "count")
-    strength = np.sqrt(count / np.bincount(player, count)[player])
-    tastes, known = np.zeros((batch.num_rows, modelled)), item < modelled
-    tastes[player[known], item[known]] = strength[known]
+    tastes = np.zeros((batch.num_rows, items))
+    tastes[player, item] = np.sqrt(count / np.bincount(player, count)[player])
     return tastes
-
-
-def _best_untried(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> np.ndarray:
-    """Each player's `size` best untried items; numbers go on past the model's if those run out."""
-    modelled = len(weights)
-    tastes = _tastes(batch, modelled)
-    # Rounding makes ties, which go to the more popular coin, independent of summation order.
-    scores = np.where(tastes > 0, -np.inf, (tastes @ weights).round(12))
-    best = np.zeros((batch.num_rows, size), dtype=int)
-    best[:, :modelled] = np.argsort(-scores, axis=1, kind="stable")[:, :size]
-    untried = (tastes == 0).sum(axis=1)
-    for player in np.flatnonzero(untried < size):
-        tried = batch["tried"][player].values.field("item").to_numpy()
-        further = np.setdiff1d(modelled + np.arange(len(tried) + size), tried)
-        best[player, untried[player] :] = further[: size - untried[player]]
-    return best

@@ -12,7 +12,7 @@ SHARES = ("hint_1_share", "hint_2_share", "high_leverage_share")
 
 _GRID_STEPS = 20
 _STARTS = 10
-_MAX_STEPS = 50
+_MAX_STEPS = 500
 _SETTLED_SHIFT = 2e-4
 
 
@@ -21,7 +21,7 @@ def player_segments(plays: DataFrame, segments: int = 4, seed: int = 0) -> DataF
 
     K-means easily ends in a poor local optimum, and each restart would cost many passes over all
     players. So the restarts run on a grid summary of at most 21^3 cells, and only the best result
-    is refined over the players themselves.
+    is refined over the players themselves, until it has settled.
     """
     players = materialize(_shares(plays), "player-shares")
     cell = F.array(*(F.rint(F.col(name) * _GRID_STEPS) for name in SHARES))
@@ -37,8 +37,8 @@ def player_segments(plays: DataFrame, segments: int = 4, seed: int = 0) -> DataF
         for segment, mean in _means(players, _nearest(centres)).items():
             centres[segment] = mean[:-1]
         if np.abs(centres - before).max() < _SETTLED_SHIFT:
-            break
-    return players.withColumn("segment", _nearest(centres))
+            return players.withColumn("segment", _nearest(centres))
+    raise ArithmeticError(f"the segments have not settled after {_MAX_STEPS} steps")
 
 
 def _shares(plays: DataFrame) -> DataFrame:
@@ -74,11 +74,10 @@ def _cluster(
     while len(centres) < size and appeal.any():
         centres = np.vstack([centres, random.choice(points, p=appeal / appeal.sum())])
         appeal = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        nearest, before = distances(centres).argmin(axis=1), centres.copy()
+    error = np.inf
+    while (reached := weights @ distances(centres).min(axis=1)) < error:
+        error, nearest = reached, distances(centres).argmin(axis=1)
         for segment in np.unique(nearest):
             inside = nearest == segment
             centres[segment] = np.average(points[inside], axis=0, weights=weights[inside])
-        if np.array_equal(centres, before):
-            break
-    return weights @ distances(centres).min(axis=1), centres
+    return error, centres

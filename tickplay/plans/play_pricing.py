@@ -20,6 +20,7 @@ from tickplay.plans.plays import (
 from tickplay.plans.prices import price_ratio, priced
 
 _ROUND_MS = ROUND_SECONDS * SECOND_MS
+_FRESH_PRICE_MS = 15 * MINUTE_MS
 
 
 def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -54,21 +55,22 @@ def round_price_range(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def balance_audit(
-    plays: DataFrame,
-    ticks: DataFrame,
-    price_tolerance: float = 0.01,
-    max_price_age_ms: int = 15 * MINUTE_MS,
-) -> DataFrame:
+def balance_audit(plays: DataFrame, ticks: DataFrame, price_tolerance: float = 0.01) -> DataFrame:
     """Recompute each finished play's balance from stored prices, and judge the reported one.
 
     The stake is split evenly over the selected coins. A coin is held until its first valid sell,
-    or to the end of the round, and cannot lose more than its part of the stake. The `verdict` is
+    or to the end of the round, and cannot lose more than its part of the stake. Prices are the last
+    stored ones, however old, and `price_age_ms` is the age of the oldest.
+
+    The front end saw prices that may differ from these by `price_tolerance`, and beyond a quarter
+    of an hour by more, as the square root of their age. Times the leverage, that gives the
+    `tolerance` of the balance. The `verdict` is
 
     - `impossible` for a balance below zero, which no prices explain;
-    - `unverifiable` without a leverage, a coin, or a price at most `max_price_age_ms` old;
-    - `confirmed` if a price error of `price_tolerance`, times the leverage, covers the difference;
-    - `overstated` or `understated` otherwise.
+    - `unverifiable` without a leverage, a coin, or any earlier price of one;
+    - `overstated` or `understated` if the difference exceeds the tolerance;
+    - `inconclusive` if the tolerance exceeds the recomputed gain or loss, or half the stake;
+    - `confirmed` otherwise.
     """
     columns = ("received_at", "leverage", "balance")
     finished = unique_plays(plays.where(is_finite("balance")), *columns, "coins", *SELL_COLUMNS)
@@ -92,23 +94,29 @@ def balance_audit(
     growth = F.when(gain < -1, 0.0).otherwise(1 + gain)
     is_complete = (F.count(growth) == F.count("*")) & (F.col("leverage") > 0)
     recomputed = (
-        _with_returns(positions, ticks, _landmark_ends(plays), max_price_age_ms)
+        _with_returns(positions, ticks, _landmark_ends(plays), dated=True)
         .groupBy("play_id", "leverage", F.col("balance").alias("reported_balance"))
         .agg(
             F.count_if("is_held").alias("coins"),
             F.when(is_complete, STARTING_BALANCE * F.avg(growth)).alias("expected_balance"),
+            F.when(is_complete, F.max("price_age_ms")).alias("price_age_ms"),
         )
     )
     difference = F.col("reported_balance") - F.col("expected_balance")
-    tolerance = F.col("leverage") * float(STARTING_BALANCE * price_tolerance)
+    age = F.col("price_age_ms") / _FRESH_PRICE_MS
+    staleness = F.when(age <= 1, 1.0).otherwise(F.sqrt(age))
+    tolerance = F.col("leverage") * float(STARTING_BALANCE * price_tolerance) * staleness
+    move = F.abs(F.col("expected_balance") - STARTING_BALANCE)
     verdict = (
         F.when(F.col("reported_balance") < 0, "impossible")
         .when(difference.isNull(), "unverifiable")
         .when(difference > tolerance, "overstated")
         .when(difference < -tolerance, "understated")
+        .when(tolerance > F.least(move, F.lit(STARTING_BALANCE / 2)), "inconclusive")
         .otherwise("confirmed")
     )
-    return recomputed.withColumns({"difference": difference, "verdict": verdict})
+    judged = {"difference": difference, "tolerance": tolerance, "verdict": verdict}
+    return recomputed.withColumns(judged)
 
 
 def _landmark_ends(plays: DataFrame) -> list[int]:
@@ -117,20 +125,28 @@ def _landmark_ends(plays: DataFrame) -> list[int]:
 
 
 def _with_returns(
-    positions: DataFrame, ticks: DataFrame, landmark_ends: list[int], max_age_ms: int | None = None
+    positions: DataFrame, ticks: DataFrame, landmark_ends: list[int], dated: bool = False
 ) -> DataFrame:
-    """Price distinct positions in `coin` that were held from the round's start to `sell_time`."""
-    start = F.unix_millis("received_at") - _ROUND_MS
+    """Price distinct positions in `coin` that were held from the round's start to `sell_time`.
+
+    If `dated`, add `price_age_ms` for the staler of the two prices.
+    """
+    start, held = F.unix_millis("received_at") - _ROUND_MS, F.col("sell_time") * SECOND_MS
+    prices = priced(ticks).toDF("coin", "at", "price")
     rows = as_of_join(
         positions.withColumn("at", start).drop("received_at"),
-        priced(ticks).toDF("coin", "at", "price"),
+        prices.withColumn("price", F.struct("price", "at")) if dated else prices,
         key="coin",
         time="at",
         value="price",
-        max_age_ms=max_age_ms,
-        delays={"entry_price": F.lit(0), "exit_price": F.col("sell_time") * SECOND_MS},
+        delays={"entry_price": F.lit(0), "exit_price": held},
         max_delay_ms=_ROUND_MS,
         landmark_times=[end // 1000 - _ROUND_MS for end in landmark_ends],
     )
+    if dated:
+        bought, sold = F.col("entry_price"), F.col("exit_price")
+        ages = F.try_subtract("at", bought.at), F.try_subtract(F.col("at") + held, sold.at)
+        rows = rows.withColumn("price_age_ms", F.greatest(*ages))
+        rows = rows.withColumns({"entry_price": bought.price, "exit_price": sold.price})
     change = price_ratio("exit_price", "entry_price") - 1
     return rows.withColumn("leveraged_return", F.col("leverage") * change)

@@ -1,6 +1,12 @@
 """The queries on plays in DuckDB's SQL."""
 
-from tickplay.queries.shared_sql import EVERY_DELIVERY, EVERY_PLAY, FLAG_TOP, PRICED_TICKS
+from tickplay.queries.shared_sql import (
+    EVERY_DELIVERY,
+    EVERY_PLAY,
+    FLAG_TOP,
+    OLD_AND_NEW_PLAYS,
+    PRICED_TICKS,
+)
 
 CLICKSTREAM_SCAN = """
 SELECT * EXCLUDE (play_id, received_at) REPLACE (
@@ -182,19 +188,62 @@ held AS (
 ),
 recomputed AS (
     SELECT play_id, count(*) AS coins,
-        CASE WHEN bool_and(coalesce(leverage > 0 AND bought_at - bought.trade_timestamp <= 900000
-                AND sold_at - given.trade_timestamp <= 900000, false))
+        bool_and(coalesce(leverage > 0 AND bought.price > 0, false)) AS is_complete,
+        CASE WHEN is_complete
             THEN 1000000 * avg(greatest(0, 1 + leverage * (given.price / bought.price - 1)))
-        END AS expected_balance
+        END AS expected_balance,
+        CASE WHEN is_complete THEN
+            max(greatest(bought_at - bought.trade_timestamp, sold_at - given.trade_timestamp))
+        END AS price_age_ms
     FROM held
     ASOF LEFT JOIN priced bought ON coin = bought.code AND bought_at >= bought.trade_timestamp
     ASOF LEFT JOIN priced given ON coin = given.code AND sold_at >= given.trade_timestamp
     GROUP BY play_id
 )
 SELECT play_id, leverage, balance AS reported_balance, coalesce(recomputed.coins, 0) AS coins,
-    expected_balance, balance - expected_balance AS difference,
+    expected_balance, price_age_ms, balance - expected_balance AS difference,
+    CASE WHEN is_complete THEN 1e4 * leverage * sqrt(greatest(1, price_age_ms / 900000)) END
+        AS tolerance,
     CASE WHEN balance < 0 THEN 'impossible' WHEN difference IS NULL THEN 'unverifiable'
-        WHEN abs(difference) <= 1e4 * leverage THEN 'confirmed'
-        WHEN difference > 0 THEN 'overstated' ELSE 'understated' END AS verdict
+        WHEN difference > tolerance THEN 'overstated'
+        WHEN difference < -tolerance THEN 'understated'
+        WHEN tolerance > least(abs(expected_balance - 1e6), 5e5) THEN 'inconclusive'
+        ELSE 'confirmed' END AS verdict
 FROM parsed LEFT JOIN recomputed USING (play_id) WHERE finite_balance IS NOT NULL
 """
+
+PLAY_DRIFT_REPORT = f"""
+WITH {OLD_AND_NEW_PLAYS},
+stacked AS (
+    SELECT CASE WHEN is_posted THEN play_day END AS play_day,
+        unnest(['remainingtime_1', 'remainingtime_2', 'remainingtime_3', 'userselltime_1',
+            'userselltime_2', 'userselltime_3', 'leverage', 'airecommend_1', 'airecommend_2',
+            'balance']) AS field,
+        unnest([remainingtime_1, remainingtime_2, remainingtime_3, sells[1].sell_time,
+            sells[2].sell_time, sells[3].sell_time, leverage, CAST(airecommend_1 AS INTEGER),
+            CAST(airecommend_2 AS INTEGER), finite_balance]) AS value
+    FROM parsed
+),
+sides AS (
+    SELECT play_day, field, value, true AS is_new FROM stacked WHERE play_day IS NOT NULL
+    UNION ALL
+    SELECT days.play_day, field, value, false
+    FROM stacked, (SELECT DISTINCT play_day FROM parsed WHERE is_posted) days
+    WHERE stacked.play_day IS NULL
+),
+gaps AS (
+    SELECT *, abs(
+        count(value) FILTER (is_new) OVER so_far
+            / nullif(count(value) FILTER (is_new) OVER whole, 0)
+        - count(value) FILTER (NOT is_new) OVER so_far
+            / nullif(count(value) FILTER (NOT is_new) OVER whole, 0)) AS gap
+    FROM sides
+    WINDOW whole AS (PARTITION BY play_day, field),
+        so_far AS (PARTITION BY play_day, field ORDER BY value)
+)
+SELECT play_day, field,
+    100 * avg(CAST(value IS NULL AS INTEGER)) FILTER (NOT is_new) AS old_missing_ratio,
+    100 * avg(CAST(value IS NULL AS INTEGER)) FILTER (is_new) AS new_missing_ratio,
+    max(gap) AS distance
+FROM gaps GROUP BY play_day, field
+"""

@@ -75,6 +75,13 @@ accepted AS (
     WHERE json_type(doc) = 'OBJECT'
 )"""
 
+# `parsed`: each earlier play and each accepted post once; `is_posted` tells them apart.
+OLD_AND_NEW_PLAYS = f"""{ACCEPTED_POSTS},
+landed AS (
+    SELECT DISTINCT ON (play_id) *, false AS is_posted FROM game_plays
+    UNION ALL BY NAME SELECT *, post_id AS play_id, true AS is_posted FROM accepted
+), {PARSE_LANDED}"""
+
 
 def _written_number(name: str) -> str:
     """A member's digits as written. DuckDB's JSON functions would round them to a double."""
