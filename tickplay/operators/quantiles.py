@@ -13,6 +13,7 @@ from tickplay.operators.joins import join_null_safe
 _BINS_PER_DOUBLING = 16
 _BINS_PER_PASS = 4096
 _RANGES_PER_CORE = 4
+_ROWS_PER_RANGE = 5_000_000
 _MAX_RANGES = 20_000
 
 
@@ -50,9 +51,9 @@ def exact_quantile(rows: DataFrame, column: str, percent: int) -> float | None:
 
 
 def value_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Ascending values that cut a column of finite doubles into a few ranges per core."""
+    """Ascending values that cut a column of finite doubles into ranges that sort quickly."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(_RANGES_PER_CORE * cores, _MAX_RANGES)
+    ranges = min(max(_RANGES_PER_CORE * cores, rows.count() // _ROWS_PER_RANGE), _MAX_RANGES)
     fractions = [step / ranges for step in range(1, ranges)]
     return sorted(set(rows.approxQuantile(column, fractions, 0.25 / ranges))) or [0.0]
 

@@ -5,6 +5,7 @@ lets only a few rows per slice meet in a per-key window. A slice is named by an
 that never falls along the order, such as the minute of a timestamp.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from tickplay.operators.picking import Order
 
 _STEPS_PER_SLICE = 1440
 _MIN_SPAN = 5
+# With less weight than this, not even the largest amount shows in a double of the smallest.
+_NO_WEIGHT = 1e-60
 
 
 def with_previous(
@@ -127,7 +130,7 @@ def with_exponential_averages(
 
     Rows are unique in `key` and the integer `step`. With d = (span - 1) / (span + 1), row i of a
     slice has the average d^i * (opening + (1 - d) * sum of value_j / d^j): a running sum. The
-    average that a slice opens with is folded from one summary per earlier slice.
+    average that a slice opens with comes from one summary per earlier slice.
     """
     if min(spans.values()) < _MIN_SPAN:
         raise ValueError(f"spans below {_MIN_SPAN} would overflow the weights within a slice")
@@ -148,24 +151,28 @@ def with_exponential_averages(
         F.max("_row").alias("_rows"),
         *(F.max_by(name, "_row").alias(name) for name in decays),
     )
-    by_slice = Window.partitionBy(key).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    histories = summaries.select(
-        key,
-        "_slice",
-        F.first("_first").over(by_slice).alias("_seed"),
-        F.collect_list(F.struct("_rows", *decays)).over(earlier).alias("_earlier"),
-    )
-
-    def opening(name: str) -> Column:
-        def advance(average: Column, summary: Column) -> Column:
-            return average * F.pow(decays[name], summary["_rows"]) + summary[name]
-
-        return F.aggregate("_earlier", "_seed", advance).alias(name)
-
-    openings = histories.select(key, "_slice", F.struct(*map(opening, decays)).alias("_opening"))
+    openings = _opening_averages(summaries, key, decays)
     averages = [
         (F.col("_opening")[name] * F.pow(decay, "_row") + F.col(name)).alias(name)
         for name, decay in decays.items()
     ]
     return join_null_safe(local, openings, [key, "_slice"]).select(*rows.columns, *averages)
+
+
+def _opening_averages(summaries: DataFrame, key: str, decays: Mapping[str, float]) -> DataFrame:
+    """For each slice, the averages after all earlier ones, as `_opening`.
+
+    A stretch of n rows turns an average a into a * d^n + its own part. Each round joins every
+    stretch with the equally long one before it, until all that lies further back has no weight.
+    """
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    seed = F.when(F.lag("_slice").over(by_slice).isNull(), F.col("_first")).otherwise(0.0)
+    stretches = summaries.withColumns(
+        {name: seed * F.pow(decay, "_rows") + F.col(name) for name, decay in decays.items()}
+    )
+    for doubling in range(math.ceil(math.log(_NO_WEIGHT, max(decays.values()))).bit_length()):
+        before = {name: F.lag(name, 2**doubling, 0).over(by_slice) for name in ("_rows", *decays)}
+        before |= {name: before[name] * F.pow(decay, "_rows") for name, decay in decays.items()}
+        stretches = stretches.withColumns({name: before[name] + F.col(name) for name in before})
+    averages = [F.coalesce(F.lag(name).over(by_slice), "_first").alias(name) for name in decays]
+    return stretches.select(key, "_slice", F.struct(*averages).alias("_opening"))

@@ -21,6 +21,7 @@ from tickplay.plans.plays import (
     usual_coins,
     with_top_flag,
 )
+from tickplay.session import materialize
 
 BALANCE_PERCENTS = (10, 25, 50, 75, 90, 99)
 SELL_TIME_PERCENTS = (25, 50, 75, 90)
@@ -105,16 +106,17 @@ def daily_report(plays: DataFrame) -> DataFrame:
         "username",
         "airecommend_1",
         "airecommend_2",
+        finite("balance").alias("balance"),
     )
+    unique = materialize(unique, "daily-plays")
     activity = unique.groupBy("play_day").agg(
         F.count("*").alias("plays"),
         F.count_distinct("username").alias("players"),
         *(F.count_if(f"airecommend_{hint}").alias(f"hint_{hint}_plays") for hint in HINTS),
     )
 
-    finished = plays.where(is_finite("balance"))
-    dated = unique_plays(finished, utc_day("received_at").alias("play_day"), "balance")
-    counts = dated.groupBy("play_day", "balance").count()
+    finished = unique.where(F.col("balance").isNotNull())
+    counts = finished.groupBy("play_day", "balance").count()
     ranged = with_value_range(counts, "balance", value_cuts(finished, "balance"))
     ranked = with_running_total(ranged, ["play_day"], ["balance"], F.col("_range"), F.col("count"))
     is_top = F.col("running") >= quantile_rank(F.col("total"), TOP_PERCENTILE)

@@ -135,12 +135,13 @@ def tally(plays: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> Data
 def add_tallies(tallies: DataFrame) -> DataFrame:
     """Add up the tallies of equal snapshot and group.
 
-    A snapshot ends up as one file, so one shuffle by snapshot serves the sums, the ratios and the
-    write alike.
+    Coins are free text, so their groups are added up by all tasks. The other snapshots have a few
+    rows each, and one shuffle by snapshot serves their sums, their ratios and the write alike.
     """
     groups = [name for name in tallies.columns if name == "snapshot" or name in _KEY_TYPES]
     sums = [F.sum(name).alias(name) for name in tallies.columns if name not in groups]
-    return tallies.repartition("snapshot").groupBy(groups).agg(*sums)
+    dealt = tallies if "coin" in groups else tallies.repartition("snapshot")
+    return dealt.groupBy(groups).agg(*sums)
 
 
 def figures(tallies: DataFrame, snapshots: Sequence[Snapshot] = FULL_REPORT) -> DataFrame:
