@@ -111,3 +111,8 @@ def test_drift_looks_past_any_number_of_unusable_fetches(spark, fetches):
     table = frame(spark, "market_codes", [{"market": "B"}])
     drift = table_drift(frame(spark, "market_feed", rows), table)
     assert_rows(drift, [("A", "new", [], 1), ("B", "delisted", [], 1)])
+
+
+def test_plays_without_an_id_are_refused_rather_than_merged(spark, tmp_path):
+    with pytest.raises(Exception, match="a play has no play_id"):
+        store_daily_report(plays(spark, {"play_id": None}), str(tmp_path))

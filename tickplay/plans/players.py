@@ -14,7 +14,14 @@ from tickplay.functions.times import MINUTE_MS, period_of, utc_day
 from tickplay.operators.bursts import time_slices
 from tickplay.operators.picking import first_per_key, top_per_group
 from tickplay.operators.sequences import with_previous
-from tickplay.plans.plays import STARTING_BALANCE, coin_set, named_plays, unique_plays, used_hint
+from tickplay.plans.plays import (
+    STARTING_BALANCE,
+    coin_set,
+    named_plays,
+    play_key,
+    unique_plays,
+    used_hint,
+)
 
 BOARD_SIZE = 100
 SESSION_PAUSE_MS = 30 * MINUTE_MS
@@ -40,7 +47,13 @@ def with_previous_play(
 
 
 def profiles(plays: DataFrame) -> DataFrame:
-    """One row per player: activity, balances, usual leverage and favourite coin."""
+    """One row per player: activity, balances, usual leverage and favourite coin.
+
+    If the plays say whether they were posted, `new_plays` counts those that were.
+    """
+    key = play_key(plays)
+    counted = {"new_plays": "is_posted"} if "is_posted" in key else {}
+    counted["hint_plays"] = "hinted"
     unique = unique_plays(
         named_plays(plays),
         "username",
@@ -50,10 +63,10 @@ def profiles(plays: DataFrame) -> DataFrame:
         finite("balance").alias("balance"),
         (used_hint(1) | used_hint(2)).alias("hinted"),
     )
-    finish = F.when(F.col("balance").isNotNull(), F.struct("received_at", "play_id", "balance"))
+    finish = F.when(F.col("balance").isNotNull(), F.struct("received_at", *key, "balance"))
     by_leverage = unique.groupBy("username", "leverage").agg(
         F.count("*").alias("plays"),
-        F.count_if("hinted").alias("hint_plays"),
+        *(F.count_if(flag).alias(name) for name, flag in counted.items()),
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.count("balance").alias("balances"),
@@ -64,7 +77,7 @@ def profiles(plays: DataFrame) -> DataFrame:
     usage = F.when(F.col("leverage").isNotNull(), F.struct(-F.col("plays"), "leverage"))
     overall = by_leverage.groupBy("username").agg(
         F.sum("plays").alias("plays"),
-        F.sum("hint_plays").alias("hint_plays"),
+        *(F.sum(name).alias(name) for name in counted),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.try_divide(F.sum("sum"), F.sum("balances")).alias("avg_balance"),

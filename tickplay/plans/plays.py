@@ -74,12 +74,29 @@ def narrow_page_times(plays: DataFrame) -> DataFrame:
     return plays.withColumns({f"remainingtime_{page}": page_time(page) for page in PAGES})
 
 
+def identify(landed: DataFrame) -> DataFrame:
+    """Give plays that have either a `play_id` or a `post_id` one identity.
+
+    The gateway numbers plays and posts independently, so a number alone could mean two plays. It
+    becomes `play_id` in both cases, and `is_posted` says which kind it is.
+    """
+    identity = {"is_posted": F.col("play_id").isNull(), "play_id": _required("play_id", "post_id")}
+    return landed.withColumns(identity).drop("post_id")
+
+
+def play_key(plays: DataFrame) -> list[str]:
+    """The columns that tell plays apart. In their order, earlier plays come before posted ones."""
+    return [name for name in ("is_posted", "play_id") if name in plays.columns]
+
+
 def unique_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
-    """`play_id` and `columns`, once per play however often it was delivered.
+    """The `play_key` and `columns`, once per play however often it was delivered.
 
-    Deliveries of a play are exact copies, so only the columns in use have to be shuffled.
+    Deliveries of a play are exact copies, so only the columns in use have to be shuffled. A play
+    without an id is an error, since it could not be told from others.
     """
-    return plays.select("play_id", *columns).distinct()
+    identified = plays.withColumn("play_id", _required("play_id"))
+    return identified.select(*play_key(plays), *columns).distinct()
 
 
 def named_plays(plays: DataFrame) -> DataFrame:
@@ -115,9 +132,9 @@ def top_plays(plays: DataFrame) -> DataFrame:
 
 def normalize(plays: DataFrame) -> DataFrame:
     """One typed row per play, with its day and with the JSON text parsed into arrays."""
-    parsed = plays.distinct().withColumn("sells", F.array(*map(sell, SELL_COLUMNS)))
-    return parsed.select(
-        "play_id",
+    unique = unique_plays(plays, *(name for name in plays.columns if name not in play_key(plays)))
+    return unique.withColumn("sells", F.array(*map(sell, SELL_COLUMNS))).select(
+        *play_key(plays),
         utc_day("received_at").alias("play_day"),
         "username",
         F.coalesce(coin_list(), F.array()).alias("coins"),
@@ -157,3 +174,7 @@ def sell_events(plays: DataFrame) -> DataFrame:
     sells = stack_sells(held, "play_id", "held").where(F.col("coin").isNotNull())
     selected = F.coalesce(F.array_contains("held", F.col("coin")), F.lit(False))
     return sells.select("play_id", "slot", "coin", "sell_time", selected.alias("selected"))
+
+
+def _required(*ids: str) -> Column:
+    return F.coalesce(*ids, F.raise_error(f"a play has no {' and no '.join(ids)}"))

@@ -41,6 +41,8 @@ PLAY = schema_of(
 LANDED_PLAY = schema_of(schema_of(play_id=LONG, received_at=INSTANT), PLAY)
 POST = schema_of(post_id=LONG, received_at=INSTANT, body=TEXT)
 POSTED_PLAY = schema_of(schema_of(post_id=LONG, received_at=INSTANT), PLAY)
+# A landing folder may hold both kinds; each play then has one of the two ids.
+LANDED_OR_POSTED_PLAY = schema_of(LANDED_PLAY, post_id=LONG)
 LANDING_FILE = schema_of(file_path=TEXT, modified_at=INSTANT, file_bytes=BinaryType())
 
 # What the exchange says about a trade.
