@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickplay.jobs.ticks import publish_quote_board, store_candles
-from tickplay.plans import comovement, frames, price_quality, prices
+from tickplay.plans import comovement, frames, price_quality, prices, wipeouts
 from tickplay.session import scratch_folder
 from tickplay.sources.tables import read_table, read_tables
 
@@ -78,3 +78,8 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices that leap away from both of their neighbours."""
     return price_quality.spikes(read_table(spark, data_dir, "tick_store"))
+
+
+def leverage_wipeout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon positions at each leverage would have lost their whole stake."""
+    return wipeouts.wipeout_backtest(read_table(spark, data_dir, "tick_store"))

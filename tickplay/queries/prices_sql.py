@@ -194,3 +194,20 @@ SELECT * EXCLUDE (above, below), CASE WHEN above > 1.03 THEN above ELSE below EN
 FROM neighboured
 WHERE price_before IS NOT NULL AND price_after IS NOT NULL AND (above > 1.03 OR below < 1 / 1.03)
 """
+
+LEVERAGE_WIPEOUT_BACKTEST = f"""
+WITH {PRICED_TICKS},
+positions AS (SELECT *, unnest(CAST([2, 5, 10, 25, 50, 100] AS BIGINT[])) AS leverage FROM priced),
+lives AS (
+    SELECT bought.code, leverage, bought.trade_timestamp,
+        min(later.trade_timestamp) - bought.trade_timestamp AS lifetime
+    FROM positions bought JOIN priced later ON later.code = bought.code
+        AND later.trade_timestamp > bought.trade_timestamp
+        AND later.trade_price * leverage <= bought.trade_price * (leverage - 1)
+    GROUP BY bought.code, leverage, bought.trade_timestamp
+)
+SELECT code, leverage, count(*) AS positions, count(lifetime) AS wiped_out,
+    count(*) FILTER (lifetime <= 60000) AS wiped_in_round,
+    list(lifetime ORDER BY lifetime)[(count(lifetime) + 1) // 2] AS median_lifetime_ms
+FROM positions LEFT JOIN lives USING (code, leverage, trade_timestamp) GROUP BY code, leverage
+"""
