@@ -7,6 +7,10 @@ import pytest
 from tests.comparing import assert_rows, run_sql
 from tickplay import cli
 from tickplay.queries import markets_sql, prices_sql, report_sql, streams_sql
+from tickplay.queries.shared_sql import OLD_AND_NEW_PLAYS
+from tickplay.sinks.versioned import read_stored
+
+_PLAYS_PER_DAY = f"WITH {OLD_AND_NEW_PLAYS} SELECT play_day, count(*) plays FROM parsed GROUP BY 1"
 
 # Commands that build on each other, with {d} for the data folder and {o} for the outputs, and a
 # pattern for the files that they must leave, or the statement for what they export to {o}/rows.
@@ -25,7 +29,7 @@ SCRIPTS = {
         """insert-ticks --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/q \
             --progress {o}/p --seed {d}/tick_store.parquet --batch-size 1
         fold-log --log {d}/tick_messages.parquet --store {o}/store --quarantine {o}/q --insert-only
-        read-store --store {o}/store --output {o}/rows""",
+        read-table --table {o}/store --output {o}/rows""",
         streams_sql.TICK_FIRST_WINS_STREAM,
     ),
     "markets": (
@@ -71,30 +75,63 @@ SCRIPTS = {
         "r/live_leaderboard.json",
     ),
     "trending_coins": (
-        "trending-coins --plays {d}/game_plays.parquet --table {o}/t --progress {o}/p",
-        "t/ranking/versions/*.json",
+        """trending-coins --plays {d}/game_plays.parquet --table {o}/t --progress {o}/p
+        read-table --table {o}/t --output {o}/rows""",
+        streams_sql.TRENDING_COINS_STREAM,
     ),
     "coin_demand": (
         """coin-demand --posts {d}/play_posts.parquet --frames {d}/ticker_feed.parquet \
-            --table {o}/t --progress {o}/p""",
-        "t/windows/versions/*.json",
+            --table {o}/t --progress {o}/p --batch-size 1
+        read-table --table {o}/t --output {o}/rows""",
+        "rows/*.parquet",
     ),
     "live_quotes": (
-        "live-quotes --log {d}/tick_messages.parquet --table {o}/t --progress {o}/p",
-        "t/versions/*.json",
+        """live-quotes --log {d}/tick_messages.parquet --table {o}/t --progress {o}/p
+        read-table --table {o}/t --output {o}/rows""",
+        streams_sql.LATEST_QUOTES_STREAM,
     ),
     "live_candles": (
         """live-candles --log {d}/tick_messages.parquet --table {o}/t --quarantine {o}/q \
-            --progress {o}/p""",
-        "t/candles/versions/*.json",
+            --progress {o}/p --batch-size 1
+        read-table --table {o}/t --output {o}/rows""",
+        streams_sql.PRICE_CANDLES_STREAM,
     ),
     "drop_repeats": (
-        "drop-repeats --log {d}/tick_messages.parquet --table {o}/t --horizon 30 --progress {o}/p",
-        "t/day=*/*.parquet",
+        """drop-repeats --log {d}/tick_messages.parquet --table {o}/t --horizon 30 --progress {o}/p
+        read-table --table {o}/t --output {o}/rows""",
+        "t/day=*/hour=*/span=*/*.parquet",
     ),
     "jump_alerts": (
-        "jump-alerts --frames {d}/ticker_feed.parquet --table {o}/t --progress {o}/p",
-        "t/alerts/day=*/*.parquet",
+        """jump-alerts --frames {d}/ticker_feed.parquet --table {o}/t --progress {o}/p
+        read-table --table {o}/t --output {o}/rows""",
+        streams_sql.PRICE_JUMP_ALERTS_STREAM,
+    ),
+    "store_changes": (
+        """store-changes --log {d}/tick_messages.parquet --store {o}/store --table {o}/t \
+            --quarantine {o}/q --progress {o}/p --seed {d}/tick_store.parquet
+        read-table --table {o}/t --output {o}/rows""",
+        streams_sql.TICK_STORE_CHANGES_STREAM,
+    ),
+    "posts_to_profiles": (
+        """posts-to-profiles --posts {d}/play_posts.parquet --plays {o}/plays --quarantine {o}/q \
+            --table {o}/t --progress {o}/p --seed {d}/game_plays.parquet
+        read-table --table {o}/t/daily_report --output {o}/rows""",
+        _PLAYS_PER_DAY,
+    ),
+    "compact_landing": (
+        """compact-landing --plays {d}/game_plays.parquet --table {o}/t
+        read-table --table {o}/t/plays --output {o}/rows""",
+        "SELECT * EXCLUDE (play_id, received_at) FROM game_plays",
+    ),
+    "landed_posts": (
+        """posts-to-report --posts {d}/play_posts.parquet --plays {o}/plays --quarantine {o}/q \
+            --results {o}/r --progress {o}/p --seed {d}/game_plays.parquet
+        typed-plays --plays {o}/plays --table {o}/typed
+        player-profiles --plays {o}/plays --table {o}/profiles
+        trending-coins --plays {o}/plays --table {o}/trends --progress {o}/p2
+        daily-report --plays {o}/plays --table {o}/t
+        read-table --table {o}/t --output {o}/rows""",
+        _PLAYS_PER_DAY,
     ),
     "player_profiles": (
         "player-profiles --plays {d}/game_plays.parquet --table {o}/t",
@@ -130,6 +167,17 @@ def test_commands_leave_their_outputs(spark, awkward_dir, outputs, name):
         assert_rows(spark.read.parquet(f"{folder}/rows").select(expected.column_names), expected)
     else:
         assert any(file.stat().st_size for file in folder.glob(outcome))
+    if name == "landed_posts":
+        _assert_each_play_counts_once(spark, awkward_dir, folder)
+
+
+def _assert_each_play_counts_once(spark, data_dir, folder):
+    """The posts' ids are also ids of earlier plays, and many plays agree in most columns."""
+    expected = run_sql(data_dir, f"WITH {OLD_AND_NEW_PLAYS} SELECT is_posted, play_id FROM parsed")
+    assert_rows(read_stored(spark, f"{folder}/typed").select(expected.column_names), expected)
+    assert_rows(spark.read.parquet(f"{folder}/trends/seen").select(expected.column_names), expected)
+    profiles = run_sql(data_dir, streams_sql.PLAY_POSTS_TO_PROFILES)
+    assert_rows(read_stored(spark, f"{folder}/profiles"), profiles)
 
 
 def test_a_wrong_location_is_not_taken_for_an_empty_store(spark, tmp_path):

@@ -1,14 +1,21 @@
 """Loading and auditing landed files, some of them deliberately broken."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, files_under
-from tests.made_up import landed_files, parquet_bytes, write_folder
+from tests.made_up import NAN, at, landed_files, parquet_bytes, write_folder
+from tickplay.jobs import landing as compaction
+from tickplay.jobs.report import load_and_account, publish_report, read_skipped
+from tickplay.plans.report import SNAPSHOTS
 from tickplay.queries.plays import landing_file_audit
+from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources import file_sets
 from tickplay.sources.landing import load_landing_folder
+from tickplay.sources.schemas import PLAY
 
 COLUMNS = ("file_path", "username", "remainingtime_1", "leverage", "balance")
 USABLE_ROWS = [
@@ -20,10 +27,9 @@ USABLE_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("max_excluded", [0, 6, 7, 100])
-def test_usable_files_are_loaded_and_the_rest_reported(spark, tmp_path, max_excluded):
+def test_usable_files_are_loaded_and_the_rest_reported(spark, tmp_path):
     files = landed_files()
-    loaded = load_landing_folder(spark, write_folder(tmp_path, files), max_excluded=max_excluded)
+    loaded = load_landing_folder(spark, write_folder(tmp_path, files))
     assert_rows(loaded.plays.select(*COLUMNS), USABLE_ROWS)
     assert_rows(
         loaded.skipped.where("length(reason) > 0").select("file_path", "status"),
@@ -39,27 +45,76 @@ def test_content_decides_not_the_name(spark, tmp_path, path):
     assert_rows(loaded.plays.select("file_path", "leverage"), [(path, 1), ("plain", 2)])
 
 
-def test_uncommitted_output_of_writers_has_not_landed(spark, tmp_path):
-    content = parquet_bytes(leverage=[1])
-    files = {"a": content, "_temporary/0/b": content, "posts/_staging-1f/c": content}
+def test_every_file_is_loaded_or_reported_whatever_its_name(spark, tmp_path):
+    names = ["a/x.parquet", "a/_metadata", "_temporary/y", "_staging-1/z", "_spark_metadata/0"]
+    files = dict.fromkeys(names, parquet_bytes(leverage=[1])) | {"_SUCCESS": b"", ".a/.b": b"x"}
     loaded = load_landing_folder(spark, write_folder(tmp_path, files))
-    assert_rows(loaded.plays.select("file_path"), [("a",)])
+    assert_rows(loaded.plays.select("file_path"), [(name,) for name in names])
+    assert_rows(loaded.skipped.select("file_path"), [("_SUCCESS",), (".a/.b",)])
+    assert loaded.audit.groupBy().sum("row_count").first()[0] == len(names)
+
+
+def test_many_files_in_many_folders_are_all_accounted_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sets, "_FOLDERS_PER_TASK", 4)
+    files = {f"{n % 7}/{n % 30}/{n}": parquet_bytes(leverage=[n]) for n in range(300)}
+    broken = {f"{n % 7}/notes-{n}": b"no plays" for n in range(150)}
+    folder = write_folder(tmp_path / "landing", files | broken)
+    loaded = load_and_account(spark, folder, f"{tmp_path}/audit")
+    assert_rows(loaded.plays.select("file_path", "leverage"), list(zip(files, range(300))))
+    assert_rows(read_skipped(spark, f"{tmp_path}/audit").select("file_path"), [*zip(broken)])
 
 
-def test_many_small_files_are_copied_into_a_few(spark, tmp_path):
-    count = 1001 + spark.sparkContext.defaultParallelism
-    files = {f"{number % 30}/{number}": parquet_bytes(leverage=[number]) for number in range(count)}
-    loaded = load_landing_folder(spark, write_folder(tmp_path, files | {"notes": b"no plays"}))
-    assert_rows(loaded.plays.select("file_path", "leverage"), list(zip(files, range(count))))
-    assert len(loaded.plays.inputFiles()) <= spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("good_files", [1, 10])
+def test_a_damaged_page_rejects_its_file_even_in_an_unused_column(spark, tmp_path, good_files):
+    sound = parquet_bytes(userName=["eve"] * 10, balance=[100.0] * 10)
+    files = {f"{n}": parquet_bytes(balance=[1.0] * (10 // good_files)) for n in range(good_files)}
+    files["damaged"] = sound[:4] + b"\xff" * 12 + sound[16:]
+    assert len(pq.read_table(pa.BufferReader(files["damaged"]), columns=["balance"])) == 10
+    folder = write_folder(tmp_path / "landing", files)
+    publish_report(spark, folder, f"{tmp_path}/results", [SNAPSHOTS["avg_balance"]])
+    assert (tmp_path / "results/avg_balance.json").read_text() == '{"avg_balance":1.0}\n'
+
+
+def test_only_new_and_changed_files_are_judged_again(spark, tmp_path):
+    content = parquet_bytes(leverage=[1])
+    landing, record = tmp_path / "landing", f"{tmp_path}/record"
+    write_folder(landing, dict.fromkeys(["disguised", "mended", "removed"], bytes(len(content))))
+    assert load_landing_folder(spark, str(landing), record).skipped_files == 3
+    judged_at = (landing / "disguised").stat().st_mtime_ns
+    write_folder(landing, dict.fromkeys(["disguised", "mended", "new"], content))
+    os.utime(landing / "disguised", ns=(judged_at, judged_at))
+    (landing / "removed").unlink()
+    assert_rows(
+        load_landing_folder(spark, str(landing), record).audit.select("file_path", "status"),
+        [("disguised", "unreadable"), ("mended", "ok"), ("new", "ok")],
+    )
 
 
-def test_a_large_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_sets, "_BYTES_PER_PIECE", 1000)
-    pq.write_table(pa.table({"leverage": range(500)}), tmp_path / "_large", row_group_size=30)
-    loaded = load_landing_folder(spark, str(tmp_path))
-    assert_rows(loaded.plays.select("leverage"), [(number,) for number in range(500)])
-    assert_rows(loaded.audit.select("status", "row_count"), [("ok", 500)])
+def test_compaction_takes_each_file_once_over_runs_and_stops(spark, tmp_path, monkeypatch):
+    landing, table = tmp_path / "landing", f"{tmp_path}/table"
+    monkeypatch.setattr(compaction, "MOST_RUNS_PER_DAY", 2)
+
+    def land(day, **files):
+        write_folder(landing, files)
+        for name in files:
+            os.utime(landing / name, (0, at(days=day).timestamp()))
+
+    land(0, a=parquet_bytes(balance=[1.0, NAN]), _b=parquet_bytes(remainingTime_1=[2**40]))
+    land(1, c=b"no plays")
+    compaction.compact_landing(spark, str(landing), table)
+    land(0, late=parquet_bytes(balance=[3.0]), a=b"not opened again")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(VersionedTable, "append", None)
+        compaction.compact_landing(spark, str(landing), table)
+    first, second = at().date(), at(days=1).date()
+    unchanged = (second, 0, 1, 0, None)
+    assert_rows(compaction.compaction_account(spark, table), [(first, 2, 0, 3, 1.0), unchanged])
+
+    for _ in range(2):
+        compaction.compact_landing(spark, str(landing), table)
+    assert_rows(compaction.compaction_account(spark, table), [(first, 3, 0, 4, 2.0), unchanged])
+    (file,) = compaction.open_compacted_plays(spark, table).read().inputFiles()
+    assert spark.read.schema(PLAY).parquet(file).where(f"remainingTime_1 = {2**40}").count() == 1
 
 
 def test_the_audit_counts_rows_and_drifted_columns(spark, awkward_dir):

@@ -1,9 +1,18 @@
-"""The jobs on a Hadoop file system that neither Python nor PyArrow can open."""
+"""The jobs on a Hadoop file system whose scheme neither Python nor PyArrow knows."""
 
 import pytest
 
 from tests.comparing import assert_rows, files_under
-from tests.made_up import START_MS, landed_files, message, payload, tick, write_file, write_folder
+from tests.made_up import (
+    START_MS,
+    landed_files,
+    message,
+    parquet_bytes,
+    payload,
+    tick,
+    write_file,
+    write_folder,
+)
 from tickplay.jobs.report import publish_report
 from tickplay.jobs.ticks import open_dead_letters, open_store
 from tickplay.plans.report import SNAPSHOTS
@@ -25,7 +34,15 @@ def test_the_report_skips_broken_files_and_replaces_snapshots(spark, tmp_path, m
     write_folder(tmp_path / "results", {"avg_balance.json": b"old"})
     publish_report(spark, f"{mounted}/landing", f"{mounted}/results", [SNAPSHOTS["avg_balance"]])
     assert files_under(tmp_path / "results")["avg_balance.json"] == b'{"avg_balance":1.5}\n'
-    assert load_landing_folder(spark, f"{mounted}/landing", max_excluded=0).plays.count() == 5
+
+
+def test_a_folder_gives_the_same_by_any_of_its_names(spark, tmp_path, mounted):
+    files = landed_files() | {"_hidden/.too": parquet_bytes(leverage=[1])}
+    local = load_landing_folder(spark, write_folder(tmp_path / "landing", files))
+    remote = load_landing_folder(spark, f"{mounted}/landing")
+    assert (remote.plays.count(), remote.skipped_files) == (6, 7)
+    assert_rows(remote.plays, local.plays)
+    assert_rows(remote.audit, local.audit)
 
 
 def test_the_consumer_resumes(spark, tmp_path, mounted):

@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_rows, files_under
 from tests.made_up import NAN, landed_files, parquet_bytes, plays, write_folder
 from tickplay.folders import Folder
-from tickplay.jobs.report import publish_report
+from tickplay.jobs.report import publish_report, read_skipped
 from tickplay.plans.plays import top_plays
 from tickplay.plans.report import SNAPSHOTS, figures, tally
 
@@ -88,16 +88,17 @@ def test_a_rerun_after_a_stop_replaces_all_twenty_files(spark, tmp_path, monkeyp
     results = write_folder(tmp_path / "results", {f"{name}.json": b"old" for name in SNAPSHOTS})
     move_over = Folder.move_over
 
-    def move_and_stop(*arguments):
-        move_over(*arguments)
-        raise OSError("stopped")
+    def move_and_stop(folder, *names):
+        move_over(folder, *names)
+        if folder.path == results:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "move_over", move_and_stop)
-        publish_report(spark, landing, results)
+        publish_report(spark, landing, results, audit_folder=f"{tmp_path}/audit")
     assert list(lines(tmp_path / "results").values()).count(["old"]) == 19
 
-    publish_report(spark, landing, results)
+    publish_report(spark, landing, results, audit_folder=f"{tmp_path}/audit")
     published = lines(tmp_path / "results")
     assert len(published) == len(list((tmp_path / "results").iterdir())) == 20
     assert ["old"] not in published.values()
@@ -119,7 +120,7 @@ def test_unusable_files_are_skipped_and_reported(spark, tmp_path, name):
     files[name] = files.pop("ok/usual.parquet")
     folder = write_folder(tmp_path / "landing", files)
     chosen = [SNAPSHOTS["leverage_ratio"], SNAPSHOTS["page_time_avg"]]
-    landing = publish_report(spark, folder, str(tmp_path / "results"), chosen)
+    landing = publish_report(spark, folder, f"{tmp_path}/results", chosen, f"{tmp_path}/audit")
     assert lines(tmp_path / "results") == {
         "leverage_ratio.json": [
             '{"count":4,"ratio":80.0}',
@@ -134,5 +135,7 @@ def test_unusable_files_are_skipped_and_reported(spark, tmp_path, name):
 @pytest.mark.parametrize("files", [{}, {"_SUCCESS": b""}, {"notes.txt": b"no plays"}])
 def test_earlier_snapshots_stay_without_usable_files(spark, tmp_path, files):
     results = write_folder(tmp_path / "results", {"coin_ratio.json": b"old"})
-    publish_report(spark, write_folder(tmp_path / "landing", files), results)
+    folder, audit = write_folder(tmp_path / "landing", files), f"{tmp_path}/audit"
+    publish_report(spark, folder, results, audit_folder=audit)
+    assert_rows(read_skipped(spark, audit).select("file_path"), [*zip(files)])
     assert files_under(tmp_path / "results") == {"coin_ratio.json": b"old"}

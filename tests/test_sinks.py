@@ -11,7 +11,9 @@ from pyspark.sql.types import DateType
 
 from tests.comparing import assert_rows, files_under
 from tests.made_up import at
+from tickplay.folders import Folder
 from tickplay.session import materialize, scratch_folder, temporary_scratch
+from tickplay.sinks import keyed, versioned
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable, read_stored, unused_paths
@@ -56,7 +58,7 @@ def test_a_job_can_read_the_version_that_it_replaces(spark, tmp_path):
 def test_replacing_a_day_leaves_the_others_and_lists_what_is_unused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COUNTS, "day")
     table.replace(counts(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
-    table.replace_days(counts(spark, (TUESDAY, 5)))
+    table.replace_parts(counts(spark, (TUESDAY, 5)))
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 5), (None, 3)])
     earlier_list, unused = unused_paths(spark, str(tmp_path))
     assert earlier_list.endswith("1.json")
@@ -83,26 +85,73 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     assert_rows(read_stored(spark, str(tmp_path)), [(MONDAY, 1)])
 
 
-def test_upserts_count_once_and_are_merged_as_they_pile_up(spark, tmp_path):
+def test_upserts_count_once_and_a_part_is_settled_when_the_stream_has_passed_it(
+    spark, tmp_path, capsys
+):
     def open_table():
-        return KeyedTable(spark, str(tmp_path), COUNTS, add_up, "day", fan_in=2)
+        return KeyedTable(spark, str(tmp_path), COUNTS, add_up, "day")
+
+    def is_shuffled(day):
+        open_table().read([str(day)]).explain()
+        return "Exchange" in capsys.readouterr().out
 
     open_table().seed(counts(spark, (MONDAY, 100), (TUESDAY, 100)))
-    for batch in "aabccdde":
-        open_table().upsert(counts(spark, (TUESDAY, 1), (TUESDAY, 1), (None, 1)), batch)
-    table, expected = open_table(), [(MONDAY, 100), (TUESDAY, 110), (None, 5)]
+    for batch, day in zip("aabccdde", [MONDAY] * 3 + [TUESDAY] * 5):
+        open_table().upsert(counts(spark, (day, 1), (day, 1), (None, 1)), batch)
+    table, expected = open_table(), [(MONDAY, 104), (TUESDAY, 106), (None, 5)]
     assert_rows(table.read(), expected)
-    assert_rows(table.read(table.days_of(counts(spark, (None, 0)))), [(None, 5)])
-    assert sorted(map(len, table.version().layout.values())) == [1, 2, 3]
+    assert_rows(table.read(table.parts_of(counts(spark, (None, 0)))), [(None, 5)])
+    assert is_shuffled(TUESDAY) and not is_shuffled(MONDAY)
 
-    with pytest.raises(ValueError, match="uncombined"):
+    with pytest.raises(ValueError, match="open parts"):
         read_stored(spark, str(tmp_path))
     monday = table.version().layout[str(MONDAY)]
-    table.compact()
+    table.settle()
     assert_rows(read_stored(spark, str(tmp_path)), expected)
     assert table.version().layout[str(MONDAY)] == monday
 
 
+def test_a_part_that_stays_busy_is_settled_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_WRITES", 3)
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_FOLDER", 2)
+    table, writes = KeyedTable(spark, str(tmp_path), COUNTS, add_up, "day"), []
+    for _ in range(5):
+        table.upsert(counts(spark, (MONDAY, 1)))
+        writes.append(len(table.version().layout[str(MONDAY)]))
+    assert writes == [1, 2, 1, 2, 1]
+    assert_rows(read_stored(spark, str(tmp_path)), [(MONDAY, 5)])
+
+
+def test_a_merge_stores_one_row_per_key_and_rewrites_only_its_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, add_up, "day")
+    table.merge(counts(spark, (MONDAY, 1), (TUESDAY, 1)))
+    monday = table.version().layout[str(MONDAY)]
+    for _ in range(2):
+        table.merge(counts(spark, (TUESDAY, 2)), "repeated batch")
+    assert_rows(read_stored(spark, str(tmp_path)), [(MONDAY, 1), (TUESDAY, 3)])
+    assert table.version().layout[str(MONDAY)] == monday
+
+
+def test_a_ledger_does_the_same_file_work_for_every_batch_of_a_day(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", RECORDS, ["id"], "time")
+    scan, move, opened, moved = Ledger._scan, Folder.move_new, [], []
+
+    def counting_scan(*arguments):
+        opened.append(len((rows := scan(*arguments)).inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Ledger, "_scan", counting_scan)
+    monkeypatch.setattr(Folder, "move_new", lambda *names: (moved.append(names[2]), move(*names)))
+    for batch in range(9):
+        # Three batches an hour, of which the second and third begin with a repeated row.
+        first = batch // 3 * 3600 + batch % 3 * 49
+        ledger.add(spark.range(first, first + 50).withColumn("time", F.timestamp_seconds("id")))
+    assert opened == [0, 1, 1] * 3
+    assert len(files_under(tmp_path)) == len(moved) == 9
+    assert all((tmp_path / "ledger" / name).is_dir() for name in moved)
+    assert ledger.read().count() == 3 * 148
+
+
 def test_a_ledger_takes_each_record_once_however_late(spark, tmp_path):
     ledger = Ledger(spark, f"{tmp_path}/ledger", RECORDS, ["id"], "time")
     old, new = (1, at(days=-400, microseconds=1)), (2, at(days=3))

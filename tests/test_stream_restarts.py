@@ -17,6 +17,8 @@ from tickplay.queries.shared_sql import DECODED_MESSAGES
 from tickplay.streaming.runner import CATCH_UP
 
 STREAMED_TABLES = {
+    "tick_store_changes_stream": ["tick_messages"],
+    "play_posts_to_profiles": ["play_posts"],
     "trending_coins_stream": ["game_plays"],
     "play_posts_to_report": ["play_posts"],
     "price_candles_stream": ["tick_messages"],
@@ -62,8 +64,6 @@ def outcomes(spark, tmp_path_factory, side_by_side):
     def run(name):
         running.folder, running.restarts = str(root / name / "outputs"), 0
         tables = awkward_tables()
-        if name == "price_jump_alerts_stream":
-            tables["ticker_feed"].sort(key=lambda row: (row["received_at"], row["frame_id"]))
         for table in tables.keys() - STREAMED_TABLES[name]:
             write_file(root / name / f"{table}.parquet", table, tables[table])
         for is_second in (False, True):

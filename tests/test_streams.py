@@ -9,12 +9,27 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_rows
-from tests.made_up import START, START_MS, at, frame, message, payload, tick, write_file
+from tests.comparing import assert_rows, files_under
+from tests.made_up import (
+    START,
+    START_MS,
+    at,
+    frame,
+    landed_files,
+    message,
+    parquet_bytes,
+    payload,
+    tick,
+    write_file,
+    write_folder,
+)
+from tickplay.jobs.report import publish_report, read_report, read_skipped
 from tickplay.jobs.ticks import open_dead_letters, open_store
+from tickplay.plans.report import ALL_PLAY_REPORT
+from tickplay.sinks.versioned import read_stored
 from tickplay.sources.message_log import FolderLog, KafkaLog
 from tickplay.sources.schemas import PLAY
-from tickplay.streaming import alerts, boards, plays, runner, ticks
+from tickplay.streaming import alerts, boards, changes, plays, runner, ticks
 from tickplay.streaming.runner import Pace, run_stream
 
 
@@ -162,7 +177,7 @@ def test_each_route_has_a_folder_and_follows_the_current_table(spark, log, deliv
         assert offsets(spark.read.parquet(f"{places[0]}/route={route}")) == [offset]
 
 
-def test_an_overtaken_frame_is_set_aside(spark, tmp_path, places):
+def test_a_late_frame_raises_corrects_and_withdraws_alerts(spark, tmp_path, places):
     table, _, progress = places
 
     def watch(*trades):
@@ -173,11 +188,52 @@ def test_an_overtaken_frame_is_set_aside(spark, tmp_path, places):
         ]
         write_file(tmp_path / "frames", "ticker_feed", rows)
         alerts.raise_jump_alerts(spark, str(tmp_path / "frames"), table, progress)
-
-    watch((2, 100.0))
-    watch((1, 500.0), (30, 103.0), (31, 104.0))
-    assert_rows(alerts.open_alerts(spark, table).read().select("frame_id"), [(30,)])
-    assert_rows(alerts.open_overtaken_frames(spark, table).read().select("frame_id"), [(1,)])
+        return alerts.open_alerts(spark, table).read().select("frame_id", "previous_price")
+
+    assert_rows(watch((2, 100.0), (30, 103.0), (40, 110.0)), [(30, 100.0), (40, 103.0)])
+    assert_rows(watch((15, 101.5)), [(40, 103.0)])
+    assert_rows(watch((1, 500.0), (35, 104.0), (50, 90.0)), [(2, 500.0), (40, 104.0), (50, 110.0)])
+
+
+def test_the_change_feed_and_the_store_agree_batch_by_batch(spark, log, deliver, places, tmp_path):
+    store, feed = places[0], str(tmp_path / "feed")
+    open_store(spark, store).seed(frame(spark, "tick_store", [tick("KRW-BTC", START_MS, 5)]))
+
+    def follow(*messages):
+        deliver(*messages)
+        changes.publish_store_changes(spark, log, store, feed, *places[1:])
+        columns = "msg_offset", "operation", "revision", "old_price", "trade_price"
+        return changes.open_change_feed(spark, feed).read().select(*columns)
+
+    first = follow(priced(0, 5), priced(2, 6), priced(3, 7, "KRW-ETH"), priced(4, 8, "OTHER"))
+    assert_rows(first, [(2, "update", 1, 5, 6), (3, "insert", 1, None, 7)])
+    second = follow(priced(0, 5), priced(1, 9), priced(5, 6), priced(6, 7, "KRW-ETH"))
+    assert_rows(second, [(1, "update", 1, 5, 9), (2, "update", 2, 9, 6), (3, "insert", 1, None, 7)])
+    stored = read_stored(spark, store).select("code", "trade_price")
+    assert_rows(stored, [("KRW-BTC", 6), ("KRW-ETH", 7)])
+
+
+def test_the_live_report_judges_files_as_the_batch_report_does(spark, tmp_path, places):
+    results, batch_results, progress = places
+    files = [*landed_files().items(), ("ok/_hidden", parquet_bytes(balance=[4.5]))]
+    for delivery in (files[4:7], files[:4] + files[7:]):
+        folder = write_folder(tmp_path / "landing", dict(delivery))
+        plays.keep_report_current(spark, folder, results, progress, Pace(batch_size=4))
+        assert (tmp_path / "table/avg_balance.json").exists() == (len(delivery) > 3)
+    publish_report(spark, folder, batch_results, ALL_PLAY_REPORT)
+    live, batch = (read_report(spark, path, ALL_PLAY_REPORT) for path in (results, batch_results))
+    assert_rows(live, batch)
+    assert_rows(live.where("snapshot = 'avg_balance'").select("value"), [(2.5,)])
+    assert_rows(*(read_skipped(spark, f"{path}/audit") for path in (results, batch_results)))
+
+
+def test_a_small_batch_of_frames_is_published_as_one_file(spark, log, tmp_path):
+    for batch in range(2):
+        rows = [{"frame_id": 50 * batch + n, "received_at": at(seconds=n)} for n in range(50)]
+        write_file(tmp_path / "frames", "ticker_feed", rows)
+    ticks.publish_frames(spark, f"{tmp_path}/frames", log, f"{tmp_path}/p", Pace(batch_size=1))
+    assert len(files_under(tmp_path / "log")) == 2
+    assert offsets(log.read(spark)) == list(range(100))
 
 
 def test_posts_are_landed_for_the_report_or_quarantined_raw(spark, tmp_path, places):

@@ -14,18 +14,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickplay.jobs import markets, plays, report, ticks
+from tickplay.folders import Folder
+from tickplay.jobs import landing, markets, plays, report, ticks
 from tickplay.operators.shaping import spread
 from tickplay.plans.report import SNAPSHOTS
 from tickplay.plans.ticks import GAME_MARKETS
 from tickplay.queries.catalog import QUERIES
 from tickplay.session import build_session, temporary_scratch
 from tickplay.sinks import versioned
+from tickplay.sinks.ledger import PLACE_COLUMNS
 from tickplay.sources import schemas
 from tickplay.sources.market_documents import read_market_documents
 from tickplay.sources.message_log import FolderLog, KafkaLog, MessageLog
 from tickplay.sources.tables import read_parquet
-from tickplay.streaming import alerts, boards
+from tickplay.streaming import alerts, boards, changes
 from tickplay.streaming import plays as play_streams
 from tickplay.streaming import ticks as tick_streams
 from tickplay.streaming.runner import Pace
@@ -64,7 +66,7 @@ _OPTIONS = {
     "insert-only": {"action": "store_true", "help": "never replace a stored tick"},
     "seed": {"metavar": "PATH", "help": "Parquet rows to copy in before the first run"},
     "snapshots": {"nargs": "+", "choices": SNAPSHOTS, "default": SNAPSHOTS, "metavar": "NAME"},
-    "skipped": {"metavar": "PATH", "help": "folder to list skipped files in, as JSON lines"},
+    "audit": {"metavar": "PATH", "help": "folder to list skipped files in; else RESULTS/audit"},
     "days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "UTC days to redo"},
     "documents": {"action": "store_true", "help": "the feed is JSON files, not a Parquet table"},
     "horizon": {"type": float, "default": 10, "help": "minutes for which a key is remembered"},
@@ -88,13 +90,18 @@ def _job(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("plays", "results", "snapshots", "skipped")
+@_job("plays", "results", "snapshots", "audit")
 def publish_report(spark: SparkSession, args: Namespace) -> None:
     """Read all landed plays and replace the report's JSON snapshots."""
     snapshots = [SNAPSHOTS[name] for name in dict.fromkeys(args.snapshots)]
-    landing = report.publish_report(spark, args.plays, args.results, snapshots)
-    if args.skipped:
-        landing.skipped.write.json(args.skipped, mode="append")
+    report.publish_report(spark, args.plays, args.results, snapshots, args.audit)
+
+
+@_job("plays", "table")
+def compact_landing(spark: SparkSession, args: Namespace) -> None:
+    """Merge newly landed files into a few large ones per day, and account for every file."""
+    landing.compact_landing(spark, args.plays, args.table)
+    landing.compaction_account(spark, args.table).orderBy("landing_day").show(1000)
 
 
 @_job("posts", "plays", "quarantine", *_STREAM)
@@ -112,6 +119,14 @@ def posts_to_report(spark: SparkSession, args: Namespace) -> None:
     play_streams.posts_to_report(spark, *places, earlier)
 
 
+@_job("posts", "plays", "quarantine", "table", "progress", "seed")
+def posts_to_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Land the posts that have arrived, then refresh typed plays, daily figures and profiles."""
+    earlier = read_parquet(spark, args.seed, schemas.LANDED_PLAY) if args.seed else None
+    places = args.posts, args.plays, args.quarantine, args.table, args.progress
+    play_streams.posts_to_profiles(spark, *places, earlier)
+
+
 @_job("plays", "results", *_STREAM)
 def live_report(spark: SparkSession, args: Namespace) -> None:
     """Keep the eleven all-play snapshots current as files land."""
@@ -182,6 +197,14 @@ def upsert_ticks(spark: SparkSession, args: Namespace) -> None:
     tick_streams.upsert_ticks(spark, _log(args), *places, args.allow, _pace(args))
 
 
+@_job(*_LOG, "store", "table", "quarantine", "allow", "seed", *_STREAM)
+def store_changes(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the allowed markets into the store, and keep a table of every change."""
+    _seed_store(spark, args)
+    places = args.store, args.table, args.quarantine, args.progress
+    changes.publish_store_changes(spark, _log(args), *places, args.allow, _pace(args))
+
+
 @_job("frames", *_LOG, "store", "quarantine", "allow", "progress", "batch-size")
 def feed_to_store(spark: SparkSession, args: Namespace) -> None:
     """Publish the frames that have arrived, then consume them into the store."""
@@ -235,8 +258,8 @@ def fold_log(spark: SparkSession, args: Namespace) -> None:
 
 @_job("store")
 def compact_store(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the store's recently upserted days, so that reading them needs no shuffle."""
-    ticks.open_store(spark, args.store).existing().compact()
+    """Settle the hours that a killed consumer left open, so that reading needs no shuffle."""
+    ticks.open_store(spark, args.store).existing().settle()
 
 
 @_job("store", "markets", "results")
@@ -275,8 +298,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 @_job("table", "output")
 def read_table(spark: SparkSession, args: Namespace) -> None:
-    """Show or export the current version of a stored table."""
-    _deliver(versioned.read_stored(spark, args.table), args)
+    """Show or export the current rows of any table that a job keeps."""
+    store = ticks.open_store(spark, args.table)
+    if store.version().schema == store.schema.jsonValue():
+        _deliver(store.read(), args)
+    elif Folder(spark, args.table).exists("data"):
+        _deliver(versioned.read_stored(spark, args.table), args)
+    else:
+        _deliver(spark.read.parquet(args.table).drop(*PLACE_COLUMNS), args)
 
 
 @_job("store", "output")
@@ -329,7 +358,7 @@ def _pace(args: Namespace) -> Pace:
 
 
 def _plays(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_parquet(spark, args.plays, schemas.LANDED_PLAY)
+    return plays.read_landed_plays(spark, args.plays)
 
 
 def _stored_ticks(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,13 +1,22 @@
 """The few file operations that commits need, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from typing import Self
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Write options for folders that are committed by renaming: no marker and no checksum files.
+DATA_FILES_ONLY = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
@@ -27,6 +36,19 @@ class Folder:
         """The folder's absolute, percent-encoded URI."""
         return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
 
+    def resolved_uri(self) -> str:
+        """The URI of an existing folder on the file system that a mount table leads to."""
+        return self._fs.resolvePath(self._at("")).toUri().toASCIIString()
+
+    def locate(self, name: str) -> str:
+        """The absolute location of a name, which may lead out of the folder, for Spark to use."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
+    def create(self) -> Self:
+        """Make the folder if it is not there."""
+        self._fs.mkdirs(self._at(""))
+        return self
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -66,6 +88,13 @@ class Folder:
         if self._fs.exists(place) or not self._fs.rename(self._at(source), place):
             raise FileExistsError(f"another writer has taken {self.path}/{target}")
 
+    def graft(self, source: str, target: str = ".") -> None:
+        """Move the tree under `source` into `target`, by one rename for each new branch."""
+        for branch in self._fs.listStatus(self._at(source)):
+            name = branch.getPath().getName()
+            move = self.graft if self.exists(f"{target}/{name}") else self.move_new
+            move(f"{source}/{name}", f"{target}/{name}")
+
     def move_over(self, source: str, target: str) -> None:
         """Rename the file `source`, taking the place of any earlier `target` in one step."""
         # A plain rename overwrites on POSIX; HDFS declines it and object stores raise an error.
@@ -79,9 +108,9 @@ class Folder:
         context.rename(self._at(source), self._at(target), options)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
+    def staging(self, under: str = ".") -> Iterator[str]:
         """Give a new hidden name for work in progress, and remove what is left of it afterwards."""
-        name = f"_staging-{uuid.uuid4().hex}"
+        name = posixpath.normpath(f"{under}/_staging-{uuid.uuid4().hex}")
         try:
             yield name
         finally:

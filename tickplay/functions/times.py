@@ -30,13 +30,15 @@ def day_of_millis(epoch_ms: Column) -> Column:
     return F.when(in_range, F.date_from_unix_date(floor_div(epoch_ms, DAY_MS).try_cast("int")))
 
 
-def filing_day(epoch_ms: Column) -> Column:
-    """The UTC day to file a sender's time under; null outside the years 2000 to 2099.
+def filing_hour(epoch_ms: Column) -> Column:
+    """The UTC hour to file a time under, such as 2025031207; null outside the years 2000 to 2099.
 
     Garbled times thus share one folder, instead of each making its own.
     """
     first, end = (int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000 for year in (2000, 2100))
-    return F.when(epoch_ms.between(first, end - 1), day_of_millis(epoch_ms))
+    day = day_of_millis(epoch_ms)
+    digits = ((F.year(day) * 100 + F.month(day)) * 100 + F.dayofmonth(day)) * 100
+    return F.when(epoch_ms.between(first, end - 1), digits + floor_div(epoch_ms, HOUR_MS) % 24)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -3,13 +3,20 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickplay.functions.times import falls_on
 from tickplay.plans.play_stats import daily_report
 from tickplay.plans.players import daily_sketches, profiles
-from tickplay.plans.plays import normalize
+from tickplay.plans.plays import identify, normalize
 from tickplay.sinks.versioned import VersionedTable
+from tickplay.sources.schemas import LANDED_OR_POSTED_PLAY
+from tickplay.sources.tables import read_parquet
+
+
+def read_landed_plays(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """The plays of a folder, whether they were landed as such or from posts, with identities."""
+    return identify(read_parquet(spark, landing_folder, LANDED_OR_POSTED_PLAY))
 
 
 def store_typed_plays(plays: DataFrame, path: str, days: Collection[date] = ()) -> DataFrame:
@@ -44,5 +51,5 @@ def _received_on(plays: DataFrame, days: Collection[date]) -> DataFrame:
 
 def _replace_days(rows: DataFrame, path: str, days: Collection[date]) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, rows.schema, "play_day")
-    table.replace_days(rows, {day.isoformat() for day in days})
+    table.replace_parts(rows, {day.isoformat() for day in days})
     return table.read()

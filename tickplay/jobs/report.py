@@ -3,8 +3,6 @@
 import logging
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,40 +14,62 @@ from tickplay.plans.report import (
     published_schema,
     tally,
 )
-from tickplay.sinks.snapshots import publish_snapshots, read_snapshots
-from tickplay.sources.landing import Landing, load_landing_folder
+from tickplay.sinks.snapshots import publish_snapshot, publish_snapshots, read_snapshots
+from tickplay.sources.landing import Landing, load_landing_folder, skipped_among
+from tickplay.sources.schemas import LONG, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
+SKIPPED_FILES = "skipped_files"
+_SKIPPED_FILE = schema_of(file_path=TEXT, status=TEXT, size_bytes=LONG, reason=TEXT)
+
 
 def publish_report(
     spark: SparkSession,
     input_folder: str,
     results_folder: str,
     snapshots: Sequence[Snapshot] = FULL_REPORT,
+    audit_folder: str | None = None,
 ) -> Landing:
     """Read all plays under `input_folder` and replace the snapshots in `results_folder`.
 
-    Unusable files are skipped, logged, and listed in the returned landing. If there is no usable
-    file at all, the earlier snapshots stay. Files are first judged by their footers alone; only if
-    the scan then meets a damaged page are all of them decoded to find out which to skip.
+    Files are accounted for in `audit_folder`, by default `audit` under the results. If there is no
+    usable file at all, the earlier snapshots stay.
+    """
+    audit_folder = audit_folder or default_audit_folder(results_folder)
+    landing = load_and_account(spark, input_folder, audit_folder)
+    if landing.usable_files:
+        publish_tallies(tally(landing.plays, snapshots), results_folder, snapshots)
+    else:
+        log.warning("no usable files in %s; keeping the earlier snapshots", input_folder)
+    return landing
+
+
+def load_and_account(spark: SparkSession, input_folder: str, audit_folder: str) -> Landing:
+    """Load a landing folder, and list every unusable file with its reason in `skipped_files.json`.
+
+    Beside that list lie the verdicts, which spare the next run from judging the same files.
     """
+    landing = load_landing_folder(spark, input_folder, f"{audit_folder}/verdicts")
+    publish_skipped(landing.audit, landing.skipped_files, audit_folder)
+    return landing
+
+
+def default_audit_folder(results_folder: str) -> str:
+    """Where a report accounts for its input files unless it is told otherwise."""
+    return f"{results_folder}/audit"
+
+
+def publish_skipped(verdicts: DataFrame, count: int, audit_folder: str) -> None:
+    """Replace the list of all unusable files, and warn of the `count` that this run has met."""
+    publish_snapshot(skipped_among(verdicts), audit_folder, SKIPPED_FILES)
+    if count:
+        log.warning("skipped %d files; see %s/%s.json", count, audit_folder, SKIPPED_FILES)
+
 
-    def attempt(check_pages: bool) -> Landing:
-        landing = load_landing_folder(spark, input_folder, check_pages)
-        if landing.has_usable_files:
-            publish_tallies(tally(landing.plays, snapshots), results_folder, snapshots)
-        else:
-            log.warning("no usable files in %s; keeping the earlier snapshots", input_folder)
-        return landing
-
-    try:
-        return attempt(check_pages=False)
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error) and not isinstance(error, PythonException):
-            raise
-        log.warning("a file in %s has a damaged page; checking all pages", input_folder)
-        return attempt(check_pages=True)
+def read_skipped(spark: SparkSession, audit_folder: str) -> DataFrame:
+    """The stored list of unusable files."""
+    return read_snapshots(spark, audit_folder, [SKIPPED_FILES], _SKIPPED_FILE)
 
 
 def publish_tallies(tallies: DataFrame, results_folder: str, snapshots: Sequence[Snapshot]) -> None:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.functions.times import filing_day
+from tickplay.functions.times import filing_hour
 from tickplay.plans.prices import candles, quote_board
 from tickplay.plans.tick_audit import fold_account
 from tickplay.plans.ticks import (
     MESSAGE_KEY,
     REJECT,
+    TICK_KEY,
     WRITTEN_TICK,
     as_writes,
     decode_messages,
@@ -26,14 +27,14 @@ QUOTE_BOARD = "latest_quotes"
 
 
 def open_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The price store: one tick per code and trade time, laid out by day of trade.
+    """The price store: one tick per code and trade time, laid out by hour of trade.
 
     Each tick keeps its place in the log and whether it was inserted or upserted. So the first
     insert or the last upsert of a key stays, whatever order messages arrive in and however often.
     Ticks that the store was seeded with count as inserted before the log began.
     """
-    day = filing_day(F.col("trade_timestamp"))
-    return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, "trade_day", day)
+    hour = filing_hour(F.col("trade_timestamp"))
+    return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, "trade_hour", hour, TICK_KEY)
 
 
 def open_dead_letters(spark: SparkSession, path: str) -> Ledger:
@@ -51,15 +52,15 @@ def store_rejects(messages: DataFrame, path: str) -> DataFrame:
 def fold_log(messages: DataFrame, store: KeyedTable, overwrite: bool = True) -> DataFrame:
     """Fold a whole log into a new version of the store, and account for the changes per day.
 
-    Ticks are upserted, or only inserted without `overwrite`. Only days that the log touches are
+    Ticks are upserted, or only inserted without `overwrite`. Only hours that the log touches are
     rewritten. Readers see the old version until the new one is complete, and folding the same log
     again changes nothing.
     """
     ticks = materialize(as_writes(parse_ticks(messages), overwrite), "logged-ticks")
-    days = store.days_of(ticks)
-    before = store.read(days)
-    store.merge(ticks, days)
-    return fold_account(store.read(), before, store.read(days))
+    hours = store.parts_of(ticks)
+    before = store.read(hours)
+    store.merge(ticks)
+    return fold_account(store.read(), before, store.read(hours))
 
 
 def publish_quote_board(ticks: DataFrame, markets: DataFrame, folder: str) -> DataFrame:

@@ -35,15 +35,22 @@ def hourly_trade_flow(frames: DataFrame) -> DataFrame:
     )
 
 
-def price_jumps(trades: DataFrame) -> DataFrame:
-    """The live trades whose price jumps from that of their market's trade before."""
+def is_jump(ratio: Column) -> Column:
+    """Whether a ratio of two prices lies outside the `CALM_RATIOS`."""
+    return ~ratio.between(*CALM_RATIOS)
+
+
+def revised_moves(trades: DataFrame) -> DataFrame:
+    """What the trades marked `is_new` change: each one's move from its market's trade before.
+
+    These are the new trades that jump, and the old ones that now follow a new one, jump or not.
+    """
     slices = time_slices(trades, *FRAME_ORDER)
     before = F.col("previous.trade_price")
     ratio = F.col("trade_price") / before
-    jumps = with_previous(
-        trades, ["code"], FRAME_ORDER, slices, ["trade_price"], keep=~ratio.between(*CALM_RATIOS)
-    )
-    return jumps.select(
+    matters = F.when(F.col("is_new"), is_jump(ratio)).otherwise(F.col("previous.is_new"))
+    recalled = ["trade_price", "is_new"]
+    return with_previous(trades, ["code"], FRAME_ORDER, slices, recalled, keep=matters).select(
         "frame_id",
         "code",
         "received_at",

@@ -4,14 +4,17 @@ from tickplay.queries.shared_sql import EVERY_PLAY
 
 _NAMED = f"{EVERY_PLAY}, named AS (SELECT * FROM parsed WHERE username IS NOT NULL)"
 
-PLAYER_PROFILES = f"""
-WITH {_NAMED},
+
+def profiles_over(plays: str, play_order: str = "play_id", more_counts: str = "") -> str:
+    """The profiles of the plays that the common table expressions `plays` define as `parsed`."""
+    return f"""
+WITH {plays}, named AS (SELECT * FROM parsed WHERE username IS NOT NULL),
 totals AS (
-    SELECT username, count(*) AS plays,
+    SELECT username, count(*) AS plays, {more_counts}
         count(*) FILTER (airecommend_1 OR airecommend_2) AS hint_plays,
         min(received_at) AS first_at, max(received_at) AS last_at,
         avg(finite_balance) AS avg_balance, max(finite_balance) AS best_balance,
-        last(balance ORDER BY received_at, play_id) FILTER (finite_balance IS NOT NULL)
+        last(balance ORDER BY received_at, {play_order}) FILTER (finite_balance IS NOT NULL)
             AS last_balance
     FROM named GROUP BY username
 ),
@@ -28,6 +31,9 @@ favourites AS (
 SELECT * FROM totals LEFT JOIN leverages USING (username) LEFT JOIN favourites USING (username)
 """
 
+
+PLAYER_PROFILES = profiles_over(EVERY_PLAY)
+
 DAILY_LEADERBOARD = f"""
 WITH {_NAMED},
 best AS (

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickplay.jobs.plays import store_daily_report, store_typed_plays
 from tickplay.operators.shaping import spread
 from tickplay.plans import play_pricing, play_stats
+from tickplay.plans.drift import drift_report
 from tickplay.plans.plays import narrow_page_times, sell_events
+from tickplay.plans.posts import accepted_plays, decode_posts
 from tickplay.session import scratch_folder
-from tickplay.sources.file_sets import files_in_table
 from tickplay.sources.landing import repeated_contents
-from tickplay.sources.play_files import audit_files
+from tickplay.sources.play_files import judge_contents
 from tickplay.sources.schemas import PLAY
 from tickplay.sources.tables import read_parquet, read_table, read_tables, table_path
 
@@ -21,8 +22,8 @@ def clickstream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file is usable, and how its columns differ from the declared ones."""
-    files = files_in_table(spread(read_table(spark, data_dir, "landing_files")))
-    return audit_files(files).drop("reason")
+    files = spread(read_table(spark, data_dir, "landing_files"))
+    return judge_contents(files).drop("reason", "modified_at")
 
 
 def landing_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,10 @@ def play_round_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported balance beside the one that stored prices give, with a verdict."""
     return play_pricing.balance_audit(*read_tables(spark, data_dir, "game_plays", "tick_store"))
+
+
+def play_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's posts differ from the landed history, field by field."""
+    plays, posts = read_tables(spark, data_dir, "game_plays", "play_posts")
+    posted = accepted_plays(decode_posts(spread(posts))).withColumnRenamed("post_id", "play_id")
+    return drift_report(spread(plays), posted)

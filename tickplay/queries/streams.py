@@ -11,7 +11,7 @@ from tickplay.session import scratch_folder
 from tickplay.sources.message_log import FolderLog
 from tickplay.sources.schemas import TICK
 from tickplay.sources.tables import lower_case, read_table, table_path
-from tickplay.streaming import alerts, boards, plays, ticks
+from tickplay.streaming import alerts, boards, changes, plays, ticks
 
 
 def play_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,13 @@ def play_posts_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, results)
 
 
+def play_posts_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the posts beside a copy of the earlier plays, and return the profiles over both."""
+    places = _folders(spark, "landing", "quarantine", "tables", "progress")
+    posts, earlier = table_path(data_dir, "play_posts"), read_table(spark, data_dir, "game_plays")
+    return plays.posts_to_profiles(spark, posts, *places, earlier)
+
+
 def play_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the eleven all-play snapshots current, and return their final content."""
     results, progress = _folders(spark, "results", "progress")
@@ -67,7 +74,7 @@ def tick_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks.publish_frames(spark, table_path(data_dir, "ticker_feed"), log, progress)
     members = "struct<code: string, trade_timestamp: bigint, trade_price: double>"
     read_back = F.inline(F.array(parse_strict("payload", members)))
-    messages = log.ledger(spark).read().withColumnRenamed("msg_offset", "frame_id")
+    messages = log.read(spark).withColumnRenamed("msg_offset", "frame_id")
     return messages.select("frame_id", "message_key", "payload", read_back)
 
 
@@ -89,6 +96,14 @@ def tick_last_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(TICK.names)
 
 
+def tick_store_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the game's markets into a copy of the store, and return every insert and update."""
+    store, feed, quarantine, progress = _folders(spark, "store", "feed", "quarantine", "progress")
+    open_store(spark, store).seed(read_table(spark, data_dir, "tick_store"))
+    changes.publish_store_changes(spark, _log(data_dir), store, feed, quarantine, progress)
+    return changes.open_change_feed(spark, feed).read().drop("logged_at")
+
+
 def tick_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the frames, consume them into an empty store, and return that store."""
     log, store, quarantine, progress = _folders(spark, "log", "store", "quarantine", "progress")

@@ -1,5 +1,6 @@
 """What the streaming jobs hold once they have caught up, in DuckDB's SQL."""
 
+from tickplay.queries.players_sql import profiles_over
 from tickplay.queries.report_sql import report_over
 from tickplay.queries.shared_sql import (
     ACCEPTED_POSTS,
@@ -9,8 +10,10 @@ from tickplay.queries.shared_sql import (
     EVERY_PLAY,
     LAST_LOGGED_FIRST,
     LOG_ORDER,
+    OLD_AND_NEW_PLAYS,
     PARSE_LANDED,
     TICK_COLUMNS,
+    TICK_VALUES,
 )
 
 _POSTED = f"{ACCEPTED_POSTS}, landed AS (SELECT * FROM accepted), {PARSE_LANDED}"
@@ -29,6 +32,10 @@ PLAY_POSTS_TO_REPORT = report_over(f"""
 landed AS (SELECT * FROM game_plays UNION ALL BY NAME SELECT * FROM accepted), {PARSE_LANDED}
 """)
 
+PLAY_POSTS_TO_PROFILES = profiles_over(
+    OLD_AND_NEW_PLAYS, "is_posted, play_id", "count(*) FILTER (is_posted) AS new_plays,"
+)
+
 PLAY_REPORT_STREAM = report_over(EVERY_DELIVERY, with_top=False)
 
 LIVE_LEADERBOARD_STREAM = f"""
@@ -145,3 +152,19 @@ SELECT frame_id, code, received_at,
     trade_price, trade_price / previous_price AS price_ratio
 FROM live QUALIFY price_ratio > 1.02 OR price_ratio < 0.98
 """
+
+TICK_STORE_CHANGES_STREAM = f"""
+WITH {DECODED_MESSAGES},
+met AS (
+    SELECT *, row({TICK_VALUES}) AS content,
+        lag(content) OVER history AS old_content, lag(trade_price) OVER history AS old_price
+    FROM (FROM tick_store UNION ALL BY NAME FROM ticks WHERE code IN {ALLOWED_CODES})
+    WINDOW history AS (
+        PARTITION BY code, trade_timestamp ORDER BY logged_at IS NOT NULL, {LOG_ORDER})
+)
+SELECT partition_id, msg_offset,
+    CASE WHEN old_price IS NULL THEN 'insert' ELSE 'update' END AS operation,
+    row_number() OVER (PARTITION BY code, trade_timestamp ORDER BY {LOG_ORDER}) AS revision,
+    old_price, {TICK_COLUMNS}
+FROM met WHERE logged_at IS NOT NULL AND content IS DISTINCT FROM old_content
+"""

@@ -27,6 +27,7 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _scratch = ContextVar("scratch", default="tickplay")
 
 
@@ -37,7 +38,11 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(config or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if _LISTING_TASKS not in (config or {}):
+        # Spark would start a task for each of up to 10,000 paths that it is given to read.
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,110 +1,88 @@
 """Tables with one row per key that take changes batch by batch."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickplay.sinks.versioned import Layout, VersionedTable
+from tickplay.sinks.versioned import VersionedTable, version_of
 
-# The folder name that Spark gives to a null partition value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# An open part is settled once so many versions have passed it by, or once it has so many writes.
+QUIET_VERSIONS = 3
+MOST_WRITES = 32
 
 
 class KeyedTable(VersionedTable):
     """A versioned table in which the rows of one key are combined into one.
 
     `combine` reduces any rows to one per key, in a way that does not depend on order or grouping:
-    it picks a winner, or adds up counts. An upsert writes only the batch, and readers combine the
-    days that have several writes. Whenever a day has `fan_in` writes of one generation, they
-    become one of the next, so a row is rewritten only a few times however many batches follow it.
+    it picks a winner, or adds up counts. All rows of a key must fall in one part, such as an hour
+    or a hash bucket. Files are sorted by `order`.
+
+    `merge` rewrites the parts that a batch touches, so each key is stored once when it returns.
+    For parts too large to rewrite every time, `upsert` writes only the batch. That leaves them
+    *open*, to be combined by readers, until the stream has moved past them.
     """
 
+    is_keyed = True
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
-        day_column: str | None = None,
-        day: Column | None = None,
-        fan_in: int = 16,
+        part_column: str | None = None,
+        part: Column | None = None,
+        order: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, day_column, day)
+        super().__init__(spark, path, schema, part_column, part)
         self.combine = combine
-        self.fan_in = fan_in
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The table's days that `rows` fall on."""
-        days = rows.select(self.day.cast("string")).distinct().collect()
-        return {day or _NO_DAY for (day,) in days}
+        self.order = order
 
     def read(
         self,
-        days: Collection[str] | None = None,
+        parts: Collection[str] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The current row of each key, of all days or of some.
+        """The current row of each key, of all parts or of some. Only open parts are shuffled.
 
         `narrow` selects the keys of interest before their rows are combined.
         """
-        wanted = _restricted(self.version().layout, days)
-        settled = {day: writes for day, writes in wanted.items() if len(writes) == 1}
-        layered = {day: writes for day, writes in wanted.items() if len(writes) > 1}
+        wanted = self._layout(parts)
+        settled = {part: writes for part, writes in wanted.items() if len(writes) == 1}
+        opened = {part: writes for part, writes in wanted.items() if len(writes) > 1}
         rows = narrow(self._scan(settled))
-        return rows.unionByName(self.combine(narrow(self._scan(layered)))) if layered else rows
+        return rows.unionByName(self.combine(narrow(self._scan(opened)))) if opened else rows
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Combine `rows` into the table. The named `batch` is skipped if it came last."""
+    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Combine `rows` into the table at once. The named `batch` is skipped if it came last."""
         current = self.version()
-        if batch is not None and batch == current.batch:
-            return
-        written = self._write(self.combine(rows.select(self.schema.names)), _generation(0))
-        self._commit(current, _stacked(current.layout, written), batch)
-        generation = 0
-        while due := self._crowded(_generation(generation)):
-            generation += 1
-            self._rewrite(due, _generation(generation))
-
-    def merge(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Combine `rows` into the table by rewriting it, so that reading needs no shuffle.
-
-        Given the `days` that the rows fall on, only those are rewritten.
-        """
-        self._rewrite(_restricted(self.version().layout, days), extra=rows)
-
-    def compact(self) -> None:
-        """Rewrite the days that consist of several writes, so that reading needs no shuffle."""
-        layered = {day: writes for day, writes in self.version().layout.items() if len(writes) > 1}
-        if layered:
-            self._rewrite(layered)
-
-    def _crowded(self, kind: str) -> Layout:
-        alike = {
-            day: [write for write in writes if write.startswith(f"{kind}-")]
-            for day, writes in self.version().layout.items()
-        }
-        return {day: writes for day, writes in alike.items() if len(writes) >= self.fan_in}
-
-    def _rewrite(self, old: Layout, kind: str = "full", extra: DataFrame | None = None) -> None:
-        """Replace the `old` writes with one that combines their rows and any `extra` ones."""
-        current, rows = self.version(), self._scan(old)
-        if extra is not None:
-            rows = rows.unionByName(extra.select(self.schema.names))
-        kept = {
-            day: [write for write in writes if write not in old.get(day, ())]
-            for day, writes in current.layout.items()
-        }
-        self._commit(current, _stacked(kept, self._write(self.combine(rows), kind)))
+        if batch is None or batch != current.batch:
+            old = self._layout(self.parts_of(rows) if self.part_column and current.layout else None)
+            together = self._scan(old).unionByName(rows.select(self.schema.names))
+            written = self._write(self._arranged(self.combine(together)))
+            self._commit(current, {**current.layout, **written}, batch)
 
-
-def _generation(number: int) -> str:
-    return f"upsert{number}"
-
-
-def _restricted(layout: Layout, days: Collection[str] | None) -> Layout:
-    return {day: writes for day, writes in layout.items() if days is None or day in days}
-
-
-def _stacked(older: Layout, newer: Layout) -> Layout:
-    return {day: [*older.get(day, ()), *newer.get(day, ())] for day in {**older, **newer}}
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Write `rows` beside the stored ones. The named `batch` is skipped if it came last."""
+        current = self.version()
+        if batch is None or batch != current.batch:
+            self._stack(current, self.combine(rows.select(self.schema.names)), batch)
+        quiet_since = self.version().number - QUIET_VERSIONS
+        self.settle(
+            lambda writes: version_of(writes[-1]) <= quiet_since or len(writes) >= MOST_WRITES
+        )
+
+    def settle(self, is_due: Callable[[Sequence[str]], bool] = lambda writes: True) -> None:
+        """Rewrite the open parts, or those whose writes make them due, with one row per key."""
+        layout = self.version().layout
+        due = {part for part, writes in layout.items() if len(writes) > 1 and is_due(writes)}
+        if due:
+            self.replace_parts(self.read(due), due)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        arranged = super()._arranged(rows)
+        if self.part_column is None:
+            return arranged
+        return arranged.sortWithinPartitions(self.part_column, *self.order)

@@ -1,25 +1,45 @@
 """Append-only Parquet folders that take each record once."""
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickplay.folders import Folder
-from tickplay.functions.times import utc_day
+from tickplay.folders import DATA_FILES_ONLY, Folder
+from tickplay.functions.times import HOUR_MS, period_of, utc_day
 from tickplay.operators.shaping import cached, empty_frame
 
+# The folders that a record lies in, which a plain Parquet reader shows as columns.
+PLACE_COLUMNS = ("day", "hour", "span")
+
+_EPOCH = date(1970, 1, 1)
+_ROWS_PER_FILE = 2_000_000
+
+
+class _Span(NamedTuple):
+    """The first and last epoch millisecond of a batch's rows in one hour, and their number."""
+
+    first: int
+    last: int
+    rows: int
+
 
 class Ledger:
-    """Plain Parquet in folders by UTC day, to which a record is appended only if it is absent.
+    """Plain Parquet to which a record is appended only if it is absent.
+
+    Each batch adds a folder `day=DAY/hour=HOUR/span=FIRST_LAST_ID` for every UTC hour that it has
+    rows in. Copies of a record have equal `keys` and an equal `time`, which is never null. So a
+    batch lists only its own hours and opens only the folders whose span overlaps its own, however
+    late it comes and however long the ledger is. The stored rows are the only memory: after a
+    write that stopped halfway, the same call adds just what is missing.
 
-    Copies of a record have equal `keys` and an equal `time`. A batch therefore only has to be
-    checked against the keys stored for its own stretch of time, however late it comes and however
-    long the ledger is. The stored rows are the only memory: after a write that stopped halfway,
-    the same call adds just what is missing. There must be one writer at a time.
+    There must be one writer at a time. It prepares its folders in `staging`, which is relative to
+    the ledger's own.
     """
 
     def __init__(
@@ -30,6 +50,7 @@ class Ledger:
         keys: Sequence[str],
         time: str,
         split_by: Sequence[str] = (),
+        staging: str = ".",
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -38,36 +59,27 @@ class Ledger:
         self.time = time
         self.split_by = list(split_by)
         self._splits = "".join(f"{name}=*/" for name in split_by)
+        self._staging = staging
 
     def read(self) -> DataFrame:
         """All records."""
-        if not self.folder.exists():
-            return empty_frame(self.spark, self.schema)
-        return self._scan([self.folder.path])
+        return self._scan([""] if self.folder.exists() else [])
 
-    def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-        """The records from the stretch of time that `rows` cover, widened by `margin` each way."""
-        if not self.folder.exists():
-            return empty_frame(self.spark, self.schema)
-        reach = margin // timedelta(microseconds=1)
-        earliest, latest = F.unix_micros(self.time) - reach, F.unix_micros(self.time) + reach
-        reached = F.struct(*(utc_day(F.timestamp_micros(end)) for end in (earliest, latest)))
-        extent = rows.agg(F.collect_set(reached), F.min(earliest), F.max(latest))
-        spans, first, last = extent.first()
-        days = {start + timedelta(n) for start, end in spans for n in range((end - start).days + 1)}
-        folders = [name for day in days for name in self.folder.glob(f"{self._splits}day={day}")]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        stored = self._scan([f"{self.folder.path}/{name}" for name in folders])
-        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        return stored.where(F.col(self.time).between(*bounds))
+    def around(self, rows: DataFrame, margin: timedelta) -> DataFrame:
+        """At least the records within `margin` of the time of any of `rows`."""
+        reach = -(-margin // timedelta(milliseconds=1))
+        return self._within((first - reach, last + reach) for first, last, _ in self._spans(rows))
 
-    def add(self, rows: DataFrame, has_copies: bool = True) -> None:
-        """Append one copy of each record that the ledger lacks.
+    def between(self, first_ms: int, last_ms: int) -> DataFrame:
+        """Exactly the records from one epoch millisecond to another."""
+        stored = self._within([(first_ms, last_ms)])
+        return stored.where(F.unix_millis(self.time).between(first_ms, last_ms))
 
-        Rows that are known to hold no copies of each other are written without a shuffle.
-        """
-        self._append(self._unseen(rows.select(self.schema.names), has_copies))
+    def add(self, rows: DataFrame, has_copies: bool = True) -> None:
+        """Append one copy of each record that the ledger lacks."""
+        with cached(rows.select(self.schema.names)) as records:
+            spans = self._spans(records)
+            self._append(self._unseen(records, spans, has_copies), spans)
 
     @contextmanager
     def admitting(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -75,32 +87,63 @@ class Ledger:
 
         A block that fails sees the same records again on the next attempt.
         """
-        with cached(self._unseen(rows)) as unseen:
+        spans = self._spans(rows)
+        with cached(self._unseen(rows, spans)) as unseen:
             yield unseen
-            # A cached frame keeps all its shuffle partitions, and each would write its own files.
-            dated = unseen.select(*self.schema.names, utc_day(self.time).alias("day"))
-            self._append(dated.hint("rebalance", "day"))
-
-    def _unseen(self, rows: DataFrame, has_copies: bool = True) -> DataFrame:
-        records = rows.distinct() if has_copies else rows
-        if not self.folder.exists():
-            return records
+            self._append(unseen.select(self.schema.names), spans)
+
+    def _spans(self, rows: DataFrame) -> list[_Span]:
+        millis = F.unix_millis(self.time)
+        hours = rows.groupBy(period_of(self.time, HOUR_MS))
+        found = hours.agg(F.min(millis), F.max(millis), F.count("*")).collect()
+        if any(hour is None for hour, *_ in found):
+            raise ValueError(f"a record for {self.folder.path} has no {self.time}")
+        return [_Span(*span) for _, *span in found]
+
+    def _within(self, stretches: Iterable[tuple[int, int]]) -> DataFrame:
+        """The records of all folders whose span overlaps any of these stretches of time."""
+        by_hour = {}
+        for first, last in stretches if self.folder.exists() else ():
+            for hour in range(first // HOUR_MS, last // HOUR_MS + 1):
+                by_hour.setdefault(hour, []).append((first, last))
+        names = []
+        for hour, wanted in by_hour.items():
+            place = f"{self._splits}day={_EPOCH + timedelta(hour // 24)}/hour={hour % 24}"
+            for name in self.folder.glob(f"{place}/span=*"):
+                start, end, _ = name.rpartition("=")[2].split("_")
+                if any(first <= int(end) and int(start) <= last for first, last in wanted):
+                    names.append(name)
+        return self._scan(names)
+
+    def _unseen(self, rows: DataFrame, spans: list[_Span], has_copies: bool = True) -> DataFrame:
+        stored = self._within((first, last) for first, last, _ in spans).select(self.keys)
         # Probing with the batch first spares the stored side a shuffle while the batch is small.
-        offered = rows.select(self.keys).distinct()
-        repeated = self.around(rows).select(self.keys).join(offered, self.keys, "left_semi")
-        return records.join(repeated, self.keys, "left_anti")
+        repeated = stored.join(rows.select(self.keys).distinct(), self.keys, "left_semi")
+        return (rows.distinct() if has_copies else rows).join(repeated, self.keys, "left_anti")
 
-    def _append(self, rows: DataFrame) -> None:
-        """Write aside and move the files in.
+    def _append(self, rows: DataFrame, spans: list[_Span]) -> None:
+        """Write aside and move the new folders in.
 
         Spark's append mode would also commit the finished tasks of an earlier, killed write.
         """
-        dated = rows.withColumn("day", utc_day(self.time))
-        with self.folder.staging() as staging:
-            dated.write.partitionBy(*self.split_by, "day").parquet(f"{self.folder.path}/{staging}")
-            for file in self.folder.glob(f"{staging}/{self._splits}day=*/part-*"):
-                self.folder.move_new(file, file.removeprefix(f"{staging}/"))
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not spans:
+            return
+        hour, batch = period_of(self.time, HOUR_MS), uuid.uuid4().hex
+        names = ",".join(f"{first // HOUR_MS}:{first}_{last}_{batch}" for first, last, _ in spans)
+        name = F.str_to_map(F.lit(names))[hour.cast("string")]
+        place = dict(zip(PLACE_COLUMNS, [utc_day(self.time), F.pmod(hour, F.lit(24)), name]))
+        files = [-(-span.rows // _ROWS_PER_FILE) for span in spans]
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(sum(files), cores + sum(span.rows for span in spans) // _ROWS_PER_FILE)
+        dealt = rows.repartition(tasks, hour, F.pmod(F.xxhash64(*self.keys), F.lit(max(files))))
+        writer = dealt.withColumns(place).write.partitionBy(*self.split_by, *place)
+        with self.folder.staging(self._staging) as staging:
+            writer.options(**DATA_FILES_ONLY).parquet(self.folder.locate(staging))
+            self.folder.graft(staging)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        paths = [f"{self.folder.path}/{name}" for name in names]
         return reader.parquet(*paths).select(self.schema.names)

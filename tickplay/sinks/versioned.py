@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickplay.folders import Folder
+from tickplay.folders import DATA_FILES_ONLY, Folder
 from tickplay.operators.shaping import empty_frame, spread
 
-_VERSIONS = "versions/*.json"
-# Stands for the only part of a table that is not laid out by day.
+# Lists are filed in folders of this many, so that finding the newest does not list them all.
+_VERSIONS_PER_FOLDER = 1000
+# Stands for the only part of a table that has no partition column.
 _WHOLE = ""
+# The folder name that Spark gives to a null partition value.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 # JSON would otherwise cut timestamps to milliseconds.
 _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -24,14 +27,15 @@ Layout = Mapping[str, Sequence[str]]
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: which writes hold each day, and the last batch that it includes."""
+    """One state of a table: which writes hold each part, and the last batch that it includes."""
 
     number: int = 0
     layout: Layout = field(default_factory=dict)
     batch: str | None = None
     schema: Mapping | None = None
-    day_column: str | None = None
+    part_column: str | None = None
     file_format: str = "parquet"
+    is_keyed: bool = False
 
 
 class VersionedTable:
@@ -41,32 +45,34 @@ class VersionedTable:
     A stopped job leaves the table as it was, a job can read the version that it replaces, and no
     file is ever changed or removed. There must be one writer at a time.
 
-    With `day_column` the files are laid out by that date, and single days can be replaced.
-    `day` computes the date if it is not a column of the schema.
+    With `part_column` the files are partitioned, for instance by day, and single parts can be read
+    and replaced. `part` computes that column if it is not in the schema.
     """
 
+    is_keyed = False
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        day_column: str | None = None,
-        day: Column | None = None,
+        part_column: str | None = None,
+        part: Column | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.day_column = day_column
-        self.day = F.col(day_column) if day_column and day is None else day
+        self.part_column = part_column
+        self.part = F.col(part_column) if part_column and part is None else part
         self.file_format = file_format
-        self._known = _current_version(self.folder)
+        self._known = current_version(self.folder)
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
         known, following = (_version_file(self._known.number + step) for step in (0, 1))
         if self.folder.exists(following) or not self.folder.exists(known):
-            self._known = _current_version(self.folder)
+            self._known = current_version(self.folder)
         return self._known
 
     def existing(self) -> Self:
@@ -75,52 +81,71 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing this version after later writes."""
-        return self._scan(self.version().layout)
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The names of the parts that `rows` fall in."""
+        parts = rows.select(self.part.cast("string")).distinct().collect()
+        return {part or _NULL_PART for (part,) in parts}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all parts or of some. Later writes do not change the frame."""
+        return self._scan(self._layout(parts))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(self.version(), self._write(self._by_day(rows)), batch)
+        self._commit(self.version(), self._write(self._arranged(rows)), batch)
 
-    def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
-        """Replace the days that `rows` cover, and empty those of `days` that they do not."""
+    def replace_parts(self, rows: DataFrame, parts: Collection[str] = ()) -> None:
+        """Replace the parts that `rows` cover, and empty those of `parts` that they do not."""
         current = self.version()
-        kept = {day: writes for day, writes in current.layout.items() if day not in days}
-        self._commit(current, {**kept, **self._write(self._by_day(rows))})
+        kept = {part: writes for part, writes in current.layout.items() if part not in parts}
+        self._commit(current, {**kept, **self._write(self._arranged(rows))})
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add `rows` beside the stored ones."""
+        self._stack(self.version(), rows, batch)
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table as a copy of `rows`, with null in the columns that they lack.
 
-        Each task copies its own part, so a large input is not shuffled. A table that already
+        Each task copies its own rows, so a large input is not shuffled. A table that already
         exists stays as it is.
         """
         if self.version().number == 0:
-            parts = spread(rows, self.day) if self.day_column else rows
+            dealt = spread(rows, self.part) if self.part_column else rows
             blank = empty_frame(self.spark, self.schema)
-            self._commit(Version(), self._write(blank.unionByName(parts, allowMissingColumns=True)))
+            self._commit(Version(), self._write(blank.unionByName(dealt, allowMissingColumns=True)))
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few, even files: busy days are split and quiet ones share a task."""
-        if self.day_column is None:
+    def _layout(self, parts: Collection[str] | None) -> Layout:
+        layout = self.version().layout
+        return {part: writes for part, writes in layout.items() if parts is None or part in parts}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for few, even files: busy parts are split and quiet ones share a task."""
+        if self.part_column is None:
             return rows
-        return rows.withColumn(self.day_column, self.day).hint("rebalance", self.day_column)
+        return rows.withColumn(self.part_column, self.part).hint("rebalance", self.part_column)
+
+    def _stack(self, current: Version, rows: DataFrame, batch: str | None) -> None:
+        older, newer = current.layout, self._write(self._arranged(rows))
+        both = {part: [*older.get(part, ()), *newer.get(part, ())] for part in {**older, **newer}}
+        self._commit(current, both, batch)
 
-    def _write(self, rows: DataFrame, kind: str = "full") -> Layout:
+    def _write(self, rows: DataFrame) -> Layout:
         """Write to a new folder, named after the version that it is meant for."""
-        write = f"{kind}-{self.version().number + 1}-{uuid.uuid4().hex}"
+        write = f"v-{self.version().number + 1}-{uuid.uuid4().hex}"
         target = f"data/write={write}"
-        rows = rows.select(self.schema.names)
-        if self.day_column is None:
-            rows.write.save(f"{self.folder.path}/{target}", self.file_format, **_OPTIONS)
+        by = [self.part_column] if self.part_column else []
+        if by and self.part_column not in rows.columns:
+            rows = rows.withColumn(self.part_column, self.part)
+        writer = rows.select(*dict.fromkeys([*self.schema.names, *by])).write.partitionBy(by)
+        writer.save(f"{self.folder.path}/{target}", self.file_format, **_OPTIONS, **DATA_FILES_ONLY)
+        if not by:
             return {_WHOLE: [write]}
-        writer = rows.withColumn(self.day_column, self.day).write.partitionBy(self.day_column)
-        writer.save(f"{self.folder.path}/{target}", self.file_format, **_OPTIONS)
-        folders = self.folder.glob(f"{target}/{self.day_column}=*")
+        folders = self.folder.glob(f"{target}/{self.part_column}=*")
         return {name.rpartition("=")[2]: [write] for name in folders}
 
     def _commit(self, current: Version, layout: Layout, batch: str | None = None) -> None:
-        shape = self.schema.jsonValue(), self.day_column, self.file_format
+        shape = self.schema.jsonValue(), self.part_column, self.file_format, self.is_keyed
         version = Version(current.number + 1, layout, batch or current.batch, *shape)
         with self.folder.staging() as staging:
             self.folder.write_text(staging, json.dumps(asdict(version)))
@@ -128,7 +153,7 @@ class VersionedTable:
         self._known = version
 
     def _scan(self, layout: Layout) -> DataFrame:
-        paths = [f"{self.folder.path}/{name}" for name in _data_folders(layout, self.day_column)]
+        paths = [f"{self.folder.path}/{name}" for name in _data_folders(layout, self.part_column)]
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder.path}/data")
@@ -137,13 +162,13 @@ class VersionedTable:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a table that a job has stored, given only its location."""
-    version = _current_version(Folder(spark, path))
+    version = current_version(Folder(spark, path))
     if version.schema is None:
         raise FileNotFoundError(f"no table has been stored at {path}")
-    if any(len(writes) > 1 for writes in version.layout.values()):
-        raise ValueError(f"{path} has uncombined upserts: open it as its job does, or compact it")
+    if version.is_keyed and any(len(writes) > 1 for writes in version.layout.values()):
+        raise ValueError(f"{path} has open parts: open it as its job does, or settle it")
     schema = StructType.fromJson(version.schema)
-    table = VersionedTable(spark, path, schema, version.day_column, None, version.file_format)
+    table = VersionedTable(spark, path, schema, version.part_column, None, version.file_format)
     return table.read()
 
 
@@ -154,26 +179,36 @@ def unused_paths(spark: SparkSession, path: str) -> list[str]:
     still be committed is never among them.
     """
     folder = Folder(spark, path)
-    version = _current_version(folder)
-    lists = [name for name in folder.glob(_VERSIONS) if name < _version_file(version.number)]
-    used = set(_data_folders(version.layout, version.day_column))
-    found = folder.glob("data/write=*" + (f"/{version.day_column}=*" if version.day_column else ""))
-    past = [name for name in found if int(name.split("-")[1]) <= version.number]
+    version = current_version(folder)
+    current = _version_file(version.number)
+    lists = [name for name in folder.glob("versions/*/*.json") if name < current]
+    used = set(_data_folders(version.layout, version.part_column))
+    parts = f"/{version.part_column}=*" if version.part_column else ""
+    found = folder.glob(f"data/write=*{parts}")
+    past = [name for name in found if version_of(name) <= version.number]
     return [f"{folder.path}/{name}" for name in lists + past if name not in used]
 
 
-def _data_folders(layout: Layout, day_column: str | None) -> list[str]:
+def current_version(folder: Folder) -> Version:
+    """The newest version of the table in a folder; number 0 if there is none."""
+    for shelf in reversed(folder.glob("versions/*")):
+        if name := folder.last_match(f"{shelf}/*.json"):
+            return Version(**json.loads(folder.read_text(name)))
+    return Version()
+
+
+def version_of(write: str) -> int:
+    """The number of the version that a write was made for."""
+    return int(write.split("-")[1])
+
+
+def _data_folders(layout: Layout, part_column: str | None) -> list[str]:
     return [
-        f"data/write={write}" + (f"/{day_column}={day}" if day_column else "")
-        for day, writes in layout.items()
+        f"data/write={write}" + (f"/{part_column}={part}" if part_column else "")
+        for part, writes in layout.items()
         for write in writes
     ]
 
 
 def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
-
-
-def _current_version(folder: Folder) -> Version:
-    name = folder.last_match(_VERSIONS)
-    return Version(**json.loads(folder.read_text(name))) if name else Version()
+    return f"versions/{number // _VERSIONS_PER_FOLDER:09d}/{number:012d}.json"

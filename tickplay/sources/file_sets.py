@@ -1,146 +1,80 @@
-"""Files as work for tasks: those under a folder, or those that a table holds as bytes."""
+"""Every file under a folder, as rows of a frame and as something that tasks can open.
+
+Spark's own listing passes over empty files and over names that begin with `_` or `.`, so it cannot
+account for all that has landed.
+"""
 
-import logging
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickplay.folders import Folder
-
-log = logging.getLogger(__name__)
-
-# Markers, checksums and uncommitted output of Spark writers. These are not landed files.
-_BOOKKEEPING = re.compile(
-    r"(^|/)(_temporary|_spark_metadata|_staging-\w+|\.spark-staging-[\w-]+)(/|$)"
-    r"|(^|/)(_SUCCESS|_metadata|_common_metadata|\.[^/]*\.crc)$"
-)
-_BYTES_PER_PIECE = 32 << 20
-
-
-@dataclass(frozen=True)
-class FileSet:
-    """Files, as rows of `file_path`, `size_bytes`, `piece` and `pieces`, and a way to open them.
-
-    A large file has several rows, so that tasks can share it.
-    """
-
-    rows: DataFrame
-    open: Callable[[dict], pa.NativeFile]
-
-    def only(self, chosen: DataFrame) -> "FileSet":
-        """The files whose `file_path` occurs in `chosen`."""
-        return replace(self, rows=self.rows.join(chosen, "file_path", "left_semi"))
-
-    def map(
-        self, work: Callable[[dict, pa.NativeFile], Iterable[pa.RecordBatch]], schema: StructType
-    ) -> DataFrame:
-        """Let the tasks call `work(row, content)` for each piece, and gather the rows it gives."""
-        open_file = self.open
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                with open_file(row) as content:
-                    yield from work(row, content)
-
-        if "file_bytes" in self.rows.columns:
-            return self.rows.mapInArrow(run, schema)
-        # Dealt out by name, a file stays with its task even if a retry lists the folder anew.
-        tasks = self.rows.sparkSession.sparkContext.defaultParallelism
-        return self.rows.repartition(tasks, "file_path", "piece").mapInArrow(run, schema)
-
-
-def files_in_table(files: DataFrame) -> FileSet:
-    """Files that are given as rows of `file_path` and `file_bytes`."""
-    size = F.octet_length("file_bytes").cast("bigint")
-    rows = files.select("file_path", "file_bytes").withColumns(
-        {"size_bytes": size, "piece": F.lit(0), "pieces": F.lit(1)}
-    )
-    return FileSet(rows, lambda row: pa.BufferReader(row["file_bytes"]))
-
-
-def files_under(spark: SparkSession, folder: Folder) -> FileSet:
-    """All files under an existing folder, whatever their names and depth.
-
-    Tasks list and open them through PyArrow, which can read just a footer. Where PyArrow cannot
-    reach the folder, Spark reads each file whole, up to 2 GB, and overlooks empty and hidden ones.
-    """
-    try:
-        tree = _Tree(folder.uri())
-    except (OSError, pa.ArrowException) as error:
-        log.warning("reading whole files, as PyArrow cannot reach %s: %s", folder.path, error)
-        whole = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-        return files_in_table(
-            whole.withColumns({"file_path": scanned_path(folder), "file_bytes": F.col("content")})
-        )
-
-    tasks = spark.sparkContext.defaultParallelism
-    subfolders = spark.createDataFrame(pa.Table.from_pylist(tree.split(tasks)))
-    files = subfolders.mapInArrow(tree.list_files, "file_path string, size_bytes bigint")
-    sized = files.withColumn("pieces", F.floor(F.col("size_bytes") / _BYTES_PER_PIECE) + 1)
-    rows = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    return FileSet(rows, tree.open)
-
-
-def scanned_path(folder: Folder) -> Column:
-    """The path, relative to `folder`, of the file that a row of Spark's scan comes from."""
-    depth = urlsplit(folder.uri()).path.count("/") - folder.is_file()
+from tickplay.operators.shaping import empty_frame
+from tickplay.session import materialize
+from tickplay.sources.schemas import INSTANT, LONG, TEXT, schema_of
+
+LISTED_FILE = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=INSTANT)
+# A task that has found more folders than this hands them back, to be shared among all tasks.
+_FOLDERS_PER_TASK = 512
+
+
+def list_files(spark: SparkSession, root: Folder) -> DataFrame:
+    """The `LISTED_FILE` rows of a folder tree, or of a single file, with paths below `base_of`."""
+    if not root.exists():
+        return empty_frame(spark, LISTED_FILE)
+    fs, top = arrow_location(root)
+    schema = to_arrow_schema(LISTED_FILE)
+    if root.is_file():
+        only = _described(fs.get_file_info(top), posixpath.basename(root.path))
+        return spark.createDataFrame(pa.Table.from_pylist([only], schema))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Files, and folders that are still to be listed as rows without a size."""
+        for start in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            waiting = [start]
+            while 0 < len(waiting) <= _FOLDERS_PER_TASK:
+                entries = fs.get_file_info(FileSelector(waiting.pop(0), allow_not_found=True))
+                waiting += [entry.path for entry in entries if entry.type == FileType.Directory]
+                files = [entry for entry in entries if entry.is_file]
+                rows = [_described(file, posixpath.relpath(file.path, top)) for file in files]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist([{"file_path": path} for path in waiting], schema)
+
+    files = empty_frame(spark, LISTED_FILE)
+    folders = spark.range(1, numPartitions=1).select(F.lit(top).alias("file_path"))
+    while True:
+        found = materialize(folders.mapInArrow(walk, LISTED_FILE), "listing")
+        files = files.union(found.where(F.col("size_bytes").isNotNull()))
+        folders = found.where(F.col("size_bytes").isNull())
+        if folders.isEmpty():
+            return files
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+
+
+def base_of(spark: SparkSession, root: Folder) -> Folder:
+    """The folder that listed paths are relative to: `root`, or the folder of a single file."""
+    return Folder(spark, root.locate("..")) if root.is_file() else root
+
+
+def scanned_path(base: Folder) -> Column:
+    """The path, relative to `base`, of the file that a row of Spark's scan comes from."""
+    depth = urlsplit(base.uri()).path.rstrip("/").count("/")
     prefix = rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}/"
     encoded = F.regexp_replace("_metadata.file_path", prefix, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def arrow_location(uri: str) -> tuple[FileSystem, str]:
-    """The PyArrow file system and path for a Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-class _Tree:
-    """A folder, or a single file, as tasks reach it through PyArrow's file systems."""
-
-    def __init__(self, uri: str):
-        self.fs, self.root = arrow_location(uri)
-        self.kind = self.fs.get_file_info(self.root).type
-        if self.kind == FileType.NotFound:
-            raise FileNotFoundError(uri)
-        self.base = posixpath.dirname(self.root) if self.kind == FileType.File else self.root
-
-    def split(self, tasks: int) -> list[dict]:
-        """Descend until there are enough subfolders to share the listing among `tasks`."""
-        shallow, deep = [], [self.root]
-        while self.kind == FileType.Directory and 0 < len(deep) < tasks:
-            shallow += deep
-            entries = (entry for folder in deep for entry in self._entries(folder, False))
-            deep = [entry.path for entry in entries if entry.type == FileType.Directory]
-        parts = [(shallow, False), (deep, True)]
-        return [{"folder": path, "recursive": flag} for paths, flag in parts for path in paths]
-
-    def list_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            files = [
-                {"file_path": self._relative(entry), "size_bytes": entry.size}
-                for entry in self._entries(**part)
-                if entry.is_file
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    def open(self, row: dict) -> pa.NativeFile:
-        return self.fs.open_input_file(f"{self.base}/{row['file_path']}")
-
-    def _entries(self, folder: str, recursive: bool) -> list[FileInfo]:
-        if self.kind == FileType.File:
-            return [self.fs.get_file_info(folder)]
-        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-        entries = self.fs.get_file_info(selector)
-        return [entry for entry in entries if not _BOOKKEEPING.search(self._relative(entry))]
-
-    def _relative(self, entry: FileInfo) -> str:
-        return entry.path[len(self.base) + 1 :]
+def arrow_location(folder: Folder) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path of an existing folder, behind any Hadoop mount table."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder.resolved_uri()))
+
+
+def _described(entry: FileInfo, path: str) -> dict:
+    return {"file_path": path, "size_bytes": entry.size, "modified_at": entry.mtime_ns // 1000}

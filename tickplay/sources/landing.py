@@ -1,90 +1,165 @@
 """Loading a landing folder whose files may be broken, foreign or written with another schema.
 
-Spark's `ignoreCorruptFiles` would drop such files silently, keep half of a damaged one, and
-accept a mistyped one in every scan that prunes the mistyped column. So tasks first judge the
-files, and Spark's own Parquet scan then reads the folder without the rejected ones.
+Spark's `ignoreCorruptFiles` would drop such files silently, keep half of a damaged one, and accept
+a mistyped one in every scan that prunes the mistyped column. So tasks judge each file once, by its
+content alone, the verdicts are stored, and Spark's Parquet scan reads exactly the usable files.
 """
 
-import logging
+import shutil
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickplay.folders import Folder
 from tickplay.operators.picking import first_per_key
 from tickplay.operators.shaping import empty_frame
-from tickplay.session import materialize
-from tickplay.sources.file_sets import files_under, scanned_path
-from tickplay.sources.play_files import LOADED_PLAY, OK, VERDICT, audit_files, decode_files
-from tickplay.sources.schemas import PLAY
+from tickplay.session import materialize, scratch_folder
+from tickplay.sinks.versioned import VersionedTable
+from tickplay.sources.file_sets import (
+    LISTED_FILE,
+    arrow_location,
+    base_of,
+    list_files,
+    scanned_path,
+)
+from tickplay.sources.play_files import OK, VERDICT, judge_files
+from tickplay.sources.schemas import INSTANT, LONG, PLAY, TEXT, schema_of
 from tickplay.sources.tables import lower_case
 
-log = logging.getLogger(__name__)
-
-# Paths that Spark's file scan passes over or cannot open.
-_HIDDEN_FROM_SPARK = r"(^|/)[_.]|\._COPYING_(/|$)|:[^/]*$"
-_LOGGED_FILES = 100
-# Below this size, opening a file costs Spark's scan more than its rows do.
-_SMALL_FILE_BYTES = 64 << 10
+_LOADED_PLAY = schema_of(schema_of(file_path=TEXT, modified_at=INSTANT), PLAY)
+# Paths that Spark's scan refuses, or would take for patterns, even if it is given them one by one.
+_NEEDS_PLAIN_NAME = r"(^|/)([_.][^/]*\z|_spark_metadata/)|\._COPYING_\z|:[^/]*\z|[\[\]{}*?\\]"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The plays of a landing folder's usable files, and a verdict on every file."""
+    """A verdict on some landed files, and the plays of the usable ones.
+
+    Plays have their file's `file_path` and `modified_at`, and the declared columns in lower case.
+    Those that a file lacks are null, and extra ones are dropped.
+    """
 
     plays: DataFrame
     audit: DataFrame
-    has_usable_files: bool
+    usable_files: int
+    skipped_files: int
 
     @property
     def skipped(self) -> DataFrame:
         """The files that added no rows, each with its reason."""
-        return self.audit.where(F.col("status") != OK).select("file_path", "status", "reason")
+        return skipped_among(self.audit)
 
 
-def load_landing_folder(
-    spark: SparkSession, folder: str, check_pages: bool = True, max_excluded: int = 10_000
-) -> Landing:
-    """Load all usable files under `folder`, whatever their names and depth.
+def load_landing_folder(spark: SparkSession, folder: str, record: str | None = None) -> Landing:
+    """Judge and load all files that are now under `folder`, whatever their names and depth.
+
+    The verdicts are kept in the table at `record`. A file that it has with the same size and time
+    of modification is not judged again.
+    """
+    root = Folder(spark, folder)
+    table = VersionedTable(spark, record or scratch_folder(spark, "verdicts"), VERDICT)
+    files, known = list_files(spark, root), table.read()
+    unchanged = known.join(files, LISTED_FILE.names, "left_semi")
+    new = files.join(known, LISTED_FILE.names, "left_anti")
+    table.replace(unchanged.unionByName(_judged(root, new)))
+    return _loaded(root, table.read())
+
+
+def open_intake_record(spark: SparkSession, path: str) -> VersionedTable:
+    """The verdict on each file that `take_in_files` has met, and the `intake` that it was in."""
+    return VersionedTable(spark, path, schema_of(VERDICT, intake=LONG))
 
-    A file is usable if it is Parquet and the play columns that it has are of their declared
-    types. Missing columns are null and extra ones are dropped. Without `check_pages` only footers
-    are judged, which is far cheaper; a damaged page then fails the job that reads it.
 
-    Spark scans the files in place, leaving out up to `max_excluded` rejected ones by name. With
-    more of those, with many small files, or if a usable file has a name that Spark hides, tasks
-    first copy the plays into a few large files.
+def take_in_files(
+    folder: str,
+    record: VersionedTable,
+    intake: int,
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> Landing:
+    """Judge, record and load the files that no earlier intake has had, or some of them.
+
+    The caller stores the number `intake` together with what it makes of the plays. If it stops
+    before that, it asks for the same number again and gets these files again, so each path counts
+    exactly once.
     """
-    root, no_plays = Folder(spark, folder), empty_frame(spark, LOADED_PLAY)
+    root = Folder(record.spark, folder)
+    earlier = record.read().where(F.col("intake") < intake)
+    new = choose(list_files(record.spark, root)).join(earlier, "file_path", "left_anti")
+    record.replace(earlier.unionByName(_judged(root, new).withColumn("intake", F.lit(intake))))
+    return _loaded(root, record.read().where(F.col("intake") == intake))
+
+
+def skipped_among(verdicts: DataFrame) -> DataFrame:
+    """The unusable files, each with its status, size and reason."""
+    unusable = verdicts.where(F.col("status") != OK)
+    return unusable.select("file_path", "status", "size_bytes", "reason")
+
+
+def is_overlooked() -> Column:
+    """Whether a listed file is one that Spark's own listing of the folder leaves out."""
+    return (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"(^|/)[_.]|\._COPYING_(/|\z)")
+
+
+def _judged(root: Folder, files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
     if not root.exists():
-        return Landing(no_plays, empty_frame(spark, VERDICT), has_usable_files=False)
-    # The scan fixes its list of files now, so a file that lands later is never read unjudged.
-    reader = spark.read.schema(PLAY).option("ignoreCorruptFiles", False)
-    scan = reader.parquet(root.path, recursiveFileLookup=True)
-
-    files = files_under(spark, root)
-    audit = materialize(audit_files(files, check_pages), "landing-audit")
-    rejected = audit.where(F.col("status") != OK).take(max_excluded + 1)
-    for file in rejected[:_LOGGED_FILES]:
-        log.warning("skipping %s in %s: %s", file.file_path, folder, file.reason)
-
-    usable = audit.where(F.col("status") == OK)
-    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    are_many = F.count("*") > spark.sparkContext.defaultParallelism
-    scans_badly = F.bool_or(is_hidden) | (are_many & (F.avg("size_bytes") < _SMALL_FILE_BYTES))
-    usable_files, needs_copy = usable.agg(F.count("*"), scans_badly).first()
-    if not usable_files:
-        plays = no_plays
-    elif needs_copy or len(rejected) > max_excluded:
-        plays = materialize(decode_files(files.only(usable)), "landed-plays")
-    else:
-        # Spark drops whole files by this filter, but tests each row too. Sizes make that cheap.
-        other_size = ~F.col("_metadata.file_size").isin([file.size_bytes for file in rejected])
-        other_path = ~scanned_path(root).isin([file.file_path for file in rejected])
-        kept = scan.where(other_size | other_path)
-        plays = lower_case(kept.select(scanned_path(root).alias("file_path"), "*"))
-    return Landing(plays, audit, has_usable_files=usable_files > 0)
+        return empty_frame(spark, VERDICT)
+    fs, top = arrow_location(root)
+    if root.is_file():
+        return judge_files(files, lambda _: fs.open_input_file(top))
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    verdicts = judge_files(dealt, lambda file: fs.open_input_file(f"{top}/{file['file_path']}"))
+    return verdicts.hint("rebalance")
+
+
+def _loaded(root: Folder, verdicts: DataFrame) -> Landing:
+    spark = verdicts.sparkSession
+    needs_copy = F.col("file_path").rlike(_NEEDS_PLAIN_NAME)
+    # Planning any scan takes the list of its files.
+    files = verdicts.select("file_path", "status", needs_copy).collect()
+    usable = [(path, is_odd) for path, status, is_odd in files if status == OK]
+    plays = empty_frame(spark, _LOADED_PLAY)
+    if in_place := [path for path, is_odd in usable if not is_odd]:
+        base = base_of(spark, root)
+        scan = _scan(spark, [f"{base.path}/{path}" for path in in_place])
+        placed = scan.select(scanned_path(base), "_metadata.file_modification_time", "*")
+        plays = plays.union(placed)
+    if len(in_place) < len(usable):
+        oddly_named = verdicts.where((F.col("status") == OK) & needs_copy)
+        plays = plays.union(_from_copies(root, oddly_named))
+    return Landing(lower_case(plays), verdicts, len(usable), len(files) - len(usable))
+
+
+def _from_copies(root: Folder, files: DataFrame) -> DataFrame:
+    """Let tasks copy files to plain names in scratch space, and scan those."""
+    spark = files.sparkSession
+    copies = Folder(spark, scratch_folder(spark, "landed-copies")).create()
+    source_fs, source = arrow_location(base_of(spark, root))
+    target_fs, target = arrow_location(copies)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                with (
+                    source_fs.open_input_file(f"{source}/{file['file_path']}") as original,
+                    target_fs.open_output_stream(f"{target}/{file['file_name']}") as duplicate,
+                ):
+                    shutil.copyfileobj(original, duplicate)
+            yield batch
+
+    named = files.select("file_path", "modified_at", F.sha2("file_path", 256).alias("file_name"))
+    dealt = named.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    copied = materialize(dealt.mapInArrow(copy, named.schema), "copied-files")
+    scan = _scan(spark, [copies.path]).select("_metadata.file_name", "*")
+    return scan.join(copied, "file_name").select(_LOADED_PLAY.names)
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.schema(PLAY).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 def repeated_contents(files: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.sinks.ledger import Ledger
+from tickplay.folders import DATA_FILES_ONLY, Folder
+from tickplay.operators.shaping import empty_frame
 from tickplay.sources.schemas import MESSAGE, TEXT, schema_of
-from tickplay.sources.tables import stream_parquet
+from tickplay.sources.tables import read_parquet, stream_parquet
 
 # Producer settings: send at once, wait for all replicas, and try again before failing a batch.
 PRODUCER_OPTIONS = {
@@ -23,6 +24,7 @@ PRODUCER_OPTIONS = {
     "kafka.retries": "5",
     "kafka.acks": "all",
 }
+_KEYED_MESSAGE = schema_of(MESSAGE, message_key=TEXT)
 
 
 @dataclass(frozen=True)
@@ -36,22 +38,29 @@ class FolderLog:
         """All partitions as one stream, up to `batch_size` files per batch."""
         return stream_parquet(spark, self.path, MESSAGE, batch_size)
 
-    def send(self, messages: DataFrame) -> None:
-        """Append encoded frames, once each.
+    def send(self, messages: DataFrame, batch: str) -> None:
+        """Add a batch of encoded frames as one folder, unless the log has that batch already.
 
         A frame's id becomes its offset. Frames received at the same instant share a partition,
         so the log's order is exactly the order of receipt.
         """
+        folder, name = Folder(messages.sparkSession, self.path), batch.replace(":", "/")
+        if folder.exists(name):
+            return
         partition = F.pmod(F.xxhash64("received_at"), F.lit(self.partitions))
         placed = messages.withColumn("partition_id", partition).withColumnsRenamed(
             {"frame_id": "msg_offset", "received_at": "logged_at"}
         )
-        self.ledger(messages.sparkSession).add(placed, has_copies=False)
+        writer = placed.select(_KEYED_MESSAGE.names).write.options(**DATA_FILES_ONLY)
+        with folder.staging() as staging:
+            writer.parquet(folder.locate(staging))
+            folder.move_new(staging, name)
 
-    def ledger(self, spark: SparkSession) -> Ledger:
-        """The stored messages."""
-        schema = schema_of(MESSAGE, message_key=TEXT)
-        return Ledger(spark, self.path, schema, ["partition_id", "msg_offset"], "logged_at")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored messages, with their keys."""
+        if not Folder(spark, self.path).exists():
+            return empty_frame(spark, _KEYED_MESSAGE)
+        return read_parquet(spark, self.path, _KEYED_MESSAGE)
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,7 @@ class KafkaLog:
         reader = spark.readStream.format("kafka").options(**self.consumer_options(batch_size))
         return messages_of_records(reader.load())
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, batch: str) -> None:
         """Produce encoded frames at least once; the keyed consumers absorb repeats."""
         records_of_messages(messages).write.save(format="kafka", **self.producer_options())
 

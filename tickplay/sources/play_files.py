@@ -1,6 +1,6 @@
-"""Judging files against the declared play schema, and decoding the usable ones."""
+"""Judging files against the declared play schema."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from tickplay.operators.picking import last_per_key
-from tickplay.sources.file_sets import FileSet
-from tickplay.sources.schemas import LONG, PLAY, TEXT, schema_of
+from tickplay.sources.schemas import INSTANT, LONG, PLAY, TEXT, schema_of
 
 OK, WRONG_TYPE, UNREADABLE = "ok", "wrong_type", "unreadable"
 VERDICT = schema_of(
@@ -22,61 +20,52 @@ VERDICT = schema_of(
     missing_columns=IntegerType(),
     extra_columns=IntegerType(),
     reason=TEXT,
+    modified_at=INSTANT,
 )
-LOADED_PLAY = schema_of(file_path=TEXT, **{field.name.lower(): field.dataType for field in PLAY})
 
 _DECLARED = {field.name.lower(): field.type for field in to_arrow_schema(PLAY)}
 
 
-def audit_files(files: FileSet, check_pages: bool = True) -> DataFrame:
-    """One `VERDICT` per file: whether it can be loaded, and how its columns have drifted.
+def judge_files(files: DataFrame, open_file: Callable[[dict], pa.NativeFile]) -> DataFrame:
+    """One `VERDICT` per listed file: whether it can be loaded, and how its columns have drifted.
 
-    A file is judged by its footer and, with `check_pages`, by decoding all of it.
+    A file is usable if it is Parquet, and the play columns that it has are of their declared types
+    and can be decoded to their last page.
     """
     schema = to_arrow_schema(VERDICT)
 
-    def judge(row: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        verdict = _verdict(content, _row_groups(row) if check_pages else slice(0))
-        yield pa.RecordBatch.from_pylist([row | verdict], schema)
+    def judge(file: dict) -> dict:
+        with open_file(file) as content:
+            return file | _verdict(content)
 
-    return last_per_key(files.map(judge, VERDICT), ["file_path"], [F.col("status") == UNREADABLE])
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([*map(judge, batch.to_pylist())], schema)
 
+    return files.mapInArrow(judge_all, VERDICT)
 
-def decode_files(files: FileSet) -> DataFrame:
-    """The plays of usable files, with `file_path` and exactly the declared columns."""
 
-    def decode(row: dict, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(pq.ParquetFile(content), _row_groups(row)):
-            found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
-            absent = pa.nulls(batch.num_rows)
-            plays = {name: found.get(name, absent).cast(kind) for name, kind in _DECLARED.items()}
-            yield pa.record_batch({"file_path": pa.repeat(row["file_path"], len(absent)), **plays})
+def judge_contents(files: DataFrame) -> DataFrame:
+    """The same for files that are given as rows of `file_path`, `modified_at` and `file_bytes`."""
+    sized = files.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
+    return judge_files(sized, lambda file: pa.BufferReader(file["file_bytes"]))
 
-    return files.map(decode, LOADED_PLAY)
 
-
-def _row_groups(row: dict) -> slice:
-    """A piece's share of its file's row groups."""
-    return slice(row["piece"], None, row["pieces"])
-
-
-def _batches(parquet: pq.ParquetFile, row_groups: slice) -> Iterator[pa.RecordBatch]:
-    for row_group in range(parquet.num_row_groups)[row_groups]:
-        yield from parquet.iter_batches(row_groups=[row_group], use_threads=False)
-
-
-def _verdict(content: pa.NativeFile, row_groups: slice) -> dict:
+def _verdict(content: pa.NativeFile) -> dict:
     try:
         parquet = pq.ParquetFile(content)
-        for _ in _batches(parquet, row_groups):
-            pass
+        known = [field for field in parquet.schema_arrow if field.name.lower() in _DECLARED]
+        spelled = list({field.name for field in known})
+        for row_group in range(parquet.num_row_groups):
+            batches = parquet.iter_batches(columns=spelled, row_groups=[row_group])
+            if sum(map(len, batches)) != parquet.metadata.row_group(row_group).num_rows:
+                raise pa.ArrowInvalid(f"row group {row_group} lacks some of its rows")
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeError) as error:
         # Arrow reports damage and outages alike. In an outage this read fails too, and the task
         # is tried again instead of leaving a sound file out.
         content.read_at(1, 0)
         return {"status": UNREADABLE, "reason": str(error).strip()}
 
-    known = [field for field in parquet.schema_arrow if field.name.lower() in _DECLARED]
     names = [field.name.lower() for field in known]
     faults = [f"{field.name} is {field.type}" for field in known if not _fits(field)]
     faults += [f"{name} occurs twice" for name in _DECLARED if names.count(name) > 1]

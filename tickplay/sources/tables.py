@@ -1,6 +1,7 @@
 """Parquet inputs, read whole or as a stream of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickplay.sources import schemas
@@ -16,8 +17,6 @@ TABLES = {
     "market_feed": schemas.FETCH,
     "market_codes": schemas.MARKET,
 }
-# A batch size that takes in every file that has arrived.
-ALL_FILES = 2**31 - 1
 _BACKLOG_BATCH_FILES = 10_000
 
 
@@ -48,14 +47,25 @@ def stream_parquet(
 
     The default limit only cuts a long backlog into parts whose progress is recorded.
     """
-    reader = spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=batch_files or _BACKLOG_BATCH_FILES,
-        # By default Spark silently ignores a file that arrives over a week after it was written.
-        maxFileAge="36500d",
-    )
-    return lower_case(reader.parquet(path, recursiveFileLookup=True))
+    return lower_case(_file_stream(spark, batch_files).schema(schema).parquet(path))
+
+
+def stream_arrivals(spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
+    """The same files as one row each, whatever they hold. No content is read unless selected."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = _file_stream(spark, batch_files).option("ignoreMissingFiles", True)
+    return reader.load(path, "binaryFile", schema)
 
 
 def lower_case(rows: DataFrame) -> DataFrame:
     """Spell all column names in lower case, as the analyses do."""
     return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _file_stream(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=batch_files or _BACKLOG_BATCH_FILES,
+        # By default Spark silently ignores a file that arrives over a week after it was written.
+        maxFileAge="36500d",
+        recursiveFileLookup=True,
+    )

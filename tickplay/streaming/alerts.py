@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.operators.picking import last_per_key
-from tickplay.plans.frames import FRAME_ORDER, live_trades, price_jumps
+from tickplay.functions.times import MINUTE_MS, filing_hour
+from tickplay.operators.shaping import cached
+from tickplay.plans.frames import FRAME_ORDER, is_jump, live_trades, revised_moves
+from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources.schemas import DOUBLE, FRAME, INSTANT, LONG, TEXT, schema_of
-from tickplay.sources.tables import ALL_FILES, stream_parquet
+from tickplay.sources.tables import stream_parquet
 from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FRAME_OF_MARKET = schema_of(frame_id=LONG, code=TEXT, received_at=INSTANT)
 _TRADE = schema_of(_FRAME_OF_MARKET, trade_price=DOUBLE)
 _ALERT = schema_of(_FRAME_OF_MARKET, previous_price=DOUBLE, trade_price=DOUBLE, price_ratio=DOUBLE)
+# A market's last trade, and the epoch millisecond of its first.
+_LAST_TRADE = schema_of(_TRADE, first_ms=LONG)
+_FIRST_MARGIN_MS = 10 * MINUTE_MS
 
 
-def open_alerts(spark: SparkSession, path: str) -> Ledger:
-    """The alerts that `raise_jump_alerts` has raised, once each."""
-    return Ledger(spark, f"{path}/alerts", _ALERT, ["frame_id"], "received_at")
-
-
-def open_overtaken_frames(spark: SparkSession, path: str) -> Ledger:
-    """The frames that came in a later batch than a newer frame of their market."""
-    return Ledger(spark, f"{path}/overtaken", _TRADE, ["frame_id"], "received_at")
+def open_alerts(spark: SparkSession, path: str) -> VersionedTable:
+    """The alerts that `raise_jump_alerts` has raised and not withdrawn, once each."""
+    return VersionedTable(spark, path, _ALERT, "hour", filing_hour(F.unix_millis("received_at")))
 
 
 def raise_jump_alerts(
@@ -31,27 +31,61 @@ def raise_jump_alerts(
 ) -> None:
     """Raise an alert when a price moves over two percent from one live frame to the next.
 
-    Between batches only each market's last trade is kept. Frames may be in any order within a
-    batch, but batches must follow the order of receipt. A frame that a newer one has overtaken
-    can no longer be compared with its predecessor, and is set aside.
+    Frames that come in order are compared with their market's last trade alone. A late one is put
+    between its stored neighbours: it may raise an alert, and the alert of the frame after it is
+    raised, corrected or withdrawn. So neither batches nor their order change the outcome.
     """
-    alerts, overtaken = open_alerts(spark, table), open_overtaken_frames(spark, table)
-    last_trades = VersionedTable(spark, f"{table}/last_trades", _TRADE)
-    place = F.struct(*FRAME_ORDER)
-
-    def store(trades: DataFrame, batch: str) -> None:
-        version = last_trades.version()
-        if version.batch == batch:
-            return
-        if version.number > 0:
-            known = last_trades.read()
-            placed = trades.join(known.select("code", place.alias("reached")), "code", "left")
-            overtaken.add(placed.where(place < F.col("reached")))
-            onward = placed.where(F.col("reached").isNull() | (place > F.col("reached")))
-            trades = onward.select(_TRADE.names).union(known)
-        alerts.add(price_jumps(trades))
-        last_trades.replace(last_per_key(trades, ["code"], FRAME_ORDER), batch)
-
-    # A backlog stays in one batch, so that the order of its files does not matter.
-    frames = stream_parquet(spark, source, FRAME, pace.batch_size or ALL_FILES)
+    alerts = open_alerts(spark, table)
+    history = Ledger(spark, f"{table}/trades", _TRADE, ["frame_id"], "received_at")
+    last_trades = KeyedTable(spark, f"{table}/last_trades", _LAST_TRADE, _last_trades)
+
+    def store(trades: DataFrame, _: str) -> None:
+        known = last_trades.read()
+        old = known.select(_TRADE.names).union(_neighbours_of_late(trades, known, history))
+        marked = trades.withColumn("is_new", F.lit(True)).union(old.select("*", F.lit(False)))
+        together = marked.groupBy(_TRADE.names).agg(F.max("is_new").alias("is_new"))
+        with cached(together), cached(revised_moves(together)) as moves:
+            if hours := alerts.parts_of(moves):
+                standing = alerts.read(hours).join(moves, "frame_id", "left_anti")
+                raised = moves.where(is_jump(F.col("price_ratio")))
+                alerts.replace_parts(standing.unionByName(raised), hours)
+        history.add(trades, has_copies=False)
+        last_trades.merge(trades.withColumn("first_ms", F.unix_millis("received_at")))
+
+    frames = stream_parquet(spark, source, FRAME, pace.batch_size)
     run_stream(live_trades(frames).select(_TRADE.names), store, progress, pace)
+
+
+def _last_trades(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct(*FRAME_ORDER, "trade_price")).alias("last")
+    ends = rows.groupBy("code").agg(last, F.min("first_ms").alias("first_ms"))
+    return ends.select("code", "last.*", "first_ms")
+
+
+def _neighbours_of_late(trades: DataFrame, last_trades: DataFrame, history: Ledger) -> DataFrame:
+    """Stored trades that include the one before and the one after each late trade.
+
+    The stretch of history that is read grows until, for every market with a late trade, it holds a
+    trade on either side of them or reaches that market's own ends.
+    """
+    place, millis = F.struct(*FRAME_ORDER), F.unix_millis("received_at")
+    ends = last_trades.select("code", "first_ms", millis.alias("last_ms"), place.alias("reached"))
+    extents = trades.groupBy("code").agg(
+        F.min(place).alias("start"), F.min(millis).alias("from_ms"), F.max(millis).alias("to_ms")
+    )
+    behind = extents.join(ends, "code").where(F.col("start") <= F.col("reached"))
+    with cached(behind.withColumn("to_ms", F.least("to_ms", "last_ms"))) as late:
+        limits = F.min("from_ms"), F.max("to_ms"), F.min("first_ms"), F.max("last_ms")
+        from_ms, to_ms, first_ms, last_ms = late.agg(*limits).first()
+        margin = _FIRST_MARGIN_MS
+        while from_ms is not None:
+            start, end = max(from_ms - margin, first_ms), min(to_ms + margin, last_ms)
+            near = history.between(start, end)
+            seen = near.groupBy("code").agg(F.min(millis).alias("min"), F.max(millis).alias("max"))
+            has_before = (F.col("min") < F.col("from_ms")) | (F.col("first_ms") >= start)
+            has_after = (F.col("max") > F.col("to_ms")) | (F.col("last_ms") <= end)
+            is_enclosed = (has_before & has_after).eqNullSafe(True)
+            if late.join(seen, "code", "left").where(~is_enclosed).isEmpty():
+                return near
+            margin *= 8
+    return trades.limit(0)

@@ -6,27 +6,28 @@ totals are added to a keyed table under the batch's name. The ids are recorded l
 that comes again either finds its totals missing and the same plays new, or is skipped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DataType, IntegerType
 
-from tickplay.folders import Folder
 from tickplay.functions.numbers import is_finite
-from tickplay.functions.times import utc_day
-from tickplay.operators.picking import last_per_key, top_per_group
+from tickplay.functions.times import filing_hour
+from tickplay.operators.picking import top_per_group
 from tickplay.operators.shaping import cached, spread
 from tickplay.plans.frames import FRAME_ORDER, live_trades
 from tickplay.plans.players import BOARD_SIZE, best_first
-from tickplay.plans.plays import coin_set, named_plays
+from tickplay.plans.plays import coin_set, identify, named_plays
 from tickplay.plans.posts import accepted_plays, decode_posts
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.snapshots import publish_snapshot, read_snapshots
+from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources.schemas import (
     DOUBLE,
+    FLAG,
     FRAME,
     INSTANT,
-    LANDED_PLAY,
+    LANDED_OR_POSTED_PLAY,
     LONG,
     POST,
     TEXT,
@@ -37,6 +38,7 @@ from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
 
 LEADERBOARD = "live_leaderboard"
 TRENDING_SIZE = 5
+PLAYER_BUCKETS = 64
 
 _BOARD_ROW = schema_of(
     position=IntegerType(), username=TEXT, post_id=LONG, balance=DOUBLE, plays=LONG
@@ -64,20 +66,27 @@ def track_leaderboard(
     """Publish the best players by their best balance after each batch of raw posts.
 
     A player's best never gets worse, so the next board can hold only players from this one and
-    from the batch's own best. Only their totals are looked up.
+    from the batch. Totals are looked up only for those who make it and have just played, in their
+    own buckets of the player table.
     """
-    seen = _open_seen(spark, f"{progress}/seen", "post_id")
-    players = KeyedTable(spark, f"{progress}/players", _PLAYER, _player_totals)
+    seen = _open_seen(spark, f"{progress}/seen", post_id=LONG)
+    bucket = F.pmod(F.xxhash64("username"), F.lit(PLAYER_BUCKETS))
+    players = KeyedTable(
+        spark, f"{progress}/players", _PLAYER, _player_totals, "bucket", bucket, ["username"]
+    )
+    leaders = VersionedTable(spark, f"{progress}/leaders", _PLAYER)
 
     def board_of(totals: DataFrame) -> DataFrame:
-        return top_per_group(totals, [], best_first("post_id"), size).select(_BOARD_ROW.names)
+        return top_per_group(totals, [], best_first("post_id"), size)
 
-    def contenders(entries: DataFrame) -> DataFrame:
-        if not Folder(spark, results_folder).exists(f"{LEADERBOARD}.json"):
-            return players.read()
-        # Two boards of at most `size` rows each.
-        boards = read_leaderboard(spark, results_folder).union(board_of(_player_totals(entries)))
-        return players.read(narrow=lambda rows: rows.join(F.broadcast(boards), "username", "semi"))
+    def renew_leaders(entries: DataFrame) -> None:
+        with cached(board_of(_player_totals(leaders.read().union(entries)))) as board:
+            # The board has at most `size` rows.
+            played = entries.join(F.broadcast(board), "username", "left_semi")
+            active = played.select("username", bucket.cast("string")).distinct().collect()
+            is_active = F.col("username").isin([name for name, _ in active])
+            renewed = players.read({part for _, part in active}, lambda rows: rows.where(is_active))
+            leaders.replace(board.where(~is_active).select(_PLAYER.names).unionByName(renewed))
 
     def store(posts: DataFrame, batch: str) -> None:
         finished = named_plays(_plays_of(posts)).where(is_finite("balance"))
@@ -85,24 +94,26 @@ def track_leaderboard(
         with cached(entries):
             with seen.admitting(entries) as fresh:
                 players.upsert(fresh, batch)
-            publish_snapshot(board_of(contenders(entries)), results_folder, LEADERBOARD)
+            renew_leaders(entries)
+        board = board_of(leaders.read()).select(_BOARD_ROW.names)
+        publish_snapshot(board, results_folder, LEADERBOARD)
 
     posts = stream_parquet(spark, source, POST, pace.batch_size)
     run_stream(posts, store, f"{progress}/stream", pace)
+    players.settle()
 
 
 def read_trending_coins(spark: SparkSession, table: str) -> DataFrame:
     """The current ranking of every window, as `track_trending_coins` keeps it."""
-    return _open_trends(spark, table).read().select(_TREND.names)
+    return _open_trends(spark, table).read()
 
 
 def track_trending_coins(
     spark: SparkSession, source: str, table: str, progress: str, pace: Pace = CATCH_UP
 ) -> None:
     """Keep the five most selected coins of the hour that starts at each quarter hour."""
-    seen = _open_seen(spark, f"{table}/seen", "play_id")
-    day = utc_day("window_start")
-    counts = KeyedTable(spark, f"{table}/counts", _WINDOW_COUNT, _window_totals, "day", day)
+    seen = _open_seen(spark, f"{table}/seen", is_posted=FLAG, play_id=LONG)
+    counts = KeyedTable(spark, f"{table}/counts", _WINDOW_COUNT, _window_totals, "hour", _hour())
     trends = _open_trends(spark, table)
 
     def in_windows(rows: DataFrame) -> DataFrame:
@@ -113,19 +124,14 @@ def track_trending_coins(
         quarter = F.window("received_at", "15 minutes")["start"].alias("received_at")
         with seen.admitting(plays) as fresh:
             picks = fresh.withColumn("coin", F.explode(coin_set())).groupBy(quarter, "coin")
-            counts.upsert(in_windows(picks.agg(F.count("*").alias("plays"))), batch)
-        reached = in_windows(plays.select(quarter).distinct())
-        with cached(reached.select("window_start").distinct()) as windows:
-            touched = counts.read(
-                counts.days_of(windows), lambda rows: rows.join(windows, "window_start", "semi")
-            )
-            order = [F.desc("plays"), "coin"]
-            ranked = top_per_group(touched, ["window_start"], order, TRENDING_SIZE)
-            revision = F.lit(counts.version().number).cast("bigint")
-            trends.upsert(ranked.withColumn("revision", revision))
+            counts.merge(in_windows(picks.agg(F.count("*").alias("plays"))), batch)
+        hours = counts.parts_of(in_windows(plays.select(quarter).distinct()))
+        order = [F.desc("plays"), "coin"]
+        ranked = top_per_group(counts.read(hours), ["window_start"], order, TRENDING_SIZE)
+        trends.replace_parts(ranked, hours)
 
-    plays = stream_parquet(spark, source, LANDED_PLAY, pace.batch_size)
-    run_stream(plays.select("play_id", "received_at", "coins"), store, progress, pace)
+    plays = identify(stream_parquet(spark, source, LANDED_OR_POSTED_PLAY, pace.batch_size))
+    run_stream(plays.select(*seen.schema.names, "coins"), store, progress, pace)
 
 
 def read_coin_demand(spark: SparkSession, table: str) -> DataFrame:
@@ -147,7 +153,7 @@ def track_coin_demand(
     Both sides add to the same row of one table, so neither waits for the other and either may be
     late by any amount. One progress location covers both streams.
     """
-    seen = _open_seen(spark, f"{table}/seen", "post_id")
+    seen = _open_seen(spark, f"{table}/seen", post_id=LONG)
     demand = _open_demand(spark, table)
     window_start = F.window("received_at", "10 minutes")["start"].alias("window_start")
 
@@ -161,11 +167,11 @@ def track_coin_demand(
         )
         posts = events.where(F.col("post_id").isNotNull())
         plays = _plays_of(posts).select("post_id", "received_at", "coins")
-        with seen.admitting(plays) as fresh:
+        with cached(plays), seen.admitting(plays) as fresh:
             picks = fresh.withColumn("coin", F.explode(coin_set())).select(
                 window_start, "coin", F.lit(1).alias("plays"), F.lit(0).alias("trades")
             )
-            demand.upsert(trades.unionByName(picks, allowMissingColumns=True), batch)
+            demand.merge(trades.unionByName(picks, allowMissingColumns=True), batch)
 
     frames = stream_parquet(spark, frame_source, FRAME, pace.batch_size)
     events = stream_parquet(spark, post_source, POST, pace.batch_size).unionByName(
@@ -178,21 +184,20 @@ def _plays_of(posts: DataFrame) -> DataFrame:
     return accepted_plays(decode_posts(spread(posts)))
 
 
-def _open_seen(spark: SparkSession, path: str, key: str) -> Ledger:
-    return Ledger(spark, path, schema_of(**{key: LONG}, received_at=INSTANT), [key], "received_at")
+def _open_seen(spark: SparkSession, path: str, **keys: DataType) -> Ledger:
+    return Ledger(spark, path, schema_of(**keys, received_at=INSTANT), list(keys), "received_at")
 
 
-def _open_trends(spark: SparkSession, table: str) -> KeyedTable:
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["window_start", "position"], ["revision"])
-
-    schema = schema_of(_TREND, revision=LONG)
-    return KeyedTable(spark, f"{table}/ranking", schema, newest, "day", utc_day("window_start"))
+def _open_trends(spark: SparkSession, table: str) -> VersionedTable:
+    return VersionedTable(spark, table, _TREND, "hour", _hour())
 
 
 def _open_demand(spark: SparkSession, table: str) -> KeyedTable:
-    day = utc_day("window_start")
-    return KeyedTable(spark, f"{table}/windows", _DEMAND, _demand_totals, "day", day)
+    return KeyedTable(spark, table, _DEMAND, _demand_totals, "hour", _hour())
+
+
+def _hour() -> Column:
+    return filing_hour(F.unix_millis("window_start"))
 
 
 def _player_totals(rows: DataFrame) -> DataFrame:

@@ -2,22 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickplay.folders import Folder
-from tickplay.jobs.report import publish_report, publish_tallies
-from tickplay.operators.shaping import cached, spread
+from tickplay.folders import DATA_FILES_ONLY, Folder
+from tickplay.functions.times import utc_day
+from tickplay.jobs.plays import (
+    read_landed_plays,
+    store_daily_report,
+    store_player_profiles,
+    store_typed_plays,
+)
+from tickplay.jobs.report import (
+    default_audit_folder,
+    publish_report,
+    publish_skipped,
+    publish_tallies,
+)
+from tickplay.operators.shaping import cached, empty_frame, spread
 from tickplay.plans.posts import QUARANTINED_POST, accepted_plays, decode_posts, refused_posts
 from tickplay.plans.report import ALL_PLAY_REPORT, add_tallies, tally, tally_schema
+from tickplay.session import materialize, temporary_scratch
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.versioned import VersionedTable
-from tickplay.sources.landing import Landing
-from tickplay.sources.schemas import PLAY, POST, POSTED_PLAY
-from tickplay.sources.tables import stream_parquet
+from tickplay.sources.file_sets import base_of, scanned_path
+from tickplay.sources.landing import Landing, is_overlooked, open_intake_record, take_in_files
+from tickplay.sources.schemas import POST, POSTED_PLAY, TEXT, schema_of
+from tickplay.sources.tables import stream_arrivals, stream_parquet
 from tickplay.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def open_landed_posts(spark: SparkSession, landing_folder: str) -> Ledger:
-    """The plays of a landing folder that came from posts, spelled as the report declares them."""
-    return Ledger(spark, f"{landing_folder}/posts", POSTED_PLAY, ["post_id"], "received_at")
+    """The plays of a landing folder that came from posts, spelled as the report declares them.
+
+    Whatever lies in a landing folder has landed, so new files are prepared beside it.
+    """
+    path = f"{landing_folder}/posts"
+    return Ledger(spark, path, POSTED_PLAY, ["post_id"], "received_at", staging="../..")
 
 
 def open_refused_posts(spark: SparkSession, path: str) -> Ledger:
@@ -58,15 +76,37 @@ def posts_to_report(
 
     `earlier_plays` are copied into the landing folder, once, before anything else.
     """
-    landing = Folder(spark, landing_folder)
-    if earlier_plays is not None and not landing.exists("earlier"):
-        with landing.staging() as staging:
-            earlier_plays.write.parquet(f"{landing.path}/{staging}/earlier")
-            landing.move_new(f"{staging}/earlier", "earlier")
+    _land_earlier_plays(spark, earlier_plays, landing_folder)
     land_posts(spark, source, landing_folder, quarantine, progress)
     return publish_report(spark, landing_folder, results_folder)
 
 
+def posts_to_profiles(
+    spark: SparkSession,
+    source: str,
+    landing_folder: str,
+    quarantine: str,
+    tables: str,
+    progress: str,
+    earlier_plays: DataFrame | None = None,
+) -> DataFrame:
+    """Land the posts that have arrived, bring three tables up to date, and return the profiles.
+
+    They are `typed_plays`, `daily_report` and `profiles` under `tables`. Of the first two, only
+    the days are redone whose number of landed rows has changed since the last complete run.
+    """
+    _land_earlier_plays(spark, earlier_plays, landing_folder)
+    land_posts(spark, source, landing_folder, quarantine, progress)
+    plays = read_landed_plays(spark, Folder(spark, landing_folder).create().path)
+    sizes = materialize(plays.groupBy(utc_day("received_at").alias("day")).count(), "day-sizes")
+    done = VersionedTable(spark, f"{tables}/days_done", sizes.schema)
+    if days := [row.day for row in sizes.exceptAll(done.read()).collect()]:
+        store_typed_plays(plays, f"{tables}/typed_plays", days)
+        store_daily_report(plays, f"{tables}/daily_report", days)
+        done.replace(sizes)
+    return store_player_profiles(plays, f"{tables}/profiles")
+
+
 def keep_report_current(
     spark: SparkSession,
     input_folder: str,
@@ -76,16 +116,40 @@ def keep_report_current(
 ) -> None:
     """Replace the eleven all-play snapshots after each batch of new files, reading each file once.
 
+    Files are judged, and unusable ones listed, as by `publish_report`. Those that Spark's file
+    stream does not announce join the next batch, or are taken in when the stream ends.
+
     The running tallies are kept with the progress. The top-tenth snapshots cannot be kept this
     way, because every new play can move their threshold.
     """
     tallies = VersionedTable(spark, f"{progress}/tallies", tally_schema(ALL_PLAY_REPORT))
-
-    def store(plays: DataFrame, batch: str) -> None:
-        if tallies.version().batch != batch:
-            together = tallies.read().unionByName(tally(plays, ALL_PLAY_REPORT))
-            tallies.replace(add_tallies(together), batch)
-        publish_tallies(tallies.read(), results_folder, ALL_PLAY_REPORT)
-
-    plays = stream_parquet(spark, input_folder, PLAY, pace.batch_size)
-    run_stream(plays.drop("username"), store, f"{progress}/stream", pace)
+    record = open_intake_record(spark, f"{progress}/files")
+
+    def take_in(announced: DataFrame) -> None:
+        def due(files: DataFrame) -> DataFrame:
+            listed = files.where(~is_overlooked()).join(announced, "file_path", "left_semi")
+            return listed.unionByName(files.where(is_overlooked()))
+
+        with temporary_scratch(spark):
+            new = take_in_files(input_folder, record, tallies.version().number + 1, due)
+            if new.usable_files:
+                together = tallies.read().unionByName(tally(new.plays, ALL_PLAY_REPORT))
+                tallies.replace(add_tallies(together))
+            elif new.skipped_files:
+                tallies.replace(tallies.read())
+        publish_skipped(record.read(), new.skipped_files, default_audit_folder(results_folder))
+        if not tallies.read().isEmpty():
+            publish_tallies(tallies.read(), results_folder, ALL_PLAY_REPORT)
+
+    path = scanned_path(base_of(spark, Folder(spark, input_folder))).alias("file_path")
+    arrivals = stream_arrivals(spark, input_folder, pace.batch_size).select(path)
+    run_stream(arrivals, lambda files, _: take_in(files), f"{progress}/stream", pace)
+    take_in(empty_frame(spark, schema_of(file_path=TEXT)))
+
+
+def _land_earlier_plays(spark: SparkSession, plays: DataFrame | None, landing_folder: str) -> None:
+    landing = Folder(spark, landing_folder)
+    if plays is not None and not landing.exists("earlier"):
+        with landing.staging("..") as staging:
+            plays.write.options(**DATA_FILES_ONLY).parquet(landing.locate(staging))
+            landing.move_new(staging, "earlier")

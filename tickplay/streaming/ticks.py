@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tickplay.functions.times import MINUTE_MS, filing_day, period_start
+from tickplay.functions.times import MINUTE_MS, filing_hour, period_start
 from tickplay.jobs.ticks import open_dead_letters, open_store
-from tickplay.operators.picking import last_per_key
 from tickplay.operators.shaping import cached, spread
 from tickplay.plans.markets import route_ticks
 from tickplay.plans.prices import minute_candles, trade_period
@@ -25,7 +24,6 @@ from tickplay.plans.ticks import (
     encode_frames,
     first_wins,
     keep_markets,
-    last_wins,
     newest_per_market,
     parse_ticks,
     rejects,
@@ -33,6 +31,7 @@ from tickplay.plans.ticks import (
 )
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
+from tickplay.sinks.versioned import VersionedTable
 from tickplay.sources.message_log import KafkaLog, MessageLog
 from tickplay.sources.schemas import AMOUNT, FRAME, INSTANT, LONG, MESSAGE_PLACE, TEXT, schema_of
 from tickplay.sources.tables import stream_parquet
@@ -57,7 +56,11 @@ def publish_frames(
 ) -> None:
     """The producer: send every ticker frame under `source` to the log as one JSON message."""
     frames = stream_parquet(spark, source, FRAME, pace.batch_size)
-    run_stream(frames, lambda rows, _: log.send(encode_frames(spread(rows))), progress, pace)
+
+    def send(rows: DataFrame, batch: str) -> None:
+        log.send(encode_frames(rows.hint("rebalance")), batch)
+
+    run_stream(frames, send, progress, pace)
 
 
 def insert_ticks(
@@ -74,7 +77,8 @@ def insert_ticks(
     def store_ticks(ticks: DataFrame, _: str) -> None:
         table.upsert(as_writes(ticks, overwrite=False))
 
-    _consume(spark, log, store_ticks, quarantine, progress, pace)
+    consume(spark, log, store_ticks, quarantine, progress, pace)
+    table.settle()
 
 
 def upsert_ticks(
@@ -100,7 +104,8 @@ def upsert_ticks(
             processed[partition] = processed.get(partition, 0) + records
             logger.info("batch %s: %d records from partition %d", batch, records, partition)
 
-    _consume(spark, log, store_ticks, quarantine, progress, pace)
+    consume(spark, log, store_ticks, quarantine, progress, pace)
+    table.settle()
     return processed
 
 
@@ -165,12 +170,12 @@ def route_by_market(
     def store_ticks(ticks: DataFrame, _: str) -> None:
         routed.add(route_ticks(ticks, read_markets()))
 
-    _consume(spark, log, store_ticks, quarantine, progress, pace)
+    consume(spark, log, store_ticks, quarantine, progress, pace)
 
 
 def read_live_candles(spark: SparkSession, path: str) -> DataFrame:
     """The current one-minute candles of `track_candles`."""
-    return _open_candles(spark, path).read().where(F.col("ticks") > 0).select(_CANDLE.names)
+    return _open_candles(spark, path).read()
 
 
 def track_candles(
@@ -184,10 +189,9 @@ def track_candles(
     """Keep one-minute candles that are corrected when ticks come late or are overwritten.
 
     An overwritten price cannot be taken back out of a high or a low. So the prices are kept in a
-    table of their own, and each batch recomputes just the minutes that it touches.
+    store of their own, and each batch recomputes just the minutes that it touches.
     """
-    day = filing_day(F.col("trade_timestamp"))
-    prices = KeyedTable(spark, f"{table}/prices", _LOGGED_PRICE, last_wins, "trade_day", day)
+    prices = open_store(spark, f"{table}/prices")
     candles = _open_candles(spark, table)
     minute = trade_period(MINUTE_MS).alias("minute")
 
@@ -203,16 +207,18 @@ def track_candles(
             nearby = stored.where(F.col("trade_timestamp").between(*near))
             return nearby.select("*", minute).join(minutes, minutes.columns, "left_semi")
 
-        prices.upsert(ticks)
-        changed = minute_candles(prices.read(prices.days_of(ticks), touched)).withColumns(
-            {
-                "minute_start": period_start(F.col("minute"), MINUTE_MS),
-                "revision": F.lit(prices.version().number).cast("bigint"),
-            }
-        )
-        candles.upsert(changed)
+        prices.upsert(as_writes(ticks, overwrite=True))
+        hours = prices.parts_of(ticks)
+        start = period_start(F.col("minute"), MINUTE_MS)
+        redone = minute_candles(prices.read(hours, touched)).withColumn("minute_start", start)
+        stored = candles.read(hours)
+        is_redone = (stored.code == minutes.code) & stored.minute_start.eqNullSafe(start)
+        kept = stored.join(minutes, is_redone, "left_anti")
+        filled = redone.where(F.col("ticks") > 0).select(_CANDLE.names)
+        candles.replace_parts(kept.unionByName(filled), hours)
 
-    _consume(spark, log, store_ticks, quarantine, progress, pace)
+    consume(spark, log, store_ticks, quarantine, progress, pace)
+    prices.settle()
 
 
 def open_passed_ticks(spark: SparkSession, path: str) -> Ledger:
@@ -247,7 +253,7 @@ def drop_recent_repeats(
     run_stream(log.stream(spark, pace.batch_size), store, progress, pace)
 
 
-def _consume(
+def consume(
     spark: SparkSession,
     log: MessageLog,
     store_ticks: Callable[[DataFrame, str], None],
@@ -266,10 +272,5 @@ def _consume(
     run_stream(log.stream(spark, pace.batch_size), store, progress, pace)
 
 
-def _open_candles(spark: SparkSession, path: str) -> KeyedTable:
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["code", "minute_start"], ["revision"])
-
-    schema = schema_of(_CANDLE, revision=LONG)
-    day = filing_day(F.unix_millis("minute_start"))
-    return KeyedTable(spark, f"{path}/candles", schema, newest, "day", day)
+def _open_candles(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, _CANDLE, "hour", filing_hour(F.unix_millis("minute_start")))
