@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickplay.operators.shaping import evaluate_once
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
+SEGMENT_TURNS = 256
 _REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 
 # The template: what begins a segment, and what stands before and after each role's text.
@@ -40,7 +41,7 @@ _SEGMENT = ["conv_id", "segment"]
 _MESSAGE = [*_SEGMENT, "turn", "message_id"]
 
 
-def format_chats(events: DataFrame, *, segment_turns: int = 256) -> DataFrame:
+def format_chats(events: DataFrame, *, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """One row per `conv_id` and `segment`, with `formatted`, `loss_spans` and `n_turns`.
 
     A loss span is the `start` (in code points, from 0) and `length` of an assistant's text in
@@ -55,7 +56,7 @@ def format_chats(events: DataFrame, *, segment_turns: int = 256) -> DataFrame:
     return render(fold_events(events, segment_turns=segment_turns))
 
 
-def fold_events(events: DataFrame, *, segment_turns: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, *, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """The final `role` and `text` of each message that was not deleted, and when it `opened`."""
     log = (
         events.select(*EVENT_COLUMNS)
