@@ -58,7 +58,7 @@ SCRIPTS = {
     "report": (
         """land-posts --posts {d}/play_posts.parquet --plays {o}/plays --quarantine {o}/q \
             --progress {o}/p
-        publish-report --plays {o}/plays --results {o}/r --snapshots avg_balance --skipped {o}/s""",
+        publish-report --plays {o}/plays --results {o}/r --snapshots avg_balance --audit {o}/s""",
         "r/avg_balance.json",
     ),
     "posts_to_report": (

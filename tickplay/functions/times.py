@@ -1,7 +1,7 @@
 """UTC periods and days. Nothing here depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,6 @@ def utc_day(instant: Column | str) -> Column:
 
 def falls_on(instant: str, days: Collection[date]) -> Column:
     """Whether a timestamp lies on one of the UTC `days`, in a form that prunes Parquet scans."""
-    first = datetime.combine(min(days), time.min, UTC)
-    last = datetime.combine(max(days), time.max, UTC)
-    return F.col(instant).between(first, last) & utc_day(instant).isin(list(days))
+    numbers = [(day - date(1970, 1, 1)).days for day in days]
+    first, end = (F.timestamp_millis(F.lit(n * DAY_MS)) for n in (min(numbers), max(numbers) + 1))
+    return F.col(instant).between(first, end) & period_of(instant, DAY_MS).isin(numbers)
