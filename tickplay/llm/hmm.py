@@ -76,7 +76,7 @@ class Hmm(NamedTuple):
         totals = np.zeros(len(offsets) - 1)
         for blocks in self._blocks(symbols, offsets):
             logs = np.zeros(len(blocks.start))
-            for _, _, _, scale in self._forward(symbols, blocks):
+            for _, _, scale in self._forward(symbols, blocks):
                 logs[: len(scale)] += np.log(scale)
             np.add.at(totals, blocks.sequence, logs)
         return totals
@@ -84,40 +84,42 @@ class Hmm(NamedTuple):
     def add_counts(self, counts: Counts, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """The expectation step: add what the forward and backward recursions find to `counts`."""
         for blocks in self._blocks(symbols, offsets):
-            seen, emitted, posteriors, scales = zip(*self._forward(symbols, blocks))
-            flow = np.zeros_like(self.transition)
-            message = np.empty((len(self.initial), 0))
-            for emission, alpha in zip(reversed(emitted), reversed(posteriors)):
-                going_on = message.shape[1]
-                beta = self.transition @ message
-                if going_on < alpha.shape[1]:
-                    beta = np.hstack([beta, blocks.future[:, going_on : alpha.shape[1]]])
-                scale = 1 / np.einsum("sb,sb->b", alpha, beta)
-                flow += alpha[:, :going_on] @ (message * scale[:going_on]).T
-                beta *= scale
-                message = emission * beta
-                alpha *= beta
-            flow += blocks.previous @ (message / np.einsum("sb,sb->b", blocks.prior, message)).T
-
-            opens_sequence = blocks.start == offsets[blocks.sequence]
-            counts.initial[:] += posteriors[0][:, opens_sequence].sum(axis=1)
-            counts.transition[:] += flow * self.transition
-            counts.log_likelihood[:] += np.log(np.concatenate(scales)).sum()
-            seen = np.concatenate(seen)
-            for uses, posterior in zip(counts.emission, np.hstack(posteriors)):
-                uses += np.bincount(seen, posterior, len(uses))
+            self._add_block_counts(counts, symbols, blocks)
+
+    def _add_block_counts(self, counts: Counts, symbols: np.ndarray, blocks: _Blocks) -> None:
+        """Only the forward variables are stored, and the way back turns them into posteriors."""
+        seen, posteriors, scales = zip(*self._forward(symbols, blocks))
+        flow = np.zeros_like(self.transition)
+        message = np.empty((len(self.initial), 0))
+        for emitted, alpha in zip(reversed(seen), reversed(posteriors)):
+            going_on = message.shape[1]
+            beta = self.transition @ message
+            if going_on < alpha.shape[1]:
+                beta = np.hstack([beta, blocks.future[:, going_on : alpha.shape[1]]])
+            scale = 1 / np.einsum("sb,sb->b", alpha, beta)
+            flow += alpha[:, :going_on] @ (message * scale[:going_on]).T
+            beta *= scale
+            message = self.emission.take(emitted, axis=1) * beta
+            alpha *= beta
+        flow += blocks.previous @ (message / np.einsum("sb,sb->b", blocks.prior, message)).T
+
+        counts.initial[:] += posteriors[0][:, ~blocks.previous.any(axis=0)].sum(axis=1)
+        counts.transition[:] += flow * self.transition
+        counts.log_likelihood[:] += np.log(np.concatenate(scales)).sum()
+        seen = np.concatenate(seen)
+        for state, uses in enumerate(counts.emission):
+            uses += np.bincount(seen, np.concatenate([at[state] for at in posteriors]), len(uses))
 
     def _forward(self, symbols: np.ndarray, blocks: _Blocks) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step: the symbols, their emissions, the scaled forward variables and the scales."""
+        """Per step: the symbols, the scaled forward variables and the scales."""
         predicted = blocks.prior
         for step, width in enumerate(_widths(blocks.length)):
             seen = symbols[blocks.start[:width] + step].astype(np.intp)
-            emission = self.emission.take(seen, axis=1)
-            alpha = predicted[:, :width] * emission
+            alpha = predicted[:, :width] * self.emission.take(seen, axis=1)
             scale = alpha.sum(axis=0)
             alpha *= 1 / scale
             predicted = self.transition.T @ alpha
-            yield seen, emission, alpha, scale
+            yield seen, alpha, scale
 
     def _blocks(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Blocks]:
         """Cut the sequences into independent blocks, in groups of similar length."""

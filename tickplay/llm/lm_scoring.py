@@ -42,7 +42,7 @@ _SYMBOL = np.dtype("<u2")
 _LEAST_SYMBOL_USES = 5
 # With the limit on their number, this bounds the size of the words that are sent to every task.
 _COMMON_WORD_BYTES = 48
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -207,7 +207,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _ranks(words: pa.Array, ranked: pa.Array) -> np.ndarray:
     """Each word's place in `ranked`, or the place after its end."""
-    return pc.index_in(words, value_set=ranked).fill_null(len(ranked)).to_numpy()
+    # A chunk has fewer distinct words than the ranking may have, so they make the hash table.
+    distinct = words.dictionary_encode()
+    places = pc.index_in(ranked, value_set=distinct.dictionary).fill_null(-1).to_numpy()
+    ranks = np.full(len(distinct.dictionary) + 1, len(ranked), np.int32)
+    ranks[places] = np.arange(len(ranked))
+    return ranks[distinct.indices.to_numpy()]
 
 
 def _symbols(
@@ -224,7 +229,8 @@ def _sequences(batches: Iterator[pa.RecordBatch], words: list[bytes]) -> Iterato
     for batch in batches:
         for texts in chunks(batch["text"]):
             found, first_word = split_words(texts, lower=True)
-            symbols, offsets = _symbols(_ranks(found, ranked), first_word, len(ranked))
+            ranks = pc.index_in(found, value_set=ranked).fill_null(len(ranked)).to_numpy()
+            symbols, offsets = _symbols(ranks, first_word, len(ranked))
             packed = from_buffers(symbols.view(np.uint8), offsets * _SYMBOL.itemsize)
             yield pa.record_batch({"symbols": packed.cast(pa.binary())})
 

@@ -43,6 +43,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + chunk_bytes, "right") - 1)
         yield texts[start:stop]
         start = stop
+    # Workers outlive their tasks, and Arrow would keep what it has freed from NumPy's use.
+    pa.default_memory_pool().release_unused()
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
