@@ -5,6 +5,9 @@ its products with random hyperplanes, and vectors that share a bucket are compar
 double precision. A pair counts in the first table in which it meets, so each link is counted once
 although tasks return only link counts and spanning trees, never the pairs.
 
+Vectors are too large to send to every table. The buckets are first screened with a short sketch of
+further signs, and only the vectors that may have a partner in a bucket are sent there.
+
 A large group of near copies would make its buckets cost the square of its size. Vectors within half
 the threshold angle of one centre are all linked by the triangle inequality, so the centres of the
 fullest buckets define cliques whose members need no comparing with each other.
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.llm.components import Forest, component_ids
+from tickplay.llm.texts import buffers, from_buffers
 from tickplay.llm.tiles import deal_tiles, read_tiles
 from tickplay.session import materialize
 
@@ -29,27 +33,40 @@ _BUCKET = ["signature", "table", "dimension"]
 _BUCKET_ROWS = 256
 _LEAST_BITS, _MOST_BITS = 8, 31
 _MOST_CLIQUES = 256
+_VECTORS_AT_ONCE = 1024
+_SKETCH_BITS = 256
+# The share of the allowed misses that screening may add.
+_SCREENING_MISSES = 1e-3
 
 
 @dataclass(frozen=True)
 class SignHash:
-    """`tables` signatures of `bits` random hyperplanes each."""
+    """`tables` signatures of `bits` hyperplanes each, and how far near sketches may differ."""
 
     tables: int
     bits: int
+    sketch_distance: int
     seed: int
 
     @classmethod
     def for_corpus(cls, vectors: int, threshold: float, recall: float, seed: int) -> "SignHash":
         """Small buckets, and so many tables that a pair at the threshold meets with `recall`."""
         bits = min(max((vectors // _BUCKET_ROWS).bit_length(), _LEAST_BITS), _MOST_BITS)
-        meets = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-meets)), bits, seed)
-
-    def signatures(self, units: np.ndarray) -> np.ndarray:
-        shape = (units.shape[1], self.tables * self.bits)
+        flips = math.acos(threshold) / math.pi
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-((1 - flips) ** bits)))
+        chances = [
+            math.comb(_SKETCH_BITS, count) * flips**count * (1 - flips) ** (_SKETCH_BITS - count)
+            for count in range(_SKETCH_BITS, 0, -1)
+        ]
+        unlikely = np.searchsorted(np.cumsum(chances), (1 - recall) * _SCREENING_MISSES)
+        return cls(tables, bits, _SKETCH_BITS - int(unlikely), seed)
+
+    def hash(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's signatures, and the bytes of its sketch."""
+        shape = (units.shape[1], _SKETCH_BITS + self.tables * self.bits)
         signs = units @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+        by_table = signs[:, _SKETCH_BITS:].reshape(-1, self.tables, self.bits)
+        return by_table @ (1 << np.arange(self.bits)), np.packbits(signs[:, :_SKETCH_BITS], axis=1)
 
 
 def embedding_components(
@@ -85,12 +102,7 @@ def embedding_components(
     hashing = SignHash.for_corpus(embeddings.count(), threshold, recall, seed)
     nodes = _with_cliques(_distinct_vectors(rows, hashing), threshold, block_rows)
 
-    hashed = nodes.select("*", F.posexplode("signatures").alias("table", "signature")).select(
-        *_BUCKET,
-        *("node", "copies", "clique", "vector"),
-        F.slice("signatures", 1, F.col("table")).alias("earlier"),
-    )
-    found = deal_tiles(hashed, _BUCKET, block_rows).mapInArrow(
+    found = deal_tiles(_suspects(nodes, hashing, block_rows), _BUCKET, block_rows).mapInArrow(
         partial(_verify, threshold=threshold), "node long, root long, links long"
     )
     found = materialize(found.union(_clique_links(nodes)), "vector-links")
@@ -119,14 +131,20 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _distinct_vectors(rows: DataFrame, hashing: SignHash) -> DataFrame:
-    """Each usable vector once, as a `node` with its `copies`, `least_id` and `signatures`."""
+    """Each usable vector once, as a `node` with its `copies`, `least_id` and `hashes`."""
 
-    @F.arrow_udf("array<int>")
-    def signatures(vectors: pa.Array) -> pa.Array:
-        found = np.empty((len(vectors), hashing.tables), np.int32)
+    @F.arrow_udf("signatures array<int>, sketch binary")
+    def hashes(vectors: pa.Array) -> pa.Array:
+        signatures = np.empty((len(vectors), hashing.tables), np.int32)
+        sketches = np.empty((len(vectors), _SKETCH_BITS // 8), np.uint8)
         for at, units in _units_by_length(vectors):
-            found[at] = hashing.signatures(units)
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * hashing.tables, found.ravel())
+            signatures[at], sketches[at] = hashing.hash(units)
+        places = np.arange(len(vectors) + 1)
+        parts = {
+            "signatures": pa.ListArray.from_arrays(places * hashing.tables, signatures.ravel()),
+            "sketch": from_buffers(sketches.ravel(), places * sketches.shape[1]).cast(pa.binary()),
+        }
+        return pa.record_batch(parts).to_struct_array()
 
     distinct = (
         rows.where(F.col("content").isNotNull())
@@ -136,7 +154,7 @@ def _distinct_vectors(rows: DataFrame, hashing: SignHash) -> DataFrame:
     columns = {
         "node": F.monotonically_increasing_id(),
         "dimension": F.size("vector"),
-        "signatures": signatures("vector"),
+        "hashes": hashes("vector"),
     }
     return materialize(distinct.withColumns(columns), "vectors")
 
@@ -165,7 +183,7 @@ def _with_cliques(nodes: DataFrame, threshold: float, block_rows: int) -> DataFr
 def _crowd_centres(nodes: DataFrame, least_rows: int) -> list[np.ndarray]:
     """The mean directions of the first table's fullest buckets, at most `_MOST_CLIQUES`."""
     bucket = ["dimension", "signature"]
-    placed = nodes.select("dimension", F.col("signatures")[0].alias("signature"), "vector")
+    placed = nodes.select("dimension", F.col("hashes.signatures")[0].alias("signature"), "vector")
     sizes = placed.groupBy(*bucket).count().where(F.col("count") > least_rows)
     fullest = sizes.orderBy(F.desc("count"), *bucket).limit(_MOST_CLIQUES)
     members = placed.join(F.broadcast(fullest), bucket).withColumn(
@@ -182,6 +200,38 @@ def _crowd_centres(nodes: DataFrame, least_rows: int) -> list[np.ndarray]:
     return [_units(centre[None])[0] for centre in centres if centre.any()]
 
 
+def _suspects(nodes: DataFrame, hashing: SignHash, block_rows: int) -> DataFrame:
+    """Each vector in the buckets where it may have a partner, with its `earlier` signatures."""
+    buckets = F.posexplode("hashes.signatures").alias("table", "signature")
+    sketches = nodes.select("dimension", buckets, "node", "clique", "hashes.sketch")
+    screened = deal_tiles(sketches, _BUCKET, block_rows).mapInArrow(
+        partial(_screen, distance=hashing.sketch_distance), "node long, table int"
+    )
+    tables = screened.groupBy("node").agg(F.collect_set("table").alias("tables"))
+    suspects = materialize(nodes.join(materialize(tables, "screened"), "node"), "suspects")
+    return suspects.withColumn("table", F.explode("tables")).select(
+        *("dimension", "table", "node", "copies", "clique", "vector"),
+        F.get("hashes.signatures", "table").alias("signature"),
+        F.slice("hashes.signatures", 1, F.col("table")).alias("earlier"),
+    )
+
+
+def _screen(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose sketch is within `distance` bits of another in their tile."""
+    for rows, *tiles in read_tiles(batches, _BUCKET):
+        bits = np.unpackbits(buffers(rows["sketch"])[0]).reshape(len(rows), _SKETCH_BITS)
+        signs = 2 * bits.astype(np.float32) - 1
+        is_suspect = np.zeros(len(rows), bool)
+        for start, middle, stop, is_diagonal in zip(*tiles):
+            low, high = slice(start, middle), slice(start if is_diagonal else middle, stop)
+            near = signs[low] @ signs[high].T >= _SKETCH_BITS - 2 * distance
+            if is_diagonal:
+                np.fill_diagonal(near, False)
+            is_suspect[low] |= near.any(axis=1)
+            is_suspect[high] |= near.any(axis=0)
+        yield rows.select(["node", "table"]).filter(is_suspect)
+
+
 def _clique_links(nodes: DataFrame) -> DataFrame:
     members = nodes.where(F.col("clique").isNotNull())
     cliques = members.groupBy("clique").agg(
@@ -229,11 +279,12 @@ def _new_links(
 
 
 def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the positions of the vectors that have it, and their directions."""
+    """The positions and directions of the vectors, a few of the same length at a time."""
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
-        at = np.flatnonzero(lengths == length)
-        yield at, _units(_matrix(vectors.take(at)))
+        alike = np.flatnonzero(lengths == length)
+        for at in np.array_split(alike, -(-len(alike) // _VECTORS_AT_ONCE)):
+            yield at, _units(_matrix(vectors.take(at)))
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
