@@ -1,13 +1,16 @@
 """Turns texts into SentencePiece ids and back, without a shuffle.
 
 A text is cut into the pieces with the highest sum of log scores, which the Viterbi algorithm finds
-over the matches of a double-array trie. A task does so once per distinct word of a chunk of texts,
-and for all those words in step.
+over the matches of a double-array trie. Wherever two bytes meet that no piece has side by side, the
+text falls apart into independent *words*. A task solves each distinct word of a chunk of texts
+once, and all of them in step.
 
 Encoding loses nothing. No Unicode or whitespace normalisation is applied, and a character without a
 piece, the whitespace marker itself included, is spelled in byte pieces.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +27,7 @@ _FALLBACK_PENALTY = 10.0
 # What an unknown piece is decoded to.
 _UNKNOWN_SURFACE = " ⁇ "
 # Large chunks of text repeat more of their words; small lattices stay in the processor's cache.
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _WORD_BYTES_AT_ONCE = 1 << 16
 
 
@@ -40,7 +43,7 @@ class Unigram:
         kinds = np.array([piece.kind for piece in pieces])
         matched = np.flatnonzero(np.isin(kinds, [Kind.NORMAL, Kind.USER_DEFINED])).tolist()
         self._trie = DoubleArrayTrie({surfaces[number]: number for number in matched})
-        self._ends_word = _never_before_space([surfaces[number] for number in matched])
+        self._separable = _separable_pairs([surfaces[number] for number in matched])
         self._fallback_score = self._scores[matched].min(initial=0) - _FALLBACK_PENALTY
         self.is_fallback = np.isin(kinds, [Kind.BYTE, Kind.UNKNOWN])
 
@@ -59,7 +62,7 @@ class Unigram:
         prefixed = pc.binary_join_element_wise(pa.scalar(self._prefix, texts.type), texts, nothing)
         data, offsets = buffers(pc.if_else(pc.equal(texts, nothing), texts, prefixed))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & self._ends_word[data[:-1]]
+        is_cut[1:-1] = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_buffers(data, cuts).dictionary_encode()
@@ -198,7 +201,8 @@ def _surface(piece: Piece) -> bytes:
     return piece.text.replace(MARKER, " ").encode()
 
 
-def _never_before_space(surfaces: list[bytes]) -> np.ndarray:
-    """For each byte, whether no piece has it before a space, so that a text can be cut there."""
-    found = {byte for text in surfaces for byte, after in zip(text, text[1:]) if after == ord(" ")}
-    return ~np.isin(np.arange(256), list(found))
+def _separable_pairs(surfaces: list[bytes]) -> np.ndarray:
+    """For each 256 * byte + next byte, whether neither a piece nor a character spans the two."""
+    separable = np.arange(1 << 16) & 0xC0 != 0x80
+    separable[[byte << 8 | after for text in surfaces for byte, after in pairwise(text)]] = False
+    return separable
