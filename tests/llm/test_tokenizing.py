@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, passed_through, read_records, records, repeated_documents
-from tickplay.llm import queries
+from tickplay.llm import queries, tokenizing
 from tickplay.llm.tokenizing import Unigram, decode, encode
 from tickplay.llm.trie import DoubleArrayTrie
 from tickplay.llm.vocabulary import Kind, Piece, Vocabulary, read_vocabulary
@@ -106,6 +106,13 @@ def test_the_trie_finds_every_key_at_every_position(keys, noise):
     }
 
 
+def test_a_vast_word_gets_the_same_path_window_by_window(model, monkeypatch):
+    texts = [" " * 999, "ab" * 500, "é🙂𒀀the" * 50, "институтинститут" * 40, "aé" * 99]
+    at_once = ids_of(model, texts)
+    monkeypatch.setattr(tokenizing, "_WORD_BYTES_AT_ONCE", 3)
+    assert ids_of(model, texts) == at_once
+
+
 def test_without_byte_pieces_a_strange_character_is_unknown():
     pieces = [Piece("<unk>", 0.0, Kind.UNKNOWN), Piece("▁", -1.0), Piece("a", -1.0)]
     assert ids_of(Unigram(Vocabulary(pieces)), ["aéa"]) == [[1, 2, 0, 2]]

@@ -9,6 +9,7 @@ Encoding loses nothing. No Unicode or whitespace normalisation is applied, and a
 piece, the whitespace marker itself included, is spelled in byte pieces.
 """
 
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -43,6 +44,7 @@ class Unigram:
         kinds = np.array([piece.kind for piece in pieces])
         matched = np.flatnonzero(np.isin(kinds, [Kind.NORMAL, Kind.USER_DEFINED])).tolist()
         self._trie = DoubleArrayTrie({surfaces[number]: number for number in matched})
+        self._overlap = max(4, *map(len, surfaces))
         self._separable = _separable_pairs([surfaces[number] for number in matched])
         self._fallback_score = self._scores[matched].min(initial=0) - _FALLBACK_PENALTY
         self.is_fallback = np.isin(kinds, [Kind.BYTE, Kind.UNKNOWN])
@@ -85,6 +87,8 @@ class Unigram:
     def _viterbi(self, words: pa.Array) -> pa.ListArray:
         """The best path through each word. Of equal paths, that with the longer last piece wins."""
         data, offsets = buffers(words)
+        if len(data) > _WORD_BYTES_AT_ONCE:
+            return pa.array([self._long_path(data)], pa.list_(pa.int32()))
         starts, stops, ids, scores = self._lattice(data, offsets)
 
         # Where no edge passes over a position, the paths on both sides of it are independent.
@@ -115,6 +119,26 @@ class Unigram:
         path = ids[order[arrival[ends]]].astype(np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(ends, offsets, "right"), path)
 
+    def _long_path(self, word: np.ndarray) -> list[int]:
+        """The same for one vast word, such as a megabyte of blanks, a window of edges at a time."""
+        best = array("d", [0.0]) + array("d", [-np.inf]) * len(word)
+        came_from, came_by = (array("i", [0]) * len(best) for _ in range(2))
+        for first in range(0, len(word), _WORD_BYTES_AT_ONCE):
+            shift, last = max(first - self._overlap, 0), first + _WORD_BYTES_AT_ONCE
+            window = word[shift : last + self._overlap]
+            starts, stops, ids, scores = self._lattice(window, np.array([0, len(window)]))
+            order = np.argsort(starts, kind="stable")
+            order = order[(first <= starts[order] + shift) & (starts[order] + shift < last)]
+            edges = (starts + shift, stops + shift, ids, scores)
+            for start, stop, piece, score in zip(*(part[order].tolist() for part in edges)):
+                if best[start] + score > best[stop]:
+                    best[stop], came_from[stop], came_by[stop] = best[start] + score, start, piece
+        path, at = [], len(word)
+        while at:
+            path.append(came_by[at])
+            at = came_from[at]
+        return path[::-1]
+
     def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The start, stop, id and log score of every edge."""
         begins_char = np.append(data & 0xC0 != 0x80, True)
