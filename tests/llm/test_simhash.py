@@ -72,7 +72,8 @@ def test_no_link_is_lost_in_crowded_cells_or_at_the_limit(spark):
         prints |= {start, flipped(start, 4), flipped(start, 5)}
     prints = sorted(prints)
     place = {signed(each): at for at, each in enumerate(prints)}
-    links = near_links(spark.createDataFrame([(node,) for node in place], "node long"), 4).collect()
+    nodes = spark.createDataFrame([(node,) for node in place], "node long")
+    links = near_links(nodes, 4, block_rows=500).collect()
     found = groups_of(len(prints), [(place[one], place[other]) for one, other in links])
     assert found == near_groups(prints)
 

@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session has been sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many parts to cut a group so that it spreads evenly over a shuffle."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def seeded_draw(seed: int, identity: Column) -> Column:

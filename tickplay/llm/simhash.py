@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickplay.llm.columns import pack, unpack
 from tickplay.llm.components import Forest, component_ids
+from tickplay.llm.ordering import shuffle_partitions
 from tickplay.llm.texts import buffers, offsets_of, owners, per_text, split_words
 from tickplay.llm.tiles import deal_tiles, read_tiles
 from tickplay.session import materialize
@@ -99,7 +100,7 @@ def drop_near_duplicates(
     return unpack(kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
 
 
-def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
+def near_links(nodes: DataFrame, max_distance: int, block_rows: int = 4096) -> DataFrame:
     """Links of `node` and `root` that connect the same fingerprints as all near pairs would."""
     points = nodes.select("node", segment_counts(F.col("node")).alias("point"))
     cells = [
@@ -107,8 +108,9 @@ def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
         for grid, mask in enumerate(grid_masks(max_distance))
     ]
     # Each point becomes dozens of rows, so the few small files of points are dealt out first.
-    gridded = points.repartition("node").withColumn("cell", F.explode(F.array(*cells)))
-    return deal_tiles(gridded, ["cell"], block_rows=1024).mapInArrow(
+    dealt = points.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    gridded = dealt.withColumn("cell", F.explode(F.array(*cells)))
+    return deal_tiles(gridded, ["cell"], block_rows).mapInArrow(
         partial(_verify, max_distance=max_distance), "node long, root long"
     )
 
