@@ -18,16 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickplay.llm.columns import pack, unpack
-from tickplay.llm.texts import (
-    chunks,
-    offsets_of,
-    owners,
-    per_text,
-    run_offsets,
-    run_sums,
-    text_bytes,
-)
+from tickplay.llm.columns import pack, text_bytes, unpack
+from tickplay.llm.texts import chunks, offsets_of, owners, per_text, run_offsets, run_sums
 
 UNDETERMINED = "und"
 # The profiles are sent to every task, so a column with more labels than this is refused.

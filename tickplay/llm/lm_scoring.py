@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickplay.llm.columns import text_bytes
 from tickplay.llm.hmm import Counts, Hmm
 from tickplay.llm.texts import (
     buffers,
@@ -30,7 +31,6 @@ from tickplay.llm.texts import (
     per_text,
     run_sums,
     split_words,
-    text_bytes,
 )
 from tickplay.session import materialize
 

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.llm.columns import word_count
+from tickplay.llm.columns import text_bytes, word_count
 from tickplay.llm.embedding_dedup import embedding_components
 from tickplay.llm.language_id import identify_language, train_profiles
 from tickplay.llm.line_dedup import dedup_lines
@@ -19,7 +19,6 @@ from tickplay.llm.mixing import mix_sources, weights_in_turn
 from tickplay.llm.quality import MEASURES, judge_quality
 from tickplay.llm.sharding import assign_shards
 from tickplay.llm.simhash import simhash_components
-from tickplay.llm.texts import text_bytes
 from tickplay.llm.tokenizing import encode
 from tickplay.llm.vocabulary import Vocabulary, read_vocabulary
 from tickplay.session import materialize

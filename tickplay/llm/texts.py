@@ -7,15 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickplay.llm.columns import text_bytes
+
 # Working arrays are tens of times larger than their text, so a task takes little at a time.
 CHUNK_BYTES = 1 << 20
 
 
-def text_bytes(text: Column | str) -> Column:
-    """The UTF-8 bytes of a text; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
 def per_text(
     compute: Callable[[pa.Array], dict[str, pa.Array | np.ndarray]],
     text: Column | str,
