@@ -1,6 +1,7 @@
 """Ticker messages: how frames are encoded for the log, and how consumers decode them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,17 @@ WRITTEN_TICK = schema_of(LOGGED_TICK, overwrites=FLAG)
 REJECT = schema_of(MESSAGE_PLACE, reason=TEXT, payload=TEXT)
 
 _DOUBLES = tuple(field.name for field in TICKER if field.dataType == DOUBLE)
-_NUMBERS = tuple(field.name for field in TICK if field.dataType != TEXT)
+_AMOUNTS = tuple(field.name for field in TICK if field.dataType == AMOUNT)
+_TIMES = tuple(field.name for field in TICK if field.dataType == LONG)
 # Numbers are read straight into decimals, never through a double.
 _READ_AS = {TEXT: "string", LONG: "decimal(38, 19)", AMOUNT: AMOUNT.simpleString()}
 _AS_NUMBERS = f"struct<{', '.join(f'{f.name}: {_READ_AS[f.dataType]}' for f in TICK)}>"
 _AS_TEXTS = f"struct<{', '.join(f'{name}: string' for name in TICK.names)}>"
-# A payload whose strings all begin with a letter, and whose exponents have at most two digits.
-_PLAIN_PAYLOAD = r'\A(?:[^"eE]++|"[A-Za-z][^"\\]*+"|[eE](?![-+]?\d{3}))*+\z'
+# After a member's name: a string, or a number with an exponent of three digits.
+_UNUSUAL_VALUE = r'"\s*+:\s*+(?:"|[-\d.]*+[eE][-+]?\d{3})'
+# How the names of numeric members end. A search that starts with fixed text skips most of the
+# payload, so three of them are much faster than one with alternatives.
+_NUMERIC_ENDINGS = ("_price", "change_rate", "timestamp")
 # The JSON parser refuses a number with more characters.
 _LONGEST_PARSED_NUMBER = 1000
 
@@ -77,9 +82,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     toward zero and amounts rounded half up. `reason` is `not_an_object` or the first faulty
     member. Only rejected messages keep their payload.
     """
-    sent = F.array(_members(F.col("payload")))
-    # As a generator, the parse is run once per row and not copied into later filters.
-    judged = messages.select("*", F.inline(F.transform(sent, _judged_tick)))
+    judged = messages.select("*", _decoded_payload())
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return judged.select(*LOGGED_TICK.names, "reason", payload.alias("payload"))
 
@@ -137,6 +140,12 @@ def newest_per_market(ticks: DataFrame) -> DataFrame:
     return last_per_key(ticks, ["code"], ["trade_timestamp", *LOG_ORDER])
 
 
+@cache
+def _decoded_payload() -> Column:
+    """Built once for all batches. As a generator, it is not copied into later filters."""
+    return F.inline(F.transform(F.array(_members(F.col("payload"))), _judged_tick))
+
+
 def _members(payload: Column) -> Column:
     """The nine members of a payload, with null for a faulty number; null if it is no object.
 
@@ -146,18 +155,26 @@ def _members(payload: Column) -> Column:
     """
 
     def converted(texts: Column) -> Column:
-        values = {name: decimal_of(texts[name], AMOUNT) for name in _NUMBERS}
-        values |= {f.name: integer_of(texts[f.name]) for f in TICK if f.dataType == LONG}
-        members = [values.get(name, texts[name]).alias(name) for name in TICK.names]
-        return F.when(texts.isNotNull(), F.struct(*members).cast(_AS_NUMBERS))
-
-    is_plain = (
-        (F.octet_length(payload) <= _LONGEST_PARSED_NUMBER)
-        & ~payload.contains("9" * 10)
-        & payload.rlike(_PLAIN_PAYLOAD)
-    )
-    careful = F.transform(F.array(parse_strict(quote_numbers(payload), _AS_TEXTS)), converted)[0]
-    return F.when(is_plain, parse_strict(payload, _AS_NUMBERS)).otherwise(careful)
+        amounts, times = (F.array(*(texts[name] for name in names)) for names in (_AMOUNTS, _TIMES))
+        return F.struct(
+            texts.alias("texts"),
+            F.transform(amounts, lambda text: decimal_of(text, AMOUNT)).alias("amounts"),
+            F.transform(times, integer_of).alias("times"),
+        )
+
+    def assembled(parts: Column) -> Column:
+        numbers = {name: parts.amounts[place] for place, name in enumerate(_AMOUNTS)}
+        numbers |= {name: parts.times[place] for place, name in enumerate(_TIMES)}
+        members = [numbers.get(name, parts.texts[name]) for name in TICK.names]
+        return F.when(parts.texts.isNotNull(), F.struct(*members).cast(_AS_NUMBERS))
+
+    is_unusual = F.octet_length(payload) > _LONGEST_PARSED_NUMBER
+    is_unusual |= payload.contains("\\") | payload.contains("9" * 10)
+    for ending in _NUMERIC_ENDINGS:
+        is_unusual |= payload.rlike(ending + _UNUSUAL_VALUE)
+    texts = F.array(parse_strict(quote_numbers(payload), _AS_TEXTS))
+    careful = F.transform(F.transform(texts, converted), assembled)[0]
+    return F.when(is_unusual, careful).otherwise(parse_strict(payload, _AS_NUMBERS))
 
 
 def _judged_tick(sent: Column) -> Column:
