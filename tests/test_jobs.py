@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import START, at, frame, plays, write_folder
+from tests.made_up import START, START_MS, at, frame, plays, tick, write_folder
+from tickplay.functions.times import HOUR_MS
 from tickplay.jobs import markets, ticks
 from tickplay.jobs.plays import (
     store_daily_report,
@@ -116,3 +117,14 @@ def test_drift_looks_past_any_number_of_unusable_fetches(spark, fetches):
 def test_plays_without_an_id_are_refused_rather_than_merged(spark, tmp_path):
     with pytest.raises(Exception, match="a play has no play_id"):
         store_daily_report(plays(spark, {"play_id": None}), str(tmp_path))
+
+
+@pytest.mark.parametrize("per_file, parts", [(1, ["2025031200", "2025031207"]), (2, ["20250312"])])
+def test_a_store_is_laid_out_by_the_density_of_its_seed(
+    spark, tmp_path, monkeypatch, per_file, parts
+):
+    monkeypatch.setattr(ticks, "TICKS_PER_FILE", per_file)
+    seed = frame(spark, "tick_store", [tick("A", START_MS + hour * HOUR_MS, 1) for hour in (0, 7)])
+    ticks.seed_store(seed, str(tmp_path))
+    store = ticks.open_store(spark, str(tmp_path))
+    assert sorted(store.version().layout) == sorted(store.parts_of(seed)) == parts

@@ -380,4 +380,4 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _seed_store(spark: SparkSession, args: Namespace) -> None:
     if args.seed:
-        ticks.open_store(spark, args.store).seed(read_parquet(spark, args.seed, schemas.TICK))
+        ticks.seed_store(read_parquet(spark, args.seed, schemas.TICK), args.store)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.functions.times import filing_hour
+from tickplay.folders import Folder
+from tickplay.functions.numbers import floor_div
+from tickplay.functions.times import DAY_MS, filing_hour
 from tickplay.plans.prices import candles, quote_board
 from tickplay.plans.tick_audit import fold_account
 from tickplay.plans.ticks import (
@@ -21,20 +23,35 @@ from tickplay.session import materialize
 from tickplay.sinks.keyed import KeyedTable
 from tickplay.sinks.ledger import Ledger
 from tickplay.sinks.snapshots import publish_snapshot, read_snapshots
-from tickplay.sinks.versioned import VersionedTable
+from tickplay.sinks.versioned import VersionedTable, current_version
 
 QUOTE_BOARD = "latest_quotes"
+TICKS_PER_FILE = 2_000_000
+_BY_HOUR, _BY_DAY = "trade_hour", "trade_day"
 
 
 def open_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The price store: one tick per code and trade time, laid out by hour of trade.
+    """The price store: one tick per code and trade time, laid out by hour or day of trade.
 
     Each tick keeps its place in the log and whether it was inserted or upserted. So the first
     insert or the last upsert of a key stays, whatever order messages arrive in and however often.
     Ticks that the store was seeded with count as inserted before the log began.
     """
-    hour = filing_hour(F.col("trade_timestamp"))
-    return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, "trade_hour", hour, TICK_KEY)
+    return _laid_out(spark, path, current_version(Folder(spark, path)).part_column or _BY_HOUR)
+
+
+def seed_store(ticks: DataFrame, path: str) -> KeyedTable:
+    """Start a store as a copy of `ticks`, unless there is one already, and open it.
+
+    It is laid out by day if a whole day of these ticks makes no more than one good file.
+    """
+    spark = ticks.sparkSession
+    if open_store(spark, path).version().number == 0:
+        days = F.approx_count_distinct(floor_div(F.col("trade_timestamp"), DAY_MS))
+        (per_day,) = ticks.agg(F.try_divide(F.count("*"), days)).first()
+        is_sparse = per_day is not None and per_day <= TICKS_PER_FILE
+        _laid_out(spark, path, _BY_DAY if is_sparse else _BY_HOUR).seed(ticks)
+    return open_store(spark, path)
 
 
 def open_dead_letters(spark: SparkSession, path: str) -> Ledger:
@@ -52,15 +69,15 @@ def store_rejects(messages: DataFrame, path: str) -> DataFrame:
 def fold_log(messages: DataFrame, store: KeyedTable, overwrite: bool = True) -> DataFrame:
     """Fold a whole log into a new version of the store, and account for the changes per day.
 
-    Ticks are upserted, or only inserted without `overwrite`. Only hours that the log touches are
+    Ticks are upserted, or only inserted without `overwrite`. Only parts that the log touches are
     rewritten. Readers see the old version until the new one is complete, and folding the same log
     again changes nothing.
     """
     ticks = materialize(as_writes(parse_ticks(messages), overwrite), "logged-ticks")
-    hours = store.parts_of(ticks)
-    before = store.read(hours)
+    parts = store.parts_of(ticks)
+    before = store.read(parts)
     store.merge(ticks)
-    return fold_account(store.read(), before, store.read(hours))
+    return fold_account(store.read(), before, store.read(parts))
 
 
 def publish_quote_board(ticks: DataFrame, markets: DataFrame, folder: str) -> DataFrame:
@@ -76,3 +93,9 @@ def store_candles(ticks: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(ticks.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _laid_out(spark: SparkSession, path: str, part_column: str) -> KeyedTable:
+    hour = filing_hour(F.col("trade_timestamp"))
+    part = floor_div(hour, 100) if part_column == _BY_DAY else hour
+    return KeyedTable(spark, path, WRITTEN_TICK, surviving_writes, part_column, part, TICK_KEY)

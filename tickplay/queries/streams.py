@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickplay.functions.json_text import parse_strict
 from tickplay.jobs.report import read_report
-from tickplay.jobs.ticks import open_store
+from tickplay.jobs.ticks import open_store, seed_store
 from tickplay.plans.report import ALL_PLAY_REPORT
 from tickplay.session import scratch_folder
 from tickplay.sources.message_log import FolderLog
@@ -81,8 +81,7 @@ def tick_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_first_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all markets into a copy of the store, where the first write of a key stays."""
     path, quarantine, progress = _folders(spark, "store", "quarantine", "progress")
-    store = open_store(spark, path)
-    store.seed(read_table(spark, data_dir, "tick_store"))
+    store = seed_store(read_table(spark, data_dir, "tick_store"), path)
     ticks.insert_ticks(spark, _log(data_dir), path, quarantine, progress)
     return store.read().select(TICK.names)
 
@@ -90,8 +89,7 @@ def tick_first_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_last_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the game's markets into a copy of the store, where the last write of a key wins."""
     path, quarantine, progress = _folders(spark, "store", "quarantine", "progress")
-    store = open_store(spark, path)
-    store.seed(read_table(spark, data_dir, "tick_store"))
+    store = seed_store(read_table(spark, data_dir, "tick_store"), path)
     ticks.upsert_ticks(spark, _log(data_dir), path, quarantine, progress)
     return store.read().select(TICK.names)
 
@@ -99,7 +97,7 @@ def tick_last_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_store_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the game's markets into a copy of the store, and return every insert and update."""
     store, feed, quarantine, progress = _folders(spark, "store", "feed", "quarantine", "progress")
-    open_store(spark, store).seed(read_table(spark, data_dir, "tick_store"))
+    seed_store(read_table(spark, data_dir, "tick_store"), store)
     changes.publish_store_changes(spark, _log(data_dir), store, feed, quarantine, progress)
     return changes.open_change_feed(spark, feed).read().drop("logged_at")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickplay.jobs.ticks import fold_log, open_store, store_rejects
+from tickplay.jobs.ticks import fold_log, seed_store, store_rejects
 from tickplay.operators.shaping import spread
 from tickplay.plans import tick_audit
 from tickplay.plans.ticks import encode_frames, first_wins, keep_markets, last_wins, parse_ticks
@@ -59,8 +59,7 @@ def tick_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log into a copy of the store, and account for inserts and updates per day."""
-    store = open_store(spark, scratch_folder(spark, "store"))
-    store.seed(read_table(spark, data_dir, "tick_store"))
+    store = seed_store(read_table(spark, data_dir, "tick_store"), scratch_folder(spark, "store"))
     return fold_log(_messages(spark, data_dir), store)
 
 

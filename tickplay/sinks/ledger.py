@@ -1,9 +1,11 @@
 """Append-only Parquet folders that take each record once."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickplay.folders import DATA_FILES_ONLY, Folder
-from tickplay.functions.times import HOUR_MS, period_of, utc_day
+from tickplay.functions.times import DAY_MS, HOUR_MS, period_of, utc_day
 from tickplay.operators.shaping import cached, empty_frame
 
 # The folders that a record lies in, which a plain Parquet reader shows as columns.
 PLACE_COLUMNS = ("day", "hour", "span")
 
 _EPOCH = date(1970, 1, 1)
+_WHOLE_DAY = "all"
 _ROWS_PER_FILE = 2_000_000
 
 
 class _Span(NamedTuple):
-    """The first and last epoch millisecond of a batch's rows in one hour, and their number."""
+    """The first and last epoch millisecond of a batch's rows in one period, and their number."""
 
     first: int
     last: int
@@ -33,10 +36,12 @@ class Ledger:
     """Plain Parquet to which a record is appended only if it is absent.
 
     Each batch adds a folder `day=DAY/hour=HOUR/span=FIRST_LAST_ID` for every UTC hour that it has
-    rows in. Copies of a record have equal `keys` and an equal `time`, which is never null. So a
-    batch lists only its own hours and opens only the folders whose span overlaps its own, however
-    late it comes and however long the ledger is. The stored rows are the only memory: after a
-    write that stopped halfway, the same call adds just what is missing.
+    rows in. Only the first one, which is usually a backlog, files quiet days whole as `hour=all`.
+
+    Copies of a record have equal `keys` and an equal `time`, which is never null. So a batch lists
+    only its own hours and opens only the folders whose span overlaps its own, however late it comes
+    and however long the ledger is. The stored rows are the only memory: after a write that stopped
+    halfway, the same call adds just what is missing.
 
     There must be one writer at a time. It prepares its folders in `staging`, which is relative to
     the ledger's own.
@@ -102,13 +107,14 @@ class Ledger:
 
     def _within(self, stretches: Iterable[tuple[int, int]]) -> DataFrame:
         """The records of all folders whose span overlaps any of these stretches of time."""
-        by_hour = {}
+        by_place = defaultdict(set)
         for first, last in stretches if self.folder.exists() else ():
             for hour in range(first // HOUR_MS, last // HOUR_MS + 1):
-                by_hour.setdefault(hour, []).append((first, last))
+                for name in (hour % 24, _WHOLE_DAY):
+                    by_place[hour // 24, name].add((first, last))
         names = []
-        for hour, wanted in by_hour.items():
-            place = f"{self._splits}day={_EPOCH + timedelta(hour // 24)}/hour={hour % 24}"
+        for (day, hour), wanted in by_place.items():
+            place = f"{self._splits}day={_EPOCH + timedelta(day)}/hour={hour}"
             for name in self.folder.glob(f"{place}/span=*"):
                 start, end, _ = name.rpartition("=")[2].split("_")
                 if any(first <= int(end) and int(start) <= last for first, last in wanted):
@@ -128,14 +134,18 @@ class Ledger:
         """
         if not spans:
             return
-        hour, batch = period_of(self.time, HOUR_MS), uuid.uuid4().hex
-        names = ",".join(f"{first // HOUR_MS}:{first}_{last}_{batch}" for first, last, _ in spans)
-        name = F.str_to_map(F.lit(names))[hour.cast("string")]
-        place = dict(zip(PLACE_COLUMNS, [utc_day(self.time), F.pmod(hour, F.lit(24)), name]))
+        width, hour = HOUR_MS, F.pmod(period_of(self.time, HOUR_MS), F.lit(24))
+        days = list(_whole_days(spans))
+        if not self.folder.exists() and max(day.rows for day in days) <= _ROWS_PER_FILE:
+            width, hour, spans = DAY_MS, F.lit(_WHOLE_DAY), days
+        period, batch = period_of(self.time, width), uuid.uuid4().hex
+        names = ",".join(f"{first // width}:{first}_{last}_{batch}" for first, last, _ in spans)
+        name = F.str_to_map(F.lit(names))[period.cast("string")]
+        place = dict(zip(PLACE_COLUMNS, [utc_day(self.time), hour, name]))
         files = [-(-span.rows // _ROWS_PER_FILE) for span in spans]
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(sum(files), cores + sum(span.rows for span in spans) // _ROWS_PER_FILE)
-        dealt = rows.repartition(tasks, hour, F.pmod(F.xxhash64(*self.keys), F.lit(max(files))))
+        dealt = rows.repartition(tasks, period, F.pmod(F.xxhash64(*self.keys), F.lit(max(files))))
         writer = dealt.withColumns(place).write.partitionBy(*self.split_by, *place)
         with self.folder.staging(self._staging) as staging:
             writer.options(**DATA_FILES_ONLY).parquet(self.folder.locate(staging))
@@ -147,3 +157,9 @@ class Ledger:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         paths = [f"{self.folder.path}/{name}" for name in names]
         return reader.parquet(*paths).select(self.schema.names)
+
+
+def _whole_days(spans: list[_Span]) -> Iterator[_Span]:
+    for _, hours in groupby(sorted(spans), key=lambda span: span.first // DAY_MS):
+        firsts, lasts, rows = zip(*hours)
+        yield _Span(firsts[0], lasts[-1], sum(rows))

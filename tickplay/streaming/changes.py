@@ -19,7 +19,7 @@ from tickplay.streaming.ticks import consume
 
 
 def open_change_feed(spark: SparkSession, path: str) -> VersionedTable:
-    """Every insert and update once, laid out by hour of trade like the store."""
+    """Every insert and update once, laid out by hour of trade."""
     return VersionedTable(spark, path, CHANGE, "trade_hour", filing_hour(F.col("trade_timestamp")))
 
 
@@ -41,12 +41,12 @@ def publish_store_changes(
     """
     table, changes = open_store(spark, store), open_change_feed(spark, feed)
     history = KeyedTable(
-        spark, f"{feed}/history", KEY_VERSION, _once_each, table.part_column, table.part, TICK_KEY
+        spark, f"{feed}/history", KEY_VERSION, _once_each, "trade_hour", changes.part, TICK_KEY
     )
 
     def store_ticks(ticks: DataFrame, _: str) -> None:
         allowed = keep_markets(ticks, allow_list)
-        hours = table.parts_of(allowed)
+        hours = changes.parts_of(allowed)
         if not hours:
             return
         keys = allowed.select(*TICK_KEY).distinct()
@@ -54,7 +54,8 @@ def publish_store_changes(
         def touched(rows: DataFrame) -> DataFrame:
             return rows.join(keys, keys.columns, "left_semi")
 
-        before = table.read(hours, touched).drop("overwrites").withColumn("counts", F.lit(False))
+        stored = table.read(table.parts_of(allowed), touched)
+        before = stored.drop("overwrites").withColumn("counts", F.lit(False))
         history.upsert(before.unionByName(allowed.withColumn("counts", F.lit(True))))
         with cached(changes_among(history.read(hours, touched))) as found:
             others = changes.read(hours).join(keys, keys.columns, "left_anti")
