@@ -28,6 +28,11 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """A row's `id` and `text_hash`: what a decision about it is joined back by. Never null."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it for each array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

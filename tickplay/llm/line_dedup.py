@@ -8,7 +8,7 @@ bitmap per document. Only built-in Spark functions are used.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickplay.llm.columns import BLANKS, ascii_lower, let, pack, unpack
+from tickplay.llm.columns import BLANKS, ascii_lower, document_key, let, pack, unpack
 from tickplay.llm.ordering import slice_count
 from tickplay.operators.shaping import evaluate_once
 from tickplay.session import materialize
@@ -70,7 +70,7 @@ def apply_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Cut the texts down to the lines that `keep_bitmaps` lets stay."""
-    rows = pack(docs, document=_document(id_column, text_column))
+    rows = pack(docs, document=document_key(id_column, text_column))
     text = F.col("row")[text_column]
     # A hash join spares sorting the texts; a partition's bitmaps are a sliver of its texts.
     joined = rows.join(bitmaps.hint("shuffle_hash"), "document", "left")
@@ -99,17 +99,13 @@ def apply_bitmaps(
     )
 
 
-def _document(id_column: str, text_column: str) -> Column:
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-
-
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int, id_column: str, text_column: str) -> DataFrame:
     texts = docs.select(
-        _document(id_column, text_column).alias("document"), F.col(text_column).alias("text")
+        document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
     )
     lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
     return (

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickplay.llm.columns import pack, unpack
+from tickplay.llm.columns import document_key, pack, unpack
 from tickplay.llm.components import Forest, component_ids
 from tickplay.llm.ordering import shuffle_partitions
 from tickplay.llm.texts import buffers, offsets_of, owners, per_text, split_words
@@ -94,7 +94,8 @@ def drop_near_duplicates(
         .agg(F.min(id_column).alias("id"), F.min("text_hash").alias("text_hash"))
         .select(F.struct("id", "text_hash").alias("document"))
     )
-    document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    # With keys of exactly one type, the join's shuffle serves the window as well.
+    document = document_key(id_column, text_column).cast(keepers.schema["document"].dataType)
     copies = Window.partitionBy("document").orderBy("document")
     kept = pack(docs, document=document).join(keepers, "document", "left_semi")
     return unpack(kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
