@@ -23,13 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document needs no label of its own to stay, but a corpus without any label keeps nothing.
     """
-    return unpack(keep_identified(pack(docs, text=F.col("text")), train_profiles(docs)))
+    return unpack(keep_identified(_id_and_text(docs), train_profiles(docs)), "text")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that three documents share in only one, and bring `n_chars` up to date."""
-    deduped = dedup_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return unpack(deduped, "text", n_chars=F.length("text").cast("long"))
+    return unpack(dedup_lines(_id_and_text(docs)), "text", n_chars=F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in early:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def _id_and_text(docs: DataFrame) -> DataFrame:
+    """These two columns, and the others packed where no result of an operator replaces them."""
+    packed = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return packed.withColumn("row", F.col("row").withField("text", F.lit("")))
