@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickplay.folders import Folder
 from tickplay.functions.numbers import floor_div
-from tickplay.functions.times import DAY_MS, filing_hour
+from tickplay.functions.times import filing_hour
 from tickplay.plans.prices import candles, quote_board
 from tickplay.plans.tick_audit import fold_account
 from tickplay.plans.ticks import (
@@ -43,13 +43,13 @@ def open_store(spark: SparkSession, path: str) -> KeyedTable:
 def seed_store(ticks: DataFrame, path: str) -> KeyedTable:
     """Start a store as a copy of `ticks`, unless there is one already, and open it.
 
-    It is laid out by day if a whole day of these ticks makes no more than one good file.
+    It is laid out by day if no day of these ticks makes more than one good file.
     """
     spark = ticks.sparkSession
     if open_store(spark, path).version().number == 0:
-        days = F.approx_count_distinct(floor_div(F.col("trade_timestamp"), DAY_MS))
-        (per_day,) = ticks.agg(F.try_divide(F.count("*"), days)).first()
-        is_sparse = per_day is not None and per_day <= TICKS_PER_FILE
+        # Garbled times share one part, so there are at most a century of days.
+        days = ticks.groupBy(_laid_out(spark, path, _BY_DAY).part).count().collect()
+        is_sparse = days and all(day["count"] <= TICKS_PER_FILE for day in days)
         _laid_out(spark, path, _BY_DAY if is_sparse else _BY_HOUR).seed(ticks)
     return open_store(spark, path)
 

@@ -1,5 +1,6 @@
 """Append-only Parquet folders that take each record once."""
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -139,8 +140,8 @@ class Ledger:
         if not self.folder.exists() and max(day.rows for day in days) <= _ROWS_PER_FILE:
             width, hour, spans = DAY_MS, F.lit(_WHOLE_DAY), days
         period, batch = period_of(self.time, width), uuid.uuid4().hex
-        names = ",".join(f"{first // width}:{first}_{last}_{batch}" for first, last, _ in spans)
-        name = F.str_to_map(F.lit(names))[period.cast("string")]
+        names = json.dumps({first // width: f"{first}_{last}_{batch}" for first, last, _ in spans})
+        name = F.from_json(F.lit(names), "map<string, string>")[period.cast("string")]
         place = dict(zip(PLACE_COLUMNS, [utc_day(self.time), hour, name]))
         files = [-(-span.rows // _ROWS_PER_FILE) for span in spans]
         cores = self.spark.sparkContext.defaultParallelism
