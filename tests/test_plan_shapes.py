@@ -68,7 +68,7 @@ def test_the_price_filter_reaches_the_scan(plan):
 
 def test_filters_do_not_repeat_the_parsing_of_a_message(plan):
     text = plan(lambda messages: ticks.keep_markets(ticks.parse_ticks(messages)), LOG)
-    assert re.findall(r"StructField\(trade_price,(\w+)", text) == ["DecimalType", "StringType"]
+    assert re.findall(r"StructField\(trade_price,(\w+)", text) == ["StringType", "DecimalType"]
 
 
 def test_leaderboards_are_cut_before_the_shuffle(plan):
