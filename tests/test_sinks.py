@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tests.comparing import assert_rows, files_under
-from tests.made_up import at
+from tests.made_up import START_MS, at
 from tickplay.folders import Folder
 from tickplay.session import materialize, scratch_folder, temporary_scratch
 from tickplay.sinks import keyed, versioned
@@ -161,6 +161,7 @@ def test_a_ledger_takes_each_record_once_however_late(spark, tmp_path):
     ledger.add(rows_with(spark, RECORDS, [old, new]))
     assert files_under(tmp_path) == files
     assert_rows(ledger.read(), [old, new])
+    assert_rows(ledger.between(-(2**60), START_MS), [old])
 
 
 def test_a_ledger_admits_records_only_if_their_use_succeeds(spark, tmp_path):

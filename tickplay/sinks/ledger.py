@@ -77,8 +77,10 @@ class Ledger:
         return self._within((first - reach, last + reach) for first, last, _ in self._spans(rows))
 
     def between(self, first_ms: int, last_ms: int) -> DataFrame:
-        """Exactly the records from one epoch millisecond to another."""
-        stored = self._within([(first_ms, last_ms)])
+        """Exactly the records from one epoch millisecond to another, however far apart."""
+        names = (name.rpartition("=")[2] for name in self.folder.glob(f"{self._splits}day=*"))
+        days = {(date.fromisoformat(name) - _EPOCH).days * DAY_MS for name in names}
+        stored = self._within((max(first_ms, day), min(last_ms, day + DAY_MS - 1)) for day in days)
         return stored.where(F.unix_millis(self.time).between(first_ms, last_ms))
 
     def add(self, rows: DataFrame, has_copies: bool = True) -> None:
