@@ -108,6 +108,29 @@ def test_copies_are_charged_to_overlapping_sources(spark):
     assert max(row["copies"] for row in copies if "web" in row["tags"]) == 2
 
 
+def test_short_documents_stand_in_for_a_long_one_on_the_boundary(spark):
+    # Most of each source is one document, so cutting at a border would miss by hundreds of tokens.
+    sizes = [20_000] + [10] * 400
+    rows = [(1000 * n + at, str(n), size) for n in range(12) for at, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens int")
+    options = {"size": F.col("tokens"), "sources": F.array("source"), "budget": 12 * 3000}
+    copies = records(mix_sources(docs, weights_in_turn(1), **options).repeated())
+    taken = Counter()
+    for row in copies:
+        taken[row["charged_to"]] += row["tokens"]
+    assert taken == {str(n): 3000 for n in range(12)}
+    assert {row["copies"] for row in copies} == {1}
+
+
+def test_filling_a_gap_does_not_part_the_rows_of_one_id(spark):
+    rows = [(number, str(number % 20), 5) for number in range(600)]
+    rows += [(number, str(number % 20), 900) for number in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens int")
+    options = {"size": F.col("tokens"), "sources": F.array("source"), "budget": 20 * 2000}
+    found = records(mix_sources(docs, weights_in_turn(1), **options).documents)
+    assert len({(row["doc_id"], row["copies"]) for row in found}) == 600
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     def choices(rows: list[dict]) -> Counter:
         return Counter((row["doc_id"], row["text"], row["copies"]) for row in rows)

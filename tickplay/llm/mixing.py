@@ -13,7 +13,7 @@ from itertools import cycle
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickplay.llm.columns import pack, unpack
@@ -67,8 +67,9 @@ def mix_sources(
     The sources share `budget` tokens by weight, by default as many as the corpus has. No document
     is taken more than `max_passes` times; what a source cannot give within that goes to the
     others. Documents are taken whole, so a source misses what is routed to it by at most one
-    document per pool, and by at most half a document if it overlaps with no other. Sources that
-    overlap may compete for the same documents; then less than the target can be routed.
+    document per pool, and by at most half a document if it overlaps with no other. A long document
+    on the boundary gives way to the next short ones if they come nearer. Sources that overlap may
+    compete for the same documents; then less than the target can be routed.
 
     A null source is a source like any other, and one without a weight gets nothing. A document
     without sources is never taken. A null or negative size counts as 0. Rows of a pool that share
@@ -138,26 +139,76 @@ def _stretches(
 
 
 def _stretch_ends(sizes: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Per pool, its `stretches` in order, each with the last draw whose middle lies within it."""
-    units = sizes.groupBy("pool", "draw").agg(F.sum("size").alias("size"))
-    within = 2 * F.col("before") + F.col("size") < 2 * F.col("rest")
+    """Per pool, its `stretches` in order, each with the draws at which its last pass ends.
+
+    That pass takes all documents up to `last_draw`, and those of at most `gap` tokens up to
+    `last_short`. It ends at the nearest border between two documents, unless stopping at the last
+    whole one and filling the gap with short ones comes nearer.
+    """
+    size, before, rest = F.col("size"), F.col("before"), F.col("rest")
+    units = sizes.groupBy("pool", "draw").agg(F.sum(size).alias("size"), F.min(size).alias("least"))
+    is_mostly_within, is_within = 2 * before + size < 2 * rest, before + size <= rest
     ends = (
-        in_drawn_order(units, "pool", F.col("size"))
+        in_drawn_order(units, "pool", size)
         .join(F.broadcast(stretches), "pool")
         .groupBy("pool", "passes", "rest", "source")
-        .agg(F.max(F.when(within, F.col("draw")).otherwise(-1)).alias("last_draw"))
+        .agg(
+            _last_draw(is_mostly_within).alias("last_near"),
+            F.abs(rest - _tokens(is_mostly_within)).alias("miss"),
+            _last_draw(is_within).alias("last_whole"),
+            (rest - _tokens(is_within)).alias("gap"),
+        )
+    )
+    ends = materialize(ends, "mix-ends")
+    is_filled = F.col("gap") - F.col("filling") < F.col("miss")
+    end = F.struct(
+        *("passes", "rest", "gap", "source"),
+        F.when(is_filled, F.col("last_whole")).otherwise(F.col("last_near")).alias("last_draw"),
+        F.when(is_filled, F.col("last_short")).otherwise(-1).alias("last_short"),
+    )
+    by_pool = (
+        ends.join(_fillings(units, ends), ["pool", "passes"], "left")
+        .groupBy("pool")
+        .agg(F.array_sort(F.collect_list(end)).alias("stretches"))
     )
-    end = F.struct("passes", "rest", "last_draw", "source")
-    by_pool = ends.groupBy("pool").agg(F.array_sort(F.collect_list(end)).alias("stretches"))
     return materialize(by_pool, "mix-stretches")
 
 
+def _fillings(units: DataFrame, ends: DataFrame) -> DataFrame:
+    """For each end, the tokens (`filling`) and last draw of the next documents that fit its gap."""
+    # Two ends in one pass could claim the same documents.
+    is_alone = F.count("*").over(Window.partitionBy("pool", "passes")) == 1
+    gaps = ends.withColumn("is_alone", is_alone).where("is_alone AND miss > 0")
+    short = (
+        units.join(F.broadcast(gaps.select("pool", "passes", "last_whole", "gap")), "pool")
+        # Going by a draw's least row keeps the rows of one id from being parted by their sizes.
+        .where("draw > last_whole AND least <= gap")
+        .withColumn("end", F.struct("pool", "passes"))
+    )
+    fits = F.col("before") + F.col("size") <= F.col("gap")
+    return (
+        in_drawn_order(short, "end", F.col("size"))
+        .groupBy("pool", "passes")
+        .agg(_last_draw(fits).alias("last_short"), _tokens(fits).alias("filling"))
+    )
+
+
+def _last_draw(is_taken: Column) -> Column:
+    return F.max(F.when(is_taken, F.col("draw")).otherwise(-1))
+
+
+def _tokens(is_taken: Column) -> Column:
+    return F.sum(F.when(is_taken, F.col("size")).otherwise(0))
+
+
 def _charged_sources(max_passes: int) -> Column:
     """For each pass in which a stretch covers the row, that stretch's source."""
+    draw = F.col("draw")
 
     def covering(turn: Column) -> Column:
         def reaches(end: Column) -> Column:
-            return (turn < end.passes) | (turn == end.passes) & (F.col("draw") <= end.last_draw)
+            fills = (draw <= end.last_short) & (F.col("size") <= end.gap)
+            return (turn < end.passes) | (turn == end.passes) & ((draw <= end.last_draw) | fills)
 
         return F.get(F.filter("stretches", reaches), 0)
 
