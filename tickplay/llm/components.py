@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickplay.llm.salting import salted_join
 from tickplay.llm.tiles import whole_groups
 from tickplay.session import materialize
 
@@ -52,10 +53,12 @@ def component_ids(links: DataFrame, nodes: DataFrame) -> DataFrame:
     stars = _stars(links)
     members = stars.union(stars.select("root").distinct().select("root", "root"))
     labelled = materialize(members.join(nodes.select("node", "least_id"), "node"), "members")
-    names = materialize(
-        labelled.groupBy("root").agg(F.min("least_id").alias("component_id")), "components"
+    names = labelled.groupBy("root").agg(
+        F.min("least_id").alias("component_id"), F.count("*").alias("rows")
     )
-    return materialize(labelled.join(names, "root").drop("least_id"), "labels")
+    names = materialize(names, "components")
+    named = salted_join(labelled.drop("least_id"), names.drop("rows"), ["root"], names)
+    return materialize(named, "labels")
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ def _stars(links: DataFrame) -> DataFrame:
         parents = stars.where("is_parent").select(
             F.col("node").alias("root"), F.col("root").alias("above")
         )
-        moved = materialize(stars.join(parents, "root", "left"), "stars")
+        sizes = stars.groupBy("root").agg(F.count("*").alias("rows"))
+        moved = materialize(salted_join(stars, parents, ["root"], sizes), "stars")
         if moved.where(~F.col("is_parent") | F.col("above").isNotNull()).isEmpty():
             return stars.select("node", "root")
         edges = moved.select("node", F.coalesce("above", "root").alias("root"))

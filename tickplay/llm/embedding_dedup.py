@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.llm.components import Forest, component_ids
+from tickplay.llm.salting import salted_join
 from tickplay.llm.texts import buffers, from_buffers
 from tickplay.llm.tiles import deal_tiles, read_tiles
 from tickplay.session import materialize
@@ -116,8 +117,9 @@ def embedding_components(
             F.coalesce("component_id", "least_id").alias("component_id"),
         )
     )
+    sizes = nodes.select("content", F.col("copies").alias("rows"))
     component = F.coalesce("component_id", "id")
-    return rows.join(materialize(classes, "classes"), "content", "left").select(
+    return salted_join(rows.drop("vector"), classes, ["content"], sizes).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tickplay.llm.columns import document_key, pack, unpack
 from tickplay.llm.components import Forest, component_ids
 from tickplay.llm.ordering import shuffle_partitions
+from tickplay.llm.salting import salted_join
 from tickplay.llm.texts import buffers, offsets_of, owners, per_text, split_words
 from tickplay.llm.tiles import deal_tiles, read_tiles
 from tickplay.session import materialize
@@ -67,14 +68,15 @@ def simhash_components(
         per_text(compute, text_column, "node long"),
     )
     prints = materialize(prints, "fingerprints")
-    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("least_id")), "points")
+    nodes = prints.groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("rows"))
+    nodes = materialize(nodes, "points")
     labels = component_ids(near_links(nodes, max_distance), nodes)
     named = nodes.join(labels, "node", "left").select(
         "node",
         F.coalesce("component_id", "least_id").alias("component_id"),
         F.coalesce("root", "node").alias("least_fingerprint"),
     )
-    return prints.join(materialize(named, "classes"), "node").select(
+    return salted_join(prints, named, ["node"], nodes).select(
         F.col("id").alias(id_column),
         "text_hash",
         F.col("node").alias("fingerprint"),

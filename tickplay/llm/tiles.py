@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickplay.llm.salting import salted_join
 from tickplay.llm.texts import run_offsets, run_sums
 from tickplay.session import materialize
 
@@ -38,7 +39,7 @@ def deal_tiles(rows: DataFrame, cell: Sequence[str], block_rows: int) -> DataFra
     clique of a crowded cell then gets blocks of its own, which do not meet each other.
     """
     crowded = materialize(_cell_sizes(rows, cell).where(F.col("rows") > block_rows), "cells")
-    placed = rows.join(crowded, list(cell), "left")
+    placed = salted_join(rows, crowded, cell, crowded)
     is_settled = F.expr("clique = main_clique") if "clique" in rows.columns else F.lit(False)
     open_blocks = F.coalesce(F.ceil((F.col("rows") - F.col("settled")) / block_rows), F.lit(1))
     settled_blocks = F.coalesce(F.ceil(F.col("settled") / block_rows), F.lit(0))
