@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 from itertools import product
@@ -100,6 +101,54 @@ def test_scores_equal_a_plain_forward_pass_wherever_words_are_looked_up(spark):
     assert found == [(*counted, pytest.approx(score, rel=1e-9)) for *counted, score in expected]
 
 
+def test_the_states_tell_apart_even_the_least_frequent_of_many_words(spark):
+    # Two made-up languages of 3,000 words, each of which has five uses.
+    chance, texts = random.Random(3), []
+    for language in "ab" * 5:
+        words = [f"{number:04}{language}" for number in chance.sample(range(3000), 3000)]
+        texts += [" ".join(words[at : at + 100]) for at in range(0, 3000, 100)]
+    model = train_language_model(documents(spark, list(enumerate(texts))), passes=1)
+    probes = ["2997a 2998a 2999a", "2998a 2999a 2997a", "2997a 2998b 2999a"]
+    scored = records(score_texts(documents(spark, list(enumerate(probes))), model))
+    assert len({round(row["base_score"], 6) for row in scored}) == 1
+    assert len({round(row["score"], 6) for row in scored}) == 3
+
+
+def test_joined_emissions_equal_plain_training_and_shared_ones(spark):
+    long_word = "long" * 20
+    rows = [*repeated_documents(), (700, f"{long_word} th " * 6)]
+    rows = [(number, text) for number, (_, text, *_) in enumerate(rows)]
+    docs, training = documents(spark, rows), documents(spark, rows[::2])
+    counts = Counter(token for _, text in rows[::2] for token in tokens_of(text))
+    direct = [word for word in counts if counts[word] >= 5 and word != END]
+    direct.sort(key=lambda word: (word == long_word, -counts[word], word))
+    symbol_of = {END: 0} | {word: at + 2 for at, word in enumerate(direct)}
+    class_size = sum(count + 1 for token, count in counts.items() if token not in symbol_of) + 1
+    weights = np.array([counts[END] + 1, class_size, *(counts[word] + 1 for word in direct)])
+
+    def sequences(some: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [[symbol_of.get(token, 1) for token in tokens_of(text)] for _, text in some]
+        return np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+
+    start = train_language_model(training, states=3, passes=0)
+    (only,) = start.joined.collect()
+    plain = start.hmm._replace(emission=np.column_stack([start.hmm.emission, only.emission]))
+    assert plain.emission.sum(axis=1) == pytest.approx(1)
+    for _ in range(2):
+        found = plain.no_counts()
+        plain.add_counts(found, *sequences(rows[::2]))
+        uses = found.emission + weights / weights.mean()
+        plain = Hmm.fitted(found, uses / uses.sum(axis=1, keepdims=True))
+    rare = [[token for token in tokens_of(text) if token not in symbol_of] for _, text in rows]
+    within = [sum(math.log10((counts[word] + 1) / class_size) for word in text) for text in rare]
+    expected = plain.log_likelihoods(*sequences(rows)) / math.log(10) + within
+
+    model = train_language_model(training, states=3, passes=2, common_words=10)
+    assert model.hmm.emission.shape[1] <= 12 < model.joined.count()
+    scored = records(score_texts(docs, model).orderBy("doc_id"))
+    assert [row["score"] for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = train_language_model(documents(spark, []), passes=1)
     scored = score_texts(documents(spark, [(1, "two words"), (2, None)]), model).orderBy("doc_id")

@@ -18,7 +18,7 @@ from tickplay.llm.texts import offsets_of, owners
 BLOCK_SYMBOLS = 2048
 _SYMBOLS_AT_ONCE = 600_000
 # Every state has this many made-up uses, so that no text becomes impossible.
-_PRIOR_USES = 1.0
+PRIOR_USES = 1.0
 
 
 class Counts(NamedTuple):
@@ -52,20 +52,18 @@ class Hmm(NamedTuple):
     emission: np.ndarray
 
     @classmethod
-    def seeded(cls, states: int, frequencies: np.ndarray, seed: int) -> "Hmm":
-        """A model to start from: lasting states that each favour a random part of the symbols."""
-        noise = np.random.default_rng(seed).lognormal(0, 1, (states, len(frequencies)))
-        transition = 0.9 * np.eye(states) + 0.1 / states
-        return cls(np.full(states, 1 / states), transition, _normalized(noise * frequencies))
+    def lasting(cls, emission: np.ndarray) -> "Hmm":
+        """A model to start from: equally likely states that tend to last."""
+        states = len(emission)
+        return cls(np.full(states, 1 / states), 0.9 * np.eye(states) + 0.1 / states, emission)
 
     @classmethod
-    def fitted(cls, counts: Counts, frequencies: np.ndarray) -> "Hmm":
-        """The maximisation step, with emissions smoothed towards the symbols' `frequencies`."""
-        smoothing = _PRIOR_USES * len(frequencies) * frequencies
+    def fitted(cls, counts: Counts, emission: np.ndarray) -> "Hmm":
+        """The maximisation step for starts and transitions, with an `emission` fitted already."""
         return cls(
-            _normalized(counts.initial + _PRIOR_USES),
-            _normalized(counts.transition + _PRIOR_USES),
-            _normalized(counts.emission + smoothing),
+            _normalized(counts.initial + PRIOR_USES),
+            _normalized(counts.transition + PRIOR_USES),
+            emission,
         )
 
     def no_counts(self) -> Counts:

@@ -3,11 +3,11 @@
 Tokens are the words of a text, lower-cased from A to Z, and then one end token. Every training
 token is counted exactly, and that vocabulary stays a distributed table however large it grows.
 
-The hidden states emit the most frequent tokens directly and all others through one class, within
-which a token's probability follows its count. The model's size is thus fixed while every word has
-a probability of its own. Tasks look up a bounded number of common tokens themselves, and the rest
-are joined with the vocabulary. Baum-Welch training passes over all training texts; tasks return
-only expected counts, which Spark adds up.
+The hidden states emit every word that has five uses or more, however many such words there are.
+Rarer and unseen words are emitted through one class, within which a word's probability follows its
+count. Tasks look up a bounded number of common words themselves, and the rest are joined with the
+vocabulary and its emissions. Baum-Welch training passes over all training texts; tasks return only
+expected counts, which Spark adds up by word and state.
 """
 
 import math
@@ -22,22 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.llm.columns import text_bytes
-from tickplay.llm.hmm import Counts, Hmm
-from tickplay.llm.texts import (
-    buffers,
-    chunks,
-    from_buffers,
-    offsets_of,
-    per_text,
-    run_sums,
-    split_words,
-)
-from tickplay.session import materialize
+from tickplay.llm.emissions import SYMBOL, gathered_places, log_likelihood, refitted, seeded
+from tickplay.llm.hmm import Hmm
+from tickplay.llm.texts import chunks, from_buffers, offsets_of, per_text, run_sums, split_words
+from tickplay.session import materialize, short_lived_shuffles
 
 # No word is empty, so this one stands for the end of a text.
 END = b""
+# No word has a blank, so this one stands for the class.
+_CLASS = b" "
 _END_SYMBOL, _CLASS_SYMBOL, _FIRST_WORD_SYMBOL = 0, 1, 2
-_SYMBOL = np.dtype("<u2")
 # A word needs this many uses for the states to tell it apart.
 _LEAST_SYMBOL_USES = 5
 # With the limit on their number, this bounds the size of the words that are sent to every task.
@@ -57,21 +51,32 @@ class Lexicon:
     common_words: pa.Array
     common_counts: np.ndarray
     symbol_words: int
+    # The `word`, `symbol` and `weight` of all other words that have one, their number and weight.
+    joined_words: DataFrame
+    joined_types: int
+    joined_weight: int
 
     def symbol_weights(self) -> np.ndarray:
-        """Each symbol's uses, plus one for each of its tokens and one for all unseen words."""
+        """Each shared symbol's uses, plus one for each of its tokens and one for unseen words."""
         words = self.common_counts[: self.symbol_words] + 1.0
-        word_types = self.types - (self.texts > 0)
-        others = self.tokens - self.texts + word_types + 1 - words.sum()
+        others = self.total_weight() - (self.texts + 1) - words.sum() - self.joined_weight
         return np.concatenate([[self.texts + 1, others], words])
 
+    def total_weight(self) -> int:
+        """The weight of all symbols. The end has one even if there are no texts."""
+        return self.tokens + self.types + (self.texts == 0) + 1
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model, and the log10 likelihood of the symbols before each training pass."""
+    """A trained model, and the log10 likelihood of the symbols before each training pass.
+
+    `hmm` emits the end, the class and the common words; `joined` has all other emissions.
+    """
 
     lexicon: Lexicon
     hmm: Hmm
+    joined: DataFrame
     history: list[float]
 
 
@@ -80,32 +85,39 @@ def train_language_model(
     *,
     states: int = 8,
     passes: int = 4,
-    symbols: int = 4096,
+    symbols: int | None = None,
     common_words: int = 500_000,
     seed: int = 0,
     text_column: str = "text",
 ) -> LanguageModel:
     """Count all tokens of `docs`, and fit `states` hidden states in `passes` of Baum-Welch.
 
-    At most `symbols` tokens are emitted directly. `common_words` bounds what is sent to every task,
-    and does not change any score. A null text is empty, a repeated row counts each time, and a
-    model of no texts gives the end and an unseen word one half each.
+    Every word with five uses is emitted directly, unless a smaller model of at most `symbols` is
+    asked for. `common_words` bounds what is sent to every task, and does not change any score. A
+    null text is empty, a repeated row counts each time, and a model of no texts gives the end and
+    an unseen word one half each.
     """
-    if not _FIRST_WORD_SYMBOL <= symbols <= min(2**16, common_words + _FIRST_WORD_SYMBOL):
-        raise ValueError("there must be 2 to 65,536 symbols, and no more words than common ones")
-    texts = docs.select(text_bytes(text_column).alias("text"))
-    lexicon = _count_tokens(texts, symbols - _FIRST_WORD_SYMBOL, common_words)
-    words = lexicon.common_words[: lexicon.symbol_words].to_pylist()
-    sequences = texts.mapInArrow(partial(_sequences, words=words), "symbols binary")
-    sequences = materialize(sequences, "symbols")
-
-    frequencies = lexicon.symbol_weights() / lexicon.symbol_weights().sum()
-    hmm, history = Hmm.seeded(states, frequencies, seed), []
+    if symbols is not None and symbols < _FIRST_WORD_SYMBOL:
+        raise ValueError("there must be at least 2 symbols")
+    with short_lived_shuffles(docs.sparkSession):
+        texts = docs.select(text_bytes(text_column).alias("text"))
+        lexicon = _count_tokens(texts, symbols, common_words)
+        encoded = docs.select(_encoded(text_column, lexicon))
+        encoded = _numbered(encoded.select("symbols", "uncommon"), "symbols")
+        places = encoded.select("row", F.inline("uncommon")).join(lexicon.joined_words, "word")
+        places = materialize(places.select("row", "at", "symbol"), "places")
+
+    weights = lexicon.symbol_weights()
+    mean_weight = lexicon.total_weight() / (len(weights) + lexicon.joined_types)
+    marks = pa.array([END, _CLASS], pa.large_binary())
+    words = pa.concat_arrays([marks, lexicon.common_words[: lexicon.symbol_words]])
+    shared = pa.record_batch({"word": words, "weight": weights})
+    model, history = seeded(shared, lexicon.joined_words, states, seed), []
+    sequences = encoded.select("row", "symbols")
     for _ in range(passes):
-        counts = _expected_counts(sequences, hmm)
-        history.append(counts.log_likelihood.item() / math.log(10))
-        hmm = Hmm.fitted(counts, frequencies)
-    return LanguageModel(lexicon, hmm, history)
+        model, likelihood = refitted(model, sequences, places, weights, mean_weight)
+        history.append(likelihood / math.log(10))
+    return LanguageModel(lexicon, *model, history)
 
 
 def score_texts(
@@ -121,26 +133,22 @@ def score_texts(
     id, so equal texts get equal scores but for rounding.
     """
     lexicon = model.lexicon
-    compute = partial(
-        _score_common,
-        hmm=model.hmm,
-        words=lexicon.common_words,
-        counts=lexicon.common_counts,
-        symbol_words=lexicon.symbol_words,
-    )
-    schema = """
-        n_words long, known long, log_symbols double, log_counts double, log_class_counts double,
-        n_class long, uncommon array<binary>
-    """
-    partly = docs.select(
-        F.col(id_column).alias("id"), per_text(compute, text_column, schema, _TEXT_BYTES_AT_ONCE)
-    )
-    partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
+    partly = docs.select(F.col(id_column).alias("id"), _encoded(text_column, lexicon))
+    partly = _numbered(partly, "scores")
+    emitted = lexicon.joined_words.join(model.joined, "symbol")
+    log_count = F.log10(F.col("count") + 1)
     looked_up = (
-        partly.select("row", F.explode("uncommon").alias("word"))
-        .join(lexicon.counts, "word")
+        partly.select("row", F.inline("uncommon"))
+        .join(materialize(lexicon.counts.join(emitted, "word", "left"), "words"), "word")
+        .repartition("row")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.expr("sum(log10(count + 1))").alias("more_logs"))
+        .agg(
+            F.count("*").alias("more_known"),
+            F.sum(log_count).alias("more_logs"),
+            F.sum(F.when(F.col("symbol").isNull(), log_count)).alias("more_class_logs"),
+            (-F.count("symbol")).alias("more_class"),
+            gathered_places(),
+        )
     )
 
     def with_uncommon(column: str, more: str) -> Column:
@@ -152,12 +160,13 @@ def score_texts(
         + math.log10(lexicon.texts + 1)
         - n_tokens * math.log10(lexicon.tokens + lexicon.types + 1)
     )
+    class_weight = lexicon.symbol_weights()[_CLASS_SYMBOL]
     score = (
-        F.col("log_symbols")
-        + with_uncommon("log_class_counts", "more_logs")
-        - F.col("n_class") * math.log10(lexicon.symbol_weights()[_CLASS_SYMBOL])
+        log_likelihood(model.hmm) / math.log(10)
+        + with_uncommon("log_class_counts", "more_class_logs")
+        - with_uncommon("n_class", "more_class") * math.log10(class_weight)
     )
-    return partly.join(looked_up, "row", "left").select(
+    return partly.join(looked_up.hint("merge"), "row", "left").select(
         F.col("id").alias(id_column),
         n_tokens.alias("n_tokens"),
         (with_uncommon("known", "more_known") + int(lexicon.texts > 0)).alias("n_known"),
@@ -166,7 +175,7 @@ def score_texts(
     )
 
 
-def _count_tokens(texts: DataFrame, symbol_words: int, common_words: int) -> Lexicon:
+def _count_tokens(texts: DataFrame, symbols: int | None, common_words: int) -> Lexicon:
     tallies = texts.mapInArrow(_tally, "word binary, count long")
     counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     is_short = F.length("word").between(1, _COMMON_WORD_BYTES)
@@ -177,15 +186,19 @@ def _count_tokens(texts: DataFrame, symbol_words: int, common_words: int) -> Lex
     histogram = histogram.toArrow().to_pandas().sort_values("count", ascending=False)
     short = histogram[histogram["is_short"]]
     too_many = short["count"][short["types"].cumsum() > common_words]
-    common = counts.where(is_short & (F.col("count") > int(max(too_many, default=0)))).toArrow()
-    symbols = (
-        counts.where(is_short & (F.col("count") >= _LEAST_SYMBOL_USES))
-        .orderBy(F.desc("count"), "word")
-        .limit(symbol_words)
-        .toArrow()
-    )
-    # Both are the start of the same ranking; a tie at the limit can leave the first one shorter.
-    ranked = max(common, symbols, key=len).sort_by([("count", "descending"), ("word", "ascending")])
+    is_common = is_short & (F.col("count") > int(max(too_many, default=0)))
+    common = counts.where(is_common).toArrow()
+    ranked = common.sort_by([("count", "descending"), ("word", "ascending")])
+
+    direct = counts.where((F.col("word") != END) & (F.col("count") >= _LEAST_SYMBOL_USES))
+    if symbols is not None:
+        direct = direct.orderBy(F.desc("count"), "word").limit(symbols - _FIRST_WORD_SYMBOL)
+    weight = F.col("count") + 1
+    symbol_words, joined_types, joined_weight = direct.agg(
+        F.count_if(is_common), F.count_if(~is_common), F.sum(F.when(~is_common, weight))
+    ).first()
+    symbol = F.monotonically_increasing_id() + _FIRST_WORD_SYMBOL + symbol_words
+    joined = direct.where(~is_common).select("word", symbol.alias("symbol"), weight.alias("weight"))
     return Lexicon(
         counts,
         tokens=int((histogram["count"] * histogram["types"]).sum()),
@@ -193,7 +206,10 @@ def _count_tokens(texts: DataFrame, symbol_words: int, common_words: int) -> Lex
         texts=int((histogram["count"] * histogram["ends"]).sum()),
         common_words=ranked["word"].cast(pa.large_binary()).combine_chunks(),
         common_counts=ranked["count"].to_numpy(),
-        symbol_words=len(symbols),
+        symbol_words=symbol_words,
+        joined_words=materialize(joined, "joined-words"),
+        joined_types=joined_types,
+        joined_weight=joined_weight or 0,
     )
 
 
@@ -215,69 +231,51 @@ def _ranks(words: pa.Array, ranked: pa.Array) -> np.ndarray:
     return ranks[distinct.indices.to_numpy()]
 
 
-def _symbols(
-    ranks: np.ndarray, first_word: np.ndarray, symbol_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, with their ends, and the offsets between the texts."""
+def _symbols(ranks: np.ndarray, first_word: np.ndarray, symbol_words: int) -> pa.Array:
+    """Each text's symbols and its end, as bytes. The class stands in for all uncommon words."""
     symbols = np.where(ranks < symbol_words, ranks + _FIRST_WORD_SYMBOL, _CLASS_SYMBOL)
-    ended = np.insert(symbols.astype(_SYMBOL), first_word[1:], _END_SYMBOL)
-    return ended, first_word + np.arange(len(first_word))
+    ended = np.insert(symbols.astype(SYMBOL), first_word[1:], _END_SYMBOL)
+    offsets = first_word + np.arange(len(first_word))
+    return from_buffers(ended.view(np.uint8), offsets * ended.itemsize).cast(pa.binary())
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], words: list[bytes]) -> Iterator[pa.RecordBatch]:
-    ranked = pa.array(words, pa.large_binary())
-    for batch in batches:
-        for texts in chunks(batch["text"]):
-            found, first_word = split_words(texts, lower=True)
-            ranks = pc.index_in(found, value_set=ranked).fill_null(len(ranked)).to_numpy()
-            symbols, offsets = _symbols(ranks, first_word, len(ranked))
-            packed = from_buffers(symbols.view(np.uint8), offsets * _SYMBOL.itemsize)
-            yield pa.record_batch({"symbols": packed.cast(pa.binary())})
-
-
-def _expected_counts(sequences: DataFrame, hmm: Hmm) -> Counts:
-    """One expectation step over all sequences."""
-
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = hmm.no_counts()
-        for batch in batches:
-            data, offsets = buffers(batch["symbols"])
-            hmm.add_counts(counts, data.view(_SYMBOL), offsets // _SYMBOL.itemsize)
-        flat = np.concatenate([part.ravel() for part in counts])
-        used = np.flatnonzero(flat)
-        yield pa.record_batch({"place": used, "amount": flat[used]})
-
-    sums = (
-        sequences.mapInArrow(of_partition, "place long, amount double")
-        .groupBy("place")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
+def _numbered(rows: DataFrame, purpose: str) -> DataFrame:
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+
+
+def _encoded(text_column: str, lexicon: Lexicon) -> Column:
+    compute = partial(
+        _encode_common,
+        words=lexicon.common_words,
+        counts=lexicon.common_counts,
+        symbol_words=lexicon.symbol_words,
     )
-    shapes = hmm.no_counts()
-    offsets = offsets_of([part.size for part in shapes])
-    flat = np.zeros(offsets[-1])
-    flat[sums["place"].to_numpy()] = sums["amount"].to_numpy()
-    parts = np.split(flat, offsets[1:-1])
-    return Counts(*(part.reshape(like.shape) for part, like in zip(parts, shapes)))
+    schema = """
+        n_words long, known long, symbols binary, log_counts double, log_class_counts double,
+        n_class long, uncommon array<struct<at: int, word: binary>>
+    """
+    return per_text(compute, text_column, schema, _TEXT_BYTES_AT_ONCE)
 
 
-def _score_common(
-    texts: pa.Array, hmm: Hmm, words: pa.Array, counts: np.ndarray, symbol_words: int
+def _encode_common(
+    texts: pa.Array, words: pa.Array, counts: np.ndarray, symbol_words: int
 ) -> dict[str, pa.Array | np.ndarray]:
-    """All of each text's scores but the counts of its `uncommon` words, which are taken as 0."""
+    """Each text's symbols and sums of counts, with its `uncommon` words taken as unseen."""
     found, first_word = split_words(texts, lower=True)
     ranks = _ranks(found, words)
     is_common, in_class = ranks < len(words), ranks >= symbol_words
     log_counts = np.log10(np.append(counts, 0) + 1.0)[ranks]
     known = run_sums(is_common, first_word)
-    uncommon = found.filter(~is_common).cast(pa.binary())
-    log_symbols = hmm.log_likelihoods(*_symbols(ranks, first_word, symbol_words))
+    missing = np.diff(first_word) - known
+    at = np.flatnonzero(~is_common) - np.repeat(first_word[:-1], missing)
+    fields = [pa.array(at, pa.int32()), found.filter(~is_common).cast(pa.binary())]
+    uncommon = pa.StructArray.from_arrays(fields, ["at", "word"])
     return {
         "n_words": np.diff(first_word),
         "known": known,
-        "log_symbols": log_symbols / math.log(10),
+        "symbols": _symbols(ranks, first_word, symbol_words),
         "log_counts": run_sums(log_counts, first_word),
         "log_class_counts": run_sums(log_counts * in_class, first_word),
         "n_class": run_sums(in_class, first_word),
-        "uncommon": pa.ListArray.from_arrays(offsets_of(np.diff(first_word) - known), uncommon),
+        "uncommon": pa.ListArray.from_arrays(offsets_of(missing), uncommon),
     }

@@ -28,6 +28,7 @@ DEFAULTS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch = ContextVar("scratch", default="tickplay")
 
 
@@ -64,6 +65,17 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(before)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of a block's queries as each ends, lest they fill the disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by writing `rows` to shared scratch space and reading them back.
 
