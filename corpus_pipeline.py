@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickplay.llm.columns import pack, unpack, word_count
-from tickplay.llm.language_id import keep_identified, train_profiles
+from tickplay.llm.language_id import keep_identified, learn_min_scores, train_profiles
 from tickplay.llm.line_dedup import dedup_lines
 from tickplay.llm.mixing import mix_sources
 from tickplay.llm.queries import SOURCE_WEIGHTS, production_vocabulary, read_documents
@@ -21,9 +21,12 @@ from tickplay.session import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
+    A text must reach half the median score of the documents that are labelled with its language.
     A document needs no label of its own to stay, but a corpus without any label keeps nothing.
     """
-    return unpack(keep_identified(_id_and_text(docs), train_profiles(docs)), "text")
+    profiles = train_profiles(docs)
+    min_scores = learn_min_scores(docs, profiles)
+    return unpack(keep_identified(_id_and_text(docs), profiles, min_score=min_scores), "text")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,16 @@
 import random
+import string
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import documents, passed_through, prose, records, repeated_documents
+from tests.llm.corpus import (
+    documents,
+    passed_through,
+    prose,
+    read_records,
+    records,
+    repeated_documents,
+)
 from tickplay.session import materialize
 
 
@@ -15,6 +23,23 @@ def test_the_whole_run_gives_checked_tokens_of_distinct_texts(spark, corpus_dir)
     assert len({tuple(row["token_ids"]) for row in found}) == len(copies)
 
 
+def test_gibberish_and_unlabelled_languages_in_a_known_script_are_dropped(spark, sample_dir):
+    # These texts are made up for the test: random letters, then Finnish, Turkish and Polish.
+    chance = random.Random(4)
+    gibberish = " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(60))
+    foreign = [
+        gibberish,
+        "Hyvää huomenta, tänään on kaunis päivä ja menemme yhdessä järvelle kalastamaan.",
+        "Bugün hava çok güzel ve biz birlikte göle balık tutmaya gidiyoruz.",
+        "Dzisiaj jest piękny dzień i idziemy razem nad jezioro łowić ryby.",
+    ]
+    clean = [(row["doc_id"], row["text"], row["lang"]) for row in read_records(sample_dir)]
+    clean.append((-1, "The weather is fine today and we are going fishing on the lake together."))
+    junk = [(-2, gibberish, "en"), *((-3 - at, text) for at, text in enumerate(foreign))]
+    kept = records(corpus_pipeline.keep_known_languages(spark, documents(spark, clean + junk), ""))
+    assert sorted(row["doc_id"] for row in kept) == sorted(row[0] for row in clean)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     chance = random.Random(8)
     original, banner = prose(chance, 2000), "This banner is on three pages"

@@ -33,6 +33,8 @@ _CODE_POINT_BITS = 21
 # With at most 2**18 kinds of letters, a text's number and an n-gram fit into 63 bits together.
 _TEXTS_AT_ONCE = 512
 _CHARS_AT_ONCE = 1 << 17
+# Rounding leaves a median at most 1,001 distinct scores to hold, however many texts there are.
+_SCORE_DIGITS = 3
 
 
 def train_profiles(
@@ -82,18 +84,45 @@ def identify_language(
     return unpack(pack(docs).select("row", verdict), "lang_pred", "score")
 
 
+def learn_min_scores(
+    docs: DataFrame,
+    profiles: Profiles,
+    *,
+    share: float = 0.5,
+    label_column: str = "lang",
+    text_column: str = "text",
+) -> dict[str, float]:
+    """For each language, a `share` of the median score of all its documents that have a letter.
+
+    With one half, a text must be nearer to a typical document than to having nothing in common
+    with the language. Unlike the lowest score, the median is not dragged down by labelled junk.
+    """
+    labelled = docs.select(
+        F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text")
+    ).where(F.col("lang").isNotNull())
+    judged = identify_language(labelled, profiles).where(F.col("score") > 0)
+    medians = judged.groupBy("lang").agg(F.median(F.round("score", _SCORE_DIGITS)))
+    return {lang: share * median for lang, median in medians.collect()}
+
+
 def keep_identified(
     docs: DataFrame,
     profiles: Profiles,
     *,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.2,
+    min_score: float | Mapping[str, float] = 0.2,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of `identify_language` that have one of `languages`, by default any learned one.
 
     The default `min_score` turns away texts in a script that no profile knows, but not short ones.
+    Gibberish and other languages in a known script take one per language from `learn_min_scores`;
+    a language that is missing from those is not kept.
     """
+    if isinstance(min_score, Mapping):
+        names = F.lit(list(min_score)).cast("array<string>")
+        scores = F.lit(list(min_score.values())).cast("array<double>")
+        min_score = F.try_element_at(F.map_from_arrays(names, scores), F.col("lang_pred"))
     wanted = list(profiles if languages is None else languages)
     judged = identify_language(docs, profiles, text_column=text_column)
     return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
