@@ -4,8 +4,9 @@ A position is wiped out by the first later price at or below its limit. Only *re
 that: prices below all others since the position opened. They form a staircase that is kept up to
 date while walking backwards in time, and is searched by bisection.
 
-Each market's day is walked on its own. Later days stand in it with just their lowest price, which
-tells on which day a position ends; a second pass finds the tick within that day.
+Each market is cut into slices of a bounded number of ticks, and each slice is walked on its own.
+Later slices stand in it with just their lowest price, which tells in which slice a position ends; a
+second pass finds the tick within that slice.
 """
 
 from bisect import bisect_right
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickplay.functions.numbers import floor_div
-from tickplay.functions.times import DAY_MS, SECOND_MS
+from tickplay.functions.times import MINUTE_MS, SECOND_MS
 from tickplay.operators.quantiles import quantile_rank
 from tickplay.operators.sequences import with_running_total
 from tickplay.plans.plays import ROUND_SECONDS
@@ -26,25 +27,31 @@ from tickplay.session import materialize
 from tickplay.sources.schemas import AMOUNT, FLAG, LONG, TEXT, schema_of
 
 LEVERAGES = (2, 5, 10, 25, 50, 100)
+SLICE_ROWS = 50_000
 
-_PRICE = schema_of(code=TEXT, day=LONG, at=LONG, price=AMOUNT)
-_WIPEOUT = schema_of(code=TEXT, leverage=LONG, opened=LONG, at=LONG, is_exact=FLAG, price=AMOUNT)
+# A price lies in the slice `home`, and is met on the walk through `slice`.
+_PRICE = schema_of(code=TEXT, slice=LONG, home=LONG, at=LONG, price=AMOUNT)
+_WIPEOUT = schema_of(
+    code=TEXT, leverage=LONG, opened=LONG, slice=LONG, at=LONG, is_exact=FLAG, price=AMOUNT
+)
 _DECIMAL = pa.decimal128(AMOUNT.precision, AMOUNT.scale)
 
 
-def wipeout_backtest(ticks: DataFrame, leverages: Sequence[int] = LEVERAGES) -> DataFrame:
+def wipeout_backtest(
+    ticks: DataFrame, leverages: Sequence[int] = LEVERAGES, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Per market and leverage L: how the positions fare that are bought at each real price.
 
     One is wiped out once the price is at most (L - 1) / L of what it was bought at, exactly.
+    `slice_rows` decides only how the work is divided.
     """
-    prices = priced(ticks).select("code", trade_period(DAY_MS), "trade_timestamp", "trade_price")
-    prices = prices.toDF(*_PRICE.names)
-    days = prices.groupBy("code", "day").agg(
+    prices = materialize(_sliced(ticks, slice_rows), "sliced-prices")
+    lows = prices.groupBy("code", "slice", "home").agg(
         F.min_by("at", "price").alias("at"), F.min("price").alias("price"), F.count("*").alias("n")
     )
-    days = materialize(days, "daily-lows")
-    lows_ahead = _backwards(days.drop("n"), "code").mapInArrow(_staircases, _PRICE)
-    found = _backwards(prices.union(lows_ahead), "code", "day").mapInArrow(
+    lows = materialize(lows, "slice-lows")
+    lows_ahead = _backwards(lows.drop("n"), "code").mapInArrow(_staircases, _PRICE)
+    found = _backwards(prices.union(lows_ahead), "code", "slice").mapInArrow(
         partial(_wipeouts, leverages=sorted(leverages, reverse=True)), _WIPEOUT
     )
     lifetimes = _lifetimes(materialize(found, "wipeouts"), prices)
@@ -60,7 +67,7 @@ def wipeout_backtest(ticks: DataFrame, leverages: Sequence[int] = LEVERAGES) ->
         F.min(F.when(is_upper_half, lifetime)).alias("median_lifetime_ms"),
     )
     each_leverage = F.explode(F.lit(list(leverages)).cast("array<bigint>")).alias("leverage")
-    opened = days.groupBy("code").agg(F.sum("n").alias("positions"))
+    opened = lows.groupBy("code").agg(F.sum("n").alias("positions"))
     report = opened.select("code", each_leverage, "positions").join(outcomes, key, "left")
     return report.fillna({"wiped_out": 0, "wiped_in_round": 0})
 
@@ -70,17 +77,25 @@ class _Staircase:
 
     def __init__(self):
         self.prices: list[int] = []
-        self.times: list[int] = []
+        self.places: list[tuple[int, int]] = []
 
-    def prepend(self, at: int, price: int) -> None:
+    def prepend(self, place: tuple[int, int], price: int) -> None:
         """Move the moment back to include an earlier price, which hides all that are not lower."""
         lower = bisect_right(self.prices, price - 1)
-        self.prices[lower:], self.times[lower:] = [price], [at]
+        self.prices[lower:], self.places[lower:] = [price], [place]
 
-    def first_down_to(self, limit: int) -> int | None:
-        """The time of the first price at or below `limit`."""
+    def first_down_to(self, limit: int) -> tuple[int, int] | None:
+        """The slice and time of the first price at or below `limit`."""
         reached = bisect_right(self.prices, limit)
-        return self.times[reached - 1] if reached else None
+        return self.places[reached - 1] if reached else None
+
+
+def _sliced(ticks: DataFrame, slice_rows: int) -> DataFrame:
+    """Ticks are numbered by the minute, in which a market has at most one per millisecond."""
+    order, minute = [F.col("trade_timestamp")], trade_period(MINUTE_MS)
+    numbered = with_running_total(priced(ticks), ["code"], order, minute, F.lit(1))
+    home = floor_div(F.col("running") - 1, slice_rows)
+    return numbered.select("code", home, home, "trade_timestamp", "trade_price").toDF(*_PRICE.names)
 
 
 def _backwards(prices: DataFrame, *by: str) -> DataFrame:
@@ -88,43 +103,42 @@ def _backwards(prices: DataFrame, *by: str) -> DataFrame:
 
 
 def _staircases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each day of a market, the later days' lows that set a record."""
+    """For each slice of a market, the later slices' lows that set a record."""
     market, ahead = None, _Staircase()
     for batch in batches:
-        steps = []
-        for code, day, at, price in _rows(batch):
+        for code, walked, home, at, price in _rows(batch):
             if code != market:
                 market, ahead = code, _Staircase()
-            steps += [(code, day, *step) for step in zip(ahead.times, ahead.prices)]
-            ahead.prepend(at, price)
-        yield from _batch(steps, _PRICE.names)
+            steps = [(code, walked, *place, low) for place, low in zip(ahead.places, ahead.prices)]
+            yield from _batch(steps, _PRICE.names)
+            ahead.prepend((home, at), price)
 
 
 def _wipeouts(batches: Iterator[pa.RecordBatch], leverages: list[int]) -> Iterator[pa.RecordBatch]:
-    """The positions that end, with their limit. Only a time on their own day `is_exact`."""
+    """The positions that end, with their limit. Only a time in their own slice `is_exact`."""
     group, ahead = None, _Staircase()
     for batch in batches:
         ended = []
-        for code, day, at, price in _rows(batch):
-            if (code, day) != group:
-                group, ahead = (code, day), _Staircase()
-            for leverage in leverages if at // DAY_MS == day else ():
+        for code, walked, home, at, price in _rows(batch):
+            if (code, walked) != group:
+                group, ahead = (code, walked), _Staircase()
+            for leverage in leverages if home == walked else ():
                 limit = price * (leverage - 1) // leverage
                 if (end := ahead.first_down_to(limit)) is None:
                     break
-                ended.append((code, leverage, at, end, end // DAY_MS == day, limit))
-            ahead.prepend(at, price)
+                ended.append((code, leverage, at, *end, end[0] == walked, limit))
+            ahead.prepend((home, at), price)
         yield from _batch(ended, _WIPEOUT.names)
 
 
 def _lifetimes(wipeouts: DataFrame, prices: DataFrame) -> DataFrame:
-    """In the order of a day's prices, the earliest time so far is when a limit is first reached."""
-    later = wipeouts.where(~F.col("is_exact")).withColumn("day", floor_div(F.col("at"), DAY_MS))
-    timeline = later.drop("at").unionByName(prices, allowMissingColumns=True)
-    so_far = Window.partitionBy("code", "day").orderBy("price", "leverage")
+    """In the order of a slice's prices, the earliest time so far is when a limit is first met."""
+    later = wipeouts.where(~F.col("is_exact"))
+    timeline = later.drop("at").unionByName(prices.drop("home"), allowMissingColumns=True)
+    so_far = Window.partitionBy("code", "slice").orderBy("price", "leverage")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = timeline.withColumn("at", F.min("at").over(so_far)).where(F.col("leverage").isNotNull())
-    ended = wipeouts.where("is_exact").unionByName(timed.drop("day"))
+    ended = wipeouts.where("is_exact").unionByName(timed)
     return ended.select("code", "leverage", F.try_subtract("at", "opened").alias("lifetime"))
 
 
