@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tickplay.operators import joins
 from tickplay.plans import play_pricing, play_stats, players, prices, report, tick_audit, ticks
 from tickplay.sources.tables import read_tables
 
@@ -97,3 +98,24 @@ def test_the_as_of_join_shuffles_its_inputs_once(spark, sample_dir, capsys):
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
     assert final_plan.count("ReusedExchange") == 1
     assert final_plan.count("FileScan") == 2
+
+
+def merging_tasks(plan):
+    (tasks,) = set(re.findall(r"_salt#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan))
+    return int(tasks)
+
+
+def test_the_audit_has_enough_tasks_for_its_positions(spark, sample_dir, plan, monkeypatch):
+    plays, store = read_tables(spark, sample_dir, PLAYS, STORE)
+    positions = sum(row.coins for row in play_pricing.balance_audit(plays, store).collect())
+    rows = positions + prices.priced(store).count()
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 100)
+    assert rows <= 100 * merging_tasks(plan(play_pricing.balance_audit, PLAYS, STORE)) < 2 * rows
+
+
+@pytest.mark.parametrize("rows", [10**7, 10**8])
+def test_the_tasks_of_an_as_of_join_do_not_grow_with_its_rows(spark, plan, rows):
+    probes = spark.range(rows).selectExpr("id % 7 AS key", "id AS time", "id")
+    events = probes.withColumnRenamed("id", "value")
+    text = plan(lambda: joins.as_of_join(probes, events, "key", "time", "value"))
+    assert 2 * rows / merging_tasks(text) <= 250_000

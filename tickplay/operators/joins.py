@@ -11,6 +11,9 @@ from tickplay.functions.numbers import floor_div
 from tickplay.functions.times import MINUTE_MS
 from tickplay.operators.bursts import with_salt
 
+# A row takes about a kilobyte while it is merged, some thirty times its size in the shuffle.
+_ROWS_PER_TASK = 250_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on `keys` in which null is a key like any other."""
@@ -30,6 +33,7 @@ def as_of_join(
     delays: Mapping[str, Column] | None = None,
     max_delay_ms: int = 0,
     landmark_times: Sequence[int] = (),
+    probe_count: int | None = None,
 ) -> DataFrame:
     """Give each probe the `value` of its key's latest event at or before its `time`.
 
@@ -42,10 +46,16 @@ def as_of_join(
     hot key spreads over as many tasks as it has slices, and no probe is paired with more than one
     event. What was in force when a slice opened comes from a summary with one row per slice.
     Given the times of the probes' landmarks, slices with a burst of probes are split further.
+
+    The number of tasks follows the number of rows, so a task's memory does not grow with them.
+    Both frames are counted for that, unless `probe_count` gives an upper estimate for probes that
+    are costly to compute. The estimate never changes a result.
     """
     delays = delays or {value: F.lit(0)}
     merge = _SlicedMerge(key, time, value, slice_ms)
-    timeline = merge.timeline(probes, events, max_delay_ms, landmark_times)
+    rows = events.count() + (probes.count() if probe_count is None else probe_count)
+    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK + 1)
+    timeline = merge.timeline(probes, events, max_delay_ms, landmark_times, tasks)
     answers = merge.within_slices(timeline, delays).join(merge.openings(timeline), merge.cell)
 
     in_force = F.coalesce("_inside", "_opening")
@@ -74,9 +84,14 @@ class _SlicedMerge:
         self._is_event = F.col("_probe").isNull()
 
     def timeline(
-        self, probes: DataFrame, events: DataFrame, max_delay_ms: int, landmark_times: Sequence[int]
+        self,
+        probes: DataFrame,
+        events: DataFrame,
+        max_delay_ms: int,
+        landmark_times: Sequence[int],
+        tasks: int,
     ) -> DataFrame:
-        """Probes and events together, shuffled by cell."""
+        """Probes and events together, shuffled by cell into `tasks` that Spark does not combine."""
         shared = self.key, self.time
         others = F.struct(*(name for name in probes.columns if name not in shared))
         asked = probes.select(*shared, self._own_slice.alias("_slice"), others.alias("_probe"))
@@ -92,7 +107,7 @@ class _SlicedMerge:
         # Both later steps need the very same rows and columns of this shuffle, so Spark runs it
         # once for both. The filter is one that Spark would otherwise infer for only one of them.
         is_placed = reduce(and_, (F.col(name).isNotNull() for name in self.cell))
-        return salted.where(is_placed).repartition(*self.cell)
+        return salted.where(is_placed).repartition(tasks, *self.cell)
 
     def within_slices(self, timeline: DataFrame, delays: Mapping[str, Column]) -> DataFrame:
         """One row per probe and delay, with the cell's latest event up to then as `_inside`."""

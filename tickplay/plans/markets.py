@@ -171,7 +171,9 @@ def ticks_by_warning_state(ticks: DataFrame, feed: DataFrame) -> DataFrame:
             F.max("change_rate").alias("max"),
         )
     )
-    stated = as_of_join(groups, switches, "code", "at", "state", slice_ms=HOUR_MS)
+    stated = as_of_join(
+        groups, switches, "code", "at", "state", slice_ms=HOUR_MS, probe_count=ticks.count()
+    )
     return stated.fillna({"state": "unknown"}).groupBy("code", "state").agg(
         F.sum("ticks").alias("ticks"),
         (F.sum("sum") / F.sum("ticks")).alias("avg_change_rate"),

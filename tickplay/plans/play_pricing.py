@@ -93,8 +93,11 @@ def balance_audit(plays: DataFrame, ticks: DataFrame, price_tolerance: float = 0
     gain = F.when(F.col("is_held"), F.col("leveraged_return"))
     growth = F.when(gain < -1, 0.0).otherwise(1 + gain)
     is_complete = (F.count(growth) == F.count("*")) & (F.col("leverage") > 0)
+    # A list has at most one coin more than it has commas, which is known without parsing it.
+    commas = F.coalesce(F.regexp_count("coins", F.lit(",")), F.lit(0))
+    at_most = plays.agg(F.sum(commas + 1)).first()[0] or 0
     recomputed = (
-        _with_returns(positions, ticks, _landmark_ends(plays), dated=True)
+        _with_returns(positions, ticks, _landmark_ends(plays), at_most, dated=True)
         .groupBy("play_id", "leverage", F.col("balance").alias("reported_balance"))
         .agg(
             F.count_if("is_held").alias("coins"),
@@ -125,11 +128,16 @@ def _landmark_ends(plays: DataFrame) -> list[int]:
 
 
 def _with_returns(
-    positions: DataFrame, ticks: DataFrame, landmark_ends: list[int], dated: bool = False
+    positions: DataFrame,
+    ticks: DataFrame,
+    landmark_ends: list[int],
+    at_most: int | None = None,
+    dated: bool = False,
 ) -> DataFrame:
     """Price distinct positions in `coin` that were held from the round's start to `sell_time`.
 
-    If `dated`, add `price_age_ms` for the staler of the two prices.
+    The work is divided for `at_most` that many positions. If `dated`, add `price_age_ms` for the
+    staler of the two prices.
     """
     start, held = F.unix_millis("received_at") - _ROUND_MS, F.col("sell_time") * SECOND_MS
     prices = priced(ticks).toDF("coin", "at", "price")
@@ -142,6 +150,7 @@ def _with_returns(
         delays={"entry_price": F.lit(0), "exit_price": held},
         max_delay_ms=_ROUND_MS,
         landmark_times=[end // 1000 - _ROUND_MS for end in landmark_ends],
+        probe_count=at_most,
     )
     if dated:
         bought, sold = F.col("entry_price"), F.col("exit_price")
