@@ -119,3 +119,10 @@ def test_the_tasks_of_an_as_of_join_do_not_grow_with_its_rows(spark, plan, rows)
     events = probes.withColumnRenamed("id", "value")
     text = plan(lambda: joins.as_of_join(probes, events, "key", "time", "value"))
     assert 2 * rows / merging_tasks(text) <= 250_000
+
+
+def test_pricing_has_enough_tasks_for_its_sells(spark, sample_dir, plan, monkeypatch):
+    plays, store = read_tables(spark, sample_dir, PLAYS, STORE)
+    rows = play_pricing.sell_prices(plays, store).count() + prices.priced(store).count()
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 100)
+    assert rows <= 100 * merging_tasks(plan(play_pricing.sell_prices, PLAYS, STORE)) < 2 * rows

@@ -29,7 +29,8 @@ def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     sells = stack_sells(unique, "play_id", "received_at", "leverage").where(
         F.col("coin").isNotNull() & F.col("sell_time").between(0, ROUND_SECONDS)
     )
-    return _with_returns(sells, ticks, _landmark_ends(plays)).select(
+    at_most = len(SELL_COLUMNS) * plays.count()
+    return _with_returns(sells, ticks, _landmark_ends(plays), at_most).select(
         "play_id", "slot", "coin", "entry_price", "exit_price", "leveraged_return"
     )
 
@@ -131,7 +132,7 @@ def _with_returns(
     positions: DataFrame,
     ticks: DataFrame,
     landmark_ends: list[int],
-    at_most: int | None = None,
+    at_most: int,
     dated: bool = False,
 ) -> DataFrame:
     """Price distinct positions in `coin` that were held from the round's start to `sell_time`.
