@@ -1,10 +1,13 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -15,7 +18,7 @@ from tests.llm.corpus import (
     repeated_documents,
     words_of,
 )
-from tickplay.llm import hmm, queries
+from tickplay.llm import emissions, hmm, lm_scoring, queries
 from tickplay.llm.hmm import Hmm
 from tickplay.llm.lm_scoring import score_texts, train_language_model
 
@@ -149,6 +152,66 @@ def test_joined_emissions_equal_plain_training_and_shared_ones(spark):
     assert [row["score"] for row in scored] == pytest.approx(expected, rel=1e-9)
 
 
+def test_a_training_task_needs_little_more_memory_than_its_counts():
+    states, shared, texts, length = 8, 500_000, 10_000, 400
+    model = Hmm.lasting(np.full((states, shared), 1 / shared, order="F"))
+    symbols = np.random.default_rng(0).zipf(1.1, (texts, length)) % shared
+    place = pa.struct({"at": pa.int32(), "symbol": pa.int64(), "emission": pa.list_(pa.float64())})
+    places = pa.array([[(3, shared, [1e-6] * states)]] * texts, pa.list_(place))
+    packed = [text.astype(emissions.SYMBOL).tobytes() for text in symbols]
+    batch = pa.record_batch({"symbols": packed, "places": places})
+
+    uses = np.zeros(shared + 1)
+    tracemalloc.start()
+    try:
+        for counts in emissions._count_uses(iter([batch]), model):
+            symbol = counts["symbol"].to_numpy()
+            sums = counts["uses"].flatten().to_numpy().reshape(-1, states).sum(axis=1)
+            np.add.at(uses, symbol[symbol >= 0], sums[symbol >= 0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    symbols[:, 3] = shared
+    np.testing.assert_allclose(uses, np.bincount(symbols.ravel()))
+    assert peak < 4 * model.emission.nbytes
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 100])
+def test_places_find_their_sequence_across_batches(batch_rows):
+    at = [None, 0, 1, 2, None, None, 5, None]
+    symbols = [b"a", None, None, None, b"b", b"c", None, b"d"]
+    rows = pa.table({"symbols": symbols, "at": at, "symbol": at, "emission": at})
+    found = pa.Table.from_batches(emissions._with_places(iter(rows.to_batches(batch_rows))))
+    assert found["symbols"].to_pylist() == [b"a", b"b", b"c", b"d"]
+    places = [[place["at"] for place in some] for some in found["places"].to_pylist()]
+    assert places == [[], [0, 1, 2], [], [5]]
+
+
+def test_long_texts_reach_a_training_task_a_few_at_a_time(spark, monkeypatch):
+    count_uses, batches = emissions._count_uses, spark.sparkContext.accumulator(0)
+
+    def counting(rows, model):
+        rows = list(rows)
+        batches.add(len(rows))
+        return count_uses(iter(rows), model)
+
+    monkeypatch.setattr(emissions, "_count_uses", counting)
+    monkeypatch.setattr(lm_scoring, "_BATCH_BYTES", 1000)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = documents(spark, [(number, "some words " * 200) for number in range(300)])
+    train_language_model(docs, states=2, passes=1)
+    assert batches.value == 300
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_training_leaves_only_the_model_in_scratch_space(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/*"))
+    train_language_model(documents(spark, repeated_documents()), states=2, passes=2)
+    left = sorted(folder.name.rpartition("-")[0] for folder in set(root.glob("*/*")) - before)
+    assert left == ["emissions", "joined-words", "vocabulary"]
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = train_language_model(documents(spark, []), passes=1)
     scored = score_texts(documents(spark, [(1, "two words"), (2, None)]), model).orderBy("doc_id")

@@ -3,28 +3,30 @@
 The first symbols are *shared*: every task has their emissions. Those of all others stay in a table
 and are joined to the places where they occur. Where a symbol lies never changes a result.
 
-Sequences are rows of (`row`, `symbols`), and places are rows of (`row`, `at`, `symbol`). A place
-overrides what its sequence has at that position.
+Sequences have the `SEQUENCE_KEY` and `symbols`, and places have that key, `at` and `symbol`. A
+place overrides what its sequence has at that position.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickplay.llm.hmm import PRIOR_USES, Counts, Hmm
+from tickplay.llm.hmm import PRIOR_USES, SYMBOLS_AT_ONCE, Counts, Hmm
 from tickplay.llm.ordering import shuffle_partitions
-from tickplay.llm.texts import buffers
+from tickplay.llm.texts import buffers, chunks
 from tickplay.session import materialize, short_lived_shuffles
 
 SYMBOL = np.dtype("<u4")
+# Merging by length first brings together the sequences that can be stepped through side by side.
+SEQUENCE_KEY = ["length", "row"]
 # A task returns counts for most shared symbols however little it reads, so it is given more.
 _PARTITIONS_PER_TASK = 8
+_PART_BYTES = SYMBOLS_AT_ONCE * SYMBOL.itemsize
 
 
 class SplitHmm(NamedTuple):
@@ -34,6 +36,15 @@ class SplitHmm(NamedTuple):
     joined: DataFrame
 
 
+class _Part(NamedTuple):
+    """Some sequences, renumbered for a model of just their `shared` and then `joined` symbols."""
+
+    hmm: Hmm
+    sequences: tuple[np.ndarray, np.ndarray]
+    shared: np.ndarray
+    joined: np.ndarray
+
+
 def seeded(shared: pa.RecordBatch, joined: DataFrame, states: int, seed: int) -> SplitHmm:
     """A model to start from, whose states each favour a random part of the symbols.
 
@@ -63,8 +74,9 @@ def refitted(
     """
     counts, joined = _expected_counts(model, sequences, places)
     prior = PRIOR_USES / mean_weight
-    weight = F.aggregate("uses", F.lit(1.0), lambda total, uses: total + uses)
-    smoothed = joined.withColumn("uses", F.transform("uses", lambda uses: uses + prior * weight))
+    uses = [F.col("uses")[state] for state in range(len(counts.initial))]
+    weight = sum(uses, F.lit(1.0))
+    smoothed = joined.withColumn("uses", F.array(*(used + prior * weight for used in uses)))
     emission, table = _as_shares(counts.emission + prior * weights, smoothed)
     return SplitHmm(Hmm.fitted(counts, emission), table), counts.log_likelihood.item()
 
@@ -75,13 +87,16 @@ def gathered_places() -> Column:
     return F.collect_list(place).alias("places")
 
 
-def log_likelihood(hmm: Hmm) -> Column:
+def log_likelihood(spark: SparkSession, hmm: Hmm) -> Column:
     """The natural log probability of a row's `symbols` with its gathered `places`."""
+    sent = spark.sparkContext.broadcast(hmm.by_symbol())
 
     @F.arrow_udf("double")
     def forward(symbols: pa.Array, places: pa.Array) -> pa.Array:
-        widened, sequences, _ = _widened(hmm, symbols, places)
-        return pa.array(widened.log_likelihoods(*sequences))
+        batch = pa.record_batch({"symbols": symbols, "places": places})
+        parts = _parts(sent.value, [batch], 2 * _PART_BYTES)
+        logs = [part.hmm.log_likelihoods(*part.sequences) for part in parts]
+        return pa.array(np.concatenate(logs))
 
     return forward("symbols", "places")
 
@@ -94,11 +109,16 @@ def _expected_counts(
     states, shared = model.hmm.emission.shape
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_TASK)
-    emitted = places.join(model.joined, "symbol").repartition(tasks, "row")
+    sent = spark.sparkContext.broadcast(model.hmm.by_symbol())
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_uses(_with_places(rows), sent.value)
+
     sums = (
-        sequences.repartition(tasks, "row")
-        .join(emitted.groupBy("row").agg(gathered_places()).hint("merge"), "row", "left")
-        .mapInArrow(partial(_count_uses, hmm=model.hmm), "symbol long, uses array<double>")
+        sequences.unionByName(places.join(model.joined, "symbol"), allowMissingColumns=True)
+        .repartition(tasks, *SEQUENCE_KEY)
+        .sortWithinPartitions(*SEQUENCE_KEY, F.isnull("at"))
+        .mapInArrow(count, "symbol long, uses array<double>")
         # A task returns each shared symbol once, so adding up before the shuffle gains nothing.
         .repartition("symbol")
         .groupBy("symbol")
@@ -106,22 +126,37 @@ def _expected_counts(
     )
     with short_lived_shuffles(spark):
         sums = materialize(sums, "emissions")
+    sent.destroy()
 
     others = states + 2
-    columns = np.zeros((states, others + shared))
+    columns = np.zeros((states, others + shared), order="F")
     for batch in sums.where(F.col("symbol") < shared).toArrow().to_batches():
         columns[:, batch["symbol"].to_numpy() + others] = _matrix(batch["uses"], states)
     counts = Counts(columns[:, 1], columns[:, 2:others], columns[:, others:], columns[:1, 0])
     return counts, sums.where(F.col("symbol") >= shared)
 
 
+def _with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sequence's `symbols` and `places`, from rows in which its places come just before it."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if batch["symbols"].null_count == len(batch):
+            continue
+        rows = pa.concat_batches(waiting)
+        ends = np.flatnonzero(rows["symbols"].is_valid().to_numpy(zero_copy_only=False))
+        places = rows.select(["at", "symbol", "emission"]).drop_null().to_struct_array()
+        lists = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), places)
+        yield pa.record_batch({"symbols": rows["symbols"].drop_null(), "places": lists})
+        waiting = [rows.slice(ends[-1] + 1)]
+
+
 def _count_uses(batches: Iterator[pa.RecordBatch], hmm: Hmm) -> Iterator[pa.RecordBatch]:
     """Expected uses by symbol. Negative symbols carry the likelihood, starts and transitions."""
     states, shared = hmm.emission.shape
     totals = hmm.no_counts()
-    for batch in batches:
-        yield _add_batch(totals, hmm, batch)
-        pa.default_memory_pool().release_unused()
+    for part in _parts(hmm, batches, _PART_BYTES):
+        yield _add_part(totals, part)
     likelihood = np.repeat(totals.log_likelihood, states)
     others = np.column_stack([likelihood, totals.initial, totals.transition])
     yield _uses_batch(np.arange(-others.shape[1], 0), others)
@@ -129,28 +164,43 @@ def _count_uses(batches: Iterator[pa.RecordBatch], hmm: Hmm) -> Iterator[pa.Reco
         yield _uses_batch(used, totals.emission[:, used])
 
 
-def _add_batch(totals: Counts, hmm: Hmm, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add a batch's expected counts to `totals`, and return those of its joined symbols."""
-    shared = hmm.emission.shape[1]
-    widened, sequences, joined = _widened(hmm, batch["symbols"], batch["places"])
-    counts = totals._replace(emission=np.zeros_like(widened.emission))
-    widened.add_counts(counts, *sequences)
-    totals.emission[:] += counts.emission[:, :shared]
-    return _uses_batch(joined, counts.emission[:, shared:])
+def _add_part(totals: Counts, part: _Part) -> pa.RecordBatch:
+    """Add a part's expected counts to `totals`, and return those of its joined symbols."""
+    counts = totals._replace(emission=np.zeros_like(part.hmm.emission))
+    part.hmm.add_counts(counts, *part.sequences)
+    totals.emission.T[part.shared] += counts.emission.T[: len(part.shared)]
+    return _uses_batch(part.joined, counts.emission[:, len(part.shared) :].copy("F"))
 
 
-def _widened(
-    hmm: Hmm, packed: pa.Array, places: pa.Array
-) -> tuple[Hmm, tuple[np.ndarray, np.ndarray], pa.Array]:
-    """The model with one more symbol per place, the sequences in those, and the places' symbols."""
-    states, shared = hmm.emission.shape
+def _parts(hmm: Hmm, batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[_Part]:
+    """Cut batches into parts, so that working arrays grow neither with them nor with the model."""
+    # A small part takes as many steps as a full one, so what is left waits for the next batch.
+    left = []
+    for batch in batches:
+        rows = pa.concat_batches([*left, batch])
+        for some in list(chunks(rows["symbols"], part_bytes))[:-1]:
+            yield _narrowed(hmm, some, rows["places"][: len(some)])
+            rows = rows.slice(len(some))
+        left = [rows]
+    for rows in left:
+        yield _narrowed(hmm, rows["symbols"], rows["places"])
+
+
+def _narrowed(hmm: Hmm, packed: pa.Array, places: pa.Array) -> _Part:
+    states, known = hmm.emission.shape
     data, offsets = buffers(packed)
-    symbols, offsets = data.view(SYMBOL).copy(), offsets // SYMBOL.itemsize
-    at, joined, emission = places.flatten().flatten()
+    symbols, offsets = data.view(SYMBOL), offsets // SYMBOL.itemsize
+    is_used = np.zeros(known, bool)
+    is_used[symbols] = True
+    shared = np.flatnonzero(is_used)
+    symbols = (np.cumsum(is_used, dtype=np.int32) - 1)[symbols]
+
+    at, placed, emission = places.flatten().flatten()
+    joined, first, ranks = np.unique(placed.to_numpy(), return_index=True, return_inverse=True)
     starts = np.repeat(offsets[:-1], places.value_lengths().fill_null(0).to_numpy())
-    symbols[starts + at.to_numpy()] = shared + np.arange(len(at))
-    widened = hmm._replace(emission=np.hstack([hmm.emission, _matrix(emission, states)]))
-    return widened, (symbols, offsets), joined
+    symbols[starts + at.to_numpy()] = len(shared) + ranks
+    rows = [hmm.emission.T.take(shared, axis=0), _matrix(emission, states).T.take(first, axis=0)]
+    return _Part(hmm._replace(emission=np.concatenate(rows).T), (symbols, offsets), shared, joined)
 
 
 def _as_shares(shared: np.ndarray, joined: DataFrame) -> tuple[np.ndarray, DataFrame]:
@@ -181,4 +231,4 @@ def _uses_batch(symbols: pa.Array | np.ndarray, uses: np.ndarray) -> pa.RecordBa
 
 
 def _matrix(lists: pa.Array, states: int) -> np.ndarray:
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(-1, states).T)
+    return lists.flatten().to_numpy().reshape(-1, states).T

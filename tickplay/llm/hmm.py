@@ -16,7 +16,10 @@ import numpy as np
 from tickplay.llm.texts import offsets_of, owners
 
 BLOCK_SYMBOLS = 2048
-_SYMBOLS_AT_ONCE = 600_000
+SYMBOLS_AT_ONCE = 600_000
+# Far too few for a product of smoothed probabilities to underflow.
+_STEPS_PER_SCALING = 6
+_TINY = np.finfo(float).tiny
 # Every state has this many made-up uses, so that no text becomes impossible.
 PRIOR_USES = 1.0
 
@@ -66,60 +69,81 @@ class Hmm(NamedTuple):
             emission,
         )
 
+    def by_symbol(self) -> "Hmm":
+        """The same model with each symbol's emissions side by side in memory, for fast look-up."""
+        return self._replace(emission=np.asfortranarray(self.emission))
+
     def no_counts(self) -> Counts:
         return Counts(*map(np.zeros_like, self), np.zeros(1))
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each sequence, summed over all paths of states."""
-        totals = np.zeros(len(offsets) - 1)
-        for blocks in self._blocks(symbols, offsets):
+        model, totals = self.by_symbol(), np.zeros(len(offsets) - 1)
+        # No step is stored, so more blocks can go side by side than in training.
+        for blocks in model._blocks(symbols, offsets, 2 * SYMBOLS_AT_ONCE):
             logs = np.zeros(len(blocks.start))
-            for _, _, scale in self._forward(symbols, blocks):
-                logs[: len(scale)] += np.log(scale)
+            for seen, _, scale in model._forward(symbols, blocks):
+                if len(scale):
+                    logs[len(seen) - len(scale) : len(seen)] += np.log(scale)
             np.add.at(totals, blocks.sequence, logs)
         return totals
 
     def add_counts(self, counts: Counts, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """The expectation step: add what the forward and backward recursions find to `counts`."""
-        for blocks in self._blocks(symbols, offsets):
-            self._add_block_counts(counts, symbols, blocks)
+        model, uses = self.by_symbol(), np.asfortranarray(counts.emission)
+        for blocks in model._blocks(symbols, offsets, SYMBOLS_AT_ONCE):
+            model._add_block_counts(counts._replace(emission=uses), symbols, blocks)
+        if uses is not counts.emission:
+            counts.emission[:] = uses
 
     def _add_block_counts(self, counts: Counts, symbols: np.ndarray, blocks: _Blocks) -> None:
         """Only the forward variables are stored, and the way back turns them into posteriors."""
-        seen, posteriors, scales = zip(*self._forward(symbols, blocks))
+        states = len(self.initial)
+        uses, each_state = counts.emission.T.reshape(-1), np.arange(states)[:, None]
+        steps = list(self._forward(symbols, blocks))
+        counts.log_likelihood[:] += np.log(np.concatenate([scale for *_, scale in steps])).sum()
+
         flow = np.zeros_like(self.transition)
-        message = np.empty((len(self.initial), 0))
-        for emitted, alpha in zip(reversed(seen), reversed(posteriors)):
-            going_on = message.shape[1]
-            beta = self.transition @ message
-            if going_on < alpha.shape[1]:
-                beta = np.hstack([beta, blocks.future[:, going_on : alpha.shape[1]]])
-            scale = 1 / np.einsum("sb,sb->b", alpha, beta)
-            flow += alpha[:, :going_on] @ (message * scale[:going_on]).T
-            beta *= scale
-            message = self.emission.take(emitted, axis=1) * beta
-            alpha *= beta
-        flow += blocks.previous @ (message / np.einsum("sb,sb->b", blocks.prior, message)).T
-
-        counts.initial[:] += posteriors[0][:, ~blocks.previous.any(axis=0)].sum(axis=1)
+        posterior = np.empty((states, 0))
+        for seen, alpha, _ in reversed(steps):
+            width = posterior.shape[1]
+            going_on, ending = alpha[:, :width], alpha[:, width:]
+            gain = _gain(posterior, self.transition.T @ going_on)
+            flow += going_on @ gain.T
+            going_on *= self.transition @ gain
+            if ending.size:
+                ending *= blocks.future[:, width : len(seen)]
+                ending /= ending.sum(axis=0)
+            posterior = alpha
+            np.add.at(uses, (seen * states + each_state).ravel(), posterior.ravel())
+        flow += blocks.previous @ _gain(posterior, blocks.prior.copy()).T
+
+        counts.initial[:] += posterior[:, ~blocks.previous.any(axis=0)].sum(axis=1)
         counts.transition[:] += flow * self.transition
-        counts.log_likelihood[:] += np.log(np.concatenate(scales)).sum()
-        seen = np.concatenate(seen)
-        for state, uses in enumerate(counts.emission):
-            uses += np.bincount(seen, np.concatenate([at[state] for at in posteriors]), len(uses))
+
+    def _emitting(self, symbols: np.ndarray) -> np.ndarray:
+        """A new matrix of emissions, with one column for each of `symbols`."""
+        return np.ascontiguousarray(self.emission.T.take(symbols, axis=0).T)
 
     def _forward(self, symbols: np.ndarray, blocks: _Blocks) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step: the symbols, the scaled forward variables and the scales."""
-        predicted = blocks.prior
-        for step, width in enumerate(_widths(blocks.length)):
-            seen = symbols[blocks.start[:width] + step].astype(np.intp)
-            alpha = predicted[:, :width] * self.emission.take(seen, axis=1)
-            scale = alpha.sum(axis=0)
-            alpha *= 1 / scale
+        """Per step: the symbols, the forward variables, and the scales of their last columns.
+
+        A column is scaled every few steps, and at its last one.
+        """
+        predicted, widths, no_scale = blocks.prior, _widths(blocks.length), np.empty(0)
+        for step, (width, going_on) in enumerate(zip(widths, [*widths[1:], 0])):
+            seen = symbols[step:].take(blocks.start[:width]).astype(np.intp)
+            alpha = self._emitting(seen)
+            alpha *= predicted[:, :width]
+            first, scale = going_on if step % _STEPS_PER_SCALING else 0, no_scale
+            if first < width:
+                scaled = alpha[:, first:]
+                scale = scaled.sum(axis=0)
+                scaled *= 1 / scale
             predicted = self.transition.T @ alpha
             yield seen, alpha, scale
 
-    def _blocks(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Blocks]:
+    def _blocks(self, symbols: np.ndarray, offsets: np.ndarray, at_once: int) -> Iterator[_Blocks]:
         """Cut the sequences into independent blocks, in groups of similar length."""
         first_block = offsets_of(-(-np.diff(offsets) // BLOCK_SYMBOLS))
         sequence = owners(first_block)
@@ -139,7 +163,7 @@ class Hmm(NamedTuple):
         for block in reversed(continued):
             future[block] = _normalized(self.transition @ transfer[block + 1] @ future[block + 1])
 
-        group = offsets_of(length[order])[:-1] // _SYMBOLS_AT_ONCE
+        group = offsets_of(length[order])[:-1] // at_once
         for at in np.split(order, np.flatnonzero(np.diff(group)) + 1):
             ends = (previous[at].T, prior[at].T, future[at].T)
             yield _Blocks(sequence[at], start[at], length[at], *ends)
@@ -151,14 +175,22 @@ class Hmm(NamedTuple):
         widths = _widths(length)
         paths = np.eye(states)[:, :, None]
         for step, (width, going_on) in enumerate(zip(widths, [*widths[1:], 0])):
-            emission = self.emission.take(symbols[start[:width] + step], axis=1)
+            emission = self._emitting(symbols[start[:width] + step])
             paths = paths[:, :, :width]
-            paths = paths * (emission / paths[:, 0].sum(axis=0))[:, None]
+            if step % _STEPS_PER_SCALING == 0:
+                emission /= paths[:, 0].sum(axis=0)
+            paths = paths * emission[:, None]
             transfers[:, :, going_on:width] = paths[:, :, going_on:]
             paths = (self.transition.T @ paths.reshape(states, -1)).reshape(paths.shape)
         return transfers.T
 
 
+def _gain(posterior: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """How many times likelier all symbols make a state than `predicted`, which is overwritten."""
+    predicted += _TINY
+    return np.divide(posterior, predicted, out=predicted)
+
+
 def _widths(lengths: np.ndarray) -> list[int]:
     """For each step, how many of these blocks, the longest first, still go on."""
     return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()

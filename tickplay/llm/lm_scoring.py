@@ -22,10 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickplay.llm.columns import text_bytes
-from tickplay.llm.emissions import SYMBOL, gathered_places, log_likelihood, refitted, seeded
+from tickplay.llm.emissions import (
+    SEQUENCE_KEY,
+    SYMBOL,
+    gathered_places,
+    log_likelihood,
+    refitted,
+    seeded,
+)
 from tickplay.llm.hmm import Hmm
 from tickplay.llm.texts import chunks, from_buffers, offsets_of, per_text, run_sums, split_words
-from tickplay.session import materialize, short_lived_shuffles
+from tickplay.session import (
+    materialize,
+    scratch_folder,
+    short_lived_shuffles,
+    small_batches,
+    temporary_scratch,
+)
 
 # No word is empty, so this one stands for the end of a text.
 END = b""
@@ -37,6 +50,8 @@ _LEAST_SYMBOL_USES = 5
 # With the limit on their number, this bounds the size of the words that are sent to every task.
 _COMMON_WORD_BYTES = 48
 _TEXT_BYTES_AT_ONCE = 4 << 20
+# A little less, which leaves room for the row that fills a batch.
+_BATCH_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -99,25 +114,27 @@ def train_language_model(
     """
     if symbols is not None and symbols < _FIRST_WORD_SYMBOL:
         raise ValueError("there must be at least 2 symbols")
-    with short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), small_batches(spark, _BATCH_BYTES):
         texts = docs.select(text_bytes(text_column).alias("text"))
         lexicon = _count_tokens(texts, symbols, common_words)
-        encoded = docs.select(_encoded(text_column, lexicon))
-        encoded = _numbered(encoded.select("symbols", "uncommon"), "symbols")
-        places = encoded.select("row", F.inline("uncommon")).join(lexicon.joined_words, "word")
-        places = materialize(places.select("row", "at", "symbol"), "places")
 
     weights = lexicon.symbol_weights()
     mean_weight = lexicon.total_weight() / (len(weights) + lexicon.joined_types)
     marks = pa.array([END, _CLASS], pa.large_binary())
     words = pa.concat_arrays([marks, lexicon.common_words[: lexicon.symbol_words]])
     shared = pa.record_batch({"word": words, "weight": weights})
-    model, history = seeded(shared, lexicon.joined_words, states, seed), []
-    sequences = encoded.select("row", "symbols")
-    for _ in range(passes):
-        model, likelihood = refitted(model, sequences, places, weights, mean_weight)
-        history.append(likelihood / math.log(10))
-    return LanguageModel(lexicon, *model, history)
+    # The encoded texts and the tables of each pass are freed; only the last emissions are kept.
+    kept = scratch_folder(spark, "emissions")
+    with temporary_scratch(spark), small_batches(spark, _BATCH_BYTES):
+        sequences, places = _sequences_and_places(docs, text_column, lexicon)
+        model, history = seeded(shared, lexicon.joined_words, states, seed), []
+        for _ in range(passes):
+            model, likelihood = refitted(model, sequences, places, weights, mean_weight)
+            history.append(likelihood / math.log(10))
+        model.joined.write.parquet(kept)
+    joined = spark.read.schema(model.joined.schema).parquet(kept)
+    return LanguageModel(lexicon, model.hmm, joined, history)
 
 
 def score_texts(
@@ -132,16 +149,22 @@ def score_texts(
     A null text is empty and has the end token alone. Every row is scored on its own, whatever its
     id, so equal texts get equal scores but for rounding.
     """
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), small_batches(spark, _BATCH_BYTES):
+        return materialize(_scores(docs, model, id_column, text_column), "scores")
+
+
+def _scores(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:
     lexicon = model.lexicon
     partly = docs.select(F.col(id_column).alias("id"), _encoded(text_column, lexicon))
-    partly = _numbered(partly, "scores")
+    partly = _numbered(partly, "symbols")
     emitted = lexicon.joined_words.join(model.joined, "symbol")
     log_count = F.log10(F.col("count") + 1)
     looked_up = (
-        partly.select("row", F.inline("uncommon"))
+        partly.select(*SEQUENCE_KEY, F.inline("uncommon"))
         .join(materialize(lexicon.counts.join(emitted, "word", "left"), "words"), "word")
-        .repartition("row")
-        .groupBy("row")
+        .repartition(*SEQUENCE_KEY)
+        .groupBy(SEQUENCE_KEY)
         .agg(
             F.count("*").alias("more_known"),
             F.sum(log_count).alias("more_logs"),
@@ -162,11 +185,11 @@ def score_texts(
     )
     class_weight = lexicon.symbol_weights()[_CLASS_SYMBOL]
     score = (
-        log_likelihood(model.hmm) / math.log(10)
+        log_likelihood(docs.sparkSession, model.hmm) / math.log(10)
         + with_uncommon("log_class_counts", "more_class_logs")
         - with_uncommon("n_class", "more_class") * math.log10(class_weight)
     )
-    return partly.join(looked_up.hint("merge"), "row", "left").select(
+    return partly.join(looked_up.hint("merge"), SEQUENCE_KEY, "left").select(
         F.col("id").alias(id_column),
         n_tokens.alias("n_tokens"),
         (with_uncommon("known", "more_known") + int(lexicon.texts > 0)).alias("n_known"),
@@ -239,8 +262,21 @@ def _symbols(ranks: np.ndarray, first_word: np.ndarray, symbol_words: int) -> pa
     return from_buffers(ended.view(np.uint8), offsets * ended.itemsize).cast(pa.binary())
 
 
+def _sequences_and_places(
+    docs: DataFrame, text_column: str, lexicon: Lexicon
+) -> tuple[DataFrame, DataFrame]:
+    """Each text's symbols, and the places of the words whose emissions are joined."""
+    encoded = docs.select(_encoded(text_column, lexicon))
+    encoded = _numbered(encoded.select("symbols", "uncommon"), "symbols")
+    places = encoded.select(*SEQUENCE_KEY, F.inline("uncommon")).join(lexicon.joined_words, "word")
+    with short_lived_shuffles(docs.sparkSession):
+        places = materialize(places.select(*SEQUENCE_KEY, "at", "symbol"), "places")
+    return encoded.select(*SEQUENCE_KEY, "symbols"), places
+
+
 def _numbered(rows: DataFrame, purpose: str) -> DataFrame:
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+    key = {"length": F.length("symbols"), "row": F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(key), purpose)
 
 
 def _encoded(text_column: str, lexicon: Lexicon) -> Column:

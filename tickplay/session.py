@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ DEFAULTS = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _scratch = ContextVar("scratch", default="tickplay")
 
 
@@ -65,15 +66,17 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(before)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffles of a block's queries as each ends, lest they fill the disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[None]:
+    """Have a block's queries hand Python a batch as soon as its rows reach `batch_bytes`.
+
+    An executor holds several copies of each task's batch outside its heap, and cannot spill them.
+    """
+    return _setting(spark, _BATCH_BYTES, str(batch_bytes))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -88,6 +91,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
