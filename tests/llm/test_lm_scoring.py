@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     repeated_documents,
     words_of,
 )
+from tickplay import session
 from tickplay.llm import emissions, hmm, lm_scoring, queries
 from tickplay.llm.hmm import Hmm
 from tickplay.llm.lm_scoring import score_texts, train_language_model
@@ -212,6 +214,54 @@ def test_training_leaves_only_the_model_in_scratch_space(spark):
     assert left == ["emissions", "joined-words", "vocabulary"]
 
 
+def executed_plans(monkeypatch, module) -> list[str]:
+    """Gathers the final plan of each frame that `module` materializes from now on."""
+    materialize, plans = module.materialize, []
+
+    def recording(rows, purpose):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
+def test_a_pass_shuffles_the_places_but_not_the_texts(spark, monkeypatch):
+    plans, tables = executed_plans(monkeypatch, emissions), spark.catalog.listTables()
+    docs = documents(spark, repeated_documents())
+    train_language_model(docs, states=2, passes=2, common_words=10)
+    _, *passes = plans
+    assert len(passes) == 2
+    for plan in passes:
+        (to_texts,) = re.findall(r"MapInArrow.*?FileScan[^\n]*symbols", plan, re.DOTALL)
+        assert "Union" in to_texts and "Exchange" not in to_texts
+    assert spark.catalog.listTables() == tables
+
+
+def test_scoring_shuffles_only_the_two_sides_of_the_look_up_by_word(spark, monkeypatch):
+    docs = documents(spark, repeated_documents())
+    model = train_language_model(docs, states=2, passes=0, common_words=10)
+    plans = executed_plans(monkeypatch, lm_scoring)
+    with session._setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        score_texts(docs, model)
+    assert "".join(plans).count("hashpartitioning(word#") == 2
+
+
+def test_odd_rows_score_alike_whether_or_not_spark_uses_the_buckets(spark):
+    odd = [(1, None), (1, ""), (None, " \n"), (2, ("long" * 20 + " ") * 50)]
+    docs = documents(spark, [*repeated_documents(), *odd, *odd])
+
+    def scores() -> list[float]:
+        model = train_language_model(docs, states=2, passes=2, common_words=10)
+        return sorted(row["score"] for row in records(score_texts(docs, model)))
+
+    with session._setting(spark, "spark.sql.sources.bucketing.enabled", "false"):
+        shuffled = scores()
+    assert len(shuffled) == docs.count()
+    assert scores() == pytest.approx(shuffled, rel=1e-12)
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = train_language_model(documents(spark, []), passes=1)
     scored = score_texts(documents(spark, [(1, "two words"), (2, None)]), model).orderBy("doc_id")

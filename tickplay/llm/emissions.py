@@ -60,19 +60,27 @@ def seeded(shared: pa.RecordBatch, joined: DataFrame, states: int, seed: int) ->
     return SplitHmm(Hmm.lasting(emission), table)
 
 
+def training_tasks(spark: SparkSession) -> int:
+    """How many tasks should share the sequences in a pass."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_TASK)
+
+
 def refitted(
     model: SplitHmm,
     sequences: DataFrame,
     places: DataFrame,
     weights: np.ndarray,
     mean_weight: float,
+    tasks: int,
 ) -> tuple[SplitHmm, float]:
     """The model after one pass of Baum-Welch, and the natural log likelihood before it.
 
     Emissions are smoothed towards the symbols' weights: `weights` for the shared ones, and for any
-    other its uses plus one. `mean_weight` is the mean over both kinds.
+    other its uses plus one. `mean_weight` is the mean over both kinds. Sequences that are stored in
+    `tasks` buckets by their key are not shuffled.
     """
-    counts, joined = _expected_counts(model, sequences, places)
+    counts, joined = _expected_counts(model, sequences, places, tasks)
     prior = PRIOR_USES / mean_weight
     uses = [F.col("uses")[state] for state in range(len(counts.initial))]
     weight = sum(uses, F.lit(1.0))
@@ -102,20 +110,20 @@ def log_likelihood(spark: SparkSession, hmm: Hmm) -> Column:
 
 
 def _expected_counts(
-    model: SplitHmm, sequences: DataFrame, places: DataFrame
+    model: SplitHmm, sequences: DataFrame, places: DataFrame, tasks: int
 ) -> tuple[Counts, DataFrame]:
     """One expectation step over all sequences. The joined symbols' `uses` stay a table."""
     spark = sequences.sparkSession
     states, shared = model.hmm.emission.shape
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_TASK)
     sent = spark.sparkContext.broadcast(model.hmm.by_symbol())
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_uses(_with_places(rows), sent.value)
 
+    placed = places.join(model.joined, "symbol").repartition(tasks, *SEQUENCE_KEY)
     sums = (
-        sequences.unionByName(places.join(model.joined, "symbol"), allowMissingColumns=True)
+        sequences.unionByName(placed, allowMissingColumns=True)
+        # Spark leaves this shuffle out if the sequences are bucketed as the places are dealt.
         .repartition(tasks, *SEQUENCE_KEY)
         .sortWithinPartitions(*SEQUENCE_KEY, F.isnull("at"))
         .mapInArrow(count, "symbol long, uses array<double>")

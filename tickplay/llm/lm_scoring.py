@@ -29,10 +29,12 @@ from tickplay.llm.emissions import (
     log_likelihood,
     refitted,
     seeded,
+    training_tasks,
 )
 from tickplay.llm.hmm import Hmm
 from tickplay.llm.texts import chunks, from_buffers, offsets_of, per_text, run_sums, split_words
 from tickplay.session import (
+    bucketed,
     materialize,
     scratch_folder,
     short_lived_shuffles,
@@ -70,6 +72,8 @@ class Lexicon:
     joined_words: DataFrame
     joined_types: int
     joined_weight: int
+    # The `word` and `count` of the uncommon words that are emitted through the class.
+    class_words: DataFrame
 
     def symbol_weights(self) -> np.ndarray:
         """Each shared symbol's uses, plus one for each of its tokens and one for unseen words."""
@@ -129,9 +133,11 @@ def train_language_model(
     with temporary_scratch(spark), small_batches(spark, _BATCH_BYTES):
         sequences, places = _sequences_and_places(docs, text_column, lexicon)
         model, history = seeded(shared, lexicon.joined_words, states, seed), []
-        for _ in range(passes):
-            model, likelihood = refitted(model, sequences, places, weights, mean_weight)
-            history.append(likelihood / math.log(10))
+        tasks = training_tasks(spark)
+        with bucketed(sequences, "sequences", tasks, SEQUENCE_KEY) as dealt:
+            for _ in range(passes):
+                model, likelihood = refitted(model, dealt, places, weights, mean_weight, tasks)
+                history.append(likelihood / math.log(10))
         model.joined.write.parquet(kept)
     joined = spark.read.schema(model.joined.schema).parquet(kept)
     return LanguageModel(lexicon, model.hmm, joined, history)
@@ -158,11 +164,13 @@ def _scores(docs: DataFrame, model: LanguageModel, id_column: str, text_column:
     lexicon = model.lexicon
     partly = docs.select(F.col(id_column).alias("id"), _encoded(text_column, lexicon))
     partly = _numbered(partly, "symbols")
-    emitted = lexicon.joined_words.join(model.joined, "symbol")
+    emitted = lexicon.joined_words.join(model.joined, "symbol").select(
+        "word", (F.col("weight") - 1).alias("count"), "symbol", "emission"
+    )
     log_count = F.log10(F.col("count") + 1)
     looked_up = (
         partly.select(*SEQUENCE_KEY, F.inline("uncommon"))
-        .join(materialize(lexicon.counts.join(emitted, "word", "left"), "words"), "word")
+        .join(emitted.unionByName(lexicon.class_words, allowMissingColumns=True), "word")
         .repartition(*SEQUENCE_KEY)
         .groupBy(SEQUENCE_KEY)
         .agg(
@@ -213,9 +221,12 @@ def _count_tokens(texts: DataFrame, symbols: int | None, common_words: int) -> L
     common = counts.where(is_common).toArrow()
     ranked = common.sort_by([("count", "descending"), ("word", "ascending")])
 
-    direct = counts.where((F.col("word") != END) & (F.col("count") >= _LEAST_SYMBOL_USES))
+    words = counts.where(F.col("word") != END)
+    is_direct = F.col("count") >= _LEAST_SYMBOL_USES
+    direct, in_class = words.where(is_direct), words.where(~is_direct)
     if symbols is not None:
         direct = direct.orderBy(F.desc("count"), "word").limit(symbols - _FIRST_WORD_SYMBOL)
+        in_class = words.join(direct, "word", "left_anti")
     weight = F.col("count") + 1
     symbol_words, joined_types, joined_weight = direct.agg(
         F.count_if(is_common), F.count_if(~is_common), F.sum(F.when(~is_common, weight))
@@ -233,6 +244,7 @@ def _count_tokens(texts: DataFrame, symbols: int | None, common_words: int) -> L
         joined_words=materialize(joined, "joined-words"),
         joined_types=joined_types,
         joined_weight=joined_weight or 0,
+        class_words=in_class.where(~is_common),
     )
 
 

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickplay.folders import Folder
 
@@ -30,6 +31,9 @@ DEFAULTS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+# Tasks hold a whole row group in memory to write or read it, so a bucket is cut into small ones.
+_BUCKET_OPTIONS = {"parquet.block.size": 8 << 20}
 _scratch = ContextVar("scratch", default="tickplay")
 
 
@@ -91,6 +95,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def bucketed(
+    rows: DataFrame, purpose: str, buckets: int, key: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Shuffle `rows` once, into a scratch copy whose `repartition(buckets, *key)` moves nothing.
+
+    Spark keeps buckets in its catalog, so the copy is an external table until the block ends.
+    """
+    spark = rows.sparkSession
+    table = f"tickplay_{uuid.uuid4().hex}"
+    # A task writes a file for each bucket that it has rows of, so it is given exactly one bucket.
+    bucket = F.pmod(F.hash(*key), F.lit(buckets))
+    writer = rows.repartitionById(buckets, bucket).write.bucketBy(buckets, *key)
+    try:
+        with short_lived_shuffles(spark):
+            writer.saveAsTable(
+                table, "parquet", path=scratch_folder(spark, purpose), **_BUCKET_OPTIONS
+            )
+        # Spark would otherwise read by bucket only for joins and aggregates, even where it has
+        # left out a repartition because of the buckets.
+        with _setting(spark, _AUTO_BUCKETED_SCAN, "false"):
+            # A union overlooks the buckets of columns that are qualified by a table's name.
+            yield spark.table(table).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
