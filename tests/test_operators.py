@@ -175,6 +175,28 @@ def test_trailing_windows_exclude_their_start_and_include_their_end(spark, lengt
     assert_rows(found, [(*row, *stats(*row[:2])) for row in rows])
 
 
+@pytest.mark.parametrize("slices_per_cell", [1, 2, 5])
+def test_trailing_windows_of_odd_rows_do_not_depend_on_cells(spark, slices_per_cell):
+    events = [*series(150, 60), *[(None, 9, 4), ("a", 49, 3), ("a", None, 8)] * 2]
+    probes = [(key, time, None) for key, time, _ in series(150, 80, seed=1)]
+    probes += [*probes[:5], (None, 12, None), ("a", 50, None), ("a", None, None), ("z", 0, None)]
+    rows = events + probes
+
+    def holds(time, then):
+        return time == then if None in (time, then) else time - 10 < then <= time
+
+    def stats(key, time):
+        held = [value for of, then, value in events if of == key and holds(time, then)]
+        return len(held), float(sum(held)), min(held, default=None), max(held, default=None)
+
+    timeline = table(spark, rows, "key", "time", "value")
+    arguments = "key", "time", "value", 10, BURSTS, slices_per_cell
+    found = with_trailing_stats(timeline, *arguments)
+    assert_rows(found.select("key", "time", "value"), rows)
+    assert_rows(found.where("value IS NULL"), [(*row, *stats(*row[:2])) for row in probes])
+    assert with_trailing_stats(timeline.limit(0), *arguments).isEmpty()
+
+
 def test_exponential_averages_follow_the_recurrence_across_slices(spark):
     rows = [*series(40, 9000), *(("full", step, 1 + step % 7) for step in range(-10, 3000))]
     expected = []

@@ -100,6 +100,17 @@ def test_the_as_of_join_shuffles_its_inputs_once(spark, sample_dir, capsys):
     assert final_plan.count("FileScan") == 2
 
 
+def test_price_ranges_shuffle_most_ticks_once_and_no_derived_columns(spark, sample_dir):
+    plays, store = read_tables(spark, sample_dir, PLAYS, STORE)
+    ranges = play_pricing.round_price_range(plays, store)
+    holdings = len(ranges.collect())
+    last_stage = ranges._jdf.queryExecution().executedPlan().executedPlan().plan()
+    shuffle = last_stage.collectLeaves().head().shuffle()
+    sent = shuffle.metrics().apply("shuffleRecordsWritten").value()
+    assert 1 <= (sent - holdings) / prices.priced(store).count() < 1.5
+    assert not {"_number", "_slice", "_offset"} & set(shuffle.schema().fieldNames())
+
+
 def merging_tasks(plan):
     (tasks,) = set(re.findall(r"_salt#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan))
     return int(tasks)

play_round_price_range: shuffle less for trailing windows

Symptom: The query shuffled 209 MB, written and read, for 0.06 GB of plays and ticks.
Evidence: 187 MB came from the trailing window, which sent every tick twice (its own minute and the next) together with a slice number, an offset and a second copy of the price: 5.47 million rows.
Fix: Send a task only what it cannot derive. It gets five minutes of a market together and makes the copies and helper columns itself; bursts of plays are still salted. The shuffle keeps the session's partition count, so narrower rows do not lead to fuller tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 457 s, shuffle 2.13 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 570 -> 151 MB; at 6 GB of input CPU 2433 -> 2054 s, shuffle 12.83 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 636 -> 583 s, shuffle 2.13 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 151 MB.

@@ -82,6 +82,7 @@ def with_trailing_stats(
     value: str,
     length: int,
     landmark_times: Sequence[int] = (),
+    slices_per_cell: int = 1,
 ) -> DataFrame:
     """Add `count`, `sum`, `min` and `max` of the key's values in (time - length, time].
 
@@ -91,23 +92,20 @@ def with_trailing_stats(
 
     A row with a null value is a probe: it gets the figures without contributing to them. Given the
     times of the probes' landmarks, slices with a burst of probes are split further.
+
+    A task gets `slices_per_cell` consecutive slices of a key together, and only the values in the
+    last of them are shuffled twice. That number never changes a result.
     """
     is_event, is_own = F.col(value).isNotNull(), F.col("_shift") == 0
-    placed = (
-        rows.withColumn("_number", F.col(value).cast("double"))
-        .withColumn("_shift", F.explode(F.when(is_event, F.lit([0, 1])).otherwise(F.lit([0]))))
-        .withColumn("_slice", floor_div(F.col(time), length) + F.col("_shift"))
-        .withColumn("_offset", F.pmod(time, F.lit(length)))
-    )
-    salted = with_salt(placed, ~is_event, (at // length for at in landmark_times))
+    salted = _dealt_to_slices(rows, key, time, is_event, length, landmark_times, slices_per_cell)
 
     def running(part: str, counts: Column, *order: Column | str) -> dict[str, Column]:
-        so_far = Window.partitionBy("_slice", key, "_salt").orderBy(*order)
+        so_far = Window.partitionBy("_slice", key, "_salt", "_cell").orderBy(*order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        number, exact = F.when(counts, F.col("_number")), F.when(counts, F.col(value))
+        exact = F.when(counts, F.col(value))
         return {
-            f"_{part}_count": F.count(number).over(so_far),
-            f"_{part}_sum": F.sum(F.coalesce(number, F.lit(0.0))).over(so_far),
+            f"_{part}_count": F.count(exact).over(so_far),
+            f"_{part}_sum": F.sum(F.coalesce(exact.cast("double"), F.lit(0.0))).over(so_far),
             f"_{part}_min": F.min(exact).over(so_far),
             f"_{part}_max": F.max(exact).over(so_far),
         }
@@ -159,6 +157,42 @@ def with_exponential_averages(
     return join_null_safe(local, openings, [key, "_slice"]).select(*rows.columns, *averages)
 
 
+def _dealt_to_slices(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    is_event: Column,
+    length: int,
+    landmark_times: Sequence[int],
+    slices_per_cell: int,
+) -> DataFrame:
+    """Shuffle rows to their `_slice`, and events also to the next one, with a `_shift` of 1.
+
+    What a task can derive is not sent to it: slices, offsets, and the copies of events whose next
+    slice lies in the same `_cell`. Each further salt of a burst is a cell of its own.
+    """
+    slice_number = floor_div(F.col(time), length) + F.col("_shift")
+    is_own, shares_cell = F.col("_shift") == 0, F.col("_salt") == 0
+    cell = F.when(shares_cell, floor_div(slice_number, slices_per_cell)).otherwise(slice_number)
+    in_last_slice = F.pmod(time, F.lit(slices_per_cell * length)) >= (slices_per_cell - 1) * length
+    is_copied_in_cell = is_event & shares_cell & ~in_last_slice.eqNullSafe(True)
+
+    shifts = F.when(is_event, F.lit([0, 1])).otherwise(F.lit([0]))
+    placed = rows.withColumn("_shift", F.explode(shifts)).withColumn("_slice", slice_number)
+    salted = with_salt(placed, ~is_event, (at // length for at in landmark_times))
+    sent = salted.where(is_own | ~is_copied_in_cell).drop("_slice")
+
+    # Spark would combine tasks by their shuffled bytes, which say too little about their memory.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shifts_in_cell = F.when(is_copied_in_cell, F.lit([0, 1])).otherwise(F.array("_shift"))
+    return (
+        sent.repartition(tasks, cell, key, "_salt")
+        .withColumn("_cell", cell)
+        .withColumn("_shift", F.explode(shifts_in_cell))
+        .withColumns({"_slice": slice_number, "_offset": F.pmod(time, F.lit(length))})
+    )
+
+
 def _opening_averages(summaries: DataFrame, key: str, decays: Mapping[str, float]) -> DataFrame:
     """For each slice, the averages after all earlier ones, as `_opening`.
 

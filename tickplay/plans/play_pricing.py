@@ -21,6 +21,8 @@ from tickplay.plans.prices import price_ratio, priced
 
 _ROUND_MS = ROUND_SECONDS * SECOND_MS
 _FRESH_PRICE_MS = 15 * MINUTE_MS
+# A task takes five minutes of a market together, as in the as-of join.
+_ROUNDS_PER_CELL = 5
 
 
 def sell_prices(plays: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def round_price_range(plays: DataFrame, ticks: DataFrame) -> DataFrame:
     timeline = holdings.unionByName(priced(ticks), allowMissingColumns=True)
     marks = [(received - 1) // 1000 for received in _landmark_ends(plays)]
     ranges = with_trailing_stats(
-        timeline, "code", "trade_timestamp", "trade_price", _ROUND_MS, landmark_times=marks
+        timeline, "code", "trade_timestamp", "trade_price", _ROUND_MS, marks, _ROUNDS_PER_CELL
     )
     return ranges.where(F.col("play_id").isNotNull()).select(
         "play_id",
