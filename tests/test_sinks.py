@@ -132,6 +132,15 @@ def test_a_merge_stores_one_row_per_key_and_rewrites_only_its_parts(spark, tmp_p
     assert table.version().layout[str(MONDAY)] == monday
 
 
+def test_a_merge_that_is_told_too_few_parts_loses_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, add_up, "day")
+    rows = counts(spark, (MONDAY, 1), (TUESDAY, 1))
+    table.merge(rows)
+    with pytest.raises(ValueError, match=str(TUESDAY)):
+        table.merge(rows, parts=[str(MONDAY)])
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 1)])
+
+
 def test_a_ledger_does_the_same_file_work_for_every_batch_of_a_day(spark, tmp_path, monkeypatch):
     ledger = Ledger(spark, f"{tmp_path}/ledger", RECORDS, ["id"], "time")
     scan, move, opened, moved = Ledger._scan, Folder.move_new, [], []

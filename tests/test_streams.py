@@ -24,9 +24,9 @@ from tests.made_up import (
     write_folder,
 )
 from tickplay.jobs.report import publish_report, read_report, read_skipped
-from tickplay.jobs.ticks import open_dead_letters, open_store
+from tickplay.jobs.ticks import open_dead_letters, open_store, seed_store
 from tickplay.plans.report import ALL_PLAY_REPORT
-from tickplay.sinks.versioned import read_stored
+from tickplay.sinks.versioned import VersionedTable, read_stored
 from tickplay.sources.message_log import FolderLog, KafkaLog
 from tickplay.sources.schemas import PLAY
 from tickplay.streaming import alerts, boards, changes, plays, runner, ticks
@@ -213,6 +213,37 @@ def test_the_change_feed_and_the_store_agree_batch_by_batch(spark, log, deliver,
     assert_rows(stored, [("KRW-BTC", 6), ("KRW-ETH", 7)])
 
 
+@pytest.mark.parametrize("layout", ["trade_day", "trade_hour"])
+def test_the_change_feed_looks_for_the_parts_of_a_batch_once(
+    spark, log, deliver, places, tmp_path, monkeypatch, layout
+):
+    store, feed, later = places[0], str(tmp_path / "feed"), START_MS + 50 * 3_600_000
+    seed = frame(spark, "tick_store", [tick("KRW-BTC", when, 5) for when in (1, 2, START_MS)])
+    if layout == "trade_day":
+        seed_store(seed, store)
+    else:
+        open_store(spark, store).seed(seed)
+    parts_of, passes = VersionedTable.parts_of, []
+
+    def counting(table, rows):
+        passes.append(table)
+        return parts_of(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "parts_of", counting)
+    # Made up for the test: a redelivery, a garbled trade time and a message without a payload.
+    odd = priced(0, 6), priced(1, 7, when=1), message(2, None)
+    deliver(priced(0, 6), *odd, priced(3, 8, when=later))
+    changes.publish_store_changes(spark, log, store, feed, *places[1:])
+
+    found = changes.open_change_feed(spark, feed).read().select("msg_offset", "old_price")
+    assert_rows(found, [(0, 5), (1, 5), (3, None)])
+    stored = read_stored(spark, store).select("trade_timestamp", "trade_price")
+    assert_rows(stored, [(1, 7), (2, 5), (START_MS, 6), (later, 8)])
+    assert offsets(open_dead_letters(spark, places[1]).read()) == [2]
+    assert open_store(spark, store).part_column == layout
+    assert len(passes) == 1
+
+
 def test_the_live_report_judges_files_as_the_batch_report_does(spark, tmp_path, places):
     results, batch_results, progress = places
     files = [*landed_files().items(), ("ok/_hidden", parquet_bytes(balance=[4.5]))]

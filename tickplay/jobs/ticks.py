@@ -1,5 +1,7 @@
 """The keyed price store, and the batch jobs around it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,12 @@ def seed_store(ticks: DataFrame, path: str) -> KeyedTable:
     return open_store(spark, path)
 
 
+def store_parts(store: KeyedTable, hours: Collection[str]) -> set[str]:
+    """The parts of the store that hold these filing hours, or the one part of garbled times."""
+    is_by_day = store.part_column == _BY_DAY
+    return {hour[:-2] if is_by_day and hour.isdigit() else hour for hour in hours}
+
+
 def open_dead_letters(spark: SparkSession, path: str) -> Ledger:
     """The messages that could not be stored, once each, with the reason and the raw payload."""
     return Ledger(spark, path, REJECT, MESSAGE_KEY, "logged_at")

@@ -55,13 +55,22 @@ class KeyedTable(VersionedTable):
         rows = narrow(self._scan(settled))
         return rows.unionByName(self.combine(narrow(self._scan(opened)))) if opened else rows
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Combine `rows` into the table at once. The named `batch` is skipped if it came last."""
+    def merge(
+        self, rows: DataFrame, batch: str | None = None, parts: Collection[str] | None = None
+    ) -> None:
+        """Combine `rows` into the table at once. The named `batch` is skipped if it came last.
+
+        A caller that knows all `parts` that the rows fall in can save a pass over them.
+        """
         current = self.version()
         if batch is None or batch != current.batch:
-            old = self._layout(self.parts_of(rows) if self.part_column and current.layout else None)
+            if parts is None and self.part_column and current.layout:
+                parts = self.parts_of(rows)
+            old = self._layout(parts)
             together = self._scan(old).unionByName(rows.select(self.schema.names))
             written = self._write(self._arranged(self.combine(together)))
+            if unread := (written.keys() & current.layout.keys()) - old.keys():
+                raise ValueError(f"the rows also fall in the parts {sorted(unread)}")
             self._commit(current, {**current.layout, **written}, batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickplay.functions.times import filing_hour
-from tickplay.jobs.ticks import open_store
+from tickplay.jobs.ticks import open_store, store_parts
 from tickplay.operators.picking import last_per_key
 from tickplay.operators.shaping import cached
 from tickplay.plans.tick_changes import CHANGE, KEY_VERSION, changes_among, numbered
@@ -49,18 +49,19 @@ def publish_store_changes(
         hours = changes.parts_of(allowed)
         if not hours:
             return
+        parts = store_parts(table, hours)
         keys = allowed.select(*TICK_KEY).distinct()
 
         def touched(rows: DataFrame) -> DataFrame:
             return rows.join(keys, keys.columns, "left_semi")
 
-        stored = table.read(table.parts_of(allowed), touched)
+        stored = table.read(parts, touched)
         before = stored.drop("overwrites").withColumn("counts", F.lit(False))
         history.upsert(before.unionByName(allowed.withColumn("counts", F.lit(True))))
         with cached(changes_among(history.read(hours, touched))) as found:
             others = changes.read(hours).join(keys, keys.columns, "left_anti")
             changes.replace_parts(others.unionByName(numbered(found)), hours)
-        table.merge(as_writes(allowed, overwrite=True))
+        table.merge(as_writes(allowed, overwrite=True), parts=parts)
 
     consume(spark, log, store_ticks, quarantine, progress, pace)
     history.settle()
